@@ -1,6 +1,7 @@
 """Questions about an amount or an auction, answered for a whole table at once.
 
-Each lookup adds one column and keeps every row. ``book`` is the result of :func:`quote_book`.
+Each lookup adds one column and keeps every row. ``states`` holds each auction's price, leader and leader's
+limit under the procedure rules.
 """
 
 from __future__ import annotations
@@ -9,19 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.calls import convert_calls
-from ledgerfold.auctions.resolve import VALID, tier_bands
+from ledgerfold.auctions.resolve import tier_bands
 from ledgerfold.operators.joins import attach
 
+# Only a higher limit takes the lead, so the leader's is the largest of all valid limits.
+_HIGH_BID = "leader_limit AS high_bid"
 
-def quote_book(resolved: DataFrame) -> DataFrame:
-    """Each opened auction's ``price``, ``leader_id``, ``leader_limit`` and ``high_bid``, its largest valid limit."""
-    final = F.expr("max_by(struct(price, leader_id, leader_limit), struct(bid_time, bid_id)) AS final")
-    book = resolved.where(VALID).groupBy("auction_id").agg(final, F.max("bid_limit").alias("high_bid"))
-    return book.select("auction_id", "final.*", "high_bid")
 
-
-def _quoted(rows: DataFrame, book: DataFrame, *columns: str) -> DataFrame:
-    return attach(rows, book.select("auction_id", *columns), ["auction_id"])
+def _quoted(rows: DataFrame, states: DataFrame, *columns: str) -> DataFrame:
+    return attach(rows, states.selectExpr("auction_id", *columns), ["auction_id"])
 
 
 def with_increment(rows: DataFrame, tiers: DataFrame, amount: str) -> DataFrame:
@@ -35,24 +32,24 @@ def with_starting_bid(rows: DataFrame, auctions: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, "starting_bid")
 
 
-def with_price(rows: DataFrame, book: DataFrame) -> DataFrame:
+def with_price(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add the auction's current ``price``."""
-    return _quoted(rows, book, "price")
+    return _quoted(rows, states, "price")
 
 
-def with_leader(rows: DataFrame, book: DataFrame) -> DataFrame:
+def with_leader(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add the auction's current ``leader_id``."""
-    return _quoted(rows, book, "leader_id")
+    return _quoted(rows, states, "leader_id")
 
 
-def with_leader_limit(rows: DataFrame, book: DataFrame) -> DataFrame:
+def with_leader_limit(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``leader_limit``, the most that the auction's leader will pay."""
-    return _quoted(rows, book, "leader_limit")
+    return _quoted(rows, states, "leader_limit")
 
 
-def with_high_bid(rows: DataFrame, book: DataFrame) -> DataFrame:
+def with_high_bid(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``high_bid``, the limit that a new bid must beat."""
-    return _quoted(rows, book, "high_bid")
+    return _quoted(rows, states, _HIGH_BID)
 
 
 def is_valid_bid(amount: Column, price: Column) -> Column:
@@ -70,16 +67,16 @@ def pending_amounts(calls: DataFrame) -> DataFrame:
     return convert_calls(calls).selectExpr("call_id", "auction_id", "bid_limit AS amount")
 
 
-def precheck(calls: DataFrame, auctions: DataFrame, tiers: DataFrame, book: DataFrame) -> DataFrame:
+def precheck(calls: DataFrame, auctions: DataFrame, tiers: DataFrame, states: DataFrame) -> DataFrame:
     """Quote each pending call against its auction's current state, without placing it."""
-    quoted = ("price", "leader_id", "leader_limit", "high_bid")
-    listed = auctions.select("auction_id", "starting_bid").join(book, "auction_id", "left")
-    rows = _quoted(with_increment(pending_amounts(calls), tiers, "amount"), listed, "starting_bid", *quoted)
+    quoted = ("starting_bid", "price", "leader_id", "leader_limit")
+    listed = auctions.select("auction_id", "starting_bid").join(states, "auction_id", "left")
+    rows = _quoted(with_increment(pending_amounts(calls), tiers, "amount"), listed, *quoted, _HIGH_BID)
     return rows.select(
         "call_id",
         "amount",
-        "starting_bid",
         *quoted,
+        "high_bid",
         "increment",
         is_valid_bid(F.col("amount"), F.col("price")).alias("is_valid"),
         is_high_bid(F.col("amount"), F.col("high_bid")).alias("is_high"),

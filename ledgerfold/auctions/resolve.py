@@ -11,7 +11,7 @@ from ledgerfold.auctions.rules import RULE_SETS, RuleSet
 from ledgerfold.functions.money import money_text
 from ledgerfold.operators.bands import Bands
 from ledgerfold.operators.constraints import any_null
-from ledgerfold.operators.fold import fold
+from ledgerfold.operators.fold import final_states, fold
 from ledgerfold.operators.ids import assign_ids
 from ledgerfold.operators.joins import flag_known
 from ledgerfold.operators.tables import conform
@@ -27,6 +27,8 @@ VALID = "outcome IN ('open', 'takeover', 'near_tie', 'raise')"
 RECORDED = "outcome IN ('open', 'takeover', 'near_tie', 'raise', 'invalid')"
 HANDOVER = "outcome = 'takeover' AND bidder_id != prev_leader_id"
 
+_VISIBLE_PRICE = "IF(leader_id IS NULL, NULL, price) AS price"
+
 
 def tier_bands(tiers: DataFrame) -> Bands:
     """The increment tiers, ready for lookups."""
@@ -52,11 +54,8 @@ def resolve_bids(
     Auctions start unopened, or from their row in ``state``, such as :func:`standings` of an earlier run.
     """
     rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
-    entries = bands.attach(bids, "bid_limit", {"own_increment": "bid_increment"})
-    entries = entries.selectExpr("*", "true AS _known") if bidders is None else flag_known(entries, bidders, "bidder_id", "_known")
-    entrant = "IF(_known AND bid_limit IS NOT NULL, bidder_id, NULL) AS entrant"
     folded = fold(
-        entries.selectExpr(*bids.columns, "own_increment", entrant),
+        _entries(bids, bidders, bands),
         _starting_states(auctions, state, rule_set, bands),
         Timeline.of(bids, ["auction_id"], order),
         rule_set.machine,
@@ -82,10 +81,34 @@ def resolve_bids(
         "IF(prev_leader_id IS NULL, NULL, prev_price) AS prev_price",
         "leader_id",
         *rule_set.limits,
-        "IF(leader_id IS NULL, NULL, price) AS price",
+        _VISIBLE_PRICE,
     )
 
 
+def price_auctions(
+    bids: DataFrame, auctions: DataFrame, tiers: DataFrame, bidders: DataFrame | None = None, rules: str = "procedure"
+) -> DataFrame:
+    """Every auction's id and its state after all bids. This is cheaper than resolving the bids one by one."""
+    rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
+    states = final_states(
+        _entries(bids, bidders, bands),
+        _starting_states(auctions, None, rule_set, bands),
+        Timeline.of(bids, ["auction_id"], BY_TIME),
+        rule_set.machine,
+    )
+    return states.selectExpr("auction_id", _VISIBLE_PRICE, "leader_id", *rule_set.limits)
+
+
+def _entries(bids: DataFrame, bidders: DataFrame | None, bands: Bands) -> DataFrame:
+    """Bids with what the rules need to know of them."""
+    if bidders is None:
+        checked = bids.selectExpr("*", "true AS _known")
+    else:
+        checked = flag_known(bids, bidders, "bidder_id", "_known")
+    entries = checked.selectExpr(*bids.columns, "IF(_known AND bid_limit IS NOT NULL, bidder_id, NULL) AS entrant")
+    return bands.attach(entries, "bid_limit", {"own_increment": "bid_increment"})
+
+
 def _starting_states(auctions: DataFrame, state: DataFrame | None, rule_set: RuleSet, bands: Bands) -> DataFrame:
     listed = auctions.select("auction_id", "starting_bid")
     if state is not None:

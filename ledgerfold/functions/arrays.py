@@ -29,9 +29,9 @@ def constant_array(records: Iterable[str], kind: DataType) -> Column:
 def count_leading(condition: str, size: int) -> Column:
     """Binary search for the number of leading items of an array that meet a condition.
 
-    ``condition`` is SQL with ``{}`` in place of the item's index. It must hold for the first items, and be
-    false or null from there on, also past the end. A short search is unrolled, so that it is compiled with
-    the rest of its stage; a long one loops.
+    ``condition`` is SQL with ``{0}`` in place of the item's index. It must hold for the first items, and be
+    false or null from there on. A short search is unrolled, so that it is compiled with the rest of its stage;
+    a long one loops.
     """
 
     def unrolled(low: int, high: int) -> str:
@@ -42,6 +42,8 @@ def count_leading(condition: str, size: int) -> Column:
 
     if size <= _MAX_UNROLLED_ITEMS:
         return F.expr(unrolled(0, size))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
-    holds = condition.format("_passed + _stride - 1")
-    return F.expr(f"aggregate(array({strides}), 0, (_passed, _stride) -> IF({holds}, _passed + _stride, _passed))")
+    levels = size.bit_length() - 1
+    strides = ", ".join(str(1 << level) for level in reversed(range(levels)))
+    holds = f"_at < {size} AND {condition.format('_at')}"
+    descend, finish = f"(_at, _stride) -> IF({holds}, _at + _stride, _at - _stride)", f"_at -> IF({holds}, _at + 1, _at)"
+    return F.expr(f"aggregate(array({strides}), {(1 << levels) - 1}, {descend}, {finish})")

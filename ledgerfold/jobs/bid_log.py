@@ -18,20 +18,25 @@ from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BID_LOG
 from ledgerfold.sources.scratch import materialize
-from ledgerfold.sources.store import Store
+from ledgerfold.sources.store import Draft, Store
+
+
+def number_new_calls(draft: Draft, inputs: Inputs, log: str) -> DataFrame:
+    """The calls that ``log`` does not hold yet, as bids with ids above all that are in use."""
+    logged = [draft.read(log)] if draft.has(log) else []
+    calls, first_id = in_parallel(
+        inputs.spark,
+        partial(unseen, draft, inputs.calls, "call_id", log),
+        partial(next_id, "bid_id", inputs.bids, *logged),
+    )
+    return submit_bids(calls, first_id)
 
 
 def submit_calls(inputs: Inputs, store: Store) -> None:
     """Give each new call the next bid id and append it to the bid log, before any validation."""
     with store.publish() as draft:
         draft.expect(job="submit-calls")
-        logged = [draft.read("bid_log")] if draft.has("bid_log") else []
-        calls, first_id = in_parallel(
-            inputs.spark,
-            partial(unseen, draft, inputs.calls, "call_id", "bid_log"),
-            partial(next_id, "bid_id", inputs.bids, *logged),
-        )
-        draft.append("bid_log", submit_bids(calls, first_id))
+        draft.append("bid_log", number_new_calls(draft, inputs, "bid_log"))
 
 
 def append_load(store: Store, load_no: int, bids: DataFrame, parents: Mapping[str, DataFrame] | None) -> None:

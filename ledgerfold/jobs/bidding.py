@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions import resolve
-from ledgerfold.auctions.calls import submit_bids
 from ledgerfold.auctions.compare import late_corrections
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED
-from ledgerfold.jobs.increments import adopt_new_rows, touched, unseen
+from ledgerfold.jobs.bid_log import number_new_calls
+from ledgerfold.jobs.increments import adopt_new_rows, touched
 from ledgerfold.operators.constraints import IntegrityError, require_valid
 from ledgerfold.operators.ids import next_id
 from ledgerfold.session import in_parallel
@@ -28,6 +28,11 @@ def resolve_inputs(inputs: Inputs, rules: str = "procedure", order: Sequence[str
     return resolve.resolve_bids(inputs.bids, inputs.auctions, inputs.tiers, inputs.bidders, rules=rules, order=order)
 
 
+def price_inputs(inputs: Inputs, rules: str = "procedure") -> DataFrame:
+    """The state of every auction in an input folder after all of its bids."""
+    return resolve.price_auctions(inputs.bids, inputs.auctions, inputs.tiers, inputs.bidders, rules)
+
+
 def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables: Collection[str] = TABLES) -> None:
     """Resolve every bid and publish resolved bids, rejects, history, auctions, pruned log and replies together.
 
@@ -36,12 +41,16 @@ def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables:
     """
     with store.publish() as draft:
         draft.expect(job="resolve-bids", rules=rules)
-        _write_resolution(draft, inputs, rules, {*tables, *filter(draft.has, TABLES)})
+        wanted = {*tables, *filter(draft.has, TABLES)}
+        if wanted == {"auctions"}:
+            draft.replace("auctions", inputs.auctions.join(price_inputs(inputs, rules), "auction_id"))
+        else:
+            _write_resolution(draft, inputs, rules, wanted)
 
 
 def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]) -> None:
     resolved = resolve_inputs(inputs, rules)
-    if tables not in ({"auctions"}, {"bid_messages"}):
+    if tables != {"bid_messages"}:
         resolved = draft.replace("resolved_bids", resolved)
 
     def write_history() -> None:
@@ -58,10 +67,14 @@ def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]
         if rejected + recorded != distinct:
             raise IntegrityError(f"{rejected} rejects and {recorded} history rows do not add up to {distinct} bids")
 
-    writers: dict[str, Callable] = {
+    def write_auctions() -> None:
+        auctions = resolve.auction_state(inputs.auctions, resolved, rules)
+        draft.replace("auctions", auctions.drop("bid_count", "last_bid_id"))
+
+    writers = {
         "bid_history": write_history,
         "bid_rejects": write_rejects,
-        "auctions": lambda: draft.replace("auctions", resolve.auction_state(inputs.auctions, resolved, rules)),
+        "auctions": write_auctions,
         "bid_log": lambda: draft.replace("bid_log", resolve.prune_bids(resolved, rules)),
     }
     if rules == "procedure":
@@ -69,55 +82,63 @@ def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]
     in_parallel(inputs.spark, *(write for name, write in writers.items() if name in tables))
 
 
-def book_bids(draft: Draft, inputs: Inputs, bids: DataFrame, rules: str, order: Sequence[str], kind: str) -> DataFrame:
-    """Resolve new bids from the stored auctions on, and return them as appended to ``resolved_<kind>s``.
+def book_bids(
+    draft: Draft,
+    inputs: Inputs,
+    bids: DataFrame,
+    rules: str,
+    order: Sequence[str],
+    kind: str = "bid",
+    first_history_id: int | None = None,
+) -> None:
+    """Resolve new bids from the stored auctions on, and append them to ``resolved_<kind>s``.
 
-    Rejected ones also go to ``<kind>_rejects``. Only the auctions that the bids name are shuffled and rewritten.
+    Rejected ones also go to ``<kind>_rejects``, and recorded ones to the history if its next id is given. Only
+    the auctions that the bids name are shuffled and rewritten.
     """
+    auctions, state = inputs.auctions, None
     if draft.has("auctions"):
-        auctions, state = touched(inputs.auctions, bids, "auction_id"), touched(draft.read("auctions"), bids, "auction_id")
-    else:
-        auctions, state = inputs.auctions, None
+        auctions, state = (touched(table, bids, "auction_id") for table in (auctions, draft.read("auctions")))
     resolved = resolve.resolve_bids(bids, auctions, inputs.tiers, inputs.bidders, state, rules, order)
     resolved = draft.append(f"resolved_{kind}s", resolved)
-    if state is None:
-        changed = resolve.auction_state(auctions, resolved, rules, order)
-    else:
-        earlier = state.selectExpr("auction_id", "bid_count AS earlier_count", "last_bid_id AS earlier_id")
-        totals = {"bid_count": F.expr("bid_count + coalesce(earlier_count, 0)"), "last_bid_id": F.greatest("last_bid_id", "earlier_id")}
-        standings = resolve.standings(resolved, rules, order).join(earlier, "auction_id", "left").withColumns(totals)
-        changed = inputs.auctions.join(standings.drop("earlier_count", "earlier_id"), "auction_id")
-    in_parallel(
-        inputs.spark,
-        partial(draft.append, f"{kind}_rejects", resolve.bid_rejects(resolved)),
-        partial(draft.upsert, "auctions", changed, ["auction_id"]),
-    )
-    return resolved
+
+    def write_auctions() -> None:
+        if state is None:
+            changed = resolve.auction_state(auctions, resolved, rules, order)
+        else:
+            changed = inputs.auctions.join(_counted_on(resolve.standings(resolved, rules, order), state), "auction_id")
+        draft.upsert("auctions", changed, ["auction_id"])
+
+    writes = [write_auctions, partial(draft.append, f"{kind}_rejects", resolve.bid_rejects(resolved))]
+    if first_history_id is not None:
+        writes.append(lambda: draft.append("bid_history", resolve.bid_history(resolved, first_history_id, order)))
+    in_parallel(inputs.spark, *writes)
+
+
+def _counted_on(standings: DataFrame, state: DataFrame) -> DataFrame:
+    """Standings after one batch, with counts that include the batches before it."""
+    earlier = state.selectExpr("auction_id", "struct(bid_count, last_bid_id) AS earlier")
+    totals = {
+        "bid_count": F.expr("bid_count + coalesce(earlier.bid_count, 0)"),
+        "last_bid_id": F.greatest("last_bid_id", "earlier.last_bid_id"),
+    }
+    return standings.join(earlier, "auction_id", "left").withColumns(totals).drop("earlier")
 
 
 def run_calls(inputs: Inputs, store: Store, rules: str = "procedure") -> None:
     """Resolve the calls that are new since the last run on top of the stored auctions, and extend the history.
 
-    The first run begins by resolving the bid log. No later run looks at those bids again.
+    The first run begins by resolving the bid log. No later run resolves those bids again.
     """
-    is_first = not store.current().has("auctions")
-    if is_first:
-        with store.publish() as draft:
-            draft.expect(job="run-calls", rules=rules)
-            _write_resolution(draft, inputs, rules, {"bid_history", "auctions"})
     with store.publish() as draft:
         draft.expect(job="run-calls", rules=rules)
-        if not is_first:
-            adopt_new_rows(draft, "auctions", inputs.auctions.withColumn("bid_count", F.lit(0)), "auction_id")
-        earlier = [draft.read("resolved_calls")] if draft.has("resolved_calls") else []
-        calls, first_bid_id, first_history_id = in_parallel(
-            inputs.spark,
-            partial(unseen, draft, inputs.calls, "call_id", "resolved_calls"),
-            partial(next_id, "bid_id", inputs.bids, *earlier),
-            partial(next_id, "history_id", draft.read("bid_history")),
-        )
-        resolved = book_bids(draft, inputs, submit_bids(calls, first_bid_id), rules, BY_TIME, "call")
-        draft.append("bid_history", resolve.bid_history(resolved, first_history_id))
+        if draft.has("auctions"):
+            unopened = inputs.auctions.withColumn("bid_count", F.lit(0))
+            prepare = partial(adopt_new_rows, draft, "auctions", unopened, "auction_id")
+        else:
+            prepare = partial(book_bids, draft, inputs, inputs.bids, rules, BY_TIME, first_history_id=1)
+        _, bids = in_parallel(inputs.spark, prepare, partial(number_new_calls, draft, inputs, "resolved_calls"))
+        book_bids(draft, inputs, bids, rules, BY_TIME, "call", next_id("history_id", draft.read("bid_history")))
 
 
 def correct_late_bids(inputs: Inputs, store: Store) -> None:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.auctions.resolve import auction_state
 from ledgerfold.functions.text import lower_case
-from ledgerfold.jobs.bidding import resolve_inputs
+from ledgerfold.jobs.bidding import price_inputs
 from ledgerfold.models.training import BOUNDED_PREDICTION, fit_robust_line, held_out, save_and_reload
 from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.inputs import Inputs
@@ -35,7 +34,7 @@ def listing_features(auctions: DataFrame) -> DataFrame:
 
 def train_price_model(inputs: Inputs, store: Store) -> None:
     """Learn final prices from listings, and predict one for every auction, bid on or not."""
-    priced = auction_state(inputs.auctions, resolve_inputs(inputs))
+    priced = inputs.auctions.join(price_inputs(inputs), "auction_id")
     rows = listing_features(priced).selectExpr("auction_id", held_out("auction_id"), "price", "ln(price) AS label", "terms", *_BENDS)
     rows = materialize(rows)
     training = rows.where("NOT held_out AND price > 0")

@@ -37,7 +37,7 @@ class Bands:
         ``columns`` maps new names to the band table's. ``count`` names a column for the number of such bands.
         """
         located = self._merge(rows, value) if self._listed is None else self._search(rows, value)
-        added = [f"IF(_inside = 1, _farthest.row.{column}, NULL) AS {name}" for name, column in columns.items()]
+        added = [f"IF(_single, _farthest.row.{column}, NULL) AS {name}" for name, column in columns.items()]
         if count:
             added.append(f"CAST(coalesce(_inside, 0) AS bigint) AS {count}")
         return located.selectExpr(*rows.columns, *added)
@@ -52,11 +52,13 @@ class Bands:
         kind = self._bands.schema["band"].dataType
         constants = {name: constant_array((band.json for band in bands), kind) for name, bands in arrays.items()}
         counts = {
-            "_begun": count_leading(f"get(_by_low.low, {{}}) <= {value}", len(by_low)),
-            "_ended": count_leading(f"get(_by_high.high, {{}}) < {value}", len(by_low)),
+            "_begun": count_leading(f"get(_by_low.low, {{0}}) <= {value}", len(by_low)),
+            "_ended": count_leading(f"get(_by_high.high, {{0}}) < {value}", len(by_low)),
         }
-        searched = rows.withColumns(constants).withColumns(counts)
-        return searched.selectExpr(*rows.columns, "_begun - _ended AS _inside", "get(_reach, _begun - 1) AS _farthest")
+        # Whether all but one of the begun bands have ended can be told without the second search.
+        single = f"get(_by_high.high, _begun - 1) >= {value} AND (get(_by_high.high, _begun - 2) < {value}) IS NOT FALSE"
+        found = f"{single} AS _single", "_begun - _ended AS _inside", "get(_reach, _begun - 1) AS _farthest"
+        return rows.withColumns(constants).withColumns(counts).selectExpr(*rows.columns, *found)
 
     def _merge(self, rows: DataFrame, value: str) -> DataFrame:
         # At one point, bands begin before the value is looked up and end after it.
@@ -68,7 +70,7 @@ class Bands:
         points = materialize(begins.unionByName(values, True).unionByName(ends, True))
         timeline = Timeline.of(points, (), ("point", "turn"))
         swept = look_back(points, timeline, _inside=total(F.col("change")), _farthest=highest(F.col("band")))
-        located = swept.where("turn = 1").selectExpr("point AS _point", "_inside", "_farthest")
+        located = swept.where("turn = 1").selectExpr("point AS _point", "_inside = 1 AS _single", "_inside", "_farthest")
         return rows.join(located, F.expr(f"{value} = _point"), "left")
 
 

@@ -19,14 +19,15 @@ needs two or three. At worst, each pass settles one more slice of every key.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from ledgerfold.operators.fold_tasks import SEED, Machine, chain_trials, run_events, try_slices
+from ledgerfold.operators import fold_tasks
+from ledgerfold.operators.fold_tasks import IS_EVENT, Machine
 from ledgerfold.operators.timeline import SLICE, Timeline
 from ledgerfold.sources.scratch import materialize
 
@@ -48,53 +49,72 @@ def fold(
     and ``after`` map new column names to state fields. Events that are equal in key and order are copies, and
     count once.
     """
-    seeds = seeds.select(*timeline.keys, F.struct(*machine.state).alias(SEED))
-    state_type = seeds.schema[SEED].dataType
-    result = StructType(
-        [StructField(field.name, field.dataType) for field in events.schema]
-        + [StructField("outcome", StringType())]
-        + [StructField(name, state_type[field].dataType) for name, field in {**before, **after}.items()]
-    )
     columns, groups = events.columns, timeline.keys
+    added = {name: seeds.schema[field].dataType for name, field in {**before, **after}.items()}
+    result = _schema({field.name: field.dataType for field in events.schema} | {"outcome": StringType()} | added)
+    seeds = seeds.select(*groups, F.struct(*machine.state).alias("entry"))
     if timeline.cuts:
-        events, seeds = _split_hot_keys(events, seeds, timeline, machine)
-        groups = (*groups, SLICE)
-    task = partial(run_events, machine, groups, timeline.order, columns, dict(before), dict(after))
-    return _arranged(events, seeds, groups, timeline.order).mapInArrow(lambda batches: task(batches), result)
+        cold, hot = _by_heat(events, timeline)
+        entries = _settle(hot, seeds, timeline, machine).select("key.*", SLICE, "entry")
+        events, seeds, groups = cold.union(hot), seeds.unionByName(entries, allowMissingColumns=True), (*groups, SLICE)
+    task = partial(fold_tasks.run_events, machine, groups, timeline.order, columns, dict(before), dict(after))
+    return _arranged(events, seeds, groups, timeline.order, machine).mapInArrow(lambda rows: task(rows), result)
+
+
+def final_states(events: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine) -> DataFrame:
+    """Each seed's key with the state that all of its events leave. No row is produced per event."""
+    keys, order = timeline.keys, timeline.order
+    result = _schema({name: seeds.schema[name].dataType for name in (*keys, *machine.state)})
+    events = events.select(*dict.fromkeys((*keys, *order, *machine.inputs)))
+    seeds = seeds.select(*keys, F.struct(*machine.state).alias("entry"))
+    if timeline.cuts:
+        events, hot = _by_heat(events, timeline)
+        ends = _settle(hot, seeds, timeline, machine).groupBy("key").agg(F.max_by("exit", SLICE).alias("exit"))
+        # One row per hot key, and a timeline bounds their number.
+        seeds = seeds.join(F.broadcast(ends.toDF("_key", "_exit")), F.struct(*keys) == F.col("_key"), "left")
+        seeds = seeds.select(*keys, F.coalesce("_exit", "entry").alias("entry"))
+    task = partial(fold_tasks.run_to_end, machine, keys, order)
+    return _arranged(events, seeds, keys, order, machine).mapInArrow(lambda rows: task(rows), result)
+
+
+def _schema(types: Mapping[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def _arranged(events: DataFrame, seeds: DataFrame, groups: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    together = events.unionByName(seeds, allowMissingColumns=True)
-    return together.repartition(*groups).sortWithinPartitions(*groups, F.col(SEED).isNull(), *order)
+def _arranged(
+    events: DataFrame, seeds: DataFrame, groups: Sequence[str], order: Sequence[str], machine: Machine
+) -> DataFrame:
+    """Each group's seed followed by its events. Seeds are flattened, because Arrow converts structs slowly."""
+    fields = (f"entry.{field} AS {column}" for field, column in machine.seed_columns.items())
+    seed_rows = seeds.selectExpr(*groups, f"false AS {IS_EVENT}", *fields)
+    together = events.withColumn(IS_EVENT, F.lit(True)).unionByName(seed_rows, allowMissingColumns=True)
+    return together.repartition(*groups).sortWithinPartitions(*groups, IS_EVENT, *order)
 
 
-def _split_hot_keys(
-    events: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine
-) -> tuple[DataFrame, DataFrame]:
-    """Events with their slice, and the seeds together with an exact one for each slice."""
+def _by_heat(events: DataFrame, timeline: Timeline) -> tuple[DataFrame, DataFrame]:
+    """The events of whole keys, and those of hot keys with their slice."""
     sliced = timeline.sliced(events)
     # No cut can part the copies of one row, so they are merged before they meet in a task.
-    hot = materialize(sliced.where(F.col(SLICE).isNotNull()).distinct().sortWithinPartitions(SLICE))
-    key = F.struct(*timeline.keys).alias("_key")
-    # One row per slice, and a timeline bounds its number of slices.
-    slices = seeds.select(key, SEED).join(F.broadcast(hot.select(key, SLICE).distinct()), "_key")
-    entries = _settle(hot, slices, timeline.order, machine).select("_key.*", SLICE, SEED)
-    return sliced.where(F.col(SLICE).isNull()).unionByName(hot), seeds.unionByName(entries, allowMissingColumns=True)
-
-
-def _settle(hot: DataFrame, slices: DataFrame, order: tuple[str, ...], machine: Machine) -> DataFrame:
-    """Replace the seed of each slice, at first that of its key, by the state in which the slice is entered."""
-    events = hot.select(*dict.fromkeys((SLICE, *order, *machine.inputs)))
-    slices = materialize(slices.selectExpr("_key", SLICE, SEED, "CAST(NULL AS binary) AS trials", "true AS due"))
-    chained = StructType([*slices.schema[:3], StructField("trials", BinaryType()), StructField("due", BooleanType())])
+    hot = sliced.where(F.col(SLICE).isNotNull()).distinct().sortWithinPartitions(SLICE)
+    return sliced.where(F.col(SLICE).isNull()), materialize(hot)
+
+
+def _settle(hot: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine) -> DataFrame:
+    """Each slice of a seeded ``key`` with its exact ``entry`` and ``exit`` state."""
+    events = hot.select(*dict.fromkeys((SLICE, *timeline.order, *machine.inputs)))
+    key = F.struct(*timeline.keys).alias("key")
+    # One row per slice, and a timeline bounds their number.
+    slices = seeds.select(key, "entry").join(F.broadcast(hot.select(key, SLICE).distinct()), "key")
+    slices = materialize(slices.selectExpr("*", "entry AS exit", "CAST(NULL AS binary) AS trials", "true AS due"))
     for next_pass in itertools.count(2):
-        due = ", ".join(str(number) for (number,) in slices.where("due").select(SLICE).collect())
-        if not due:
+        due = slices.where("due")
+        numbers = ", ".join(str(number) for (number,) in due.select(SLICE).collect())
+        if not numbers:
             return slices
-        arranged = _arranged(events.where(f"{SLICE} IN ({due})"), slices.where("due").select(SLICE, SEED), (SLICE,), order)
-        trials = arranged.mapInArrow(lambda batches: try_slices(machine, SLICE, batches), f"{SLICE} int, trial binary")
+        arranged = _arranged(events.where(f"{SLICE} IN ({numbers})"), due, [SLICE], timeline.order, machine)
+        trials = arranged.mapInArrow(lambda rows: fold_tasks.try_slices(machine, rows), f"{SLICE} int, trial binary")
         # Where guessing keeps failing, passes over all slices become rarer, which bounds the wasted work.
-        wide = next_pass <= ALWAYS_WIDE_PASSES or next_pass.bit_count() == 1
-        chain = partial(chain_trials, machine, SLICE, None if wide else NARROW_PASS_SLICES)
-        tried = slices.join(trials, SLICE, "left")
-        slices = materialize(tried.groupBy("_key").applyInArrow(lambda table: chain(table), chained))
+        is_wide = next_pass <= ALWAYS_WIDE_PASSES or next_pass.bit_count() == 1
+        chain = partial(fold_tasks.chain_trials, machine, None if is_wide else NARROW_PASS_SLICES)
+        by_key = slices.join(trials, SLICE, "left").groupBy("key")
+        slices = materialize(by_key.applyInArrow(lambda table: chain(table), slices.schema))

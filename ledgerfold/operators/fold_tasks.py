@@ -13,9 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEED = "_seed"
+from ledgerfold.operators.timeline import SLICE
+
+IS_EVENT = "_is_event"
 TRIALS_KEPT = 4
 
+Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Machine:
@@ -31,6 +35,11 @@ class Machine:
     state: tuple[str, ...]
     memory: int
 
+    @property
+    def seed_columns(self) -> dict[str, str]:
+        """The column in which each state field travels among the events."""
+        return {field: f"_seed_{field}" for field in self.state}
+
 
 def _to_python(column: pa.Array) -> list:
     if pa.types.is_decimal(column.type):
@@ -46,7 +55,13 @@ def _to_python(column: pa.Array) -> list:
     return values.tolist()
 
 
-def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
+def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(_to_python, columns))
+
+
+def _field(states: Sequence[tuple], position: int, kind: pa.DataType) -> pa.Array:
+    """One field of many states as an Arrow column."""
+    values = list(map(itemgetter(position), states))
     if not pa.types.is_decimal(kind):
         return pa.array(values, kind)
     units = pa.decimal128(38, 0)
@@ -56,8 +71,12 @@ def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
         return pa.array(values, units).view(kind)
 
 
-def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    return zip(*map(_to_python, columns))
+def _state_column(machine: Machine, states: Sequence[tuple], field: str, batch: pa.RecordBatch) -> pa.Array:
+    return _field(states, machine.state.index(field), batch[machine.seed_columns[field]].type)
+
+
+def _seeds(machine: Machine, batch: pa.RecordBatch) -> Iterator[tuple]:
+    return _tuples(batch.select(list(machine.seed_columns.values())).filter(pc.invert(batch[IS_EVENT])).columns)
 
 
 def _repeats(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, names: Sequence[str]) -> np.ndarray:
@@ -72,48 +91,69 @@ def _repeats(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, names: Sequ
     return same
 
 
-def run_events(
-    machine: Machine,
-    groups: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    before: Mapping[str, str],
-    after: Mapping[str, str],
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Run sorted seeds and events through the machine, carrying the state from one batch to the next."""
+def _run(machine: Machine, groups: Sequence[str], order: Sequence[str], batches: Batches) -> Iterator[tuple]:
+    """Each batch without copies, its rows' outcomes, and the states before the first row and after every row."""
     step, unseeded = machine.step, (None,) * len(machine.state)
     state, last_row = unseeded, None
     for batch in filter(len, batches):
-        batch = batch.append_column("_is_seed", batch[SEED].is_valid())
         continues = _repeats(batch, last_row, groups)
-        original = ~(continues & _repeats(batch, last_row, ["_is_seed", *order]))
+        original = ~(continues & _repeats(batch, last_row, [IS_EVENT, *order]))
+        is_seed = ~batch[IS_EVENT].to_numpy(zero_copy_only=False)
+        if (continues & is_seed).any():
+            raise ValueError("a key has more than one starting state")
         last_row, batch = batch[-1:], batch.filter(original)
-        is_seed = batch["_is_seed"].to_numpy(zero_copy_only=False)
-        seeds = _tuples(batch[SEED].drop_null().flatten())
-        events = _tuples(batch[name] for name in machine.inputs)
+        seeds, events = _seeds(machine, batch), _tuples(batch[name] for name in machine.inputs)
 
         outcomes, states = [], [state]
-        for same_group, seeded, event in zip(continues[original].tolist(), is_seed.tolist(), events):
+        for same_group, seeded, event in zip(continues[original].tolist(), is_seed[original].tolist(), events):
             outcome = None
             if not same_group:
                 state = next(seeds) if seeded else unseeded
-            elif seeded:
-                raise ValueError("a key has more than one starting state")
             elif state is not unseeded:
                 outcome, state = step(state, event)
             outcomes.append(outcome)
             states.append(state)
+        yield batch, pa.array(outcomes, pa.string()), states
 
-        fields = {
-            field: _to_arrow(list(map(itemgetter(at), states)), batch[SEED].type[at].type)
-            for at, field in enumerate(machine.state)
-            if field in before.values() or field in after.values()
-        }
-        result = {name: batch[name] for name in columns} | {"outcome": pa.array(outcomes, pa.string())}
+
+def run_events(
+    machine: Machine,
+    groups: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    before: Mapping[str, str],
+    after: Mapping[str, str],
+    batches: Batches,
+) -> Batches:
+    """Turn sorted seeds and events into one row per event."""
+    for batch, outcomes, states in _run(machine, groups, order, batches):
+        fields = {field: _state_column(machine, states, field, batch) for field in {*before.values(), *after.values()}}
+        result = {name: batch[name] for name in columns} | {"outcome": outcomes}
         result |= {name: fields[field][:-1] for name, field in before.items()}
         result |= {name: fields[field][1:] for name, field in after.items()}
-        yield pa.record_batch(result).filter(~is_seed)
+        yield pa.record_batch(result).filter(batch[IS_EVENT])
+
+
+def run_to_end(machine: Machine, keys: Sequence[str], order: Sequence[str], batches: Batches) -> Batches:
+    """Turn sorted seeds and events into one row per seed."""
+    pending = None
+    for batch, outcomes, states in _run(machine, keys, order, batches):
+        if not batch.num_rows:
+            continue
+        # A row has an outcome exactly if it continues a seeded key.
+        continues = outcomes.is_valid().to_numpy(zero_copy_only=False)
+        if pending is not None and not continues[0]:
+            yield pending
+        is_seeded = continues | ~batch[IS_EVENT].to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(is_seeded & ~np.append(continues[1:], False))
+        final = [states[end + 1] for end in ends.tolist()]
+        columns = {name: batch[name].take(ends) for name in keys}
+        rows = pa.record_batch(columns | {field: _state_column(machine, final, field, batch) for field in machine.state})
+        # The batch's last key may go on in the next one.
+        pending = rows[-1:] if is_seeded[-1] else None
+        yield rows if pending is None else rows[:-1]
+    if pending is not None:
+        yield pending
 
 
 def _trial(machine: Machine, entry: tuple, events: Iterable[tuple]) -> tuple[tuple, tuple, dict[int, tuple]]:
@@ -131,31 +171,29 @@ def _trial(machine: Machine, entry: tuple, events: Iterable[tuple]) -> tuple[tup
     return entry, state, dict(numbered for pairs in latest.values() for pair in pairs for numbered in pair)
 
 
-def try_slices(machine: Machine, slice_column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def try_slices(machine: Machine, batches: Batches) -> Batches:
     """Turn sorted slices, each led by its seed, into one trial each."""
     entries = deque()
 
     def numbered_events(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        entries.extend(_tuples(batch[SEED].drop_null().flatten()))
-        return zip(_to_python(batch[slice_column]), _tuples(batch[name] for name in machine.inputs))
+        entries.extend(_seeds(machine, batch))
+        return zip(_to_python(batch[SLICE]), _tuples(batch[name] for name in machine.inputs))
 
     for number, rows in groupby(chain.from_iterable(map(numbered_events, batches)), key=itemgetter(0)):
         events = map(itemgetter(1), rows)
         next(events)
         trial = pickle.dumps(_trial(machine, entries.popleft(), events))
-        yield pa.record_batch({slice_column: pa.array([number], pa.int32()), "trial": pa.array([trial], pa.binary())})
+        yield pa.record_batch({SLICE: pa.array([number], pa.int32()), "trial": pa.array([trial], pa.binary())})
 
 
-def chain_trials(machine: Machine, slice_column: str, most_due: int | None, slices: pa.Table) -> pa.Table:
-    """Chain one key's slices: give each its entry state, and mark those that are due for a trial from it."""
-    slices = slices.sort_by(slice_column)
-    seeds = slices[SEED].combine_chunks()
-    state = next(_tuples(seeds.flatten()))
-    entries, kept, untried = [], [], []
+def chain_trials(machine: Machine, most_due: int | None, slices: pa.Table) -> pa.Table:
+    """Chain one key's slices: give each its entry and exit, and mark those that are due for another trial."""
+    slices = slices.sort_by(SLICE)
+    entries = slices["entry"].combine_chunks()
+    state = next(_tuples(entries.flatten()))
+    states, kept, untried = [state], [], []
     for earlier, newest in zip(slices["trials"].to_pylist(), slices["trial"].to_pylist()):
         trials = ([pickle.loads(newest)] if newest else []) + (pickle.loads(earlier) if earlier else [])
-        entries.append(state)
-        kept.append(pickle.dumps(trials[:TRIALS_KEPT]))
         # States are compared as text, in which NaN equals itself.
         exits = {repr(entry): left_in for entry, left_in, _ in trials[:TRIALS_KEPT]}
         untried.append(repr(state) not in exits)
@@ -164,15 +202,11 @@ def chain_trials(machine: Machine, slice_column: str, most_due: int | None, slic
                 _, state = machine.step(state, event)
         else:
             state = exits[repr(state)]
+        states.append(state)
+        kept.append(pickle.dumps(trials[:TRIALS_KEPT]))
 
+    fields = [_field(states, position, field.type) for position, field in enumerate(entries.type)]
+    borders = pa.StructArray.from_arrays(fields, fields=list(entries.type))
     due = np.array(untried) & (np.cumsum(untried) <= (most_due or len(untried)))
-    fields = [_to_arrow(values, field.type) for values, field in zip(zip(*entries), seeds.type)]
-    return pa.table(
-        {
-            "_key": slices["_key"],
-            slice_column: slices[slice_column],
-            SEED: pa.StructArray.from_arrays(fields, fields=list(seeds.type)),
-            "trials": pa.array(kept, pa.binary()),
-            "due": due,
-        }
-    )
+    chained = {"entry": borders[:-1], "exit": borders[1:], "trials": pa.array(kept, pa.binary()), "due": due}
+    return pa.table({"key": slices["key"], SLICE: slices[SLICE]} | chained)

@@ -27,9 +27,10 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1,
     """
     if step == 0:
         raise ValueError("step must not be 0")
-    sliced = Timeline.of(rows, (), order).sliced(rows).fillna({SLICE: 0})
+    timeline = Timeline.of(rows, (), order)
+    sliced = timeline.sliced(rows).withColumn(SLICE, F.expr(f"coalesce(shiftright({SLICE}, 1), 0)"))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(len(timeline.cuts))), initial=0))
     earlier = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), SLICE)
     place = earlier + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
-    return sliced.withColumn(name, place * step + start).drop(SLICE)
+    return sliced.repartitionById(len(offsets), SLICE).withColumn(name, place * step + start).drop(SLICE)

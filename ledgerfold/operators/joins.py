@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that has at most one row per key. A key with a null matches nothing.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A summary that
-    was just grouped by the same keys would be joined where it lies, and a hot key's rows would all follow it
-    to one task. Joining on the packed key gives the small side a shuffle of its own.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A summary that was just grouped by the same keys, for one, would be joined
+    where it lies, and a hot key's rows would all follow it to one task. Nothing before or after is partitioned
+    by the packed key, so a join on that can always be split.
     """
     packed = f"struct({', '.join(keys)}) AS _key"
     others = [column for column in summary.columns if column not in keys]
@@ -32,4 +33,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], columns: Sequ
 def flag_known(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the master table, in which ``key`` is unique, has the row's key."""
     known = master.selectExpr(key, f"true AS {flag}")
-    return rows.join(known, key, "left").selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+    return attach(rows, known, [key]).selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,8 +16,7 @@ SLICE = "_slice"
 TASK_ROWS_SETTING = "spark.ledgerfold.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 MAX_SHARES = 16_384
-SLICES_PER_SHARE = 2
-SAMPLES_PER_SLICE = 40
+SAMPLES_PER_SLICE = 60
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -31,8 +30,13 @@ def task_count(spark: SparkSession) -> int:
     return min(tasks, MAX_SHARES)
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.expr(f"struct(struct({', '.join(keys) or '0 AS whole'}) AS key, struct({', '.join(order)}) AS place)")
+def _not_before_cut(columns: Sequence[str]) -> str:
+    """SQL: the row sorts at or after the cut numbered ``{0}``. Comparing by column is much cheaper than by struct."""
+    condition = "true"
+    for column in reversed(columns):
+        bound = f"get(_cuts.{column}, {{0}})"
+        condition = f"IF({bound} <=> {column}, {condition}, coalesce({bound} < {column}, {column} IS NOT NULL))"
+    return condition
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,24 @@ class Timeline:
         keys, the table is one sequence and is always cut.
         """
         spark, total = rows.sparkSession, rows.count()
-        share = max(math.ceil(total / task_count(spark)), task_rows(spark) if keys else 1)
-        if total <= share:
+        fair_share = math.ceil(total / task_count(spark))
+        if keys:
+            hot_rows = max(fair_share, task_rows(spark))
+            slice_rows = math.ceil(hot_rows / 2)
+        else:
+            hot_rows = slice_rows = max(fair_share, min(math.ceil(task_rows(spark) / 8), math.ceil(total / 2)))
+        if total <= hot_rows:
             return cls(tuple(keys), tuple(order))
-        slice_rows = math.ceil(share / SLICES_PER_SHARE)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(_position(keys, order).alias("position")).sample(stride / slice_rows, seed=0)
+        sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
+        sample = sample.select(*keys, F.struct(*keys, *order).alias("position"))
         cuts = (
-            sample.groupBy("position.key")
+            sample.groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(position)) AS positions"))
-            .where(f"size(positions) > {stride * SLICES_PER_SHARE}")
-            .selectExpr(f"explode(filter(positions, (position, at) -> at > 0 AND at % {stride} = 0)) AS position")
+            .where(f"size(positions) > {stride * hot_rows // slice_rows}")
+            .selectExpr("positions", f"greatest(2, bigint(round(size(positions) / {stride}))) AS slices")
+            .selectExpr("explode(transform(sequence(1, slices - 1), cut -> positions[int(cut * size(positions) DIV slices)]))")
+            .toDF("position")
             .select(as_json(F.col("position")))
         )
         distinct_cuts = sorted({cut for (cut,) in cuts.collect()})
@@ -81,14 +92,12 @@ class Timeline:
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
         cuts = F.sort_array(constant_array(self.cuts, self.position_type))
-        number = """
-            CASE _position.key
-                WHEN get(_cuts, _cuts_passed - 1).key THEN 2 * _cuts_passed
-                WHEN get(_cuts, _cuts_passed).key THEN 2 * _cuts_passed + 1
-            END"""
-        return (
-            rows.withColumns({"_cuts": cuts, "_position": _position(self.keys, self.order)})
-            .withColumn("_cuts_passed", count_leading("get(_cuts, {}) <= _position", len(self.cuts)))
-            .withColumn(SLICE, F.expr(number))
-            .drop("_cuts", "_position", "_cuts_passed")
-        )
+        passed = count_leading(_not_before_cut((*self.keys, *self.order)), len(self.cuts))
+        number = f"""
+            CASE WHEN {self._cuts_own_key("_cuts_passed - 1")} THEN 2 * _cuts_passed
+                 WHEN {self._cuts_own_key("_cuts_passed")} THEN 2 * _cuts_passed + 1 END AS {SLICE}"""
+        return rows.withColumn("_cuts", cuts).withColumn("_cuts_passed", passed).selectExpr(*rows.columns, number)
+
+    def _cuts_own_key(self, index: str) -> str:
+        same_key = (f"get(_cuts, {index}).{key} <=> {key}" for key in self.keys)
+        return " AND ".join([f"get(_cuts, {index}) IS NOT NULL", *same_key])

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions import lookups
-from ledgerfold.jobs.bidding import resolve_inputs
+from ledgerfold.jobs.bidding import price_inputs
 from ledgerfold.sources.inputs import Inputs
 
 
 def _quoted(spark: SparkSession, folder: str, look_up: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return look_up(lookups.pending_amounts(inputs.calls), lookups.quote_book(resolve_inputs(inputs)))
+    return look_up(lookups.pending_amounts(inputs.calls), price_inputs(inputs))
 
 
 def bid_precheck(spark: SparkSession, folder: str) -> DataFrame:
     """Each pending call with its auction's price, leader and limit to beat, and whether it would count or lead."""
     inputs = Inputs(spark, folder)
-    return lookups.precheck(inputs.calls, inputs.auctions, inputs.tiers, lookups.quote_book(resolve_inputs(inputs)))
+    return lookups.precheck(inputs.calls, inputs.auctions, inputs.tiers, price_inputs(inputs))
 
 
 def bid_tier_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches are narrow and limited in rows; any lower limit on their bytes is measured again after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Micro-batches and iterations repeat their plans, whose compiled code should not be evicted in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

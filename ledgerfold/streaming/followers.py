@@ -24,7 +24,7 @@ from ledgerfold.streaming.follower import Follower
 
 
 def _resolve_bids(draft: Draft, inputs: Inputs, bids: DataFrame, rules: str) -> None:
-    book_bids(draft, inputs, unseen(draft, bids, "bid_id", "resolved_bids"), rules, resolve.BY_ARRIVAL, "bid")
+    book_bids(draft, inputs, unseen(draft, bids, "bid_id", "resolved_bids"), rules, resolve.BY_ARRIVAL)
 
 
 def _blend_fillups(draft: Draft, inputs: Inputs, entries: DataFrame) -> None:
