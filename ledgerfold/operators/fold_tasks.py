@@ -129,7 +129,7 @@ def run_events(
     for batch, outcomes, states in _run(machine, groups, order, batches):
         fields = {field: _state_column(machine, states, field, batch) for field in {*before.values(), *after.values()}}
         result = {name: batch[name] for name in columns} | {"outcome": outcomes}
-        result |= {name: fields[field][:-1] for name, field in before.items()}
+        result |= {name: pc.if_else(outcomes.is_valid(), fields[field][:-1], None) for name, field in before.items()}
         result |= {name: fields[field][1:] for name, field in after.items()}
         yield pa.record_batch(result).filter(batch[IS_EVENT])
 

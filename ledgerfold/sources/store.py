@@ -8,6 +8,7 @@ stops earlier leaves the previous release in force, and nothing that a reader ma
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from ledgerfold.sources.scratch import scratch_folder, write_and_read
 DELETED = "_deleted"
 MAX_PATCHES = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Release:
     """All tables of a store at one moment, with ``notes``: small facts, such as the last id handed out."""
@@ -57,6 +60,11 @@ class Release:
         kept = rows.join(patched, table["key"], "left_anti")
         return newest.where(f"NOT {DELETED}").select(*schema.names).unionByName(kept)
 
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
 
 class Draft(Release):
     """The next release while it is being written. It reads its own changes; nobody else sees them yet."""
@@ -149,3 +157,4 @@ class Store:
         yield draft
         manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
         files.create_text(self.spark, f"{self.folder}/_releases/{draft.number:08d}.json", json.dumps(manifest, indent=1))
+        _log.info("published release %d of %s with %s", draft.number, self.folder, ", ".join(sorted(draft.tables)))

@@ -60,6 +60,12 @@ def tuples(rows, *columns, by=None):
     return [tuple(row) for row in ordered.select(*(columns or rows.columns)).collect()]
 
 
+def contents(store):
+    """All tables of a store's latest release, in Arrow form."""
+    release = store.current()
+    return {name: release.read(name).toArrow() for name in release.tables}
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
