@@ -54,10 +54,11 @@ def resolve_bids(
     Auctions start unopened, or from their row in ``state``, such as :func:`standings` of an earlier run.
     """
     rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
+    timeline = Timeline.of(bids, ["auction_id"], order)
     folded = fold(
-        _entries(bids, bidders, bands),
+        _entries(timeline.thinned(bids), bidders, bands),
         _starting_states(auctions, state, rule_set, bands),
-        Timeline.of(bids, ["auction_id"], order),
+        timeline,
         rule_set.machine,
         before={
             "prev_leader_id": "leader_id",
@@ -90,12 +91,9 @@ def price_auctions(
 ) -> DataFrame:
     """Every auction's id and its state after all bids. This is cheaper than resolving the bids one by one."""
     rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
-    states = final_states(
-        _entries(bids, bidders, bands),
-        _starting_states(auctions, None, rule_set, bands),
-        Timeline.of(bids, ["auction_id"], BY_TIME),
-        rule_set.machine,
-    )
+    timeline = Timeline.of(bids, ["auction_id"], BY_TIME)
+    entries = _entries(timeline.thinned(bids), bidders, bands)
+    states = final_states(entries, _starting_states(auctions, None, rule_set, bands), timeline, rule_set.machine)
     return states.selectExpr("auction_id", _VISIBLE_PRICE, "leader_id", *rule_set.limits)
 
 

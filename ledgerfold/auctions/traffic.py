@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.moments import hour_start, month_start
-from ledgerfold.operators.joins import attach, flag_known
+from ledgerfold.operators.joins import flag_known
 from ledgerfold.operators.quantiles import ranked
 from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.scratch import materialize
@@ -45,13 +45,12 @@ def participants(bids: DataFrame, auctions: DataFrame, bidders: DataFrame) -> Da
 
 def unopened_auctions(bids: DataFrame, auctions: DataFrame, bidders: DataFrame) -> DataFrame:
     """The auctions that no usable bid names, with the number of distinct bids on them that failed."""
-    offers = bids.where("bid_limit IS NOT NULL").select("auction_id", "bidder_id").distinct()
-    opened = attach(offers, bidders.select("bidder_id"), ["bidder_id"], "inner").select("auction_id").distinct()
-    unopened = auctions.select("auction_id", "title", "starting_bid").join(opened, "auction_id", "left_anti")
-    unopened = materialize(unopened)
-    attempts = attach(bids.select("auction_id", "bid_id"), unopened.select("auction_id"), ["auction_id"], "left_semi")
-    failed = summarize(attempts, ["auction_id"], failed_bids="count(DISTINCT bid_id)")
-    return unopened.join(failed, "auction_id", "left").fillna({"failed_bids": 0})
+    offers = bids.selectExpr("auction_id", "bidder_id", "bid_id", "bid_limit IS NOT NULL AS has_limit").distinct()
+    pairs = summarize(offers, ["auction_id", "bidder_id"], bids="count(*)", has_limit="bool_or(has_limit)")
+    pairs = flag_known(pairs, bidders, "bidder_id", "registered")
+    named = summarize(pairs, ["auction_id"], bids="sum(bids)", is_open="bool_or(has_limit AND registered)")
+    unopened = auctions.join(named, "auction_id", "left").where("is_open IS NOT TRUE")
+    return unopened.selectExpr("auction_id", "title", "starting_bid", "coalesce(bids, 0) AS failed_bids")
 
 
 def hourly_activity(distinct_bids: DataFrame, auctions: DataFrame) -> DataFrame:

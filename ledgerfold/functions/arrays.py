@@ -13,7 +13,8 @@ EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_MAX_UNROLLED_ITEMS = 15
+# A longer expression becomes a method that is too large for the JVM to compile.
+_MAX_UNROLLED_CHARACTERS = 1200
 
 
 def as_json(record: Column) -> Column:
@@ -40,7 +41,7 @@ def count_leading(condition: str, size: int) -> Column:
         middle = (low + high) // 2
         return f"IF({condition.format(middle)}, {unrolled(middle + 1, high)}, {unrolled(low, middle)})"
 
-    if size <= _MAX_UNROLLED_ITEMS:
+    if size * len(condition) <= _MAX_UNROLLED_CHARACTERS or size == 1:
         return F.expr(unrolled(0, size))
     levels = size.bit_length() - 1
     strides = ", ".join(str(1 << level) for level in reversed(range(levels)))

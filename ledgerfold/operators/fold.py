@@ -47,7 +47,7 @@ def fold(
 
     ``seeds`` has one row per key with the machine's state fields; events of other keys get nulls. ``before``
     and ``after`` map new column names to state fields. Events that are equal in key and order are copies, and
-    count once.
+    count once; a feed that may hold masses of them should pass through :meth:`Timeline.thinned` first.
     """
     columns, groups = events.columns, timeline.keys
     added = {name: seeds.schema[field].dataType for name, field in {**before, **after}.items()}
@@ -56,7 +56,8 @@ def fold(
     if timeline.cuts:
         cold, hot = _by_heat(events, timeline)
         entries = _settle(hot, seeds, timeline, machine).select("key.*", SLICE, "entry")
-        events, seeds, groups = cold.union(hot), seeds.unionByName(entries, allowMissingColumns=True), (*groups, SLICE)
+        events = cold.unionByName(hot, allowMissingColumns=True)
+        seeds, groups = seeds.unionByName(entries, allowMissingColumns=True), (*groups, SLICE)
     task = partial(fold_tasks.run_events, machine, groups, timeline.order, columns, dict(before), dict(after))
     return _arranged(events, seeds, groups, timeline.order, machine).mapInArrow(lambda rows: task(rows), result)
 
@@ -88,15 +89,19 @@ def _arranged(
     fields = (f"entry.{field} AS {column}" for field, column in machine.seed_columns.items())
     seed_rows = seeds.selectExpr(*groups, f"false AS {IS_EVENT}", *fields)
     together = events.withColumn(IS_EVENT, F.lit(True)).unionByName(seed_rows, allowMissingColumns=True)
-    return together.repartition(*groups).sortWithinPartitions(*groups, IS_EVENT, *order)
+    if SLICE in groups:
+        # Slices are dealt out in turn, since hashing would put several of these large groups in one task.
+        turn = F.coalesce(F.shiftright(SLICE, 1), F.hash(*groups))
+        together = together.repartitionById(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), turn)
+    else:
+        together = together.repartition(*groups)
+    return together.sortWithinPartitions(*groups, IS_EVENT, *order)
 
 
 def _by_heat(events: DataFrame, timeline: Timeline) -> tuple[DataFrame, DataFrame]:
     """The events of whole keys, and those of hot keys with their slice."""
-    sliced = timeline.sliced(events)
-    # No cut can part the copies of one row, so they are merged before they meet in a task.
-    hot = sliced.where(F.col(SLICE).isNotNull()).distinct().sortWithinPartitions(SLICE)
-    return sliced.where(F.col(SLICE).isNull()), materialize(hot)
+    hot = timeline.sliced(events.where(timeline.is_hot())).sortWithinPartitions(SLICE)
+    return events.where(~timeline.is_hot()), materialize(hot)
 
 
 def _settle(hot: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine) -> DataFrame:
@@ -106,13 +111,14 @@ def _settle(hot: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machi
     # One row per slice, and a timeline bounds their number.
     slices = seeds.select(key, "entry").join(F.broadcast(hot.select(key, SLICE).distinct()), "key")
     slices = materialize(slices.selectExpr("*", "entry AS exit", "CAST(NULL AS binary) AS trials", "true AS due"))
+    try_slices = partial(fold_tasks.try_slices, machine, timeline.order)
     for next_pass in itertools.count(2):
         due = slices.where("due")
         numbers = ", ".join(str(number) for (number,) in due.select(SLICE).collect())
         if not numbers:
             return slices
         arranged = _arranged(events.where(f"{SLICE} IN ({numbers})"), due, [SLICE], timeline.order, machine)
-        trials = arranged.mapInArrow(lambda rows: fold_tasks.try_slices(machine, rows), f"{SLICE} int, trial binary")
+        trials = arranged.mapInArrow(lambda rows: try_slices(rows), f"{SLICE} int, trial binary")
         # Where guessing keeps failing, passes over all slices become rarer, which bounds the wasted work.
         is_wide = next_pass <= ALWAYS_WIDE_PASSES or next_pass.bit_count() == 1
         chain = partial(fold_tasks.chain_trials, machine, None if is_wide else NARROW_PASS_SLICES)

@@ -75,8 +75,12 @@ def _state_column(machine: Machine, states: Sequence[tuple], field: str, batch:
     return _field(states, machine.state.index(field), batch[machine.seed_columns[field]].type)
 
 
+def _is_seed(batch: pa.RecordBatch) -> np.ndarray:
+    return ~batch[IS_EVENT].to_numpy(zero_copy_only=False)
+
+
 def _seeds(machine: Machine, batch: pa.RecordBatch) -> Iterator[tuple]:
-    return _tuples(batch.select(list(machine.seed_columns.values())).filter(pc.invert(batch[IS_EVENT])).columns)
+    return _tuples(batch.select(list(machine.seed_columns.values())).filter(_is_seed(batch)).columns)
 
 
 def _repeats(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, names: Sequence[str]) -> np.ndarray:
@@ -91,21 +95,28 @@ def _repeats(batch: pa.RecordBatch, last_row: pa.RecordBatch | None, names: Sequ
     return same
 
 
-def _run(machine: Machine, groups: Sequence[str], order: Sequence[str], batches: Batches) -> Iterator[tuple]:
-    """Each batch without copies, its rows' outcomes, and the states before the first row and after every row."""
-    step, unseeded = machine.step, (None,) * len(machine.state)
-    state, last_row = unseeded, None
+def _without_copies(groups: Sequence[str], order: Sequence[str], batches: Batches) -> Iterator[tuple]:
+    """Each batch without repeated events, and which of its rows continue the group of the row before."""
+    last_row = None
     for batch in filter(len, batches):
         continues = _repeats(batch, last_row, groups)
-        original = ~(continues & _repeats(batch, last_row, [IS_EVENT, *order]))
-        is_seed = ~batch[IS_EVENT].to_numpy(zero_copy_only=False)
-        if (continues & is_seed).any():
+        if (continues & _is_seed(batch)).any():
             raise ValueError("a key has more than one starting state")
-        last_row, batch = batch[-1:], batch.filter(original)
+        original = ~(continues & _repeats(batch, last_row, [IS_EVENT, *order]))
+        last_row = batch[-1:]
+        if original.any():
+            yield batch.filter(original), continues[original]
+
+
+def _run(machine: Machine, groups: Sequence[str], order: Sequence[str], batches: Batches) -> Iterator[tuple]:
+    """Each batch, its rows' outcomes, and the states before the first row and after every row."""
+    step, unseeded = machine.step, (None,) * len(machine.state)
+    state = unseeded
+    for batch, continues in _without_copies(groups, order, batches):
         seeds, events = _seeds(machine, batch), _tuples(batch[name] for name in machine.inputs)
 
         outcomes, states = [], [state]
-        for same_group, seeded, event in zip(continues[original].tolist(), is_seed[original].tolist(), events):
+        for same_group, seeded, event in zip(continues.tolist(), _is_seed(batch).tolist(), events):
             outcome = None
             if not same_group:
                 state = next(seeds) if seeded else unseeded
@@ -138,13 +149,11 @@ def run_to_end(machine: Machine, keys: Sequence[str], order: Sequence[str], batc
     """Turn sorted seeds and events into one row per seed."""
     pending = None
     for batch, outcomes, states in _run(machine, keys, order, batches):
-        if not batch.num_rows:
-            continue
         # A row has an outcome exactly if it continues a seeded key.
         continues = outcomes.is_valid().to_numpy(zero_copy_only=False)
         if pending is not None and not continues[0]:
             yield pending
-        is_seeded = continues | ~batch[IS_EVENT].to_numpy(zero_copy_only=False)
+        is_seeded = continues | _is_seed(batch)
         ends = np.flatnonzero(is_seeded & ~np.append(continues[1:], False))
         final = [states[end + 1] for end in ends.tolist()]
         columns = {name: batch[name].take(ends) for name in keys}
@@ -171,7 +180,7 @@ def _trial(machine: Machine, entry: tuple, events: Iterable[tuple]) -> tuple[tup
     return entry, state, dict(numbered for pairs in latest.values() for pair in pairs for numbered in pair)
 
 
-def try_slices(machine: Machine, batches: Batches) -> Batches:
+def try_slices(machine: Machine, order: Sequence[str], batches: Batches) -> Batches:
     """Turn sorted slices, each led by its seed, into one trial each."""
     entries = deque()
 
@@ -179,7 +188,8 @@ def try_slices(machine: Machine, batches: Batches) -> Batches:
         entries.extend(_seeds(machine, batch))
         return zip(_to_python(batch[SLICE]), _tuples(batch[name] for name in machine.inputs))
 
-    for number, rows in groupby(chain.from_iterable(map(numbered_events, batches)), key=itemgetter(0)):
+    all_rows = chain.from_iterable(numbered_events(batch) for batch, _ in _without_copies([SLICE], order, batches))
+    for number, rows in groupby(all_rows, key=itemgetter(0)):
         events = map(itemgetter(1), rows)
         next(events)
         trial = pickle.dumps(_trial(machine, entries.popleft(), events))

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.timeline import SLICE, Timeline
+from ledgerfold.operators.timeline import Timeline
 
 
 def next_id(column: str, *tables: DataFrame) -> int:
@@ -28,9 +28,9 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1,
     if step == 0:
         raise ValueError("step must not be 0")
     timeline = Timeline.of(rows, (), order)
-    sliced = timeline.sliced(rows).withColumn(SLICE, F.expr(f"coalesce(shiftright({SLICE}, 1), 0)"))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    ranged = timeline.ranged(rows, "_range")
+    sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(len(timeline.cuts))), initial=0))
-    earlier = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), SLICE)
-    place = earlier + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
-    return sliced.repartitionById(len(offsets), SLICE).withColumn(name, place * step + start).drop(SLICE)
+    earlier = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_range")
+    place = earlier + F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return ranged.repartitionById(len(offsets), "_range").withColumn(name, place * step + start).drop("_range")

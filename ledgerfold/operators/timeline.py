@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
-from ledgerfold.functions.arrays import as_json, constant_array, count_leading
+from ledgerfold.functions.arrays import EXACT_JSON, as_json, constant_array, count_leading
 
 SLICE = "_slice"
 TASK_ROWS_SETTING = "spark.ledgerfold.taskRows"
 DEFAULT_TASK_ROWS = 250_000
-MAX_SHARES = 16_384
+MAX_TASKS = 16_384
 SAMPLES_PER_SLICE = 60
 
 
@@ -27,16 +27,7 @@ def task_rows(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks among which a table is shared out."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(tasks, MAX_SHARES)
-
-
-def _not_before_cut(columns: Sequence[str]) -> str:
-    """SQL: the row sorts at or after the cut numbered ``{0}``. Comparing by column is much cheaper than by struct."""
-    condition = "true"
-    for column in reversed(columns):
-        bound = f"get(_cuts.{column}, {{0}})"
-        condition = f"IF({bound} <=> {column}, {condition}, coalesce({bound} < {column}, {column} IS NOT NULL))"
-    return condition
+    return min(tasks, MAX_TASKS)
 
 
 @dataclass(frozen=True)
@@ -44,21 +35,24 @@ class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``: ascending, nulls first.
 
     ``cuts`` are the positions at which a hot key's next slice begins. They affect only how work is spread,
-    never a result, so a timeline measured on a raw feed also serves the tables derived from it.
+    never a result, so a timeline measured on a raw feed also serves the tables derived from it. Cuts and hot
+    keys are held as JSON texts, which become constants in the plans that use them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[str, ...] = ()
-    position_type: DataType | None = None
+    hot_keys: tuple[str, ...] = ()
+    position_type: StructType | None = None
+    has_hot_copies: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find the keys with more than one task's share of ``rows``, and where to cut them.
 
         The rows are counted and sampled, so they should be a stored table or a cheap view of one. The sample
-        and the cuts grow with the number of tasks, up to ``MAX_SHARES``, and not with the data. Without
-        keys, the table is one sequence and is always cut.
+        and the cuts grow with the number of tasks, up to ``MAX_TASKS``, and not with the data. Without keys,
+        the table is one sequence and is always cut.
         """
         spark, total = rows.sparkSession, rows.count()
         fair_share = math.ceil(total / task_count(spark))
@@ -66,23 +60,31 @@ class Timeline:
             hot_rows = max(fair_share, task_rows(spark))
             slice_rows = math.ceil(hot_rows / 2)
         else:
-            hot_rows = slice_rows = max(fair_share, min(math.ceil(task_rows(spark) / 8), math.ceil(total / 2)))
+            hot_rows = slice_rows = max(fair_share, math.ceil(min(task_rows(spark) / 8, total / 2)))
         if total <= hot_rows:
             return cls(tuple(keys), tuple(order))
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
-        sample = sample.select(*keys, F.struct(*keys, *order).alias("position"))
-        cuts = (
-            sample.groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(position)) AS positions"))
-            .where(f"size(positions) > {stride * hot_rows // slice_rows}")
-            .selectExpr("positions", f"greatest(2, bigint(round(size(positions) / {stride}))) AS slices")
-            .selectExpr("explode(transform(sequence(1, slices - 1), cut -> positions[int(cut * size(positions) DIV slices)]))")
-            .toDF("position")
-            .select(as_json(F.col("position")))
+        cuts = _cuts(sample, keys, stride, stride * hot_rows // slice_rows).collect()
+        return cls(
+            tuple(keys),
+            tuple(order),
+            cuts=tuple(sorted({cut.position for cut in cuts})),
+            hot_keys=tuple(sorted({cut.key for cut in cuts})),
+            position_type=sample.schema,
+            has_hot_copies=any(cut.among_copies for cut in cuts),
         )
-        distinct_cuts = sorted({cut for (cut,) in cuts.collect()})
-        return cls(tuple(keys), tuple(order), tuple(distinct_cuts), sample.schema["position"].dataType)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is cut into slices."""
+        if not (self.keys and self.cuts):
+            return F.lit(bool(self.cuts))
+        key_type = self.position_type[: len(self.keys)]
+        return F.struct(*self.keys).isin([F.from_json(F.lit(key), key_type, EXACT_JSON) for key in self.hot_keys])
+
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """The rows without copies if one row has enough to fill a slice, since no cut can part those."""
+        return rows.distinct() if self.has_hot_copies else rows
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: null where a key is left whole, else a number that rises along the key's rows.
@@ -91,13 +93,40 @@ class Timeline:
         """
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        own_cut = " AND ".join(["_passed > 0", *(f"get(_cuts.{key}, _passed - 1) <=> {key}" for key in self.keys)])
+        number = F.expr(f"2 * _passed + IF({own_cut}, 0, 1) AS {SLICE}")
+        return self._searched(rows).select(*rows.columns, number)
+
+    def ranged(self, rows: DataFrame, name: str) -> DataFrame:
+        """For a timeline without keys, add the column ``name``: how many cuts lie at or before the row."""
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        return self._searched(rows).selectExpr(*rows.columns, f"_passed AS {name}")
+
+    def _searched(self, rows: DataFrame) -> DataFrame:
+        # Comparing column by column is much cheaper than comparing structs.
+        passed = "true"
+        for column in reversed((*self.keys, *self.order)):
+            bound = f"get(_cuts.{column}, {{0}})"
+            passed = f"IF({bound} <=> {column}, {passed}, coalesce({bound} < {column}, {column} IS NOT NULL))"
         cuts = F.sort_array(constant_array(self.cuts, self.position_type))
-        passed = count_leading(_not_before_cut((*self.keys, *self.order)), len(self.cuts))
-        number = f"""
-            CASE WHEN {self._cuts_own_key("_cuts_passed - 1")} THEN 2 * _cuts_passed
-                 WHEN {self._cuts_own_key("_cuts_passed")} THEN 2 * _cuts_passed + 1 END AS {SLICE}"""
-        return rows.withColumn("_cuts", cuts).withColumn("_cuts_passed", passed).selectExpr(*rows.columns, number)
-
-    def _cuts_own_key(self, index: str) -> str:
-        same_key = (f"get(_cuts, {index}).{key} <=> {key}" for key in self.keys)
-        return " AND ".join([f"get(_cuts, {index}) IS NOT NULL", *same_key])
+        search = F.when(self.is_hot(), count_leading(passed, len(self.cuts)))
+        return rows.withColumn("_cuts", cuts).withColumn("_passed", search)
+
+
+def _cuts(sample: DataFrame, keys: Sequence[str], stride: int, most_whole: int) -> DataFrame:
+    """Evenly spaced sampled positions, about ``stride`` apart, of each key that was sampled too often."""
+    sampled = f"sort_array(collect_list(struct({', '.join(sample.columns)}))) AS sampled"
+    reach = math.ceil(stride / 2)
+    cut = f"""named_struct(
+        'position', sampled[at],
+        'among_copies', get(sampled, at - {reach}) <=> sampled[at] OR get(sampled, at + {reach}) <=> sampled[at])"""
+    indexes = "transform(sequence(1, slices - 1), number -> int(number * size(sampled) DIV slices))"
+    return (
+        sample.groupBy(*keys)
+        .agg(F.expr(sampled))
+        .where(f"size(sampled) > {most_whole}")
+        .selectExpr("*", f"greatest(2, bigint(round(size(sampled) / {stride}))) AS slices")
+        .selectExpr(*keys, f"inline(transform({indexes}, at -> {cut}))")
+        .select(as_json(F.struct(*keys)).alias("key"), as_json(F.col("position")).alias("position"), "among_copies")
+    )

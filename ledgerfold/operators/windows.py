@@ -85,7 +85,7 @@ def _look(rows: DataFrame, timeline: Timeline, summaries: Mapping[str, Summary],
     sliced = rows if SLICE in rows.columns else timeline.sliced(rows)
     place, other_slices = F.struct(*timeline.order), _passed(timeline.keys, [SLICE], ahead)
     carried = (
-        sliced.where(F.col(SLICE).isNotNull())
+        sliced.where(timeline.is_hot())
         .groupBy(*timeline.keys, SLICE)
         .agg(*(summary.of_slice(place, ahead).alias(name) for name, summary in summaries.items()))
         .select(SLICE, *(s.aggregate(F.col(name)).over(other_slices).alias(f"_far_{name}") for name, s in summaries.items()))

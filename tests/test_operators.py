@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.arrays import count_leading
+from ledgerfold.functions import arrays
 from ledgerfold.operators import bands, bloom, windows
 from ledgerfold.operators.graphs import connected_components, page_rank
 from ledgerfold.operators.ids import assign_ids, next_id
@@ -74,10 +74,11 @@ def test_exact_median_of_hot_keys(rows, readings, tiny_tasks):
     assert set(tuples(exact_median(rows, ["key"], "value", "id", "median"))) == expected
 
 
-@pytest.mark.parametrize("size", [0, 1, 15, 16, 31, 32, 100])
-def test_binary_search(spark, size):
+@pytest.mark.parametrize(("size", "unrolled"), [(0, 0), (1, 0), (2, 0), (15, 0), (16, 0), (100, 0), (12, 1200)])
+def test_binary_search(spark, monkeypatch, size, unrolled):
+    monkeypatch.setattr(arrays, "_MAX_UNROLLED_CHARACTERS", unrolled)
     items = spark.range(-1, size + 1).withColumn("items", F.sequence(F.lit(0), F.lit(size)))
-    found = items.select("id", count_leading("items[{0}] <= id", size).alias("passed"))
+    found = items.select("id", arrays.count_leading("items[{0}] <= id", size).alias("passed"))
     assert tuples(found) == [(value, min(value + 1, size)) for value in range(-1, size + 1)]
 
 
