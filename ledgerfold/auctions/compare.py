@@ -1,4 +1,4 @@
-"""Explain and compare resolutions: the two rule sets, and arrival order against time order."""
+"""Explain and compare resolutions: the two rule sets, two tier tables, and arrival order against time order."""
 
 from __future__ import annotations
 
@@ -61,6 +61,14 @@ def compare_rules(by_procedure: DataFrame, by_trigger: DataFrame) -> DataFrame:
     )
 
 
+def compare_prices(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The auctions whose final price or leader differs between two pricings of the same bids."""
+    other = proposed.selectExpr("auction_id", "price AS new_price", "leader_id AS new_leader_id")
+    both = current.select("auction_id", "price", "leader_id").join(other, "auction_id")
+    changed = both.where("price != new_price OR leader_id != new_leader_id")
+    return changed.selectExpr("*", "new_price - price AS price_change")
+
+
 def late_corrections(booked: DataFrame, corrected: DataFrame) -> DataFrame:
     """The bids whose result changes once back-dated bids are put in their place in time.
 
@@ -68,7 +76,9 @@ def late_corrections(booked: DataFrame, corrected: DataFrame) -> DataFrame:
     in the same auction is dated after it.
     """
     arrivals = booked.selectExpr("auction_id", *BY_TIME, f"{_RESULT} AS booked")
-    arrivals = look_back(arrivals, Timeline.of(arrivals, ["auction_id"], BY_ARRIVAL), seen_until=highest(F.col("bid_time")))
+    arrivals = look_back(
+        arrivals, Timeline.of(arrivals, ["auction_id"], BY_ARRIVAL), seen_until=highest(F.col("bid_time"))
+    )
     both = arrivals.join(corrected.selectExpr("bid_id", f"{_RESULT} AS corrected"), "bid_id")
     return both.where("booked != corrected").selectExpr(
         "bid_id",

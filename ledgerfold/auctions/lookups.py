@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.calls import convert_calls
-from ledgerfold.auctions.resolve import tier_bands
+from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.operators.joins import attach
 
 # Only a higher limit takes the lead, so the leader's is the largest of all valid limits.
@@ -96,7 +96,9 @@ def tier_coverage(bids: DataFrame, auctions: DataFrame, tiers: DataFrame) -> Dat
     """The limits and starting bids that have no single tier, and so can roll bids back."""
     limits = bids.select("bid_id", "bid_limit").distinct().selectExpr("'bid_limit' AS origin", "bid_limit AS amount")
     starts = auctions.selectExpr("'starting_bid' AS origin", "starting_bid AS amount")
-    amounts = limits.union(starts).where("amount IS NOT NULL").groupBy("origin", "amount").agg(F.count("*").alias("uses"))
+    amounts = limits.union(starts).where("amount IS NOT NULL").groupBy("origin", "amount").agg(
+        F.count("*").alias("uses")
+    )
     lowest, highest = tiers.agg(F.min("low_amount"), F.max("high_amount")).first()
     problem = (
         F.when(F.col("tier_count") > 1, "overlap")

@@ -79,7 +79,9 @@ def daily_prices(resolved: DataFrame) -> DataFrame:
     return (
         days.withColumn("until", F.coalesce(next_day - 1, "day"))
         .selectExpr("*", "explode(sequence(day, until)) AS bid_date")
-        .selectExpr("auction_id", "bid_date", "latest.price", "latest.leader_id", "IF(bid_date = day, bids, 0) AS bid_count")
+        .selectExpr(
+            "auction_id", "bid_date", "latest.price", "latest.leader_id", "IF(bid_date = day, bids, 0) AS bid_count"
+        )
     )
 
 
@@ -116,12 +118,29 @@ def anomalies(resolved: DataFrame) -> DataFrame:
     return flag_rows(resolved, "flag", flags).select("bid_id", "flag", "auction_id", "bidder_id", "bid_limit", "price")
 
 
+def frozen_auctions(resolved: DataFrame) -> DataFrame:
+    """The auctions in which higher bids were rolled back, because the leader's limit has no usable increment.
+
+    Under the procedure rules such a lead can never be taken, so these auctions need a tier or a decision by hand.
+    """
+    return summarize(
+        resolved.where("outcome = 'rolled_back' AND bid_limit > leader_limit"),
+        ["auction_id", "leader_id", "leader_limit"],
+        refused_bids="count(*)",
+        refused_bidders="count(DISTINCT bidder_id)",
+        first_refused_at="min(bid_time)",
+        top_refused_limit="max(bid_limit)",
+    )
+
+
 def top_auctions_monthly(auctions: DataFrame, resolved: DataFrame, places: int = 10) -> DataFrame:
     """The most contested auctions of each month: by distinct bidders, then by valid bids."""
     valid = resolved.where(VALID).withColumn("month_start", month_start("bid_time"))
     by_bidder = summarize(valid, ["month_start", "auction_id", "bidder_id"], bids="count(*)", latest=_LATEST)
     by_auction = summarize(
-        by_bidder, ["month_start", "auction_id"], bidder_count="count(*)", bid_count="sum(bids)", price="max(latest).price"
+        by_bidder, [
+            "month_start", "auction_id"
+        ], bidder_count="count(*)", bid_count="sum(bids)", price="max(latest).price"
     )
     # Spark applies the limit on the rank before the shuffle too, so a month's task gets only each task's best.
     ranking = Window.partitionBy("month_start").orderBy(F.desc("bidder_count"), F.desc("bid_count"), "auction_id")

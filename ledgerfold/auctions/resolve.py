@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.rules import RULE_SETS, RuleSet
+from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.money import money_text
 from ledgerfold.operators.bands import Bands
 from ledgerfold.operators.constraints import any_null
@@ -30,11 +31,6 @@ HANDOVER = "outcome = 'takeover' AND bidder_id != prev_leader_id"
 _VISIBLE_PRICE = "IF(leader_id IS NULL, NULL, price) AS price"
 
 
-def tier_bands(tiers: DataFrame) -> Bands:
-    """The increment tiers, ready for lookups."""
-    return Bands(tiers, "low_amount", "high_amount")
-
-
 def resolve_bids(
     bids: DataFrame,
     auctions: DataFrame,

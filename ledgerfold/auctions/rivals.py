@@ -39,7 +39,9 @@ def rivalries(resolved: DataFrame, min_auctions: int = 2) -> DataFrame:
 def rival_groups(pairs: DataFrame) -> DataFrame:
     """Each bidder who has a rivalry, with the group that chains of rivalries connect them to."""
     links = materialize(pairs.select("bidder_a", "bidder_b"))
-    rivals = summarize(links.selectExpr("explode(array(bidder_a, bidder_b)) AS bidder_id"), ["bidder_id"], rival_count="count(*)")
+    rivals = summarize(
+        links.selectExpr("explode(array(bidder_a, bidder_b)) AS bidder_id"), ["bidder_id"], rival_count="count(*)"
+    )
     members = connected_components(links, "bidder_a", "bidder_b").toDF("bidder_id", "group_id")
     sized = attach(members, summarize(members, ["group_id"], group_size="count(*)"), ["group_id"])
     return sized.join(rivals, "bidder_id")
@@ -92,7 +94,10 @@ def shill_scores(resolved: DataFrame) -> DataFrame:
         auctions_led="count_if(leads)",
         bid_count="sum(bids)",
         push_count="sum(pushes)",
-        **{name: f"sum(IF(leads, 0, CAST({sign} AS double))) / (count(*) + {PRIOR_AUCTIONS})" for name, sign in signs.items()},
+        **{
+            name: f"sum(IF(leads, 0, CAST({sign} AS double))) / (count(*) + {PRIOR_AUCTIONS})"
+            for name, sign in signs.items()
+        },
     )
     weighted = " + ".join(f"{weight} * {name}" for name, weight in SHILL_WEIGHTS.items())
     return bidders.selectExpr("*", f"({weighted}) * (1 - auctions_led / auctions_entered) AS shill_score")

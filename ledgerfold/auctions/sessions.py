@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import attach
 from ledgerfold.operators.tables import summarize
+from ledgerfold.sources.schemas import MOMENT
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import DELETED
 
@@ -20,7 +21,8 @@ SESSION_KEY = ("bidder_id", "session_start")
 
 
 def _slot(time: str) -> str:
-    return f"floor(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20,6)) * 1000000 / {PAUSE_MINUTES * 60_000_000})"
+    minutes = f"unix_date(CAST({time} AS date)) * 1440L + hour({time}) * 60 + minute({time})"
+    return f"floor(({minutes}) / {PAUSE_MINUTES})"
 
 
 def session_changes(sessions: DataFrame | None, fresh: DataFrame, seen: DataFrame) -> DataFrame:
@@ -64,8 +66,10 @@ def _merge(pieces: DataFrame) -> DataFrame:
 
 
 def _with_auction_count(sessions: DataFrame, seen: DataFrame) -> DataFrame:
-    slots = f"explode(sequence(bigint({_slot('session_start')}), bigint({_slot('session_end')}))) AS slot"
-    earliest = sessions.agg(F.min("session_start")).scalar()
-    visits = seen.where(F.col("bid_time") >= earliest).selectExpr("bidder_id", f"bigint({_slot('bid_time')}) AS slot", "auction_id")
+    slots = f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
+    # As a literal, the bound reaches the Parquet scan, which then skips the older bids.
+    earliest = sessions.agg(F.min("session_start").cast("string")).first()[0]
+    recent = seen.where(F.col("bid_time") >= F.lit(earliest).cast(MOMENT))
+    visits = recent.selectExpr("bidder_id", f"{_slot('bid_time')} AS slot", "auction_id")
     placed = attach(visits, sessions.selectExpr("*", slots), ["bidder_id", "slot"], "inner")
     return summarize(placed, sessions.columns, auction_count="count(DISTINCT auction_id)")

@@ -81,9 +81,12 @@ def limit_quantiles(
     is ranked in full instead.
     """
     keys = ["month_start", "rating"]
-    limits = bids.where("bid_limit > 0").select("bid_id", "bidder_id", month_start("bid_time").alias("month_start"), "bid_limit")
+    limits = bids.where("bid_limit > 0").select(
+        "bid_id", "bidder_id", month_start("bid_time").alias("month_start"), "bid_limit"
+    )
     rated = limits.distinct().join(bidders.select("bidder_id", "rating"), "bidder_id")
-    sketch = f"percentile_approx(CAST(bid_limit AS double), array({', '.join(map(str, quantiles.values()))}), {accuracy})"
+    shares = ", ".join(map(str, quantiles.values()))
+    sketch = f"percentile_approx(CAST(bid_limit AS double), array({shares}), {accuracy})"
     groups = materialize(summarize(rated, keys, bid_count="count(*)", estimates=sketch))
     fits = f"array_max(estimates) < {_EXACT_AS_DOUBLE}"
     estimates = (f"CAST(estimates[{at}] AS decimal(19,4)) AS {name}" for at, name in enumerate(quantiles))
@@ -105,7 +108,9 @@ def hot_keys(bids: DataFrame, share: float = 0.005) -> DataFrame:
     kinds = {"auction": "auction_id", "bidder": "bidder_id"}
     candidates = bids.stat.freqItems(list(kinds.values()), share / 2).first()
     held = (
-        F.when(F.col(column).isin(keys), F.col(column)).alias(kind) for (kind, column), keys in zip(kinds.items(), candidates)
+        F.when(
+            F.col(column).isin(keys), F.col(column)
+        ).alias(kind) for (kind, column), keys in zip(kinds.items(), candidates)
     )
     rows = bids.select(*held).unpivot([], list(kinds), "kind", "key_id").where("key_id IS NOT NULL")
     counted = summarize(rows, ["kind", "key_id"], row_estimate="count(*)")

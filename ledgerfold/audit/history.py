@@ -18,7 +18,9 @@ def versions(snapshot: DataFrame, trail: DataFrame, audited: Audited = STAFF) ->
     """Every version of every row, with the period in which it held and the kind of change that ended it."""
     key, fields = audited.key, audited.fields
     changed = trail.selectExpr(key, *(f"new_{field} AS {column}" for column, field in fields.items()), "op", *BY_TIME)
-    events = materialize(changed.unionByName(snapshot.selectExpr(key, *fields, "'insert' AS op"), allowMissingColumns=True))
+    events = materialize(
+        changed.unionByName(snapshot.selectExpr(key, *fields, "'insert' AS op"), allowMissingColumns=True)
+    )
     timeline = Timeline.of(events, [key], BY_TIME)
     events = look_back(timeline.sliced(events), timeline, earlier=total(F.expr("IF(op = 'delete', 0, 1)")))
     events = look_ahead(events, timeline, next=nearest(F.struct("edited_time", "op")))
@@ -48,7 +50,9 @@ def net_changes(before: DataFrame, after: DataFrame, audited: Audited = STAFF) -
 
 def field_changes(trail: DataFrame, audited: Audited = STAFF) -> DataFrame:
     """Each field that an update really changed, as text. ``is_revert`` marks one that undoes the change before."""
-    pairs = ", ".join(f"'{name}', CAST(old_{name} AS string), CAST(new_{name} AS string)" for name in audited.fields.values())
+    pairs = ", ".join(
+        f"'{name}', CAST(old_{name} AS string), CAST(new_{name} AS string)" for name in audited.fields.values()
+    )
     fields = f"stack({len(audited.fields)}, {pairs}) AS (field_name, old_value, new_value)"
     updates = trail.where("op = 'update'").selectExpr(audited.key, *BY_TIME, "edited_by", fields)
     changed = materialize(updates.where("NOT old_value <=> new_value"))

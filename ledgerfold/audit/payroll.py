@@ -38,20 +38,23 @@ def month_end_payroll(employees: DataFrame, trail: DataFrame) -> DataFrame:
         "sum(bonus) OVER (ORDER BY month_start) AS total_bonus",
         "coalesce(lead(month_start) OVER (ORDER BY month_start) - 1, month_start) AS quiet_until",
     )
-    calendar = running.withColumn("month_start", F.expr("explode(sequence(active_month, quiet_until, INTERVAL 1 MONTH))"))
+    calendar = running.withColumn(
+        "month_start", F.expr("explode(sequence(active_month, quiet_until, INTERVAL 1 MONTH))")
+    )
     movements = (f"IF(month_start = active_month, {name}, 0) AS {name}" for name in ("hires", "departures"))
     return calendar.selectExpr("month_start", "headcount", "total_salary", "total_bonus", *movements)
 
 
 def editor_activity(trail: DataFrame) -> DataFrame:
     """Per login and month: the rows changed, the updates that changed nothing, and the net effect on salaries."""
+    unchanged = "old_name <=> new_name AND old_salary <=> new_salary AND old_bonus <=> new_bonus"
     return summarize(
         trail.withColumns({"login": caseless("edited_by"), "month_start": month_start("edited_time")}),
         ["login", "month_start"],
         inserts="count_if(op = 'insert')",
         updates="count_if(op = 'update')",
         deletes="count_if(op = 'delete')",
-        idle_updates="count_if(op = 'update' AND (old_name, old_salary, old_bonus) = (new_name, new_salary, new_bonus))",
+        idle_updates=f"count_if(op = 'update' AND {unchanged})",
         employee_count="count(DISTINCT employee_id)",
         salary_change=f"sum({_difference('salary')})",
     )

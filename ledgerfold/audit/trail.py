@@ -54,13 +54,17 @@ def _stamped(rows: DataFrame, user: str | None, at: datetime | None) -> DataFram
     return stamp_time(stamp_user(rows, "edited_by", user), "edited_time", at)
 
 
-def audit_insert(after: DataFrame, audited: Audited = STAFF, user: str | None = None, at: datetime | None = None) -> DataFrame:
+def audit_insert(
+    after: DataFrame, audited: Audited = STAFF, user: str | None = None, at: datetime | None = None
+) -> DataFrame:
     """The audit rows for inserted rows. Login and time are the session's unless supplied."""
     images = after.selectExpr(audited.key, f"{audited.image} AS new")
     return _stamped(images.selectExpr(audited.key, "'insert' AS op", *audited.side_by_side(old=None)), user, at)
 
 
-def audit_delete(before: DataFrame, audited: Audited = STAFF, user: str | None = None, at: datetime | None = None) -> DataFrame:
+def audit_delete(
+    before: DataFrame, audited: Audited = STAFF, user: str | None = None, at: datetime | None = None
+) -> DataFrame:
     """The audit rows for deleted rows. Login and time are the session's unless supplied."""
     images = before.selectExpr(audited.key, f"{audited.image} AS old")
     return _stamped(images.selectExpr(audited.key, "'delete' AS op", *audited.side_by_side(new=None)), user, at)
@@ -99,8 +103,12 @@ def apply_changes(
     # Stored rows have no time and no change id, so they sort first.
     stored = snapshot.selectExpr(key, *audited.fields, "'insert' AS op")
     timeline = Timeline.of(changes, [key], order)
-    events = timeline.sliced(changes.distinct().selectExpr("*", malformed).unionByName(stored, allowMissingColumns=True))
-    events = look_back(events, timeline, present=nearest(F.expr("IF(fault IS NULL AND op != 'update', op = 'insert', NULL)")))
+    events = timeline.sliced(
+        changes.distinct().selectExpr("*", malformed).unionByName(stored, allowMissingColumns=True)
+    )
+    events = look_back(
+        events, timeline, present=nearest(F.expr("IF(fault IS NULL AND op != 'update', op = 'insert', NULL)"))
+    )
     events = events.selectExpr("*", f"coalesce(fault, {misplaced}) AS reason")
     events = look_back(events, timeline, latest=nearest(F.expr(f"IF({APPLIED}, {audited.image}, NULL)")))
     old = f"IF({APPLIED} AND op != 'insert', latest, NULL) AS old"

@@ -91,6 +91,11 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in Store(spark, arguments.store).current().unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     source, target, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     source.add_argument("--input", required=True, help="the folder that holds the input tables")
@@ -107,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
         for option, parameter in inspect.signature(job).parameters.items():
             if option in _JOB_OPTIONS:
                 is_required = parameter.default is parameter.empty
-                options.add_argument(f"--{option}", required=is_required, default=parameter.default, **_JOB_OPTIONS[option])
+                options.add_argument(
+                    f"--{option}", required=is_required, default=parameter.default, **_JOB_OPTIONS[option]
+                )
 
     stream = commands.add_parser("stream", parents=[source, target], help="follow a folder of arriving files")
     stream.set_defaults(act=_stream)
@@ -127,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(act=_sql)
     sql.add_argument("statement")
     sql.add_argument("--store", required=True, help="the job's output folder")
+
+    unused = commands.add_parser("unused", help="list the folders that a store's latest release does not need")
+    unused.set_defaults(act=_unused)
+    unused.add_argument("--store", required=True, help="the job's output folder")
     return parser
 
 

@@ -19,15 +19,37 @@ _SPELLING = ["date_of_birth", "name"]
 PAIR_BLOCK = 256
 
 
+def _folded(contacts: DataFrame) -> DataFrame:
+    return contacts.withColumns({name: lower_case(F.trim(name)) for name in ("first_name", "last_name")})
+
+
 def duplicate_groups(contacts: DataFrame) -> DataFrame:
     """Each contact's ``survivor_id``: the oldest with its birth date and its names, case and outer spaces aside."""
-    folded = contacts.withColumns({name: lower_case(F.trim(name)) for name in ("first_name", "last_name")})
+    folded = _folded(contacts)
     groups = summarize(folded, PERSON, survivor="min(struct(created_at, contact_id)).contact_id", members="count(*)")
     return attach(folded, groups, PERSON).selectExpr(
         "contact_id", "coalesce(survivor, contact_id) AS survivor_id", "coalesce(members, 1) AS group_size"
     )
 
 
+def undated_repeats(contacts: DataFrame) -> DataFrame:
+    """The names that are stored without a birth date and also in another row. Intake can never catch these.
+
+    ``likely_contact_id`` is the oldest namesake with a birth date, if all such namesakes agree on the date.
+    """
+    names = summarize(
+        _folded(contacts),
+        ["first_name", "last_name"],
+        undated_contacts="count_if(date_of_birth IS NULL)",
+        dated_contacts="count(date_of_birth)",
+        likely_contact_id="""IF(
+            min(date_of_birth) = max(date_of_birth),
+            min(IF(date_of_birth IS NULL, NULL, struct(created_at, contact_id))).contact_id,
+            NULL)""",
+    )
+    return names.where("undated_contacts > 0 AND undated_contacts + dated_contacts > 1")
+
+
 def _spellings(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Contacts with their match name, and the distinct names per birth date, each under its smallest contact id."""
     named = contacts.select("contact_id", "date_of_birth", match_name().alias("name"))
@@ -47,9 +69,13 @@ def near_matches(contacts: DataFrame) -> DataFrame:
     Matching is done on distinct spellings, and only true matches are ever formed. Contacts are brought in last.
     """
     named, spellings = _spellings(contacts)
-    spellings = spellings.selectExpr(*_SPELLING, "spelling", f"CAST(ceil(members / {PAIR_BLOCK}) AS int) AS blocks", "members")
+    spellings = spellings.selectExpr(
+        *_SPELLING, "spelling", f"CAST(ceil(members / {PAIR_BLOCK}) AS int) AS blocks", "members"
+    )
     shared = materialize(_shared_buckets(spellings.drop("members")))
-    one, other = (shared.selectExpr(*BUCKET, f"spelling AS {side}", f"blocks AS {side}_blocks") for side in ("one", "other"))
+    one, other = (
+        shared.selectExpr(*BUCKET, f"spelling AS {side}", f"blocks AS {side}_blocks") for side in ("one", "other")
+    )
     apart = one.join(other, BUCKET).where("one < other").select("one", "other", "one_blocks", "other_blocks").distinct()
     equal = spellings.where("members > 1").select("spelling", "spelling", "blocks", "blocks").toDF(*apart.columns)
 
@@ -85,8 +111,12 @@ def clusters(contacts: DataFrame) -> DataFrame:
     No pairs are formed: each spelling is linked only to the lowest one in each of its buckets.
     """
     named, spellings = _spellings(contacts)
-    linked = connected_components(_shared_buckets(spellings.drop("members")), "spelling", "lowest").toDF("spelling", "root")
-    rooted = spellings.join(linked, "spelling", "left").selectExpr(*_SPELLING, "members", "coalesce(root, spelling) AS root")
+    linked = connected_components(
+        _shared_buckets(spellings.drop("members")), "spelling", "lowest"
+    ).toDF("spelling", "root")
+    rooted = spellings.join(linked, "spelling", "left").selectExpr(
+        *_SPELLING, "members", "coalesce(root, spelling) AS root"
+    )
     sized = attach(rooted.drop("members"), summarize(rooted, ["root"], size="sum(members)"), ["root"])
     return named.join(sized, _SPELLING, "left").selectExpr(
         "contact_id", "coalesce(root, contact_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"

@@ -11,7 +11,6 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, with_buckets
 from ledgerfold.operators.joins import attach
@@ -23,7 +22,9 @@ from ledgerfold.sources.scratch import materialize
 def admit_unlike(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     """The ``request_id`` of each request, all having a birth date, that is admitted."""
     # Whatever happens to the first request for a name, later ones for that name are duplicates.
-    firsts = summarize(requests.withColumn("name", match_name()), ["date_of_birth", "name"], request_id="min(request_id)")
+    firsts = summarize(
+        requests.withColumn("name", match_name()), ["date_of_birth", "name"], request_id="min(request_id)"
+    )
     stored = contacts.where("date_of_birth IS NOT NULL").select("date_of_birth", match_name().alias("name")).distinct()
     names = materialize(firsts.unionByName(stored, allowMissingColumns=True))
     company = (f"count(*) {OVER_BUCKET} > 1 AS is_shared", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_taken")

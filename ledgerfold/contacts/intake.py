@@ -31,10 +31,14 @@ def convert_requests(requests: DataFrame) -> DataFrame:
 
 
 def _admit_unequal(requests: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The first request for each person who is not stored. One aggregate decides, so no key is ever joined."""
-    people = requests.select(*PERSON, "request_id").unionByName(contacts.select(*PERSON), allowMissingColumns=True)
-    firsts = summarize(people, PERSON, first_request="min(request_id)", is_stored="bool_or(request_id IS NULL)")
-    return firsts.where("NOT is_stored").selectExpr("first_request AS request_id")
+    """The first request for each person who is not stored.
+
+    The contacts are looked up among the requests, not the other way, so that a small batch can be broadcast
+    and the contact table need not be shuffled.
+    """
+    firsts = summarize(requests, PERSON, request_id="min(request_id)")
+    known = attach(contacts.select(*PERSON), firsts, PERSON, "inner").select("request_id").distinct()
+    return firsts.select("request_id").join(known, "request_id", "left_anti")
 
 
 def _admit_caseless(requests: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -86,8 +90,12 @@ def look_up(contacts: DataFrame, requests: DataFrame) -> DataFrame:
 def consent_conflicts(contacts: DataFrame, requests: DataFrame) -> DataFrame:
     """The contacts, stored or new, whose latest duplicate request asked for another phone permission."""
     results = materialize(insert_results(contacts, requests))
-    duplicates = convert_requests(requests).join(results.where("status = 'duplicate'").select("request_id"), "request_id")
-    asked = summarize(duplicates, PERSON, latest="max(struct(created_at, request_id, allow_phone))", duplicate_count="count(*)")
+    duplicates = convert_requests(requests).join(
+        results.where("status = 'duplicate'").select("request_id"), "request_id"
+    )
+    asked = summarize(
+        duplicates, PERSON, latest="max(struct(created_at, request_id, allow_phone))", duplicate_count="count(*)"
+    )
     matched = attach(contacts.unionByName(new_contacts(results)), asked, PERSON, "inner")
     return matched.where("allow_phone != latest.allow_phone").selectExpr(
         "contact_id",

@@ -31,4 +31,6 @@ def with_buckets(names: DataFrame) -> DataFrame:
         "shiftright(_variant, 1) AS gap",
         "overlay(name, '', shiftright(_variant, 1) + 1, _variant & 1) AS rest",
     )
-    return gaps.withColumn("rest", F.expr(f"IF(length(rest) > {_LONGEST_SIGNATURE}, sha2(rest, 256), rest)")).drop("name")
+    return gaps.withColumn(
+        "rest", F.expr(f"IF(length(rest) > {_LONGEST_SIGNATURE}, sha2(rest, 256), rest)")
+    ).drop("name")

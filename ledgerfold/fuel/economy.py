@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.constraints import accepted, refuse_taken_keys, screen
-from ledgerfold.operators.fold import fold
+from ledgerfold.operators.fold import final_states, fold
 from ledgerfold.operators.fold_tasks import Machine
 from ledgerfold.operators.tables import summarize, update_by_key
 from ledgerfold.operators.timeline import Timeline
@@ -49,15 +49,18 @@ def _blend(state: tuple, fillup: tuple) -> tuple[str, tuple]:
 _BLENDING = Machine(_blend, inputs=("trip_mpg",), state=("mpg",), memory=96)
 
 
+def _trips(fillups: DataFrame) -> DataFrame:
+    undated = "day_ended IS NULL AS undated"
+    return trip_mpg(fillups).selectExpr("entry_id", "fillup_id", "car_id", "day_ended", undated, "trip_mpg")
+
+
 def running_mpg(cars: DataFrame, fillups: DataFrame, order: Sequence[str] = BY_TRIP_END) -> DataFrame:
     """The car's figure before and after each accepted fill-up, which should come from a stored table.
 
     A fill-up replaces the figure by the mean of the figure and its own miles per gallon, so the order matters.
     A null in either makes the figure null for good.
     """
-    trips = trip_mpg(fillups).selectExpr(
-        "entry_id", "fillup_id", "car_id", "day_ended", "day_ended IS NULL AS undated", "trip_mpg"
-    )
+    trips = _trips(fillups)
     timeline = Timeline.of(trips, ["car_id"], order)
     blended = fold(trips, cars, timeline, _BLENDING, before={"mpg_before": "mpg"}, after={"mpg_after": "mpg"})
     return blended.drop("outcome")
@@ -69,5 +72,23 @@ def latest_figures(running: DataFrame, order: Sequence[str] = BY_TRIP_END) -> Da
 
 
 def update_car_mpg(cars: DataFrame, fillups: DataFrame) -> DataFrame:
-    """The car table after the accepted fill-ups. Cars without any are unchanged."""
-    return update_by_key(cars, latest_figures(running_mpg(cars, fillups)).select("car_id", "mpg"), ["car_id"])
+    """The car table after the accepted fill-ups, which should come from a stored table. Other cars are unchanged."""
+    trips = _trips(fillups)
+    figures = final_states(trips, cars, Timeline.of(trips, ["car_id"], BY_TRIP_END), _BLENDING)
+    return update_by_key(cars, figures, ["car_id"])
+
+
+def lost_figures(cars: DataFrame, fillups: DataFrame) -> DataFrame:
+    """The cars whose figure a fill-up without miles or gallons has made null, with the figure to restore.
+
+    ``repaired_mpg`` is what the car would show had those fill-ups been skipped.
+    """
+    unmeasured = summarize(
+        _trips(fillups).where("trip_mpg IS NULL"),
+        ["car_id"],
+        lost_by_fillup_id=f"min(struct({', '.join(BY_TRIP_END)})).fillup_id",
+        unmeasured_fillups="count(*)",
+    )
+    affected = cars.where("mpg IS NOT NULL").select("car_id", "mpg").join(unmeasured, "car_id")
+    measured = fillups.dropna(subset=["current_miles", "gallons"])
+    return update_car_mpg(affected, measured).withColumnRenamed("mpg", "repaired_mpg")

@@ -17,7 +17,9 @@ from ledgerfold.sources.scratch import materialize
 
 def monthly_spend(fillups: DataFrame, cars: DataFrame, grades: DataFrame) -> DataFrame:
     """Fuel bought, money spent and miles per gallon by month, car type and grade."""
-    typed = fillups.join(cars.select("car_id", "car_type"), "car_id").withColumn("month_start", month_start("day_ended"))
+    typed = fillups.join(
+        cars.select("car_id", "car_type"), "car_id"
+    ).withColumn("month_start", month_start("day_ended"))
     measured = "FILTER (WHERE current_miles IS NOT NULL AND gallons > 0)"
     keys = ["month_start", "car_type", "grade_id"]
     totals = summarize(
@@ -29,7 +31,9 @@ def monthly_spend(fillups: DataFrame, cars: DataFrame, grades: DataFrame) -> Dat
         mpg=f"sum(current_miles) {measured} / sum(gallons) {measured}",
     )
     priced = totals.join(grades.select("grade_id", "price_per_gallon"), "grade_id")
-    return priced.selectExpr(*keys, "fillup_count", "gallons", "total_cost", "gallons * price_per_gallon AS list_cost", "mpg")
+    return priced.selectExpr(
+        *keys, "fillup_count", "gallons", "total_cost", "gallons * price_per_gallon AS list_cost", "mpg"
+    )
 
 
 def mpg_outliers(fillups: DataFrame, factor: float = 2.0, min_fillups: int = 5) -> DataFrame:
@@ -47,7 +51,9 @@ def cost_check(fillups: DataFrame, grades: DataFrame, tolerance: float = 0.25) -
     """The fill-ups whose cost is off the list price of their gallons by more than ``tolerance``."""
     priced = grades.where("price_per_gallon > 0 AND price_per_gallon < double('inf')")
     costed = fillups.where("gallons > 0").join(priced, "grade_id")
-    costed = costed.selectExpr("fillup_id", "car_id", "grade_id", "total_cost", "gallons * price_per_gallon AS list_cost")
+    costed = costed.selectExpr(
+        "fillup_id", "car_id", "grade_id", "total_cost", "gallons * price_per_gallon AS list_cost"
+    )
     rated = costed.withColumn("cost_ratio", F.try_divide("total_cost", "list_cost"))
     return rated.where(~F.col("cost_ratio").between(1 - tolerance, 1 + tolerance))
 

@@ -46,5 +46,6 @@ def count_leading(condition: str, size: int) -> Column:
     levels = size.bit_length() - 1
     strides = ", ".join(str(1 << level) for level in reversed(range(levels)))
     holds = f"_at < {size} AND {condition.format('_at')}"
-    descend, finish = f"(_at, _stride) -> IF({holds}, _at + _stride, _at - _stride)", f"_at -> IF({holds}, _at + 1, _at)"
+    descend = f"(_at, _stride) -> IF({holds}, _at + _stride, _at - _stride)"
+    finish = f"_at -> IF({holds}, _at + 1, _at)"
     return F.expr(f"aggregate(array({strides}), {(1 << levels) - 1}, {descend}, {finish})")

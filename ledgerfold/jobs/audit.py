@@ -14,7 +14,6 @@ from ledgerfold.functions.arrays import EXACT_JSON
 from ledgerfold.jobs.increments import touched, unseen
 from ledgerfold.operators.constraints import require_valid
 from ledgerfold.operators.ids import assign_ids
-from ledgerfold.operators.timeline import task_count
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import EMPLOYEES
@@ -39,7 +38,9 @@ def log_changes(draft: Draft, inputs: Inputs, changes: DataFrame, order: Sequenc
 
     def patch_employees() -> None:
         marks = ("change_id AS last_change_id", "edited_time AS changed_at", f"op = 'delete' AS {DELETED}")
-        draft.upsert("employees", last_changes(judged, order=order).selectExpr(*EMPLOYEES.columns, *marks), EMPLOYEES.key)
+        draft.upsert(
+            "employees", last_changes(judged, order=order).selectExpr(*EMPLOYEES.columns, *marks), EMPLOYEES.key
+        )
 
     in_parallel(
         inputs.spark,
@@ -72,7 +73,6 @@ def restore_employees(inputs: Inputs, store: Store, at: datetime) -> None:
 def export_log(inputs: Inputs, store: Store) -> None:
     """Export the audit log as JSON lines, in files that give it in time order when read in name order."""
     numbered = assign_ids(materialize(trail_of_inputs(inputs)), BY_TIME, "line_no")
-    lines = numbered.select("line_no", *numbered.drop("line_no").columns)
+    lines = numbered.select("line_no", *numbered.drop("line_no").columns).sortWithinPartitions("line_no")
     with store.publish() as draft:
-        in_order = lines.repartitionByRange(task_count(inputs.spark), "line_no").sortWithinPartitions("line_no")
-        draft.replace("audit_export", in_order, format="json", ignoreNullFields="false", **EXACT_JSON)
+        draft.replace("audit_export", lines, format="json", ignoreNullFields="false", **EXACT_JSON)

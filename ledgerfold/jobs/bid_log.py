@@ -54,10 +54,15 @@ def append_load(store: Store, load_no: int, bids: DataFrame, parents: Mapping[st
         judged = screen(rows, BID_LOG, parents)
         if draft.has("bid_log"):
             flagged = flag_known(judged, draft.read("bid_log"), "bid_id", "is_logged")
-            judged = flagged.selectExpr(*rows.columns, "coalesce(reason, IF(is_logged, 'duplicate_key', NULL)) AS reason")
+            judged = flagged.selectExpr(
+                *rows.columns, "coalesce(reason, IF(is_logged, 'duplicate_key', NULL)) AS reason"
+            )
         judged = materialize(judged)
         rejects = judged.where("reason IS NOT NULL OR copies > 1").withColumns(
-            {"copies": F.expr("IF(reason IS NULL, copies - 1, copies)"), "reason": F.expr("coalesce(reason, 'duplicate_key')")}
+            {
+                "copies": F.expr("IF(reason IS NULL, copies - 1, copies)"),
+                "reason": F.expr("coalesce(reason, 'duplicate_key')"),
+            }
         )
         in_parallel(
             store.spark,

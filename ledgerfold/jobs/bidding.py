@@ -156,4 +156,6 @@ def correct_late_bids(inputs: Inputs, store: Store) -> None:
     with store.publish() as draft:
         booked = draft.read("booked_bids")
         corrections = draft.append("bid_corrections", late_corrections(booked, resolve_inputs(inputs)))
-        draft.upsert("booked_bids", booked.drop(*result).join(corrections.select("bid_id", *result), "bid_id"), ["bid_id"])
+        draft.upsert(
+            "booked_bids", booked.drop(*result).join(corrections.select("bid_id", *result), "bid_id"), ["bid_id"]
+        )

@@ -47,7 +47,9 @@ def merge_duplicates(inputs: Inputs, store: Store) -> None:
     with store.publish() as draft:
         draft.expect(job="merge-duplicates")
         groups = draft.replace("contact_survivors", duplicate_groups(inputs.contacts))
-        draft.replace("contacts", inputs.contacts.join(groups.where("contact_id != survivor_id"), "contact_id", "left_anti"))
+        draft.replace(
+            "contacts", inputs.contacts.join(groups.where("contact_id != survivor_id"), "contact_id", "left_anti")
+        )
 
 
 def renumber_contacts(inputs: Inputs, store: Store, start: int = 1, step: int = 1) -> None:
@@ -56,7 +58,9 @@ def renumber_contacts(inputs: Inputs, store: Store, start: int = 1, step: int =
     numbered = assign_ids(contacts, ["created_at", "contact_id"], "new_id", start, step)
     flagged = flag_known(numbered, contacts.selectExpr("contact_id AS new_id"), "new_id", "is_held")
     with store.publish() as draft:
-        draft.replace("contact_id_map", flagged.selectExpr("contact_id", "new_id", "is_held AND new_id != contact_id AS collides"))
+        draft.replace(
+            "contact_id_map", flagged.selectExpr("contact_id", "new_id", "is_held AND new_id != contact_id AS collides")
+        )
 
 
 def summarize_contacts(inputs: Inputs, store: Store) -> None:

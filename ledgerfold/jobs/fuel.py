@@ -44,7 +44,9 @@ def blend_fillups(draft: Draft, inputs: Inputs, fillups: DataFrame, order: Seque
         cars = update_by_key(touched(cars, fillups, "car_id"), stored, ["car_id"])
     running = draft.append("running_mpg", running_mpg(cars, fillups, order))
     latest = latest_figures(running, order).toDF("car_id", "figure", "added")
-    figures = {"mpg": F.expr("IF(added IS NULL, mpg, figure)"), "fillup_count": F.expr("fillup_count + coalesce(added, 0)")}
+    figures = {
+        "mpg": F.expr("IF(added IS NULL, mpg, figure)"), "fillup_count": F.expr("fillup_count + coalesce(added, 0)")
+    }
     draft.upsert("cars", cars.join(latest, "car_id", "left").withColumns(figures).select(*cars.columns), ["car_id"])
 
 

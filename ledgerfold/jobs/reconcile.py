@@ -42,7 +42,9 @@ def _run_and_count(inputs: Inputs, folder: str, load: _Load) -> DataFrame:
     sizes = summarize(inputs.read(load.feed), [], all_rows="count(*)", originals=f"count(DISTINCT {load.feed.id})")
     _, (all_rows, originals) = in_parallel(inputs.spark, partial(load.job, inputs, store), sizes.first)
     written = store.current()
-    rows = [written.read(name).selectExpr(f"{status} AS status", "1L AS weight") for name, status in load.statuses.items()]
+    rows = [
+        written.read(name).selectExpr(f"{status} AS status", "1L AS weight") for name, status in load.statuses.items()
+    ]
     repeats = inputs.spark.range(1).selectExpr("'repeated' AS status", f"{all_rows - originals}L AS weight")
     counted = summarize(union_all([*rows, repeats]), ["status"], row_count="sum(weight)").where("row_count > 0")
     return counted.selectExpr(f"'{load.feed.name}' AS feed", "status", "row_count", f"{all_rows}L AS feed_rows")

@@ -29,10 +29,14 @@ def _set_up(store: Store, job: str, loads: Sequence[tuple[Table, DataFrame]], lo
 
 def set_up_auction_store(inputs: Inputs, store: Store) -> None:
     """Load tiers, auctions and bidders afresh, quarantine rows that do not fit, and start an empty log and history."""
-    loads = [(schemas.BID_TIERS, inputs.tiers), (schemas.PRICED_AUCTIONS, inputs.auctions), (schemas.BIDDERS, inputs.bidders)]
+    loads = [
+        (schemas.BID_TIERS, inputs.tiers), (schemas.PRICED_AUCTIONS, inputs.auctions), (schemas.BIDDERS, inputs.bidders)
+    ]
     _set_up(store, "auction-store", loads, [schemas.BID_LOG, schemas.BID_HISTORY])
 
 
 def set_up_fuel_store(inputs: Inputs, store: Store) -> None:
     """Refill cars and fuel grades, quarantine rows that do not fit, and start an empty fill-up log."""
-    _set_up(store, "fuel-store", [(schemas.CARS, inputs.cars), (schemas.FUEL_GRADES, inputs.grades)], [schemas.FILLUP_LOG])
+    _set_up(
+        store, "fuel-store", [(schemas.CARS, inputs.cars), (schemas.FUEL_GRADES, inputs.grades)], [schemas.FILLUP_LOG]
+    )

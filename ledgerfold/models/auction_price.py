@@ -35,7 +35,9 @@ def listing_features(auctions: DataFrame) -> DataFrame:
 def train_price_model(inputs: Inputs, store: Store) -> None:
     """Learn final prices from listings, and predict one for every auction, bid on or not."""
     priced = inputs.auctions.join(price_inputs(inputs), "auction_id")
-    rows = listing_features(priced).selectExpr("auction_id", held_out("auction_id"), "price", "ln(price) AS label", "terms", *_BENDS)
+    rows = listing_features(priced).selectExpr(
+        "auction_id", held_out("auction_id"), "price", "ln(price) AS label", "terms", *_BENDS
+    )
     rows = materialize(rows)
     training = rows.where("NOT held_out AND price > 0")
     usual = training.agg(F.percentile_approx("label", 0.5)).first()[0]

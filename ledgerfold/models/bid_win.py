@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.auctions.resolve import BY_TIME, RECORDED, TOOK_LEAD, tier_bands
+from ledgerfold.auctions.resolve import BY_TIME, RECORDED, TOOK_LEAD
+from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.moments import micros_between
 from ledgerfold.jobs.bidding import resolve_inputs
-from ledgerfold.models.training import held_out, save_and_reload
+from ledgerfold.models.training import held_out, save_and_reload, term_flags
 from ledgerfold.operators.tables import summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import farthest, look_ahead, look_back, nearest, total
@@ -21,22 +21,36 @@ from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Store
 
-_FEATURES = {
-    "headroom": "asinh(bid_limit) - asinh(price)",
-    "jump": "asinh(bid_limit) - asinh(prev_limit)",
-    "over_start": "asinh(bid_limit) - asinh(opening.price)",
-    "starting_bid": "opening.price",
+_MICROS_PER_HOUR = 3.6e9
+
+
+def _doublings(value: str, most: int) -> str:
+    """SQL for a value's band, where each band is twice as wide as the one before; negative values share one."""
+    return f"IF({value} < 0, -1, floor(log2(1 + IF({value} > {2**most}, {2**most}, {value}))))"
+
+
+def _percent_over(amount: str) -> str:
+    return f"100 * (asinh(bid_limit) - asinh({amount}))"
+
+
+# Fixed bands let a linear model follow curved effects, and do not depend on any sample of the data.
+_BANDS = {
+    "headroom": _doublings(_percent_over("price"), 9),
+    "jump": _doublings(_percent_over("prev_limit"), 9),
+    "over_start": _doublings(_percent_over("opening.price"), 10),
+    "token_start": "opening.price <= 1",
     # Nobody can overtake a limit that has no increment.
-    "has_no_tier": "int(own_increment IS NULL)",
-    "earlier_bids": "earlier_bids",
-    "earlier_leads": "earlier_leads",
-    "age": "age",
-    "pause": "pause",
+    "has_no_tier": "own_increment IS NULL",
+    "bids": _doublings("earlier_bids", 10),
+    "leads": _doublings("earlier_leads", 8),
+    "age": _doublings(f"age / {_MICROS_PER_HOUR}", 9),
+    "pause": _doublings(f"60 * pause / {_MICROS_PER_HOUR}", 13),
 }
+_TERMS = [*((name,) for name in _BANDS), ("token_start", "over_start"), ("age", "leads")]
 
 
 def lead_features(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Each bid that took the lead, with whether it ``stood`` and features that see only earlier bids."""
+    """Each bid that took the lead, with whether it ``stood`` and ``terms`` that see only earlier bids."""
     kept = ("auction_id", *BY_TIME, "bid_limit", "prev_limit", "price", f"{TOOK_LEAD} AS took_lead")
     bids = materialize(resolved.where(RECORDED).selectExpr(*kept))
     timeline = Timeline.of(bids, ["auction_id"], BY_TIME)
@@ -53,8 +67,10 @@ def lead_features(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
         {"age": micros_between("opening.bid_time", "bid_time"), "pause": micros_between("previous_time", "bid_time")}
     )
     leads = tier_bands(tiers).attach(leads, "bid_limit", {"own_increment": "bid_increment"})
-    features = (f"coalesce(double({value}), 0) AS {name}" for name, value in _FEATURES.items())
-    return leads.selectExpr("bid_id", "auction_id", held_out("auction_id"), "next_lead IS NULL AS stood", *features)
+    bands = {name: f"concat_ws('=', '{name}', string({band}))" for name, band in _BANDS.items()}
+    terms = ", ".join(f"concat_ws(' ', {', '.join(bands[name] for name in term)})" for term in _TERMS)
+    outcome = ("bid_id", "auction_id", held_out("auction_id"), "next_lead IS NULL AS stood")
+    return leads.selectExpr(*outcome, f"array({terms}) AS terms")
 
 
 def train_win_model(inputs: Inputs, store: Store) -> None:
@@ -67,8 +83,7 @@ def train_win_model(inputs: Inputs, store: Store) -> None:
         if training.isEmpty():
             scored = rows.selectExpr("*", "double(NULL) AS chance")
         else:
-            forest = RandomForestClassifier(numTrees=16, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=0)
-            pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), forest])
+            pipeline = Pipeline(stages=[term_flags("features"), LogisticRegression(regParam=0.005, maxIter=20)])
             model = save_and_reload(draft, pipeline.fit(training))
             scored = model.transform(rows).withColumn("chance", vector_to_array(F.col("probability"))[1])
         predictions = draft.replace("predictions", scored.select("bid_id", "auction_id", "held_out", "stood", "chance"))

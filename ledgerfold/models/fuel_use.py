@@ -47,7 +47,9 @@ def train_fuel_model(inputs: Inputs, store: Store) -> None:
             scored = rows.selectExpr("*", "double(NULL) AS predicted_gallons")
         else:
             model = save_and_reload(draft, fit_robust_line(training, list(_NUMBERS)))
-            scored = model.transform(rows).selectExpr("*", f"current_miles * exp({BOUNDED_PREDICTION}) AS predicted_gallons")
+            scored = model.transform(rows).selectExpr(
+                "*", f"current_miles * exp({BOUNDED_PREDICTION}) AS predicted_gallons"
+            )
         columns = ("fillup_id", "held_out", "current_miles", "gallons", "predicted_gallons")
         quality = summarize(
             draft.replace("predictions", scored.select(*columns)).where("held_out").withColumn("usual", F.lit(usual)),

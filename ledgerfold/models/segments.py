@@ -39,7 +39,10 @@ def bidder_profiles(resolved: DataFrame) -> DataFrame:
 
 def _scaling(profiles: DataFrame) -> dict[str, tuple[float, float]]:
     """Each axis's mean and standard deviation; the deviation is 0 where the axis is constant."""
-    moments = {name: f"struct(avg({axis}), IF(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for name, axis in _AXES.items()}
+    moments = {
+        name: f"struct(avg({axis}), IF(min({axis}) < max({axis}), stddev_pop({axis}), 0))"
+        for name, axis in _AXES.items()
+    }
     return summarize(profiles, [], **moments).first().asDict()
 
 
@@ -47,7 +50,9 @@ def segment_bidders(inputs: Inputs, store: Store, segments: int = 5) -> None:
     """Publish each active bidder's segment, with the segment centres and the scaling that they refer to."""
     profiles = materialize(bidder_profiles(resolve_inputs(inputs)))
     scaling = _scaling(profiles)
-    scaled = ((F.expr(_AXES[name]) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items())
+    scaled = (
+        (F.expr(_AXES[name]) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()
+    )
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     if any(spread for _, spread in scaling.values()):
         model = KMeans(k=segments, predictionCol="segment", maxIter=60, tol=0.01, seed=0).fit(points)
@@ -59,8 +64,12 @@ def segment_bidders(inputs: Inputs, store: Store, segments: int = 5) -> None:
     scaling_columns = {"axis": "string", "mean": "double", "deviation": "double"}
     tables = {
         "bidder_segments": segmented.drop("features"),
-        "segment_centres": literal_rows(empty(inputs.spark, centre_columns), [(at, *centre) for at, centre in enumerate(centres)]),
-        "segment_scaling": literal_rows(empty(inputs.spark, scaling_columns), [(name, *both) for name, both in scaling.items()]),
+        "segment_centres": literal_rows(
+            empty(inputs.spark, centre_columns), [(at, *centre) for at, centre in enumerate(centres)]
+        ),
+        "segment_scaling": literal_rows(
+            empty(inputs.spark, scaling_columns), [(name, *both) for name, both in scaling.items()]
+        ),
     }
     with store.publish() as draft:
         in_parallel(inputs.spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))

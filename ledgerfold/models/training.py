@@ -23,22 +23,28 @@ def held_out(id_column: str) -> str:
     return f"{id_column} % 5 = 0 AS held_out"
 
 
+def term_flags(output: str) -> CountVectorizer:
+    """The stage that turns ``terms`` into one flag for each of the most frequent ones. Unseen terms are ignored."""
+    return CountVectorizer(inputCol="terms", outputCol=output, vocabSize=VOCABULARY, binary=True)
+
+
 def fit_robust_line(training: DataFrame, numbers: Sequence[str]) -> PipelineModel:
-    """Fit ``label`` as a linear function of numeric columns and of the most frequent ``terms``.
+    """Fit ``label`` as a linear function of numeric columns and of ``terms``.
 
     Each fit solves the normal equations in one pass over the rows. Refitting with weights that shrink as a
-    row's error grows keeps a few absurd labels from bending the line.
+    row's error grows keeps a few absurd labels from bending the line. Nothing is sampled, so the line does not
+    depend on how the rows are partitioned.
     """
-    counter = CountVectorizer(inputCol="terms", outputCol="term_flags", vocabSize=VOCABULARY, binary=True)
-    encoder = Pipeline(stages=[counter, VectorAssembler(inputCols=[*numbers, "term_flags"], outputCol="features")]).fit(training)
+    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+    encoder = Pipeline(stages=[term_flags("flags"), assembler]).fit(training)
     points = encoder.transform(training).select("features", "label").persist()
     regression = LinearRegression(solver="normal", regParam=0.002, weightCol="weight")
     try:
         line = regression.fit(points.withColumn("weight", F.lit(1.0)))
         for _ in range(REWEIGHTINGS):
             errors = line.transform(points).selectExpr("features", "label", "abs(label - prediction) AS error")
-            typical = max(errors.approxQuantile("error", [0.5], 0.01)[0], 1e-9)
-            line = regression.fit(errors.withColumn("weight", 1 / (1 + (F.col("error") / (3 * typical)) ** 2)))
+            typical = errors.agg(F.expr("exp(avg(ln(error + 1e-4)))")).first()[0]
+            line = regression.fit(errors.withColumn("weight", 1 / (1 + (F.col("error") / (4 * typical)) ** 2)))
     finally:
         points.unpersist()
     return PipelineModel([*encoder.stages, line])

@@ -51,12 +51,10 @@ class Bands:
         }
         kind = self._bands.schema["band"].dataType
         constants = {name: constant_array((band.json for band in bands), kind) for name, bands in arrays.items()}
-        counts = {
-            "_begun": count_leading(f"get(_by_low.low, {{0}}) <= {value}", len(by_low)),
-            "_ended": count_leading(f"get(_by_high.high, {{0}}) < {value}", len(by_low)),
-        }
+        begun, ended = f"(get(_by_low.low, {{0}}) <= {value})", f"(get(_by_high.high, {{0}}) < {value})"
+        counts = {"_begun": count_leading(begun, len(by_low)), "_ended": count_leading(ended, len(by_low))}
         # Whether all but one of the begun bands have ended can be told without the second search.
-        single = f"get(_by_high.high, _begun - 1) >= {value} AND (get(_by_high.high, _begun - 2) < {value}) IS NOT FALSE"
+        single = f"NOT {ended.format('_begun - 1')} AND {ended.format('_begun - 2')} IS NOT FALSE"
         found = f"{single} AS _single", "_begun - _ended AS _inside", "get(_reach, _begun - 1) AS _farthest"
         return rows.withColumns(constants).withColumns(counts).selectExpr(*rows.columns, *found)
 
@@ -70,7 +68,9 @@ class Bands:
         points = materialize(begins.unionByName(values, True).unionByName(ends, True))
         timeline = Timeline.of(points, (), ("point", "turn"))
         swept = look_back(points, timeline, _inside=total(F.col("change")), _farthest=highest(F.col("band")))
-        located = swept.where("turn = 1").selectExpr("point AS _point", "_inside = 1 AS _single", "_inside", "_farthest")
+        located = swept.where("turn = 1").selectExpr(
+            "point AS _point", "_inside = 1 AS _single", "_inside", "_farthest"
+        )
         return rows.join(located, F.expr(f"{value} = _point"), "left")
 
 

@@ -37,7 +37,8 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, column: str) -> DataF
 def check_length(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Each row once for every text that is too wide in it, with ``column_name``, ``width`` and ``max_width``."""
     measured = ", ".join(
-        f"struct('{name}' AS column_name, {_width(name)} AS width, {most} AS max_width)" for name, most in widths.items()
+        f"struct('{name}' AS column_name, {_width(name)} AS width, {most} AS max_width)"
+        for name, most in widths.items()
     )
     return rows.where(any_too_wide(widths)).selectExpr("*", f"inline(array({measured}))").where("width > max_width")
 
@@ -105,9 +106,11 @@ def refuse_taken_keys(screened: DataFrame, keys: Sequence[str], arrival: str, st
         .agg(F.expr("count(*) AS _claims"), F.expr("IF(bool_or(_stored), NULL, min(_claim)) AS _owner"))
         .where("_claims > 1")
     )
-    lost = f"_claims IS NOT NULL AND NOT _owner <=> {arrival}"
+    lost = f"_claims IS NOT NULL AND (_owner = {arrival}) IS NOT TRUE"
     judged = attach(screened, contested, keys)
-    return judged.withColumn("reason", F.expr(f"coalesce(reason, IF({lost}, 'duplicate_key', NULL))")).select(*screened.columns)
+    return judged.withColumn(
+        "reason", F.expr(f"coalesce(reason, IF({lost}, 'duplicate_key', NULL))")
+    ).select(*screened.columns)
 
 
 def accepted(screened: DataFrame, table: Table) -> DataFrame:

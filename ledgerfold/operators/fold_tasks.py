@@ -157,7 +157,9 @@ def run_to_end(machine: Machine, keys: Sequence[str], order: Sequence[str], batc
         ends = np.flatnonzero(is_seeded & ~np.append(continues[1:], False))
         final = [states[end + 1] for end in ends.tolist()]
         columns = {name: batch[name].take(ends) for name in keys}
-        rows = pa.record_batch(columns | {field: _state_column(machine, final, field, batch) for field in machine.state})
+        rows = pa.record_batch(
+            columns | {field: _state_column(machine, final, field, batch) for field in machine.state}
+        )
         # The batch's last key may go on in the next one.
         pending = rows[-1:] if is_seeded[-1] else None
         yield rows if pending is None else rows[:-1]

@@ -16,7 +16,9 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
     links never grows, and even a long chain takes only logarithmically many passes.
     """
-    links = edges.where(f"{one} != {other}").selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    links = edges.where(f"{one} != {other}").selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
     links = materialize(links.distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -29,7 +31,9 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    return attach(links, _lowest_neighbours(links, "low"), ["low"]).selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    return attach(
+        links, _lowest_neighbours(links, "low"), ["low"]
+    ).selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -41,7 +45,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    return ends.groupBy("node").agg(
+        F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled")
+    ).where("unsettled").isEmpty()
 
 
 def page_rank(arrows: DataFrame, source: str, target: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -21,9 +21,10 @@ def next_id(column: str, *tables: DataFrame) -> int:
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, step: int = 1) -> DataFrame:
     """Add the column ``name``, which counts from ``start`` by ``step`` along ``order``.
 
-    The order is cut into ranges. Each range is numbered by a task of its own, beginning where the ranges
-    before it end. ``order`` must be unique, and its columns are read three times, so ``rows`` should be a
-    stored table or a cheap view of one. The ids depend on the values alone, so a retried task repeats them.
+    The order is cut into ranges, which become the result's partitions, in order. Each is numbered by a task of
+    its own, beginning where the ranges before it end. ``order`` must be unique, and its columns are read three
+    times, so ``rows`` should be a stored table or a cheap view of one. The ids depend on the values alone, so a
+    retried task repeats them.
     """
     if step == 0:
         raise ValueError("step must not be 0")

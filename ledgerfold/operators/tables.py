@@ -48,7 +48,9 @@ def empty(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 def create_table(draft: Draft, table: Table, rows: DataFrame | None = None) -> DataFrame:
     """Create a typed table, empty or filled, in place of any earlier one."""
-    return draft.replace(table.name, empty(draft.spark, table.columns) if rows is None else conform(rows, table.columns))
+    return draft.replace(
+        table.name, empty(draft.spark, table.columns) if rows is None else conform(rows, table.columns)
+    )
 
 
 def reload_table(draft: Draft, name: str, rows: DataFrame | None = None) -> DataFrame:

@@ -88,7 +88,9 @@ def _look(rows: DataFrame, timeline: Timeline, summaries: Mapping[str, Summary],
         sliced.where(timeline.is_hot())
         .groupBy(*timeline.keys, SLICE)
         .agg(*(summary.of_slice(place, ahead).alias(name) for name, summary in summaries.items()))
-        .select(SLICE, *(s.aggregate(F.col(name)).over(other_slices).alias(f"_far_{name}") for name, s in summaries.items()))
+        .select(
+            SLICE, *(s.aggregate(F.col(name)).over(other_slices).alias(f"_far_{name}") for name, s in summaries.items())
+        )
     )
     # One row per slice, and a timeline bounds its number of slices.
     merged = (

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.auctions import compare, reports, rivals, traffic
-from ledgerfold.jobs.bidding import resolve_inputs
+from ledgerfold.auctions.resolve import price_auctions
+from ledgerfold.auctions.tiers import standard_tiers
+from ledgerfold.jobs.bidding import price_inputs, resolve_inputs
 from ledgerfold.sources.inputs import Inputs
 
 
@@ -58,6 +60,18 @@ def bid_rules_compare(spark: SparkSession, folder: str) -> DataFrame:
     return compare.compare_rules(_resolved(spark, folder), _resolved(spark, folder, "trigger"))
 
 
+def auction_tier_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The auctions that would have ended otherwise under the standard increments than under the stored ones."""
+    inputs = Inputs(spark, folder)
+    proposed = price_auctions(inputs.bids, inputs.auctions, standard_tiers(spark), inputs.bidders)
+    return compare.compare_prices(price_inputs(inputs), proposed)
+
+
+def auctions_frozen(spark: SparkSession, folder: str) -> DataFrame:
+    """The auctions whose lead cannot be taken, and the higher bids that they have refused."""
+    return reports.frozen_auctions(_resolved(spark, folder))
+
+
 def bidder_rivalries(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of bidders who keep taking the lead from each other across auctions."""
     return rivals.rivalries(_resolved(spark, folder))

@@ -24,13 +24,17 @@ from ledgerfold.sources.scratch import materialize
 
 
 def _limits_in_order(spark: SparkSession, folder: str) -> tuple[DataFrame, Timeline]:
-    bids = Inputs(spark, folder).bids.where("auction_id IS NOT NULL").select("bid_id", "auction_id", "bid_time", "bid_limit")
+    bids = Inputs(spark, folder).bids.where("auction_id IS NOT NULL").select(
+        "bid_id", "auction_id", "bid_time", "bid_limit"
+    )
     return bids.distinct(), Timeline.of(bids, ["auction_id"], BY_TIME)
 
 
 def project(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's yearly pay; null if salary or bonus is unknown."""
-    return Inputs(spark, folder).employees.selectExpr("employee_id", "'year' AS period", "bigint(salary) + bonus AS total_pay")
+    return Inputs(spark, folder).employees.selectExpr(
+        "employee_id", "'year' AS period", "bigint(salary) + bonus AS total_pay"
+    )
 
 
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,13 +54,17 @@ def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def conditional(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each fill-up entry bought fuel. One with unknown gallons counts as empty."""
-    return Inputs(spark, folder).fillups.selectExpr("entry_id", "IF(nanvl(gallons, NULL) > 0, 'fueled', 'empty') AS kind")
+    return Inputs(spark, folder).fillups.selectExpr(
+        "entry_id", "IF(nanvl(gallons, NULL) > 0, 'fueled', 'empty') AS kind"
+    )
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
     """The bids on known auctions, with the listing."""
     inputs = Inputs(spark, folder)
-    return inputs.bids.join(inputs.auctions, "auction_id").select("bid_id", "auction_id", "bid_limit", "title", "starting_bid")
+    return inputs.bids.join(inputs.auctions, "auction_id").select(
+        "bid_id", "auction_id", "bid_limit", "title", "starting_bid"
+    )
 
 
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +118,9 @@ def window_last_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each recorded bid with the limit of the latest valid bid before it in its auction."""
     recorded = resolve_inputs(Inputs(spark, folder)).where(RECORDED)
     bids = materialize(recorded.select("bid_id", "auction_id", "bid_time", "bid_limit", "outcome"))
-    return windows.last_matching(bids, Timeline.of(bids, ["auction_id"], BY_TIME), "bid_limit", F.expr(VALID), "last_valid_limit")
+    return windows.last_matching(
+        bids, Timeline.of(bids, ["auction_id"], BY_TIME), "bid_limit", F.expr(VALID), "last_valid_limit"
+    )
 
 
 def sort(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,13 @@ def auction_store_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Create the auction store, and count each table's loaded and rejected rows."""
     release = run_job(set_up_auction_store, spark, folder)
     counts = (
-        summarize(release.read(name), [], table_name=f"'{name.removesuffix('_rejects')}'", stored_as=f"'{name}'", size="count(*)")
+        summarize(
+            release.read(name),
+            [],
+            table_name=f"'{name.removesuffix('_rejects')}'",
+            stored_as=f"'{name}'",
+            size="count(*)",
+        )
         for name in release.tables
     )
     return summarize(
@@ -120,7 +126,9 @@ def bid_invalid(spark: SparkSession, folder: str) -> DataFrame:
 def bid_calls_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The new calls, resolved on top of the stored auction state, with their place in the history."""
     release = run_job(run_calls, spark, folder)
-    calls = release.read("resolved_calls").join(release.read("bid_history").select("bid_id", "history_id"), "bid_id", "left")
+    calls = release.read("resolved_calls").join(
+        release.read("bid_history").select("bid_id", "history_id"), "bid_id", "left"
+    )
     return calls.select("call_id", "bid_id", "auction_id", "bid_limit", "outcome", "leader_id", "price", "history_id")
 
 
@@ -137,6 +145,12 @@ def bid_append_unchecked(spark: SparkSession, folder: str) -> DataFrame:
     orphans = release.read("bid_orphans").select("bid_id", "reason")
     logged = release.read("bid_log").join(copies, "bid_id", "left").join(orphans, "bid_id", "left")
     accepted = logged.selectExpr(
-        "bid_id", "load_no", "'accepted' AS status", "coalesce(copies, 0) AS refused_copies", "reason IS NOT NULL AS is_orphan"
+        "bid_id",
+        "load_no",
+        "'accepted' AS status",
+        "coalesce(copies, 0) AS refused_copies",
+        "reason IS NOT NULL AS is_orphan",
+    )
+    return accepted.union(
+        rejects.where("reason != 'duplicate_key'").selectExpr("bid_id", "load_no", "reason", "0L", "false")
     )
-    return accepted.union(rejects.where("reason != 'duplicate_key'").selectExpr("bid_id", "load_no", "reason", "0L", "false"))

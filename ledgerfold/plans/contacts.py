@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.contacts import duplicates, intake
-from ledgerfold.jobs.contacts import merge_duplicates, prescreen, renumber_contacts, summarize_contacts, take_in_contacts
+from ledgerfold.jobs.contacts import (
+    merge_duplicates,
+    prescreen,
+    renumber_contacts,
+    summarize_contacts,
+    take_in_contacts,
+)
 from ledgerfold.operators.ids import next_id
 from ledgerfold.plans.runs import run_job
 from ledgerfold.sources.inputs import Inputs
@@ -24,7 +30,9 @@ def contact_insert_result(spark: SparkSession, folder: str) -> DataFrame:
 def contact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The contact table after intake."""
     first_new_id = next_id("contact_id", Inputs(spark, folder).contacts)
-    return run_job(take_in_contacts, spark, folder).read("contacts").withColumn("is_new", F.col("contact_id") >= first_new_id)
+    return run_job(take_in_contacts, spark, folder).read("contacts").withColumn(
+        "is_new", F.col("contact_id") >= first_new_id
+    )
 
 
 def contact_insert_caseless(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +67,11 @@ def contact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return run_job(merge_duplicates, spark, folder).read("contact_survivors")
 
 
+def contact_undated_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that are stored without a birth date and also in another row."""
+    return duplicates.undated_repeats(Inputs(spark, folder).contacts)
+
+
 def contact_near_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of contacts with one birth date whose names are at most a typo apart."""
     return duplicates.near_matches(Inputs(spark, folder).contacts)

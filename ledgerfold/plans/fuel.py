@@ -11,6 +11,7 @@ from ledgerfold.operators.tables import union_all
 from ledgerfold.plans.runs import run_job
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import CARS, FUEL_GRADES
+from ledgerfold.sources.scratch import materialize
 
 
 def _accepted(inputs: Inputs) -> DataFrame:
@@ -32,7 +33,9 @@ def fillup_load(spark: SparkSession, folder: str) -> DataFrame:
     release = run_job(load_fillups, spark, folder)
     ids = ("entry_id", "fillup_id", "car_id")
     logged = release.read("fillup_log").selectExpr(*ids, "past_miles", "current_miles", "'accepted' AS status")
-    return logged.unionByName(release.read("fillup_rejects").selectExpr(*ids, "reason AS status"), allowMissingColumns=True)
+    return logged.unionByName(
+        release.read("fillup_rejects").selectExpr(*ids, "reason AS status"), allowMissingColumns=True
+    )
 
 
 def fuel_trip_mpg(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +55,12 @@ def fuel_car_update(spark: SparkSession, folder: str) -> DataFrame:
     return run_job(update_cars, spark, folder).read("cars")
 
 
+def fuel_mpg_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The cars whose figure an unmeasured fill-up has made null, and the figure that they would have without it."""
+    inputs = Inputs(spark, folder)
+    return economy.lost_figures(inputs.cars, materialize(_accepted(inputs)))
+
+
 def fuel_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel bought, money spent and miles per gallon by month, car type and grade."""
     inputs = Inputs(spark, folder)

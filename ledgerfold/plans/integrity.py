@@ -21,7 +21,9 @@ def _located(table: Table, faults: DataFrame, *columns: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Every required value that is missing in the feeds."""
     inputs = Inputs(spark, folder)
-    faults = (_located(feed, constraints.check_not_null(inputs.read(feed), feed.required), "column_name") for feed in FEEDS)
+    faults = (
+        _located(feed, constraints.check_not_null(inputs.read(feed), feed.required), "column_name") for feed in FEEDS
+    )
     return summarize(union_all(faults), ["table_name", "row_id", "column_name"], copies="count(*)")
 
 

@@ -6,6 +6,10 @@ SELECT
     IF(count(low_amount) = 1, min(low_amount), NULL) AS tier_low,
     IF(count(low_amount) = 1, min(high_amount), NULL) AS tier_high,
     IF(count(low_amount) = 1, min(bid_increment), NULL) AS increment
-FROM (SELECT bid_limit AS amount FROM bids UNION SELECT bid_limit FROM bid_submit UNION SELECT starting_bid FROM auctions)
+FROM (
+    SELECT bid_limit AS amount FROM bids
+    UNION SELECT bid_limit FROM bid_submit
+    UNION SELECT starting_bid FROM auctions
+)
 LEFT JOIN bid_tiers ON amount BETWEEN low_amount AND high_amount
 GROUP BY amount

@@ -10,7 +10,8 @@ SELECT
 FROM (
     SELECT
         p.*, t.price AS other_price, t.leader_id AS other_leader_id,
-        p.outcome != t.outcome OR p.price IS DISTINCT FROM t.price OR p.leader_id IS DISTINCT FROM t.leader_id AS differs
+        p.outcome != t.outcome OR p.price IS DISTINCT FROM t.price
+            OR p.leader_id IS DISTINCT FROM t.leader_id AS differs
     FROM resolved AS p
     JOIN resolved_by_trigger AS t USING (bid_id)
 )

@@ -5,5 +5,6 @@ SELECT
 FROM contacts
 WINDOW twins AS (
     PARTITION BY
-        lower(trim(first_name, ' ')), lower(trim(last_name, ' ')), date_of_birth, IF(date_of_birth IS NULL, contact_id, 0)
+        lower(trim(first_name, ' ')), lower(trim(last_name, ' ')), date_of_birth,
+        IF(date_of_birth IS NULL, contact_id, 0)
 )

@@ -1,6 +1,7 @@
 -- uses: typed_requests
 WITH inserted AS (
-    SELECT *, (SELECT coalesce(max(contact_id), 0) FROM contacts) + row_number() OVER (ORDER BY request_id) AS contact_id
+    SELECT
+        *, (SELECT coalesce(max(contact_id), 0) FROM contacts) + row_number() OVER (ORDER BY request_id) AS contact_id
     FROM typed_requests AS r
     WHERE fault IS NULL AND NOT EXISTS (
         FROM (SELECT * FROM contacts UNION ALL BY NAME SELECT * FROM typed_requests WHERE fault IS NULL) AS e

@@ -10,7 +10,8 @@ FROM (
         SELECT 'employee_changes', change_id, coalesce(reason, 'applied')
         FROM employee_changes JOIN judged_changes USING (change_id) WHERE queue = 'time'
         UNION ALL
-        SELECT 'contact_requests', request_id, status FROM contact_requests JOIN contact_insert_result USING (request_id)
+        SELECT 'contact_requests', request_id, status
+        FROM contact_requests JOIN contact_insert_result USING (request_id)
     ) AS raw (feed, id, verdict)
 )
 GROUP BY feed, status

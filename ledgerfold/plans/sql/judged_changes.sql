@@ -2,7 +2,9 @@
 WITH RECURSIVE queued AS MATERIALIZED (
     SELECT
         *,
-        row_number() OVER (PARTITION BY queue, employee_id ORDER BY IF(queue = 'time', edited_time, NULL), change_id) AS turn,
+        row_number() OVER (
+            PARTITION BY queue, employee_id ORDER BY IF(queue = 'time', edited_time, NULL), change_id
+        ) AS turn,
         CASE
             WHEN employee_id IS NULL THEN 'missing_key'
             WHEN op IS NULL OR op NOT IN ('insert', 'update', 'delete') THEN 'unknown_op'

@@ -34,6 +34,11 @@ def _review() -> tuple:
     return F.expr(_UNDER_REVIEW), {column: F.expr(value) for column, value in _REVIEW.items()}
 
 
+def _merged(inputs: Inputs, order: tuple[str, ...]) -> DataFrame:
+    judged = trail.apply_changes(inputs.employees, inputs.changes, order=order)
+    return trail.merged_table(inputs.employees, judged, order=order)
+
+
 def with_open_positions(table: DataFrame, inputs: Inputs) -> DataFrame:
     """An employee table with the two positions that the year-end statement opens, under the next free ids."""
     first_id = next_id("employee_id", inputs.employees, inputs.changes)
@@ -62,7 +67,9 @@ def employee_insert_audited(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     hires = inputs.changes.where("op = 'insert'").select("change_id", *EMPLOYEES.columns).distinct()
     table = _year_end_table(inputs)
-    table.insert(hires.unionByName(with_open_positions(inputs.employees.limit(0), inputs), allowMissingColumns=True), "change_id")
+    table.insert(
+        hires.unionByName(with_open_positions(inputs.employees.limit(0), inputs), allowMissingColumns=True), "change_id"
+    )
     return table.store.read("audit_log")
 
 
@@ -120,8 +127,13 @@ def payroll_month_end(spark: SparkSession, folder: str) -> DataFrame:
 def audit_net_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest set of changes that brings a copy of the starting table up to date."""
     inputs = Inputs(spark, folder)
-    merged = trail.merged_table(inputs.employees, trail.apply_changes(inputs.employees, inputs.changes))
-    return history.net_changes(inputs.employees, merged)
+    return history.net_changes(inputs.employees, _merged(inputs, trail.BY_TIME))
+
+
+def employee_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that repair a table kept in arrival order, once back-dated changes are put in their place."""
+    inputs = Inputs(spark, folder)
+    return history.net_changes(_merged(inputs, trail.BY_ARRIVAL), _merged(inputs, trail.BY_TIME))
 
 
 def audit_field_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,4 +57,6 @@ def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
 def stream_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """The unseen contacts admitted from a stream of requests."""
     inserted = _streamed(spark, folder, followers.CONTACTS, "contact_answers").where("status = 'inserted'")
-    return inserted.select("contact_id", "request_id", "first_name", "last_name", "date_of_birth", "allow_phone", "created_at")
+    return inserted.select(
+        "contact_id", "request_id", "first_name", "last_name", "date_of_birth", "allow_phone", "created_at"
+    )

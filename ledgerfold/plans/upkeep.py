@@ -49,14 +49,18 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     """The bidder table with every rating that is longer than one character cut to its first."""
-    return tables.update_where(Inputs(spark, folder).bidders, F.length("rating") > 1, {"rating": F.substring("rating", 1, 1)})
+    return tables.update_where(
+        Inputs(spark, folder).bidders, F.length("rating") > 1, {"rating": F.substring("rating", 1, 1)}
+    )
 
 
 def update_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The car table with each odometer set to where the car's latest entry left it, known or not."""
     inputs = Inputs(spark, folder)
     readings = inputs.fillups.selectExpr("car_id", "entry_id", "past_miles + current_miles AS miles")
-    return tables.update_by_key(inputs.cars, top_one(readings, ["car_id"], ["entry_id"], last=True).drop("entry_id"), ["car_id"])
+    return tables.update_by_key(
+        inputs.cars, top_one(readings, ["car_id"], ["entry_id"], last=True).drop("entry_id"), ["car_id"]
+    )
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:

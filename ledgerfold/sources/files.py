@@ -12,13 +12,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def last_file(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The path of the last file in a folder, in name order, that has the suffix."""
+    file_system, location = _locate(spark, f"{folder}/*{suffix}")
     found = file_system.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders two levels below a folder, as paths relative to it."""
+    file_system, location = _locate(spark, f"{folder}/*/*")
+    paths = (status.getPath() for status in file_system.globStatus(location) or () if status.isDirectory())
+    return [f"{path.getParent().getName()}/{path.getName()}" for path in paths]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

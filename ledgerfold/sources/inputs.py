@@ -50,4 +50,6 @@ class Inputs:
 
     def parents(self, table: Table) -> dict[str, DataFrame]:
         """For each foreign key column of a table, the ids that it may hold, under that column's name."""
-        return {column: self.read(parent).select(parent.id).toDF(column) for column, parent in table.foreign_keys.items()}
+        return {
+            column: self.read(parent).select(parent.id).toDF(column) for column, parent in table.foreign_keys.items()
+        }

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -60,6 +61,15 @@ class Release:
         kept = rows.join(patched, table["key"], "left_anti")
         return newest.where(f"NOT {DELETED}").select(*schema.names).unionByName(kept)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier releases and failed runs that this release does not need."""
+        used = {part for table in self.tables.values() for part in (*table["parts"], *table["patches"])}
+        unused = set(files.subfolders(self.spark, self.folder)) - used - set(self.notes.values())
+        numbers = {part: re.fullmatch(r"\w+/(\d{8})-\w+", part) for part in unused}
+        return sorted(
+            f"{self.folder}/{part}" for part, found in numbers.items() if found and int(found[1]) <= self.number
+        )
+
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
         for name in self.tables:
@@ -122,7 +132,9 @@ class Draft(Release):
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
     def _require_columns(self, name: str, rows: DataFrame) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self.tables[name]["schema"])}
+        stored = {
+            field.name: field.dataType.simpleString() for field in StructType.fromJson(self.tables[name]["schema"])
+        }
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
 
@@ -140,7 +152,7 @@ class Store:
 
     def current(self) -> Release:
         """The latest release. It stays as it is, whatever is published afterwards."""
-        manifest = files.last_file(self.spark, f"{self.folder}/_releases/*.json")
+        manifest = files.last_file(self.spark, f"{self.folder}/_releases", ".json")
         if manifest is None:
             return Release(self.spark, self.folder, 0, {}, {})
         return Release(self.spark, self.folder, **json.loads(files.read_text(self.spark, manifest)))
@@ -156,5 +168,7 @@ class Store:
         draft = Draft(self.spark, self.folder, last.number + 1, last.tables, last.notes)
         yield draft
         manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
-        files.create_text(self.spark, f"{self.folder}/_releases/{draft.number:08d}.json", json.dumps(manifest, indent=1))
+        files.create_text(
+            self.spark, f"{self.folder}/_releases/{draft.number:08d}.json", json.dumps(manifest, indent=1)
+        )
         _log.info("published release %d of %s with %s", draft.number, self.folder, ", ".join(sorted(draft.tables)))

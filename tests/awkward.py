@@ -27,11 +27,30 @@ TIERS = [
 ]
 ODD_LIMITS = [None, "0", "-0.004", "-7", "0.995", "60.50", "999999999999999.9999", "950000000000000.005", "1.005"]
 ODD_AMOUNTS = [
-    *(None, "", " ", " 12.5 ", "12.", ".5", "+3", "-0.00005", "1e3", "12.50\n", "\t7", "١٢", "1,000", "3.14159265358979"),
+    *(
+        None,
+        "",
+        " ",
+        " 12.5 ",
+        "12.",
+        ".5",
+        "+3",
+        "-0.00005",
+        "1e3",
+        "12.50\n",
+        "\t7",
+        "١٢",
+        "1,000",
+        "3.14159265358979",
+    ),
     *("99999999999999.99995", "123456789012345", "0." + "9" * 60, "007", "--1", "1.00004999"),
 ]
-ODD_DATES = ["0000-01-01", "0001-01-01", "1582-10-10", "2023-02-29", "2024-02-29", "1990-1-1", " 1990-01-01", "1990-01-01\n", ""]
-NAMES = ["Ann", "ANN", "Ann ", " Ann", "Anne", "An", "Nan", "Änn", "Änn", "Аня", "", "Ann😀", "x" * 40, "x" * 41, "A nn"]
+ODD_DATES = [
+    "0000-01-01", "0001-01-01", "1582-10-10", "2023-02-29", "2024-02-29", "1990-1-1", " 1990-01-01", "1990-01-01\n", ""
+]
+NAMES = [
+    "Ann", "ANN", "Ann ", " Ann", "Anne", "An", "Nan", "Änn", "Änn", "Аня", "", "Ann😀", "x" * 40, "x" * 41, "A nn"
+]
 
 
 class _Draw(random.Random):
@@ -61,7 +80,9 @@ def _auction_tables(draw):
 
     def bid(position):
         odd = amount(draw.choice(ODD_LIMITS))
-        return draw.key(auction_ids[:-2]), draw.key(bidder_ids), draw.time(position), draw.rarely([odd], limit(position), 0.06)
+        return draw.key(auction_ids[:-2]), draw.key(bidder_ids), draw.time(position), draw.rarely(
+            [odd], limit(position), 0.06
+        )
 
     def call(position):
         text = draw.rarely(ODD_AMOUNTS, str(limit(position + 580)), 0.5)
@@ -79,7 +100,12 @@ def _auction_tables(draw):
             for number in auction_ids
         ],
         "bidders": [
-            (number, draw.choice([None, "Kim", "k" * 81]), draw.choice([None, "555", "5" * 16]), draw.choice([None, "A", "A ", "a", "A+", ""]))
+            (
+                number,
+                draw.choice([None, "Kim", "k" * 81]),
+                draw.choice([None, "555", "5" * 16]),
+                draw.choice([None, "A", "A ", "a", "A+", ""]),
+            )
             for number in bidder_ids
         ],
         "bids": draw.feed(600, bid) + [(-(10**11), auction_ids[-1], None, draw.time(0), amount("5"))] * 2,
@@ -118,10 +144,14 @@ def _fuel_tables(draw):
 def _staff_tables(draw):
     def values():
         name = draw.choice([None, "", "Kim", "Kim ", "Lou", "n" * 20 + "  ", "n" * 21, 'a "b",\n\\c', "😀" * 20])
-        return name, draw.choice([None, 30000, 44999, 60000, 79999, INT_MAX]), draw.choice([None, -INT_MAX - 1, 0, 1999, 2000])
+        return name, draw.choice(
+            [None, 30000, 44999, 60000, 79999, INT_MAX]
+        ), draw.choice([None, -INT_MAX - 1, 0, 1999, 2000])
 
     def change(position):
-        op = draw.rarely([None, "INSERT", "merge"], draw.choice(["insert", "insert", "update", "update", "update", "delete"]))
+        op = draw.rarely(
+            [None, "INSERT", "merge"], draw.choice(["insert", "insert", "update", "update", "update", "delete"])
+        )
         login = draw.choice([None, "clerk", "CLERK ", "Ärzte", "clerk", "clerk", "l" * 21])
         return op, draw.key(list(range(-3, 30))), *values(), login, draw.time(position)
 
@@ -140,13 +170,19 @@ def _contact_tables(draw):
         person = draw.rarely([("Walk", "In", "1900-01-01")], person, 0.3)
         return *person, draw.rarely([None, -1, 2], draw.randrange(2)), draw.time(position)
 
-    people = [(name(), name(), draw.rarely([None], draw.choice(days))) for _ in range(90)] + [("Ann", "Lee", days[1])] * 30
+    people = [
+        (name(), name(), draw.rarely([None], draw.choice(days))) for _ in range(90)
+    ] + [("Ann", "Lee", days[1])] * 30
     return {
-        "contacts": [(3 * number - 9, *person, draw.random() < 0.5, draw.time(0)) for number, person in enumerate(people)],
+        "contacts": [
+            (3 * number - 9, *person, draw.random() < 0.5, draw.time(0)) for number, person in enumerate(people)
+        ],
         "contact_requests": draw.feed(400, request),
     }
 
 
 def write_awkward_tables(folder, seed):
     draw = _Draw(seed)
-    return write_inputs(folder, **_auction_tables(draw), **_fuel_tables(draw), **_staff_tables(draw), **_contact_tables(draw))
+    return write_inputs(
+        folder, **_auction_tables(draw), **_fuel_tables(draw), **_staff_tables(draw), **_contact_tables(draw)
+    )

@@ -14,7 +14,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

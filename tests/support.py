@@ -111,7 +111,9 @@ def _same(one, other):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows. Sums of doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows

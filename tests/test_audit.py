@@ -53,7 +53,9 @@ def test_only_updates_that_keep_an_existing_key_are_logged(spark, store):
 
 
 def test_an_insert_quarantines_what_does_not_fit(spark, store):
-    offered = [(1, "Taken", 1, 0), (None, "Keyless", 2, 0), (3, "n" * 21, 3, 0), (3, "First", 4, 0), (3, "Second", 5, 0)]
+    offered = [
+        (1, "Taken", 1, 0), (None, "Keyless", 2, 0), (3, "n" * 21, 3, 0), (3, "First", 4, 0), (3, "Second", 5, 0)
+    ]
     AuditedTable(store, frame(spark, EMPLOYEES, STAFF)).insert(frame(spark, EMPLOYEES, offered), "salary")
     assert tuples(store.read("employees")) == [*STAFF, (3, "First", 4, 0)]
     reasons = [(1, "duplicate_key"), (2, "missing_value"), (3, "too_long"), (5, "duplicate_key")]
@@ -63,13 +65,21 @@ def test_an_insert_quarantines_what_does_not_fit(spark, store):
 def test_any_keyed_table_can_be_audited(spark):
     prices = Audited(Table("prices", {"code": "string", "cents": "int"}, key=("code",)), {"cents": "price"})
     snapshot = spark.createDataFrame([("tea", 100)], prices.table.ddl)
-    steps = [("update", "tea", 120), ("delete", "tea", None), ("update", "tea", 1), ("insert", "tea", 90), ("insert", "tea", 2)]
+    steps = [
+        ("update", "tea", 120),
+        ("delete", "tea", None),
+        ("update", "tea", 1),
+        ("insert", "tea", 90),
+        ("insert", "tea", 2),
+    ]
     changes = spark.createDataFrame(
         [(n, *step, "clerk", at(0)) for n, step in enumerate(steps)],
         "change_id bigint, op string, code string, cents int, edited_by string, edited_time timestamp_ntz",
     )
     judged = apply_changes(snapshot, changes, prices)
-    assert tuples(audit_trail(judged, prices), "change_id", "old_price", "new_price") == [(0, 100, 120), (1, 120, None), (3, None, 90)]
+    assert tuples(
+        audit_trail(judged, prices), "change_id", "old_price", "new_price"
+    ) == [(0, 100, 120), (1, 120, None), (3, None, 90)]
     assert tuples(merged_table(snapshot, judged, prices), "code", "cents", "last_change_id") == [("tea", 90, 3)]
 
 

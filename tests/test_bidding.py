@@ -4,33 +4,33 @@ import pytest
 
 from ledgerfold.auctions import resolve
 from ledgerfold.auctions.sql_functions import register_functions
+from ledgerfold.auctions.tiers import STANDARD_TIERS
+from ledgerfold.plans.auction_reports import auction_tier_change
 from ledgerfold.sources.schemas import AUCTIONS, BID_TIERS, BIDDERS, BIDS
-from tests.support import amount, at, frame, tuples
-
-# The standard increments: lowest amount, highest amount, increment.
-TIERS = [
-    ("0.01", "0.99", "0.05"),
-    ("1.00", "4.99", "0.25"),
-    ("5.00", "24.99", "0.50"),
-    ("25.00", "99.99", "1.00"),
-    ("100.00", "249.99", "2.50"),
-    ("250.00", "499.99", "5.00"),
-    ("500.00", "999.99", "10.00"),
-    ("1000.00", "2499.99", "25.00"),
-    ("2500.00", "4999.99", "50.00"),
-    ("5000.00", "999999999999.99", "100.00"),
+from tests.support import SqlResults, amount, at, frame, read_rows, tuples, write_inputs
+
+DISPUTED = [
+    (2, 70, "10"),
+    (2, 71, "50"),
+    (2, 72, "20"),
+    (2, 73, "30"),
+    (2, 70, "5"),
+    (2, 72, "49"),
+    (2, 73, "50.25"),
+    (2, 70, "50.50"),
 ]
-DISPUTED = [(2, 70, "10"), (2, 71, "50"), (2, 72, "20"), (2, 73, "30"), (2, 70, "5"), (2, 72, "49"), (2, 73, "50.25"), (2, 70, "50.50")]
 BOTH = pytest.mark.parametrize("rules", ["procedure", "trigger"])
 
 
 class House:
     """Auction 2 starts at 0.25 and the others, up to 9, at 0.01. Bidders are 70 to 73."""
 
-    def __init__(self, spark, tiers=TIERS):
+    def __init__(self, spark, tiers=STANDARD_TIERS):
         self.spark = spark
         self.tiers = frame(spark, BID_TIERS, [tuple(map(amount, tier)) for tier in tiers])
-        self.auctions = frame(spark, AUCTIONS, [(n, None, "lot", amount("0.25" if n == 2 else "0.01")) for n in range(1, 10)])
+        self.auctions = frame(
+            spark, AUCTIONS, [(n, None, "lot", amount("0.25" if n == 2 else "0.01")) for n in range(1, 10)]
+        )
         self.bidders = frame(spark, BIDDERS, [(n, None, None, "A") for n in range(70, 74)])
 
     def bids(self, offers):
@@ -58,7 +58,9 @@ def lines(rows, *columns):
 @BOTH
 def test_open_raise_and_takeover(house, rules):
     history = resolve.bid_history(house.resolve([(1, 70, "10"), (1, 72, "9"), (1, 73, "15")], rules=rules))
-    assert lines(history, "history_id", "prev_leader_id", "prev_limit", "increment", "leader_id", "price", "comment") == [
+    assert lines(
+        history, "history_id", "prev_leader_id", "prev_limit", "increment", "leader_id", "price", "comment"
+    ) == [
         "1 None None 0.05 70 0.01 Valid",
         "2 70 10 0.5 70 9.5 Valid",
         "3 70 10 0.5 73 10.5 Valid",
@@ -102,12 +104,20 @@ def test_where_the_rule_sets_differ(house, rules, expected):
 @pytest.mark.parametrize(
     ("rules", "expected"),
     [
-        ("procedure", "invalid 0.01, raise 10, near_tie 9.75, near_tie 10, takeover 10.5, rolled_back 0.01, takeover 10.5"),
-        ("trigger", "invalid 0.01, near_tie 9.5, near_tie 9.75, near_tie 10, takeover 10.5, raise 1.495, rolled_back 0.01"),
+        (
+            "procedure",
+            "invalid 0.01, raise 10, near_tie 9.75, near_tie 10, takeover 10.5, rolled_back 0.01, takeover 10.5",
+        ),
+        (
+            "trigger",
+            "invalid 0.01, near_tie 9.5, near_tie 9.75, near_tie 10, takeover 10.5, raise 1.495, rolled_back 0.01",
+        ),
     ],
 )
 def test_bids_on_the_edges_of_the_rules(house, rules, expected):
-    edges = [(1, 71, "0.01"), (3, 71, "9.50"), (4, 71, "9.75"), (5, 71, "10"), (6, 70, "20"), (7, 71, "0.995"), (8, 72, "20")]
+    edges = [
+        (1, 71, "0.01"), (3, 71, "9.50"), (4, 71, "9.75"), (5, 71, "10"), (6, 70, "20"), (7, 71, "0.995"), (8, 72, "20")
+    ]
     openings = [(auction, 70, "10") for auction, _, _ in edges] + [(8, 71, "0")]
     results = lines(house.resolve(openings + edges, rules=rules), "outcome", "price")
     assert results[len(openings) :] == expected.split(", ")
@@ -123,7 +133,9 @@ def test_amounts_stay_exact_up_to_the_largest_and_overflow_rolls_back(spark, rul
     top = "999999999999999"
     house = House(spark, [("0", f"{top}.9999", "0.5")])
     offers = [(1, 70, f"{top}.4999"), (1, 71, f"{top}.5"), (3, 70, f"{top}.5"), (3, 71, f"{top}.9")]
-    assert lines(house.resolve(offers, rules=rules), "outcome", "price")[1::2] == [f"takeover {top}.9999", "rolled_back 0.01"]
+    assert lines(
+        house.resolve(offers, rules=rules), "outcome", "price"
+    )[1::2] == [f"takeover {top}.9999", "rolled_back 0.01"]
 
 
 @BOTH
@@ -141,6 +153,18 @@ def test_which_bids_stay_in_the_log(house, rules, kept):
     assert [bid_id for (bid_id,) in tuples(resolve.prune_bids(resolved, rules), "bid_id")] == kept
 
 
+def test_a_change_of_tiers_is_priced_as_if_they_had_been_stored(spark, awkward, tmp_path):
+    names = ("auctions", "bidders", "bids")
+    tables = {name: [tuple(row.values()) for row in read_rows(awkward, name)] for name in names}
+    standard = write_inputs(tmp_path, bid_tiers=[tuple(map(amount, tier)) for tier in STANDARD_TIERS], **tables)
+    old, new = (
+        {row["auction_id"]: (row["price"], row["leader_id"]) for row in SqlResults(folder)["auction_state"].to_pylist()}
+        for folder in (awkward, standard)
+    )
+    expected = [(lot, *old[lot], *new[lot], new[lot][0] - old[lot][0]) for lot in sorted(old) if old[lot] != new[lot]]
+    assert expected and tuples(auction_tier_change(spark, awkward)) == expected
+
+
 def test_lookups_in_sql(spark, house):
     register_functions(resolve.auction_state(house.auctions, house.resolve([(1, 70, "10"), (1, 72, "9")])), house.tiers)
     quoted = spark.sql(

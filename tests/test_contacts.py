@@ -29,7 +29,9 @@ def edits(one, other):
     """The distance between two people's match names; None unless they share a birth date."""
     if one["date_of_birth"] is None or one["date_of_birth"] != other["date_of_birth"]:
         return None
-    return distance(*(f"{person['first_name'].strip(' ')} {person['last_name'].strip(' ')}".lower() for person in (one, other)))
+    return distance(
+        *(f"{person['first_name'].strip(' ')} {person['last_name'].strip(' ')}".lower() for person in (one, other))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,9 @@ def requested(spark, people):
 def test_ids_worked_out_by_hand(spark, comparison, last_id):
     days = [("2001-06-09", 0), ("2001-06-09", 1), ("2001-06-10", 0), (None, 0), (None, 0)]
     requests = requested(spark, [("Ann", "Lee", *day) for day in days] + [("ANN", "Lee", "2001-06-09", 0)])
-    results = tuples(insert_results(frame(spark, CONTACTS, []), requests, comparison), "request_id", "contact_id", "allow_phone")
+    results = tuples(
+        insert_results(frame(spark, CONTACTS, []), requests, comparison), "request_id", "contact_id", "allow_phone"
+    )
     assert [contact_id for _, contact_id, _ in results] == [1, None, 2, 3, 4, last_id]
     assert results[0][2] is False
 
@@ -81,7 +85,9 @@ def test_clusters(spark, awkward, near_pairs):
         low, high = sorted((cluster[one], cluster[other]))
         cluster = {member: low if root == high else root for member, root in cluster.items()}
     sizes = Counter(cluster.values())
-    assert tuples(queries.contact_clusters(spark, awkward)) == sorted((member, root, sizes[root]) for member, root in cluster.items())
+    assert tuples(queries.contact_clusters(spark, awkward)) == sorted(
+        (member, root, sizes[root]) for member, root in cluster.items()
+    )
 
 
 @pytest.mark.parametrize("task_rows", ["250000", "10"])
@@ -89,7 +95,9 @@ def test_fuzzy_intake(spark, awkward, typed_requests, task_rows):
     known, expected = read_rows(awkward, "contacts"), []
     last_id = max(contact["contact_id"] for contact in known)
     for request in typed_requests:
-        status = request["fault"] or ("duplicate" if any(edits(request, other) in (0, 1) for other in known) else "inserted")
+        status = request["fault"] or (
+            "duplicate" if any(edits(request, other) in (0, 1) for other in known) else "inserted"
+        )
         if status == "inserted":
             known.append(request)
             last_id += 1
@@ -112,7 +120,9 @@ def test_prescreen_misses_nobody_and_rarely_errs(spark, awkward, typed_requests)
     answers = dict(tuples(queries.contact_prescreen(spark, awkward)))
     sound = {request["request_id"]: person(request) for request in typed_requests if not request["fault"]}
     assert answers.keys() == sound.keys()
-    assert all(answers[number] == (who[2] is not None) for number, who in sound.items() if who in stored or who[2] is None)
+    assert all(
+        answers[number] == (who[2] is not None) for number, who in sound.items() if who in stored or who[2] is None
+    )
     assert len({who for number, who in sound.items() if answers[number] and who not in stored}) <= 5
 
 

@@ -22,7 +22,9 @@ def test_active_bidders(spark, folder):
         periods = [("day", day), ("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))]
         for period in periods if bid["bidder_id"] is not None else ():
             active[period].add(bid["bidder_id"])
-    estimates = {(grain, start): estimate for grain, start, estimate in tuples(queries.approx_active_bidders(spark, folder))}
+    estimates = {
+        (grain, start): estimate for grain, start, estimate in tuples(queries.approx_active_bidders(spark, folder))
+    }
     assert estimates == pytest.approx({period: len(bidders) for period, bidders in active.items()}, rel=0.05, abs=3)
 
 
@@ -56,11 +58,17 @@ def test_a_planted_shill_scores_far_above_a_winner_and_an_honest_loser(spark, tm
         bid_tiers=[(amount("0.01"), amount("999"), amount("1"))],
         auctions=[(lot, None, "lot", amount("5")) for lot in range(15)],
         bidders=[(bidder, None, None, None) for bidder in (winner, loser, shill)],
-        bids=[(10 * lot + n, lot, bidder, at(n), amount(limit)) for lot in range(15) for n, (bidder, limit) in enumerate(offers)],
+        bids=[
+            (10 * lot + n, lot, bidder, at(n), amount(limit))
+            for lot in range(15)
+            for n, (bidder, limit) in enumerate(offers)
+        ],
     )
     scores = dict(tuples(queries.bidder_shill_scores(spark, folder), "bidder_id", "shill_score"))
     evidence = 15 / (15 + 5)
-    assert scores == pytest.approx({winner: 0, loser: evidence * (0.2 + 0.2 * 15 / 95), shill: evidence * (0.8 + 0.2 * 75 / 95)})
+    assert scores == pytest.approx(
+        {winner: 0, loser: evidence * (0.2 + 0.2 * 15 / 95), shill: evidence * (0.8 + 0.2 * 75 / 95)}
+    )
 
 
 def test_shill_scores_lie_between_0_and_1(spark, folder):

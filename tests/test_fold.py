@@ -52,7 +52,9 @@ def test_tasks_ignore_where_batches_end(offers, seeded, batch_rows):
         return sorted(tuple(row.values()) for batch in result for row in batch.to_pylist())
 
     per_event = fold_tasks.run_events(MACHINE, ["key"], ["place"], ["place"], {"a": "price"}, {"b": "price"}, batches)
-    assert (flat(per_event), flat(fold_tasks.run_to_end(MACHINE, ["key"], ["place"], batches))) == looped(events, seeded)
+    assert (
+        flat(per_event), flat(fold_tasks.run_to_end(MACHINE, ["key"], ["place"], batches))
+    ) == looped(events, seeded)
 
 
 def noisy_rise(place, draw):
@@ -72,9 +74,14 @@ def stuck_midway(place, draw):
 @pytest.mark.parametrize("pattern", [noisy_rise, creeping_rise, stuck_midway])
 def test_a_hot_key_is_spread_over_tasks_and_folded_exactly(spark, tiny_tasks, pattern):
     draw = random.Random(0)
-    events = [(draw.choice([None, 1, 2, 3, 9]) if place % 4 == 1 else 0, place, 70, *pattern(place, draw)) for place in range(3000)]
+    events = [
+        (draw.choice([None, 1, 2, 3, 9]) if place % 4 == 1 else 0, place, 70, *pattern(place, draw))
+        for place in range(3000)
+    ]
     events += events[:50] + [events[700]] * 1000
-    rows, seeds = spark.createDataFrame(events, EVENTS), spark.createDataFrame([(key, *UNOPENED) for key in range(5)], SEEDS)
+    rows, seeds = spark.createDataFrame(events, EVENTS), spark.createDataFrame(
+        [(key, *UNOPENED) for key in range(5)], SEEDS
+    )
     timeline = Timeline.of(rows, ["key"], ["place"])
     folded = fold(rows, seeds, timeline, MACHINE, {"a": "price"}, {"b": "price"})
 

@@ -12,7 +12,9 @@ from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.store import Store
 from tests.support import SqlResults, amount, assert_same_table, at, contents, tuples, write_inputs
 
-INCREMENTAL = ["submit-calls", "load-bid-log", "run-calls", "correct-late-bids", "update-cars", "merge-changes", "take-in-contacts"]
+INCREMENTAL = [
+    "submit-calls", "load-bid-log", "run-calls", "correct-late-bids", "update-cars", "merge-changes", "take-in-contacts"
+]
 REPLACING = ["set-up-auctions", "set-up-fuel", "resolve-bids", "merge-duplicates", "export-audit-log"]
 HOUSE = {
     "bid_tiers": [(amount("0.01"), amount("999"), amount("1"))],
@@ -71,9 +73,13 @@ def test_calls_continue_from_stored_state_across_runs(spark, store, tmp_path):
     grown = HOUSE | {"auctions": auctions, "bids": [], "bid_calls": [first_call, late_call, new_lot_call]}
     bidding.run_calls(Inputs(spark, write_inputs(tmp_path / "two", **grown)), store)
 
-    assert tuples(store.read("resolved_calls"), "bid_id", "call_id", "outcome") == [(11, 5, "takeover"), (12, 3, "raise"), (13, 9, "open")]
+    assert tuples(
+        store.read("resolved_calls"), "bid_id", "call_id", "outcome"
+    ) == [(11, 5, "takeover"), (12, 3, "raise"), (13, 9, "open")]
     assert tuples(store.read("bid_history"), "history_id", "bid_id") == [(1, 10), (2, 11), (3, 12), (4, 13)]
-    assert tuples(store.read("auctions"), "auction_id", "leader_id", "price", "bid_count") == [(1, 71, 26, 3), (2, 70, 5, 1), (3, None, None, 0)]
+    assert tuples(
+        store.read("auctions"), "auction_id", "leader_id", "price", "bid_count"
+    ) == [(1, 71, 26, 3), (2, 70, 5, 1), (3, None, None, 0)]
 
 
 def test_a_later_fuel_run_blends_only_new_entries(spark, store, tmp_path):
@@ -89,7 +95,9 @@ def test_a_later_fuel_run_blends_only_new_entries(spark, store, tmp_path):
 
 
 def test_a_feed_with_different_rows_under_one_id_is_not_published(spark, store, tmp_path):
-    folder = write_inputs(tmp_path, **HOUSE | {"bids": [(10, 1, 70, at(1), amount("20")), (10, 1, 71, at(2), amount("30"))]})
+    folder = write_inputs(
+        tmp_path, **HOUSE | {"bids": [(10, 1, 70, at(1), amount("20")), (10, 1, 71, at(2), amount("30"))]}
+    )
     with pytest.raises(IntegrityError, match="do not add up"):
         bidding.resolve_all(Inputs(spark, folder), store)
     assert store.current().tables == {}
@@ -111,8 +119,12 @@ def test_a_restart_finishes_the_load_that_failed(spark, store, awkward, monkeypa
 
 def test_command_line(spark, tmp_path, capsys):
     source = ["--input", write_inputs(tmp_path / "in", **HOUSE)]
-    cli.main(["run", "resolve-bids", *source, "--output", f"{tmp_path}/batch", "--rules", "trigger", "--tables", "auctions"])
-    cli.main(["stream", "bids", *source, "--output", f"{tmp_path}/live", "--inbox", f"{tmp_path}/inbox", "--backfill", "1"])
+    cli.main(
+        ["run", "resolve-bids", *source, "--output", f"{tmp_path}/batch", "--rules", "trigger", "--tables", "auctions"]
+    )
+    cli.main(
+        ["stream", "bids", *source, "--output", f"{tmp_path}/live", "--inbox", f"{tmp_path}/inbox", "--backfill", "1"]
+    )
     for folder in ("batch", "live"):
         cli.main(["sql", "SELECT concat(leader_id, ' pays ', price) FROM auctions", "--store", f"{tmp_path}/{folder}"])
         assert "70 pays 5.0000" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """The models are accurate on rows that they never saw, use nothing forbidden, and score any row."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -40,6 +41,18 @@ def with_other_answers(source, folder):
         for row in tables[name]:
             if row[key] is not None and row[key] % 5 == 0 and row[answer] and row[answer] < 1000:
                 row[answer] *= 3
+    return write_records(folder, tables)
+
+
+def without_later_bids(source, folder):
+    """The same tables, except that the held-out auctions get no bids after a morning in March."""
+    tables = {table.name: read_rows(source, table.name) for table in INPUTS}
+    morning = datetime(2025, 3, 9, 10)
+    tables["bids"] = [bid for bid in tables["bids"] if (bid["auction_id"] or 0) % 5 or bid["bid_time"] < morning]
+    return write_records(folder, tables)
+
+
+def write_records(folder, tables):
     return write_inputs(folder, **{name: [tuple(row.values()) for row in rows] for name, rows in tables.items()})
 
 
@@ -50,6 +63,7 @@ def scored(spark, data_dir, awkward, tmp_path_factory):
         "sample": str(data_dir / "sf0.01"),
         "awkward": awkward,
         "other answers": with_other_answers(awkward, tmp_path_factory.mktemp("answers")),
+        "cut short": without_later_bids(awkward, tmp_path_factory.mktemp("cut")),
         "one row": single_rows(tmp_path_factory.mktemp("one"), 1),
         "all held out": single_rows(tmp_path_factory.mktemp("held"), 5),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
@@ -59,7 +73,9 @@ def scored(spark, data_dir, awkward, tmp_path_factory):
         return getattr(predictions, name)(spark, folder).toArrow().to_pandas()
 
     with ThreadPoolExecutor(6) as pool:
-        runs = {(name, label): pool.submit(run, name, folder) for label, folder in folders.items() for name in PREDICTED}
+        runs = {
+            (name, label): pool.submit(run, name, folder) for label, folder in folders.items() for name in PREDICTED
+        }
     return lambda name, label: runs[name, label].result()
 
 
@@ -76,7 +92,9 @@ def test_gallons_are_predicted_far_better_than_by_the_fleet_average(scored, data
     tested, learned = rows[rows.held_out], rows[~rows.held_out]
     baseline = tested.current_miles * learned.gallons.sum() / learned.current_miles.sum()
     assert len(rows) == len(trips)
-    assert (tested.predicted_gallons - tested.gallons).abs().median() <= 0.5 * (baseline - tested.gallons).abs().median()
+    assert (
+        tested.predicted_gallons - tested.gallons
+    ).abs().median() <= 0.5 * (baseline - tested.gallons).abs().median()
 
 
 def test_chances_rank_the_leads_and_match_their_share(scored):
@@ -105,6 +123,12 @@ def test_segments_are_tight_and_settled(scored):
     assert squared[np.arange(len(points)), bidders.segment].sum() <= 0.5 * (points**2).sum()
 
 
+def test_later_bids_on_held_out_auctions_change_no_chance(scored):
+    full, cut = (scored("bid_win_model", label).set_index("bid_id").chance for label in ("awkward", "cut short"))
+    assert len(cut) < len(full)
+    assert cut.to_list() == pytest.approx(full[cut.index].to_list(), abs=1e-9)
+
+
 @pytest.mark.parametrize("name", ["auction_price_model", "fuel_use_model"])
 def test_held_out_answers_do_not_reach_the_model(scored, name):
     one, other = (scored(name, label) for label in ("awkward", "other answers"))
@@ -117,7 +141,8 @@ def test_a_lead_is_described_without_later_bids(spark, awkward):
     inputs = Inputs(spark, awkward)
 
     def described(bids):
-        return set(tuples(lead_features(resolve_bids(bids, inputs.auctions, inputs.tiers), inputs.tiers).drop("stood")))
+        leads = lead_features(resolve_bids(bids, inputs.auctions, inputs.tiers), inputs.tiers)
+        return {(bid_id, *terms) for bid_id, terms in tuples(leads, "bid_id", "terms")}
 
     assert set() < described(inputs.bids.where("bid_time < '2025-03-09 10:00'")) < described(inputs.bids)
 

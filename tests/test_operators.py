@@ -23,7 +23,9 @@ def readings():
     """Rows of key, time, id and value. Two keys are hot, one of them null, and times tie or are missing."""
     draw = random.Random(0)
     keys, values = ["hot"] * 5 + [None] * 3 + ["a", "b"], [None] * 30 + list(range(-5, 5))
-    return [(draw.choice(keys), draw.choice([None, 1, 1, 1, 2, 3]), number, draw.choice(values)) for number in range(500)]
+    return [
+        (draw.choice(keys), draw.choice([None, 1, 1, 1, 2, 3]), number, draw.choice(values)) for number in range(500)
+    ]
 
 
 @pytest.fixture
@@ -52,7 +54,9 @@ def test_summaries_of_other_rows(rows, readings, tiny_tasks, look, is_split):
 
 
 def test_top_one_per_key_and_overall(rows, readings):
-    assert set(tuples(windows.top_one(rows, ["key"], ["time", "id"], last=True))) == set({r[0]: r for r in in_order(readings)}.values())
+    assert set(
+        tuples(windows.top_one(rows, ["key"], ["time", "id"], last=True))
+    ) == set({r[0]: r for r in in_order(readings)}.values())
     assert tuples(windows.top_one(rows, [], ["time", "id"])) == in_order(readings)[:1]
     assert tuples(windows.top_one(rows.limit(0), [], ["id"])) == []
 
@@ -60,7 +64,9 @@ def test_top_one_per_key_and_overall(rows, readings):
 @pytest.mark.parametrize(("size", "partitions"), [(0, 1), (1, 1), (3, 2), (500, 1), (500, 7)])
 def test_ids_follow_the_order_whatever_the_layout(rows, readings, tiny_tasks, size, partitions):
     numbered = assign_ids(rows.where(f"id < {size}").repartition(partitions), ["time", "id"], "number", 2**40, -3)
-    assert tuples(numbered, "id", "number") == sorted((r[2], 2**40 - 3 * n) for n, r in enumerate(in_order(readings[:size])))
+    assert tuples(numbered, "id", "number") == sorted(
+        (r[2], 2**40 - 3 * n) for n, r in enumerate(in_order(readings[:size]))
+    )
 
 
 def test_next_id_follows_the_largest_even_if_negative(spark):
@@ -89,10 +95,14 @@ def test_bands_as_a_constant_and_as_a_table(spark, monkeypatch, most_constant):
     listed = [(low, low + draw.randrange(-2, 9), f"band {low}") for low in draw.choices(range(200), k=40)]
     values = [None, *range(-2, 212), 7, 7]
     table = bands.Bands(spark.createDataFrame(listed, "low int, high int, label string"), "low", "high")
-    found = table.attach(spark.createDataFrame([(v,) for v in values], "value int"), "value", {"name": "label"}, count="n")
+    found = table.attach(
+        spark.createDataFrame([(v,) for v in values], "value int"), "value", {"name": "label"}, count="n"
+    )
 
     inside = {v: [label for low, high, label in listed if v is not None and low <= v <= high] for v in values}
-    assert Counter(tuples(found)) == Counter((v, inside[v][0] if len(inside[v]) == 1 else None, len(inside[v])) for v in values)
+    assert Counter(tuples(found)) == Counter(
+        (v, inside[v][0] if len(inside[v]) == 1 else None, len(inside[v])) for v in values
+    )
 
 
 def test_lookup_gives_null_for_no_match_and_fails_on_several(spark):
@@ -110,7 +120,9 @@ def test_a_key_with_a_null_part_matches_nothing(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
-    edges = list(zip(chain, chain[1:])) + [(900, leaf) for leaf in range(500, 600)] + [(301, 302), (302, 303), (303, 301)] * 2
+    edges = list(zip(chain, chain[1:])) + [
+        (900, leaf) for leaf in range(500, 600)
+    ] + [(301, 302), (302, 303), (303, 301)] * 2
     found = connected_components(spark.createDataFrame([*edges, (1000, 1000)], "a bigint, b bigint"), "a", "b")
     groups = [chain, [900, *range(500, 600)], [301, 302, 303]]
     assert tuples(found) == sorted((node, min(group)) for group in groups for node in group)
@@ -121,7 +133,9 @@ def test_page_rank_with_parallel_arrows_a_source_and_a_sink(spark, iterations):
     arrows = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 4), (5, 1)]
     outgoing, scores = Counter(source for source, _ in arrows), dict.fromkeys(range(1, 6), 0.2)
     for _ in range(iterations):
-        received = {node: scores[4] / 5 + sum(scores[a] / outgoing[a] for a, b in arrows if b == node) for node in scores}
+        received = {
+            node: scores[4] / 5 + sum(scores[a] / outgoing[a] for a, b in arrows if b == node) for node in scores
+        }
         scores = {node: 0.03 + 0.85 * value for node, value in received.items()}
     ranked = page_rank(spark.createDataFrame(arrows, "a bigint, b bigint"), "a", "b", iterations)
     assert dict(tuples(ranked, "node", "score")) == pytest.approx(scores, rel=1e-12)

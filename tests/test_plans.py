@@ -61,7 +61,14 @@ def test_the_monthly_top_ten_is_cut_before_the_shuffle(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    "name", ["auction_summary", "bid_precheck", "check_tier_coverage", "contact_lookup", "contact_near_matches", "fuel_mpg_outliers"]
+    "name", [
+        "auction_summary",
+        "bid_precheck",
+        "check_tier_coverage",
+        "contact_lookup",
+        "contact_near_matches",
+        "fuel_mpg_outliers",
+    ]
 )
 def test_no_nested_loop_row_wise_python_or_single_task(spark, awkward, name):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan_of(QUERIES[name](spark, awkward)))

@@ -31,6 +31,18 @@ def test_a_reader_keeps_its_release_while_the_next_is_published(spark, store):
     assert (tuples(reading), tuples(store.read("state"))) == ([(0,), (1,)], [(10,), (11,)])
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, store):
+    with store.publish() as draft:
+        draft.replace("state", spark.range(1))
+        draft.append("log", spark.range(1))
+    superseded = store.current().paths("state")
+    with store.publish() as draft:
+        draft.replace("state", spark.range(2))
+        draft.upsert("log", spark.range(2), ["id"])
+        assert store.current().unused_folders() == []
+    assert store.current().unused_folders() == superseded
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.publish() as slow:
         with store.publish() as fast:
@@ -45,7 +57,9 @@ def test_upserts_are_patches_until_they_become_many(spark, store, monkeypatch):
     for changes in [{1: "a", 2: "b", 3: None}, {2: None, 4: "d"}, {2: "again", 4: None}, {1: "z"}, {5: "e"}]:
         rows = [(key, value, value is None) for key, value in changes.items()]
         with store.publish() as draft:
-            draft.upsert("state", spark.createDataFrame(rows, f"key int, value string, {stores.DELETED} boolean"), ["key"])
+            draft.upsert(
+                "state", spark.createDataFrame(rows, f"key int, value string, {stores.DELETED} boolean"), ["key"]
+            )
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert tuples(store.read("state")) == sorted(expected.items())
         patches.append(len(store.current().tables["state"]["patches"]))

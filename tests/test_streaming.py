@@ -29,7 +29,9 @@ EXPECTED = {
     "bidder-sessions": {"bidder_sessions": ("stream_bidder_sessions", "FROM stream_bidder_sessions")},
     "fillups": {
         "running_mpg": ("stream_fuel_mpg", "FROM stream_fuel_mpg"),
-        "fillup_rejects": ("fillup_load", "SELECT entry_id, status AS reason FROM fillup_load WHERE status != 'accepted'"),
+        "fillup_rejects": (
+            "fillup_load", "SELECT entry_id, status AS reason FROM fillup_load WHERE status != 'accepted'"
+        ),
         "cars": (
             "stream_fuel_mpg",
             "SELECT DISTINCT ON (car_id) car_id, IF(entry_id IS NULL, mpg, mpg_after) AS mpg "
@@ -38,7 +40,9 @@ EXPECTED = {
     },
     "changes": {
         "audit_log": ("stream_audit", "FROM stream_audit"),
-        "change_rejects": ("judged_changes", "SELECT change_id, reason FROM judged_changes WHERE queue = 'arrival' AND reason > ''"),
+        "change_rejects": (
+            "judged_changes", "SELECT change_id, reason FROM judged_changes WHERE queue = 'arrival' AND reason > ''"
+        ),
         "employees": (
             "stream_audit",
             "SELECT employee_id, IF(op IS NULL, salary, new_salary) AS salary FROM employees FULL JOIN "
@@ -51,7 +55,8 @@ EXPECTED = {
         "contacts": ("contact_insert_if_absent", "SELECT * EXCLUDE (is_new) FROM contact_insert_if_absent"),
         "request_rejects": (
             "typed_requests",
-            "SELECT DISTINCT r.*, fault AS reason FROM contact_requests AS r JOIN typed_requests USING (request_id) WHERE fault > ''",
+            "SELECT DISTINCT r.*, fault AS reason FROM contact_requests AS r "
+            "JOIN typed_requests USING (request_id) WHERE fault > ''",
         ),
     },
 }
@@ -93,7 +98,10 @@ def run_with_stops(spark, folder, inbox, name):
 @pytest.fixture(scope="module")
 def runs(spark, awkward, tmp_path_factory):
     with ThreadPoolExecutor(len(FOLLOWERS)) as pool:
-        return {name: pool.submit(run_with_stops, spark, awkward, str(tmp_path_factory.mktemp(name)), name) for name in FOLLOWERS}
+        return {
+            name: pool.submit(run_with_stops, spark, awkward, str(tmp_path_factory.mktemp(name)), name)
+            for name in FOLLOWERS
+        }
 
 
 @pytest.mark.parametrize("name", FOLLOWERS)

@@ -101,7 +101,9 @@ def test_delete_keeps_rows_whose_condition_is_unknown(pairs):
 
 def test_a_load_is_split_into_accepted_and_refused_rows(spark, parents):
     stored = spark.createDataFrame([(1, "Rex", 99)], PETS.ddl)
-    offered = [(1, "Tom", 0), (2, None, 0), (2, "Toby", 0), (2, "Tim", 9), (2, "Tim  ", None), (2, "Bo", 1), (None, "Bo", 1)]
+    offered = [
+        (1, "Tom", 0), (2, None, 0), (2, "Toby", 0), (2, "Tim", 9), (2, "Tim  ", None), (2, "Bo", 1), (None, "Bo", 1)
+    ]
     rows = spark.createDataFrame([(n, *row) for n, row in enumerate(offered)], f"line int, {PETS.ddl}")
 
     table, rejects = constraints.append_validated(stored, rows, PETS, "line", parents)
@@ -110,7 +112,9 @@ def test_a_load_is_split_into_accepted_and_refused_rows(spark, parents):
     assert [reason for _, reason in tuples(rejects, "line", "reason")] == reasons
 
     unchecked, _ = constraints.append_validated(stored, rows, PETS, "line")
-    assert tuples(constraints.check_foreign_key(unchecked, parents["owner_id"], "owner_id")) == [(1, "Rex", 99), (2, "Tim", 9)]
+    assert tuples(
+        constraints.check_foreign_key(unchecked, parents["owner_id"], "owner_id")
+    ) == [(1, "Rex", 99), (2, "Tim", 9)]
 
 
 def test_a_restarted_sequence_collides_with_stored_ids(pairs):
