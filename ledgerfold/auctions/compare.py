@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED, VALID
-from ledgerfold.operators.tables import summarize
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import farthest, highest, look_back, nearest
 from ledgerfold.sources.scratch import materialize

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import BY_TIME, HANDOVER, RECORDED, VALID
 from ledgerfold.functions.moments import micros_between, month_start
+from ledgerfold.operators.frames import flag_rows, summarize
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import flag_rows, summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import look_ahead, look_back, nearest, total
 from ledgerfold.sources.scratch import materialize

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from ledgerfold.functions.money import money_text
 from ledgerfold.operators.bands import Bands
 from ledgerfold.operators.constraints import any_null
 from ledgerfold.operators.fold import final_states, fold
+from ledgerfold.operators.frames import conform
 from ledgerfold.operators.ids import assign_ids
 from ledgerfold.operators.joins import flag_known
-from ledgerfold.operators.tables import conform
 from ledgerfold.operators.timeline import Timeline
+from ledgerfold.session import in_parallel
 from ledgerfold.sources.schemas import BID_HISTORY, BIDS, MONEY
 
 BY_TIME = ("bid_time", "bid_id")
@@ -49,11 +51,11 @@ def resolve_bids(
 
     Auctions start unopened, or from their row in ``state``, such as :func:`standings` of an earlier run.
     """
-    rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
-    timeline = Timeline.of(bids, ["auction_id"], order)
+    rule_set = RULE_SETS[rules]
+    entries, seeds, timeline = _prepare(bids, auctions, tiers, bidders, state, rule_set, order)
     folded = fold(
-        _entries(timeline.thinned(bids), bidders, bands),
-        _starting_states(auctions, state, rule_set, bands),
+        entries,
+        seeds,
         timeline,
         rule_set.machine,
         before={
@@ -86,13 +88,28 @@ def price_auctions(
     bids: DataFrame, auctions: DataFrame, tiers: DataFrame, bidders: DataFrame | None = None, rules: str = "procedure"
 ) -> DataFrame:
     """Every auction's id and its state after all bids. This is cheaper than resolving the bids one by one."""
-    rule_set, bands = RULE_SETS[rules], tier_bands(tiers)
-    timeline = Timeline.of(bids, ["auction_id"], BY_TIME)
-    entries = _entries(timeline.thinned(bids), bidders, bands)
-    states = final_states(entries, _starting_states(auctions, None, rule_set, bands), timeline, rule_set.machine)
+    rule_set = RULE_SETS[rules]
+    entries, seeds, timeline = _prepare(bids, auctions, tiers, bidders, None, rule_set, BY_TIME)
+    states = final_states(entries, seeds, timeline, rule_set.machine)
     return states.selectExpr("auction_id", _VISIBLE_PRICE, "leader_id", *rule_set.limits)
 
 
+def _prepare(
+    bids: DataFrame,
+    auctions: DataFrame,
+    tiers: DataFrame,
+    bidders: DataFrame | None,
+    state: DataFrame | None,
+    rule_set: RuleSet,
+    order: Sequence[str],
+) -> tuple[DataFrame, DataFrame, Timeline]:
+    """The events, seeds and timeline of a fold over the bids."""
+    measure = partial(Timeline.of, bids, ["auction_id"], order)
+    bands, timeline = in_parallel(bids.sparkSession, partial(tier_bands, tiers), measure)
+    entries = _entries(timeline.thinned(bids), bidders, bands)
+    return entries, _starting_states(auctions, state, rule_set, bands), timeline
+
+
 def _entries(bids: DataFrame, bidders: DataFrame | None, bands: Bands) -> DataFrame:
     """Bids with what the rules need to know of them."""
     if bidders is None:

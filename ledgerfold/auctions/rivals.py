@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import HANDOVER, RECORDED
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.graphs import connected_components, page_rank
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.scratch import materialize
 
 # A losing bid of at least this share of the leader's limit has all but uncovered that limit.

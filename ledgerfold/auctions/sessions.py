@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.schemas import MOMENT
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import DELETED

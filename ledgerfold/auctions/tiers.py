@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.bands import Bands
-from ledgerfold.operators.tables import empty, literal_rows
+from ledgerfold.operators.frames import empty
+from ledgerfold.operators.tables import literal_rows
 from ledgerfold.sources.schemas import BID_TIERS
 
 # The standard increments: lowest amount, highest amount, increment.

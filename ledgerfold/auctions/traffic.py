@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.moments import hour_start, month_start
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import flag_known
 from ledgerfold.operators.quantiles import ranked
-from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.moments import month_start
 from ledgerfold.functions.text import caseless
-from ledgerfold.operators.tables import summarize
+from ledgerfold.operators.frames import summarize
 
 
 def _difference(field: str) -> str:

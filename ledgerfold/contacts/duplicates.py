@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerfold.contacts.intake import PERSON
 from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, with_buckets
 from ledgerfold.functions.text import lower_case
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.graphs import connected_components
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import summarize
 from ledgerfold.operators.timeline import task_count
 from ledgerfold.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, with_buckets
+from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import summarize, union_all
 from ledgerfold.operators.timeline import task_rows
 from ledgerfold.sources.scratch import materialize
 

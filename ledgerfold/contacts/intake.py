@@ -9,9 +9,9 @@ from ledgerfold.contacts.fuzzy import admit_unlike
 from ledgerfold.functions.moments import parse_date
 from ledgerfold.functions.text import caseless
 from ledgerfold.operators.constraints import any_null
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.ids import assign_ids, next_id
 from ledgerfold.operators.joins import attach
-from ledgerfold.operators.tables import summarize
 from ledgerfold.sources.schemas import CONTACT_REQUESTS, CONTACTS
 from ledgerfold.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerfold.operators.constraints import accepted, refuse_taken_keys, screen
 from ledgerfold.operators.fold import final_states, fold
 from ledgerfold.operators.fold_tasks import Machine
-from ledgerfold.operators.tables import summarize, update_by_key
+from ledgerfold.operators.frames import summarize
+from ledgerfold.operators.tables import update_by_key
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.sources.schemas import FILLUP_LOG
 

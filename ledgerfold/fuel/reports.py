@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.fuel.economy import trip_mpg
 from ledgerfold.functions.moments import month_start
+from ledgerfold.operators.frames import flag_rows, summarize
 from ledgerfold.operators.joins import attach
 from ledgerfold.operators.quantiles import exact_median
-from ledgerfold.operators.tables import flag_rows, summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import look_back, nearest
 from ledgerfold.sources.scratch import materialize

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ledgerfold.auctions.calls import submit_bids
 from ledgerfold.jobs.increments import unseen
 from ledgerfold.operators.constraints import refused, screen
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.ids import next_id
 from ledgerfold.operators.joins import flag_known
-from ledgerfold.operators.tables import summarize
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BID_LOG

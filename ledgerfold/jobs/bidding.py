@@ -18,6 +18,7 @@ from ledgerfold.operators.ids import next_id
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BID_HISTORY, BIDS
+from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Store
 
 TABLES = ("resolved_bids", "bid_rejects", "bid_history", "auctions", "bid_log", "bid_messages")
@@ -96,18 +97,19 @@ def book_bids(
     Rejected ones also go to ``<kind>_rejects``, and recorded ones to the history if its next id is given. Only
     the auctions that the bids name are shuffled and rewritten.
     """
-    auctions, state = inputs.auctions, None
+    listed = inputs.auctions.columns
     if draft.has("auctions"):
-        auctions, state = (touched(table, bids, "auction_id") for table in (auctions, draft.read("auctions")))
+        stored = touched(draft.read("auctions"), bids, "auction_id").drop(*listed[1:])
+        state = materialize(touched(inputs.auctions, bids, "auction_id").join(stored, "auction_id", "left"))
+        auctions = state.select(*listed)
+    else:
+        auctions, state = inputs.auctions, None
     resolved = resolve.resolve_bids(bids, auctions, inputs.tiers, inputs.bidders, state, rules, order)
     resolved = draft.append(f"resolved_{kind}s", resolved)
 
     def write_auctions() -> None:
-        if state is None:
-            changed = resolve.auction_state(auctions, resolved, rules, order)
-        else:
-            changed = inputs.auctions.join(_counted_on(resolve.standings(resolved, rules, order), state), "auction_id")
-        draft.upsert("auctions", changed, ["auction_id"])
+        changed = resolve.auction_state(auctions, resolved, rules, order)
+        draft.upsert("auctions", changed if state is None else _counted_on(changed, state), ["auction_id"])
 
     writes = [write_auctions, partial(draft.append, f"{kind}_rejects", resolve.bid_rejects(resolved))]
     if first_history_id is not None:
@@ -115,14 +117,14 @@ def book_bids(
     in_parallel(inputs.spark, *writes)
 
 
-def _counted_on(standings: DataFrame, state: DataFrame) -> DataFrame:
-    """Standings after one batch, with counts that include the batches before it."""
+def _counted_on(auctions: DataFrame, state: DataFrame) -> DataFrame:
+    """The auctions that a batch changed, with counts that include the batches before it."""
     earlier = state.selectExpr("auction_id", "struct(bid_count, last_bid_id) AS earlier")
     totals = {
         "bid_count": F.expr("bid_count + coalesce(earlier.bid_count, 0)"),
         "last_bid_id": F.greatest("last_bid_id", "earlier.last_bid_id"),
     }
-    return standings.join(earlier, "auction_id", "left").withColumns(totals).drop("earlier")
+    return auctions.where("bid_count > 0").join(earlier, "auction_id", "left").withColumns(totals).drop("earlier")
 
 
 def run_calls(inputs: Inputs, store: Store, rules: str = "procedure") -> None:

@@ -41,7 +41,7 @@ def blend_fillups(draft: Draft, inputs: Inputs, fillups: DataFrame, order: Seque
     cars = _unfueled_cars(inputs)
     if draft.has("cars"):
         stored = touched(draft.read("cars"), fillups, "car_id").select("car_id", "mpg", "fillup_count")
-        cars = update_by_key(touched(cars, fillups, "car_id"), stored, ["car_id"])
+        cars = materialize(update_by_key(touched(cars, fillups, "car_id"), stored, ["car_id"]))
     running = draft.append("running_mpg", running_mpg(cars, fillups, order))
     latest = latest_figures(running, order).toDF("car_id", "figure", "added")
     figures = {

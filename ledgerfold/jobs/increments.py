@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.tables import insert_select, union_all
+from ledgerfold.operators.frames import union_all
+from ledgerfold.operators.tables import insert_select
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft
 

@@ -13,7 +13,7 @@ from ledgerfold.jobs.bidding import resolve_all
 from ledgerfold.jobs.contacts import take_in_contacts
 from ledgerfold.jobs.fuel import update_cars
 from ledgerfold.operators.constraints import IntegrityError
-from ledgerfold.operators.tables import summarize, union_all
+from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.session import in_parallel
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 
 from ledgerfold.audit.trail import STAFF, Audited, audit_delete, audit_insert, audit_update
 from ledgerfold.operators.constraints import accepted, refuse_taken_keys, refused, require_valid, screen
-from ledgerfold.operators.tables import conform, delete_where, insert_select, update_where
+from ledgerfold.operators.frames import conform
+from ledgerfold.operators.tables import delete_where, insert_select, update_where
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Store

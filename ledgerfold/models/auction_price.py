@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.text import lower_case
 from ledgerfold.jobs.bidding import price_inputs
 from ledgerfold.models.training import BOUNDED_PREDICTION, fit_robust_line, held_out, save_and_reload
-from ledgerfold.operators.tables import summarize
+from ledgerfold.operators.frames import summarize
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Store

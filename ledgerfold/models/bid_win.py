@@ -14,7 +14,7 @@ from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.moments import micros_between
 from ledgerfold.jobs.bidding import resolve_inputs
 from ledgerfold.models.training import held_out, save_and_reload, term_flags
-from ledgerfold.operators.tables import summarize
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import farthest, look_ahead, look_back, nearest, total
 from ledgerfold.sources.inputs import Inputs

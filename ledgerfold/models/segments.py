@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import RECORDED, TOOK_LEAD
 from ledgerfold.jobs.bidding import resolve_inputs
-from ledgerfold.operators.tables import empty, literal_rows, summarize
+from ledgerfold.operators.frames import empty, summarize
+from ledgerfold.operators.tables import literal_rows
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.scratch import materialize

@@ -1 +1,5 @@
-"""DataFrame operators that know nothing about auctions, fuel, staff or contacts."""
+"""DataFrame operators that know nothing about auctions, fuel, staff or contacts.
+
+Column names are written into SQL expressions as they are, so they must be plain identifiers. Names that begin
+with an underscore are reserved for the operators' own working columns.
+"""

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import conform, flag_rows
 from ledgerfold.operators.joins import attach, flag_known
-from ledgerfold.operators.tables import conform, flag_rows
 from ledgerfold.sources.schemas import Table
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import attach
 from ledgerfold.sources.scratch import materialize
 
+ITERATIONS_PER_TABLE = 5
+
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Give each ``node`` that is linked to another its ``component``: the smallest node it is connected to.
@@ -61,18 +63,30 @@ def page_rank(arrows: DataFrame, source: str, target: str, iterations: int = 20,
         .groupBy("node")
         .agg(F.sum("incoming").alias("incoming"), F.sum("outgoing").alias("outgoing"))
     )
-    size = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
-    # Every node also passes nothing to itself, so that one without incoming arrows keeps its row.
-    shares = materialize(
-        weighted.join(nodes, F.expr("source = node"))
-        .selectExpr("node", "target", "count / outgoing AS share")
-        .union(nodes.selectExpr("node", "node AS target", "0D AS share"))
-    )
-    for _ in range(iterations if size else 0):
-        passed_on = Observation()
-        received = shares.join(scores, "node").groupBy("target").agg(F.expr("sum(share * score) AS received"))
-        received = materialize(received.observe(passed_on, F.sum("received").alias("total")))
-        spread = (1 - damping * passed_on.get["total"]) / size
-        scores = received.select(F.col("target").alias("node"), (F.col("received") * damping + spread).alias("score"))
+    size = max(nodes.count(), 1)
+    # What a node does not send along its arrows is spread over all nodes; this is what each of them gets of it.
+    spreading = nodes.selectExpr("node", "outgoing", f"IF(outgoing = 0, 1, 1 - {damping}D) / {size} AS spread")
+    flows = materialize(_flows(weighted, spreading, damping))
+    scores = spreading.selectExpr(f"stack(2, node, 1D / {size}, NULL, spread / {size}) AS (node, score)")
+    scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
+    for done in range(1, iterations + 1):
+        # As in attach, the packed key lets Spark split a hot node. It also matches the pool's null.
+        moved = flows.join(scores, F.expr("struct(source AS id) = struct(node AS id)"))
+        scores = moved.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * score) AS score"))
+        if done % ITERATIONS_PER_TABLE == 0:
+            scores = materialize(scores)
     return nodes.join(scores, "node")
+
+
+def _flows(weighted: DataFrame, spreading: DataFrame, damping: float) -> DataFrame:
+    """One PageRank iteration as a sparse matrix of ``source``, ``target`` and ``weight``.
+
+    An extra node, the pool with the id null, holds what every node will get in the next iteration. Whatever
+    flows to a node also adds that node's spread to the pool. So no iteration waits for a total, and several of
+    them share one shuffle of the matrix.
+    """
+    along_arrows = weighted.join(spreading, F.expr("source = node"))
+    direct = along_arrows.selectExpr("source", "target", f"{damping}D * count / outgoing AS weight")
+    direct = direct.union(spreading.selectExpr("NULL", "node", "1D"))
+    pooled = direct.join(spreading, F.expr("target = node")).groupBy("source")
+    return direct.unionByName(pooled.agg(F.expr("sum(weight * spread) AS weight")), allowMissingColumns=True)

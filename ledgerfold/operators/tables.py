@@ -2,50 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import conform, empty
 from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.store import Draft
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per key, with a column for each named SQL aggregate."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
-
-
-def flag_rows(rows: DataFrame, name: str, conditions: Mapping[str, str]) -> DataFrame:
-    """Each row once for every SQL condition that is true of it, with the condition's label in column ``name``."""
-    labels = ", ".join(f"IF({condition}, '{label}', NULL)" for label, condition in conditions.items())
-    flagged = rows.where(" OR ".join(f"({condition})" for condition in conditions.values()))
-    return flagged.selectExpr("*", f"explode(array({labels})) AS {name}").where(f"{name} IS NOT NULL")
-
-
-def conform(rows: DataFrame, columns: Mapping[str, str], lenient: bool = False) -> DataFrame:
-    """Rows in exactly the given columns and types. A column that they lack is null.
-
-    Fractions are cut toward zero in integer columns, and every number but 0 is true in a boolean one. A value
-    that cannot be converted is an error or, if ``lenient``, null.
-    """
-    present, cast = set(rows.columns), "TRY_CAST" if lenient else "CAST"
-    casts = (f"{cast}({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns.items())
-    return rows.selectExpr(*casts)
-
-
-def empty(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """A frame with the given columns and no rows."""
-    return conform(spark.range(0).select(), columns)
-
-
 def create_table(draft: Draft, table: Table, rows: DataFrame | None = None) -> DataFrame:
     """Create a typed table, empty or filled, in place of any earlier one."""
     return draft.replace(

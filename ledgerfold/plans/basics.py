@@ -14,8 +14,8 @@ from ledgerfold.jobs.bidding import resolve_inputs
 from ledgerfold.operators import windows
 from ledgerfold.operators.bands import band_join
 from ledgerfold.operators.constraints import accepted, screen
+from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.operators.joins import attach, lookup
-from ledgerfold.operators.tables import summarize, union_all
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.plans.staff import YEAR_END
 from ledgerfold.sources.inputs import Inputs

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.jobs.bid_log import load_bid_log, submit_calls
 from ledgerfold.jobs.bidding import correct_late_bids, resolve_all, resolve_inputs, run_calls
 from ledgerfold.jobs.setup import set_up_auction_store
-from ledgerfold.operators.tables import summarize, union_all
+from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.plans.runs import run_job
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BIDS

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.fuel import economy, reports
 from ledgerfold.jobs.fuel import load_fillups, update_cars
 from ledgerfold.jobs.setup import set_up_fuel_store
-from ledgerfold.operators.tables import union_all
+from ledgerfold.operators.frames import union_all
 from ledgerfold.plans.runs import run_job
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import CARS, FUEL_GRADES

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.auctions.lookups import tier_coverage
 from ledgerfold.jobs.reconcile import run_all
 from ledgerfold.operators import constraints
-from ledgerfold.operators.tables import summarize, union_all
+from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.plans.runs import run_job
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs

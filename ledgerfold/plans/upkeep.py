@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import constraints, ids, tables
+from ledgerfold.operators.frames import empty
 from ledgerfold.operators.windows import top_one
 from ledgerfold.plans.staff import with_open_positions
 from ledgerfold.sources.inputs import Inputs
@@ -77,11 +78,11 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 def append_validated(spark: SparkSession, folder: str) -> DataFrame:
     """A new fill-up log after appending the entries that meet all of its rules."""
     inputs = Inputs(spark, folder)
-    log = tables.empty(spark, FILLUP_LOG.columns)
+    log = empty(spark, FILLUP_LOG.columns)
     return constraints.append_validated(log, inputs.fillups, FILLUP_LOG, "entry_id", inputs.parents(FILLUP_LOG))[0]
 
 
 def append_unchecked(spark: SparkSession, folder: str) -> DataFrame:
     """A new fill-up log after a bulk load that does not check cars and grades."""
-    log = tables.empty(spark, FILLUP_LOG.columns)
+    log = empty(spark, FILLUP_LOG.columns)
     return constraints.append_validated(log, Inputs(spark, folder).fillups, FILLUP_LOG, "entry_id")[0]

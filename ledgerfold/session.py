@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,11 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results in order.
 
-    All of them have ended when this returns or raises. They stay in the caller's job group, so cancelling
-    the caller cancels them too.
+    All of them have ended when this returns or raises. They keep the caller's context and job group, so
+    cancelling the caller cancels them too.
     """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.files import create_transient_folder
+from ledgerfold.sources.files import TransientFolder
+
+_scope: ContextVar[list[TransientFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return create_transient_folder(spark, shared_folder(spark), "ledgerfold")
+    return TransientFolder(spark, shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables materialized within the block when it ends, so that a long-running stream leaves none."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -36,6 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A Parquet table is used rather than a row checkpoint because later steps can then prune columns, push
-    filters down and plan joins from the true size.
+    filters down and plan joins from the true size. It lasts until the enclosing :func:`scratch_scope` ends or,
+    outside one, as long as the application.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    folder, made = TransientFolder(rows.sparkSession, shared_folder(rows.sparkSession)), _scope.get()
+    if made is not None:
+        made.append(folder)
+    return write_and_read(rows, f"{folder.path}/rows")

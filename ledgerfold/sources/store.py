@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.sources import files
-from ledgerfold.sources.scratch import scratch_folder, write_and_read
+from ledgerfold.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
 DELETED = "_deleted"
 MAX_PATCHES = 8
@@ -163,10 +163,14 @@ class Store:
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
-        """Draft the next release, and publish it if the block ends without an error."""
+        """Draft the next release, and publish it if the block ends without an error.
+
+        Intermediate tables that were materialized within the block are gone afterwards.
+        """
         last = self.current()
         draft = Draft(self.spark, self.folder, last.number + 1, last.tables, last.notes)
-        yield draft
+        with scratch_scope():
+            yield draft
         manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
         files.create_text(
             self.spark, f"{self.folder}/_releases/{draft.number:08d}.json", json.dumps(manifest, indent=1)

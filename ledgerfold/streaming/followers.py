@@ -16,7 +16,7 @@ from ledgerfold.jobs.bidding import book_bids
 from ledgerfold.jobs.contacts import admit_requests
 from ledgerfold.jobs.fuel import blend_fillups, log_entries
 from ledgerfold.jobs.increments import unseen
-from ledgerfold.operators.tables import summarize
+from ledgerfold.operators.frames import summarize
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.store import Draft

@@ -1,6 +1,8 @@
 """Tables in a store change together or not at all."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -86,6 +88,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_intermediate_tables_of_a_release_are_gone_once_it_is_published(spark, store):
+    outside = materialize(spark.range(3))
+    with store.publish() as draft:
+        inside = in_parallel(spark, lambda: materialize(outside), lambda: materialize(outside))
+        draft.replace("state", inside[0])
+    assert not any(Path(urlparse(path).path).exists() for rows in inside for path in rows.inputFiles())
+    assert outside.count() == store.read("state").count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -11,6 +11,7 @@ from ledgerfold.functions.money import money_text, parse_money
 from ledgerfold.functions.stamps import stamp_time, stamp_user
 from ledgerfold.functions.text import caseless
 from ledgerfold.operators import constraints, tables
+from ledgerfold.operators.frames import conform
 from ledgerfold.operators.ids import assign_ids
 from ledgerfold.sources.schemas import Table
 from tests.support import amount, tuples
@@ -73,7 +74,7 @@ def test_stamps_default_to_the_session(spark):
 def test_conform_cuts_fractions_and_fills_missing_columns(spark):
     raw = spark.createDataFrame([(290.9, -0.9, 2, "2001-06-09")], "miles double, low double, flag int, day string")
     kinds = {"miles": "int", "low": "int", "flag": "boolean", "day": "date", "note": "string"}
-    assert tuples(tables.conform(raw, kinds)) == [(290, 0, True, date(2001, 6, 9), None)]
+    assert tuples(conform(raw, kinds)) == [(290, 0, True, date(2001, 6, 9), None)]
 
 
 def test_inserts_by_position_and_by_name(pairs):
