@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.contacts.intake import PERSON
-from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, with_buckets
+from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, shared_buckets
 from ledgerfold.functions.text import lower_case
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.graphs import connected_components
@@ -57,12 +57,6 @@ def _spellings(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return named, materialize(summarize(dated, _SPELLING, spelling="min(contact_id)", members="count(*)"))
 
 
-def _shared_buckets(spellings: DataFrame) -> DataFrame:
-    """Spellings under those of their buckets that hold another, with the bucket's ``lowest`` spelling."""
-    extremes = (f"min(spelling) {OVER_BUCKET} AS lowest", f"max(spelling) {OVER_BUCKET} AS highest")
-    return with_buckets(spellings).selectExpr("*", *extremes).where("lowest < highest").drop("highest")
-
-
 def near_matches(contacts: DataFrame) -> DataFrame:
     """Every pair of contacts with one birth date whose match names are equal or one edit apart.
 
@@ -72,7 +66,7 @@ def near_matches(contacts: DataFrame) -> DataFrame:
     spellings = spellings.selectExpr(
         *_SPELLING, "spelling", f"CAST(ceil(members / {PAIR_BLOCK}) AS int) AS blocks", "members"
     )
-    shared = materialize(_shared_buckets(spellings.drop("members")))
+    shared = materialize(shared_buckets(spellings.drop("members")))
     one, other = (
         shared.selectExpr(*BUCKET, f"spelling AS {side}", f"blocks AS {side}_blocks") for side in ("one", "other")
     )
@@ -111,9 +105,8 @@ def clusters(contacts: DataFrame) -> DataFrame:
     No pairs are formed: each spelling is linked only to the lowest one in each of its buckets.
     """
     named, spellings = _spellings(contacts)
-    linked = connected_components(
-        _shared_buckets(spellings.drop("members")), "spelling", "lowest"
-    ).toDF("spelling", "root")
+    links = shared_buckets(spellings.drop("members")).selectExpr("spelling", f"min(spelling) {OVER_BUCKET} AS lowest")
+    linked = connected_components(links, "spelling", "lowest").toDF("spelling", "root")
     rooted = spellings.join(linked, "spelling", "left").selectExpr(
         *_SPELLING, "members", "coalesce(root, spelling) AS root"
     )

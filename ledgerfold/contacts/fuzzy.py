@@ -12,7 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, with_buckets
+from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, shared_buckets
 from ledgerfold.operators.frames import summarize, union_all
 from ledgerfold.operators.joins import attach
 from ledgerfold.operators.timeline import task_rows
@@ -27,9 +27,8 @@ def admit_unlike(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     )
     stored = contacts.where("date_of_birth IS NOT NULL").select("date_of_birth", match_name().alias("name")).distinct()
     names = materialize(firsts.unionByName(stored, allowMissingColumns=True))
-    company = (f"count(*) {OVER_BUCKET} > 1 AS is_shared", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_taken")
-    claims = with_buckets(names).selectExpr("*", *company).where("is_shared AND request_id IS NOT NULL")
-    claims = materialize(claims.drop("is_shared"))
+    claims = shared_buckets(names).selectExpr("*", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_taken")
+    claims = materialize(claims.where("request_id IS NOT NULL"))
 
     asked = names.where("request_id IS NOT NULL")
     blocked = claims.where("is_taken").select("request_id")

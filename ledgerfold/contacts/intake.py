@@ -12,6 +12,7 @@ from ledgerfold.operators.constraints import any_null
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.ids import assign_ids, next_id
 from ledgerfold.operators.joins import attach
+from ledgerfold.operators.tables import first_absent
 from ledgerfold.sources.schemas import CONTACT_REQUESTS, CONTACTS
 from ledgerfold.sources.scratch import materialize
 
@@ -31,14 +32,7 @@ def convert_requests(requests: DataFrame) -> DataFrame:
 
 
 def _admit_unequal(requests: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The first request for each person who is not stored.
-
-    The contacts are looked up among the requests, not the other way, so that a small batch can be broadcast
-    and the contact table need not be shuffled.
-    """
-    firsts = summarize(requests, PERSON, request_id="min(request_id)")
-    known = attach(contacts.select(*PERSON), firsts, PERSON, "inner").select("request_id").distinct()
-    return firsts.select("request_id").join(known, "request_id", "left_anti")
+    return first_absent(requests, contacts, PERSON, "request_id")
 
 
 def _admit_caseless(requests: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import lower_case
+from ledgerfold.operators.joins import attach
 
 BUCKET = ["date_of_birth", "gap", "rest"]
 OVER_BUCKET = f"OVER (PARTITION BY {', '.join(BUCKET)})"
@@ -18,19 +19,37 @@ def match_name() -> Column:
     return lower_case(F.concat(F.trim("first_name"), F.lit(" "), F.trim("last_name")))
 
 
-def with_buckets(names: DataFrame) -> DataFrame:
-    """List each row, which has a ``name`` and a ``date_of_birth``, under every bucket that its name falls in.
+def shared_buckets(names: DataFrame) -> DataFrame:
+    """List each distinct ``name`` and ``date_of_birth`` under every bucket that it shares with another.
 
     A bucket is a birth date and a text with a gap: ``rest``, with ``gap`` code points before the gap. A name
     falls in it if filling the gap with one code point, or with none, gives the name. Any two names in a bucket
-    are therefore at most one edit apart, and any two such names share a bucket. A name of n code points is in
-    2n + 1 buckets, and a bucket holds no more distinct names than there are code points, however common its date.
+    are therefore at most one edit apart, and any two such names share a bucket. A bucket holds no more names
+    than there are code points, however common its date. ``names`` should be a stored table.
     """
-    gaps = names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS _variant").selectExpr(
+    variants = _with_a_lookalike(names).selectExpr("*", "explode(sequence(0, 2 * length(name))) AS _variant")
+    gaps = variants.selectExpr(
         *names.columns,
         "shiftright(_variant, 1) AS gap",
         "overlay(name, '', shiftright(_variant, 1) + 1, _variant & 1) AS rest",
     )
-    return gaps.withColumn(
-        "rest", F.expr(f"IF(length(rest) > {_LONGEST_SIGNATURE}, sha2(rest, 256), rest)")
-    ).drop("name")
+    listed = gaps.withColumn("rest", F.expr(f"IF(length(rest) > {_LONGEST_SIGNATURE}, sha2(rest, 256), rest)"))
+    return listed.drop("name").selectExpr("*", f"count(*) {OVER_BUCKET} AS _names").where("_names > 1").drop("_names")
+
+
+def _with_a_lookalike(names: DataFrame) -> DataFrame:
+    """The names that agree with another in all but one third. A single edit cannot touch more.
+
+    This takes six hashes per name, where its buckets are twice as many as its code points, and few names pass.
+    Thirds are measured on the shorter of two names, which is as long as the name itself or one shorter.
+    """
+    hashes = (
+        f"""xxhash64(
+            date_of_birth, {size}, {third},
+            left(name, {size} * {third} DIV 3), right(name, {size} - {size} * {third + 1} DIV 3))"""
+        for size in ("length(name)", "(length(name) - 1)")
+        for third in range(3)
+    )
+    outlined = names.selectExpr("*", f"explode(array({', '.join(hashes)})) AS _outline")
+    common = outlined.groupBy("_outline").count().where("count > 1")
+    return attach(outlined, common, ["_outline"], "left_semi").drop("_outline").distinct()

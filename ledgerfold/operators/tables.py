@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import conform, empty
+from ledgerfold.operators.joins import attach
 from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.store import Draft
 
@@ -55,6 +56,17 @@ def insert_values(table: DataFrame, values: Sequence[Sequence], columns: Sequenc
     return table.unionByName(literal_rows(table, values, columns))
 
 
+def first_absent(rows: DataFrame, table: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """The unique ``arrival`` id of the first row for each key that the table lacks. Keys must not be null.
+
+    The table is looked up among the rows, not the other way, so that a small batch can be broadcast and a large
+    table need not be shuffled.
+    """
+    firsts = rows.groupBy(*keys).agg(F.min(arrival).alias(arrival))
+    present = attach(table.select(*keys), firsts, keys, "inner").select(arrival).distinct()
+    return firsts.select(arrival).join(present, arrival, "left_anti")
+
+
 def update_where(table: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """The table with columns set where the condition is true. Every expression sees the old values."""
     kinds = dict(table.dtypes)

@@ -25,6 +25,10 @@ def distance(one, other):
     return row[-1]
 
 
+def single_edits(text):
+    return {text[:position] + "😀" + text[position + width :] for position in range(len(text) + 1) for width in (0, 1)}
+
+
 def edits(one, other):
     """The distance between two people's match names; None unless they share a birth date."""
     if one["date_of_birth"] is None or one["date_of_birth"] != other["date_of_birth"]:
@@ -79,6 +83,18 @@ def test_very_long_names_are_compared_whole(spark):
     assert tuples(duplicates.near_matches(contacts), "contact_a", "contact_b") == [(0, 1), (0, 2), (1, 2)]
 
 
+def test_an_edit_at_any_position_is_found(spark):
+    """Every pair has a birth date of its own, so no third name can help to find it."""
+    pairs = []
+    for first, last in [("", ""), ("", "a"), ("a", "b"), ("ab", "c"), ("ab", "cd"), ("abc", "defg")]:
+        pairs += [((first, last), (edited, last)) for edited in single_edits(first)]
+        pairs += [((first, last), (first, edited)) for edited in single_edits(last)]
+    people = [(*person, date.fromordinal(700_000 + day)) for day, pair in enumerate(pairs) for person in pair]
+    contacts = frame(spark, CONTACTS, [(n, *person, True, at(0)) for n, person in enumerate(people)])
+    found = tuples(duplicates.near_matches(contacts), "contact_a", "contact_b", "distance")
+    assert found == [(2 * n, 2 * n + 1, 1) for n in range(len(pairs))]
+
+
 def test_clusters(spark, awkward, near_pairs):
     cluster = {contact["contact_id"]: contact["contact_id"] for contact in read_rows(awkward, "contacts")}
     for one, other, _, _ in near_pairs:
