@@ -8,16 +8,25 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerfold.audit.trail import STAFF, Audited, audit_delete, audit_insert, audit_update
+from ledgerfold.functions.arrays import as_json
 from ledgerfold.operators.constraints import accepted, refuse_taken_keys, refused, require_valid, screen
 from ledgerfold.operators.frames import conform
 from ledgerfold.operators.tables import delete_where, insert_select, update_where
 from ledgerfold.session import in_parallel
+from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Store
 
 
+def _quarantined(judged: DataFrame, table: Table) -> DataFrame:
+    """Refused rows in one shape for all statements: what fits the table's columns, and the whole row as JSON."""
+    whole = refused(judged).withColumn("as_given", as_json(F.struct(*judged.drop("reason").columns)))
+    return conform(whole, {**table.columns, "reason": "string", "as_given": "string"}, lenient=True)
+
+
 @dataclass(frozen=True)
 class AuditedTable:
     """A table in a store that starts as ``initial``. Audit rows get the session's login and clock unless supplied.
@@ -36,15 +45,16 @@ class AuditedTable:
         table = self.audited.table
         with self.store.publish() as draft:
             stored = self._rows(draft)
-            offered = conform(rows.withColumn("arrival", rows[arrival]), {**table.columns, "arrival": "bigint"})
-            judged = materialize(refuse_taken_keys(screen(offered, table), table.key, "arrival", stored))
+            given = rows.select(*(name for name in rows.columns if name in table.columns or name == arrival))
+            offered = conform(given, {**table.columns, **dict(given.dtypes)})
+            judged = materialize(refuse_taken_keys(screen(offered, table), table.key, arrival, stored))
             added = accepted(judged, table)
             log = audit_insert(added, self.audited, self.user, self.at)
             in_parallel(
                 self.store.spark,
                 partial(draft.append, table.name, added if draft.has(table.name) else insert_select(stored, added)),
                 partial(draft.append, "audit_log", log),
-                partial(draft.append, "insert_rejects", refused(judged)),
+                partial(draft.append, "insert_rejects", _quarantined(judged, table)),
             )
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> None:

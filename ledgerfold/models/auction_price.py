@@ -42,6 +42,7 @@ def train_price_model(inputs: Inputs, store: Store) -> None:
     training = rows.where("NOT held_out AND price > 0")
     usual = training.agg(F.percentile_approx("label", 0.5)).first()[0]
     with store.publish() as draft:
+        draft.expect(job="train-price-model")
         if usual is None:
             scored = rows.selectExpr("*", "double(NULL) AS predicted_price")
         else:

@@ -80,6 +80,7 @@ def train_win_model(inputs: Inputs, store: Store) -> None:
     rows = materialize(lead_features(resolve_inputs(inputs), inputs.tiers))
     training = rows.where("NOT held_out").select("*", label)
     with store.publish() as draft:
+        draft.expect(job="train-win-model")
         if training.isEmpty():
             scored = rows.selectExpr("*", "double(NULL) AS chance")
         else:

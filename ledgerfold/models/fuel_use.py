@@ -43,6 +43,7 @@ def train_fuel_model(inputs: Inputs, store: Store) -> None:
     training = rows.where("NOT held_out")
     usual = training.agg(F.expr("sum(gallons) / sum(current_miles)")).first()[0]
     with store.publish() as draft:
+        draft.expect(job="train-fuel-model")
         if usual is None:
             scored = rows.selectExpr("*", "double(NULL) AS predicted_gallons")
         else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     strict: bool = False
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     tiers = _declared(schemas.BID_TIERS)
     auctions = _declared(schemas.AUCTIONS)
@@ -42,10 +43,11 @@ class Inputs:
     def read(self, table: Table) -> DataFrame:
         """Every row of a table, in its declared columns and types."""
         path = f"{self.folder}/{table.name}.parquet"
-        if self.strict:
+        if self.strict and table.name not in self._checked:
             missing = sorted(set(table.columns) - set(self.spark.read.parquet(path).columns))
             if missing:
                 raise ValueError(f"{path} lacks the columns {missing}")
+            self._checked.add(table.name)
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def parents(self, table: Table) -> dict[str, DataFrame]:

@@ -24,6 +24,7 @@ from ledgerfold.sources.scratch import scratch_folder, scratch_scope, write_and_
 
 DELETED = "_deleted"
 MAX_PATCHES = 8
+PARTS_PER_MERGE = 32
 
 _log = logging.getLogger(__name__)
 
@@ -45,11 +46,11 @@ class Release:
     def read(self, name: str) -> DataFrame:
         """Every row of a table, with its patches applied."""
         table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
+        schema = self._schema(name)
         rows = self.spark.read.schema(schema).load(self.paths(name), **table["options"])
         if not table["patches"]:
             return rows
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add(DELETED, "boolean"))
+        reader = self.spark.read.schema(self._schema(name).add(DELETED, "boolean"))
         patches = [
             reader.parquet(f"{self.folder}/{patch}").selectExpr("*", f"{age} AS _age")
             for age, patch in enumerate(reversed(table["patches"]))
@@ -75,6 +76,9 @@ class Release:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
 
 class Draft(Release):
     """The next release while it is being written. It reads its own changes; nobody else sees them yet."""
@@ -97,6 +101,7 @@ class Draft(Release):
         part = self._new_part(name)
         written = write_and_read(rows, f"{self.folder}/{part}")
         self.tables[name]["parts"].append(part)
+        self._merge_small_parts(name)
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -131,10 +136,18 @@ class Draft(Release):
     def _new_part(self, name: str) -> str:
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
+    def _merge_small_parts(self, name: str) -> None:
+        """Merge every few appends into one part, every few of those into one, and so on, so that parts stay few."""
+        table = self.tables[name]
+        count = table["appends"] = table.get("appends", 0) + 1
+        while count % PARTS_PER_MERGE == 0:
+            part, reader = self._new_part(name), self.spark.read.schema(self._schema(name))
+            reader.parquet(*self.paths(name)[-PARTS_PER_MERGE:]).write.parquet(f"{self.folder}/{part}")
+            table["parts"][-PARTS_PER_MERGE:] = [part]
+            count //= PARTS_PER_MERGE
+
     def _require_columns(self, name: str, rows: DataFrame) -> None:
-        stored = {
-            field.name: field.dataType.simpleString() for field in StructType.fromJson(self.tables[name]["schema"])
-        }
+        stored = {field.name: field.dataType.simpleString() for field in self._schema(name)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
 

@@ -62,6 +62,14 @@ def test_an_insert_quarantines_what_does_not_fit(spark, store):
     assert tuples(store.read("insert_rejects"), "salary", "reason") == reasons
 
 
+def test_an_insert_names_some_columns_and_refuses_a_number_that_overflows(spark, store):
+    offered = spark.createDataFrame([(1, 3, 2**31), (2, 4, 7)], "line int, employee_id int, salary bigint")
+    AuditedTable(store, frame(spark, EMPLOYEES, [])).insert(offered, "line")
+    assert tuples(store.read("employees")) == [(4, None, 7, None)]
+    ((as_given, reason),) = tuples(store.read("insert_rejects"), "as_given", "reason")
+    assert (json.loads(as_given)["salary"], reason) == (2**31, "bad_number")
+
+
 def test_any_keyed_table_can_be_audited(spark):
     prices = Audited(Table("prices", {"code": "string", "cents": "int"}, key=("code",)), {"cents": "price"})
     snapshot = spark.createDataFrame([("tea", 100)], prices.table.ddl)

@@ -68,6 +68,18 @@ def test_upserts_are_patches_until_they_become_many(spark, store, monkeypatch):
     assert patches == [0, 1, 2, 0, 1]
 
 
+def test_many_appends_leave_few_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 2)
+    parts = []
+    for number in range(6):
+        with store.publish() as draft:
+            added = draft.append("log", spark.range(number, number + 1))
+        assert tuples(added) == [(number,)]
+        parts.append(len(store.current().paths("log")))
+    assert parts == [1, 2, 2, 3, 2, 3]
+    assert tuples(store.read("log")) == [(number,) for number in range(6)]
+
+
 def test_rows_of_another_shape_or_job_are_refused(spark, store):
     with store.publish() as draft:
         draft.expect(rules="procedure")
