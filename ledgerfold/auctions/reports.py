@@ -138,9 +138,11 @@ def top_auctions_monthly(auctions: DataFrame, resolved: DataFrame, places: int =
     valid = resolved.where(VALID).withColumn("month_start", month_start("bid_time"))
     by_bidder = summarize(valid, ["month_start", "auction_id", "bidder_id"], bids="count(*)", latest=_LATEST)
     by_auction = summarize(
-        by_bidder, [
-            "month_start", "auction_id"
-        ], bidder_count="count(*)", bid_count="sum(bids)", price="max(latest).price"
+        by_bidder,
+        ["month_start", "auction_id"],
+        bidder_count="count(*)",
+        bid_count="sum(bids)",
+        price="max(latest).price",
     )
     # Spark applies the limit on the rank before the shuffle too, so a month's task gets only each task's best.
     ranking = Window.partitionBy("month_start").orderBy(F.desc("bidder_count"), F.desc("bid_count"), "auction_id")

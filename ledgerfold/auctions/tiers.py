@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.bands import Bands
-from ledgerfold.operators.frames import empty
-from ledgerfold.operators.tables import literal_rows
+from ledgerfold.operators.frames import literal_rows
 from ledgerfold.sources.schemas import BID_TIERS
 
 # The standard increments: lowest amount, highest amount, increment.
@@ -26,7 +25,7 @@ STANDARD_TIERS = [
 
 def standard_tiers(spark: SparkSession) -> DataFrame:
     """The standard increments as a tier table."""
-    return literal_rows(empty(spark, BID_TIERS.columns), STANDARD_TIERS)
+    return literal_rows(spark, BID_TIERS.columns, STANDARD_TIERS)
 
 
 def tier_bands(tiers: DataFrame) -> Bands:

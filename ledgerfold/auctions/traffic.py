@@ -95,8 +95,12 @@ def limit_quantiles(
     if oversized.isEmpty():
         return estimated
     rest = materialize(rated.join(oversized, F.struct(*keys) == F.col("group"), "left_semi"))
+    return estimated.union(_exact_quantiles(rest, keys, quantiles))
+
+
+def _exact_quantiles(bids: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
     exact = {name: f"min(IF(rank >= {share} * size, bid_limit, NULL))" for name, share in quantiles.items()}
-    return estimated.union(summarize(ranked(rest, keys, "bid_limit", "bid_id"), keys, bid_count="count(*)", **exact))
+    return summarize(ranked(bids, keys, "bid_limit", "bid_id"), keys, bid_count="count(*)", **exact)
 
 
 def hot_keys(bids: DataFrame, share: float = 0.005) -> DataFrame:
@@ -108,9 +112,8 @@ def hot_keys(bids: DataFrame, share: float = 0.005) -> DataFrame:
     kinds = {"auction": "auction_id", "bidder": "bidder_id"}
     candidates = bids.stat.freqItems(list(kinds.values()), share / 2).first()
     held = (
-        F.when(
-            F.col(column).isin(keys), F.col(column)
-        ).alias(kind) for (kind, column), keys in zip(kinds.items(), candidates)
+        F.when(F.col(column).isin(keys), F.col(column)).alias(kind)
+        for (kind, column), keys in zip(kinds.items(), candidates)
     )
     rows = bids.select(*held).unpivot([], list(kinds), "kind", "key_id").where("key_id IS NOT NULL")
     counted = summarize(rows, ["kind", "key_id"], row_estimate="count(*)")

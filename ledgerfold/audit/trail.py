@@ -20,6 +20,10 @@ BY_ARRIVAL = ("change_id",)
 APPLIED = "reason IS NULL"
 LOGIN_WIDTH = EMPLOYEE_CHANGES.widths["edited_by"]
 
+_MISPLACED = """
+    CASE WHEN op = 'insert' AND present THEN 'duplicate_key'
+         WHEN op != 'insert' AND present IS NOT TRUE THEN 'absent_key' END"""
+
 
 @dataclass(frozen=True)
 class Audited:
@@ -91,30 +95,34 @@ def apply_changes(
     is needed: a key is present exactly when its latest well-formed insert or delete is an insert, whether or
     not that one took effect, and the stored row counts as the first insert. Both windows share one shuffle.
     """
-    key = audited.key
-    malformed = f"""
-        CASE WHEN {key} IS NULL THEN 'missing_key'
-             WHEN (op IN ('insert', 'update', 'delete')) IS NOT TRUE THEN 'unknown_op'
-             WHEN {any_too_wide({"edited_by": LOGIN_WIDTH})} THEN 'too_long'
-             WHEN op != 'delete' AND {any_too_wide(audited.table.widths)} THEN 'too_long' END AS fault"""
-    misplaced = """
-        CASE WHEN op = 'insert' AND present THEN 'duplicate_key'
-             WHEN op != 'insert' AND present IS NOT TRUE THEN 'absent_key' END"""
-    # Stored rows have no time and no change id, so they sort first.
-    stored = snapshot.selectExpr(key, *audited.fields, "'insert' AS op")
-    timeline = Timeline.of(changes, [key], order)
-    events = timeline.sliced(
-        changes.distinct().selectExpr("*", malformed).unionByName(stored, allowMissingColumns=True)
-    )
-    events = look_back(
-        events, timeline, present=nearest(F.expr("IF(fault IS NULL AND op != 'update', op = 'insert', NULL)"))
-    )
-    events = events.selectExpr("*", f"coalesce(fault, {misplaced}) AS reason")
+    timeline = Timeline.of(changes, [audited.key], order)
+    checked = changes.distinct().selectExpr("*", f"{_malformed(audited)} AS fault")
+    events = timeline.sliced(_after_stored_rows(snapshot, checked, audited))
+
+    leaves_present = F.expr("IF(fault IS NULL AND op != 'update', op = 'insert', NULL)")
+    events = look_back(events, timeline, present=nearest(leaves_present))
+    events = events.selectExpr("*", f"coalesce(fault, {_MISPLACED}) AS reason")
+
     events = look_back(events, timeline, latest=nearest(F.expr(f"IF({APPLIED}, {audited.image}, NULL)")))
     old = f"IF({APPLIED} AND op != 'insert', latest, NULL) AS old"
     return events.where("change_id IS NOT NULL").selectExpr(*changes.columns, "reason", old)
 
 
+def _malformed(audited: Audited) -> str:
+    """SQL for the reason why a change is skipped whatever the table holds."""
+    return f"""
+        CASE WHEN {audited.key} IS NULL THEN 'missing_key'
+             WHEN (op IN ('insert', 'update', 'delete')) IS NOT TRUE THEN 'unknown_op'
+             WHEN {any_too_wide({"edited_by": LOGIN_WIDTH})} THEN 'too_long'
+             WHEN op != 'delete' AND {any_too_wide(audited.table.widths)} THEN 'too_long' END"""
+
+
+def _after_stored_rows(snapshot: DataFrame, changes: DataFrame, audited: Audited) -> DataFrame:
+    """The changes, and the stored rows as inserts. Those have no time and no change id, so they sort first."""
+    stored = snapshot.selectExpr(audited.key, *audited.fields, "'insert' AS op")
+    return changes.unionByName(stored, allowMissingColumns=True)
+
+
 def audit_trail(judged: DataFrame, audited: Audited = STAFF) -> DataFrame:
     """One audit row per change that :func:`apply_changes` applied."""
     applied = judged.where(APPLIED).selectExpr("*", f"IF(op = 'delete', NULL, {audited.image}) AS new")
@@ -136,7 +144,6 @@ def merged_table(
     snapshot: DataFrame, judged: DataFrame, audited: Audited = STAFF, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
     """The table after the changes, with ``last_change_id`` and ``changed_at``, which are null on untouched rows."""
-    stored = snapshot.selectExpr(audited.key, *audited.fields, "'insert' AS op")
-    latest = last_changes(judged.unionByName(stored, allowMissingColumns=True), audited, order)
+    latest = last_changes(_after_stored_rows(snapshot, judged, audited), audited, order)
     present = latest.where("op != 'delete'")
     return present.selectExpr(audited.key, *audited.fields, "change_id AS last_change_id", "edited_time AS changed_at")

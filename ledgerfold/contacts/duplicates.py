@@ -63,39 +63,40 @@ def near_matches(contacts: DataFrame) -> DataFrame:
     Matching is done on distinct spellings, and only true matches are ever formed. Contacts are brought in last.
     """
     named, spellings = _spellings(contacts)
-    spellings = spellings.selectExpr(
-        *_SPELLING, "spelling", f"CAST(ceil(members / {PAIR_BLOCK}) AS int) AS blocks", "members"
-    )
-    shared = materialize(shared_buckets(spellings.drop("members")))
-    one, other = (
-        shared.selectExpr(*BUCKET, f"spelling AS {side}", f"blocks AS {side}_blocks") for side in ("one", "other")
-    )
-    apart = one.join(other, BUCKET).where("one < other").select("one", "other", "one_blocks", "other_blocks").distinct()
-    equal = spellings.where("members > 1").select("spelling", "spelling", "blocks", "blocks").toDF(*apart.columns)
-
+    spellings = spellings.withColumn("blocks", F.ceil(F.col("members") / PAIR_BLOCK))
     members = named.join(spellings, _SPELLING).selectExpr(
-        "spelling", "pmod(hash(contact_id), blocks) AS block", "contact_id", "date_of_birth"
+        "struct(spelling, pmod(xxhash64(contact_id), blocks) AS number) AS block", "contact_id", "date_of_birth"
     )
-    pairs = apart.union(equal)
-    for side in ("one", "other"):
-        pairs = pairs.selectExpr("*", f"explode(sequence(0, {side}_blocks - 1)) AS {side}_block")
-    # Both sides are brought to each pair of blocks, and the pairs of blocks are spread over all tasks.
-    cell = ["one", "other", "one_block", "other_block"]
-    left, right = (
-        pairs.join(members.toDF(side, f"{side}_block", f"{side}_id", f"{side}_born"), [side, f"{side}_block"])
-        .select(*cell, f"{side}_id", f"{side}_born")
-        .repartition(task_count(contacts.sparkSession), *cell)
-        for side in ("one", "other")
+    cells = _matching_blocks(spellings)
+
+    def members_of(side: str) -> DataFrame:
+        listed = cells.join(members, F.col(side) == F.col("block")).drop("block")
+        # A cell yields far more rows than it holds, so its tasks must not be merged for being small.
+        return listed.repartition(task_count(contacts.sparkSession), "one", "other")
+
+    pairs = members_of("one").alias("a").join(members_of("other").alias("b"), ["one", "other"])
+    return pairs.where("one != other OR a.contact_id < b.contact_id").selectExpr(
+        "least(a.contact_id, b.contact_id) AS contact_a",
+        "greatest(a.contact_id, b.contact_id) AS contact_b",
+        "a.date_of_birth",
+        "IF(one.spelling = other.spelling, 0, 1) AS distance",
     )
+
+
+def _matching_blocks(spellings: DataFrame) -> DataFrame:
+    """Each unordered pair of blocks, ``one`` and ``other``, whose spellings are the same or one edit apart."""
+    sized = "struct(spelling, blocks)"
+    shared = materialize(shared_buckets(spellings.drop("members")))
+    neighbours = shared.selectExpr(*BUCKET, f"{sized} AS a").join(shared.selectExpr(*BUCKET, f"{sized} AS b"), BUCKET)
+    apart = neighbours.where("a < b").select("a", "b").distinct()
+    same = spellings.where("members > 1").selectExpr(sized, sized)
     return (
-        left.join(right, cell)
-        .where("one != other OR one_id < other_id")
-        .selectExpr(
-            "least(one_id, other_id) AS contact_a",
-            "greatest(one_id, other_id) AS contact_b",
-            "one_born AS date_of_birth",
-            "IF(one = other, 0, 1) AS distance",
-        )
+        apart.union(same)
+        .selectExpr("*", "explode(sequence(0, a.blocks - 1)) AS number")
+        .selectExpr("struct(a.spelling, number) AS one", "b")
+        .selectExpr("*", "explode(sequence(0, b.blocks - 1)) AS number")
+        .selectExpr("one", "struct(b.spelling, number) AS other")
+        .where("one <= other")
     )
 
 

@@ -1,6 +1,7 @@
 """Intake that also turns away a request one typo from a contact that exists at that moment.
 
 A request that was turned away blocks nothing, so whether one is admitted depends on the decisions before it.
+A request *claims* each bucket that its name shares with another, and is admitted if all of them are still free.
 """
 
 from __future__ import annotations
@@ -14,66 +15,68 @@ from pyspark.sql import DataFrame
 
 from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, shared_buckets
 from ledgerfold.operators.frames import summarize, union_all
-from ledgerfold.operators.joins import attach
-from ledgerfold.operators.timeline import task_rows
+from ledgerfold.operators.timeline import Timeline
 from ledgerfold.sources.scratch import materialize
 
+_BATCH_ROWS = 10_000
+
 
 def admit_unlike(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     """The ``request_id`` of each request, all having a birth date, that is admitted."""
+    named = requests.withColumn("name", match_name())
     # Whatever happens to the first request for a name, later ones for that name are duplicates.
-    firsts = summarize(
-        requests.withColumn("name", match_name()), ["date_of_birth", "name"], request_id="min(request_id)"
-    )
+    firsts = summarize(named, ["date_of_birth", "name"], request_id="min(request_id)")
     stored = contacts.where("date_of_birth IS NOT NULL").select("date_of_birth", match_name().alias("name")).distinct()
     names = materialize(firsts.unionByName(stored, allowMissingColumns=True))
-    claims = shared_buckets(names).selectExpr("*", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_taken")
+    claims = shared_buckets(names).selectExpr("*", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_stored")
     claims = materialize(claims.where("request_id IS NOT NULL"))
 
-    asked = names.where("request_id IS NOT NULL")
-    blocked = claims.where("is_taken").select("request_id")
-    contested = claims.join(blocked, "request_id", "left_anti").drop("is_taken")
-    return asked.select("request_id").join(union_all([blocked, *_losers(contested)]), "request_id", "left_anti")
+    unrivalled = names.select("request_id").dropna().join(claims, "request_id", "left_anti")
+    contested = claims.join(claims.where("is_stored"), "request_id", "left_anti").drop("is_stored")
+    return union_all([unrivalled, *_winners(contested)])
 
 
-def _losers(claims: DataFrame) -> Iterator[DataFrame]:
-    """The requests that share a bucket with an earlier admitted one.
+def _winners(claims: DataFrame) -> Iterator[DataFrame]:
+    """The requests that share no bucket with an earlier admitted one, in several parts.
 
-    A birth date with few open claims is settled by one task, in order. On any other date, the requests that
-    are first in all of their buckets are admitted at once and their neighbours turned away, until few remain.
+    A birth date is settled in order by one task. Of a hot date, each pass settles only the earliest slice that
+    way, and also admits every request that is first in all of its buckets, which decides most of the others.
     """
-    most = task_rows(claims.sparkSession)
     while True:
-        sizes = summarize(claims, ["date_of_birth"], is_crowded=f"count(*) > {most}")
-        sized = materialize(attach(claims, sizes, ["date_of_birth"]))
-        few, many = (sized.where(condition).drop("is_crowded") for condition in ("NOT is_crowded", "is_crowded"))
-        in_order = few.repartition("date_of_birth").sortWithinPartitions("date_of_birth", "request_id")
-        yield in_order.selectExpr("unix_date(date_of_birth) AS day", "request_id", "gap", "rest").mapInArrow(
-            _settle_in_order, "request_id bigint"
-        )
-        if many.isEmpty():
+        claims = materialize(claims)
+        timeline = Timeline.of(claims, ["date_of_birth"], ["request_id"])
+        if not timeline.cuts:
+            yield _winners_in_order(claims)
             return
-        ranked = attach(many, summarize(many, BUCKET, first="min(request_id)"), BUCKET)
-        winners = summarize(ranked, ["request_id"], wins="bool_and(request_id = first)").where("wins")
-        won = many.join(winners, "request_id").selectExpr(*BUCKET, "request_id AS winner")
-        decided = materialize(summarize(many.join(won, BUCKET), ["request_id"], lost="bool_or(request_id != winner)"))
-        yield decided.where("lost").select("request_id")
-        claims = many.join(decided, "request_id", "left_anti")
+        winners = materialize(_winners_in_order(timeline.heads(claims)).union(_first_everywhere(claims)).distinct())
+        yield winners
+        taken = claims.join(winners, "request_id").select(*BUCKET)
+        claims = claims.join(claims.join(taken, BUCKET), "request_id", "left_anti")
+
+
+def _first_everywhere(claims: DataFrame) -> DataFrame:
+    ranked = claims.selectExpr("request_id", f"request_id = min(request_id) {OVER_BUCKET} AS is_first")
+    return summarize(ranked, ["request_id"], wins="bool_and(is_first)").where("wins").select("request_id")
+
+
+def _winners_in_order(claims: DataFrame) -> DataFrame:
+    in_order = claims.repartition("date_of_birth").sortWithinPartitions("date_of_birth", "request_id")
+    plain = in_order.selectExpr("unix_date(date_of_birth) AS day", "request_id", "gap", "rest")
+    return plain.mapInArrow(_admit_in_order, "request_id bigint")
 
 
-def _settle_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _admit_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
-    def losers() -> Iterator[int]:
+    def admitted() -> Iterator[int]:
         for _, of_date in groupby(rows, key=itemgetter(0)):
             taken = set()
             for request_id, claims in groupby(of_date, key=itemgetter(1)):
                 buckets = {claim[2:] for claim in claims}
                 if taken.isdisjoint(buckets):
                     taken |= buckets
-                else:
                     yield request_id
 
-    found = losers()
-    while chunk := list(islice(found, 10_000)):
+    found = admitted()
+    while chunk := list(islice(found, _BATCH_ROWS)):
         yield pa.record_batch({"request_id": pa.array(chunk, pa.int64())})

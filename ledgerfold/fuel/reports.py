@@ -17,9 +17,8 @@ from ledgerfold.sources.scratch import materialize
 
 def monthly_spend(fillups: DataFrame, cars: DataFrame, grades: DataFrame) -> DataFrame:
     """Fuel bought, money spent and miles per gallon by month, car type and grade."""
-    typed = fillups.join(
-        cars.select("car_id", "car_type"), "car_id"
-    ).withColumn("month_start", month_start("day_ended"))
+    dated = fillups.withColumn("month_start", month_start("day_ended"))
+    typed = dated.join(cars.select("car_id", "car_type"), "car_id")
     measured = "FILTER (WHERE current_miles IS NOT NULL AND gallons > 0)"
     keys = ["month_start", "car_type", "grade_id"]
     totals = summarize(

@@ -13,7 +13,7 @@ from ledgerfold.jobs.bidding import resolve_all
 from ledgerfold.jobs.contacts import take_in_contacts
 from ledgerfold.jobs.fuel import update_cars
 from ledgerfold.operators.constraints import IntegrityError
-from ledgerfold.operators.frames import summarize, union_all
+from ledgerfold.operators.frames import literal_rows, summarize, union_all
 from ledgerfold.session import in_parallel
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs
@@ -45,7 +45,7 @@ def _run_and_count(inputs: Inputs, folder: str, load: _Load) -> DataFrame:
     rows = [
         written.read(name).selectExpr(f"{status} AS status", "1L AS weight") for name, status in load.statuses.items()
     ]
-    repeats = inputs.spark.range(1).selectExpr("'repeated' AS status", f"{all_rows - originals}L AS weight")
+    repeats = literal_rows(inputs.spark, {"status": "string", "weight": "bigint"}, [("repeated", all_rows - originals)])
     counted = summarize(union_all([*rows, repeats]), ["status"], row_count="sum(weight)").where("row_count > 0")
     return counted.selectExpr(f"'{load.feed.name}' AS feed", "status", "row_count", f"{all_rows}L AS feed_rows")
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import RECORDED, TOOK_LEAD
 from ledgerfold.jobs.bidding import resolve_inputs
-from ledgerfold.operators.frames import empty, summarize
-from ledgerfold.operators.tables import literal_rows
+from ledgerfold.operators.frames import literal_rows, summarize
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.scratch import materialize
@@ -24,6 +23,8 @@ _AXES = {
     "lead_share": "lead_share",
     "invalid_share": "invalid_share",
 }
+_CENTRE_COLUMNS = {"segment": "int", **dict.fromkeys(_AXES, "double")}
+_SCALING_COLUMNS = {"axis": "string", "mean": "double", "deviation": "double"}
 
 
 def bidder_profiles(resolved: DataFrame) -> DataFrame:
@@ -61,16 +62,12 @@ def segment_bidders(inputs: Inputs, store: Store, segments: int = 5) -> None:
     else:
         segmented, centres = points.withColumn("segment", F.lit(0)), [[0.0] * len(_AXES)]
 
-    centre_columns = {"segment": "int", **dict.fromkeys(_AXES, "double")}
-    scaling_columns = {"axis": "string", "mean": "double", "deviation": "double"}
+    centre_rows = [(segment, *centre) for segment, centre in enumerate(centres)]
+    scaling_rows = [(axis, *moments) for axis, moments in scaling.items()]
     tables = {
         "bidder_segments": segmented.drop("features"),
-        "segment_centres": literal_rows(
-            empty(inputs.spark, centre_columns), [(at, *centre) for at, centre in enumerate(centres)]
-        ),
-        "segment_scaling": literal_rows(
-            empty(inputs.spark, scaling_columns), [(name, *both) for name, both in scaling.items()]
-        ),
+        "segment_centres": literal_rows(inputs.spark, _CENTRE_COLUMNS, centre_rows),
+        "segment_scaling": literal_rows(inputs.spark, _SCALING_COLUMNS, scaling_rows),
     }
     with store.publish() as draft:
         in_parallel(inputs.spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))

@@ -107,10 +107,8 @@ def refuse_taken_keys(screened: DataFrame, keys: Sequence[str], arrival: str, st
         .where("_claims > 1")
     )
     lost = f"_claims IS NOT NULL AND (_owner = {arrival}) IS NOT TRUE"
-    judged = attach(screened, contested, keys)
-    return judged.withColumn(
-        "reason", F.expr(f"coalesce(reason, IF({lost}, 'duplicate_key', NULL))")
-    ).select(*screened.columns)
+    reason = F.expr(f"coalesce(reason, IF({lost}, 'duplicate_key', NULL))")
+    return attach(screened, contested, keys).withColumn("reason", reason).select(*screened.columns)
 
 
 def accepted(screened: DataFrame, table: Table) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,3 +41,18 @@ def conform(rows: DataFrame, columns: Mapping[str, str], lenient: bool = False)
 def empty(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A frame with the given columns and no rows."""
     return conform(spark.range(0).select(), columns)
+
+
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], values: Sequence[Sequence]) -> DataFrame:
+    """A few rows as constants of the plan, each value converted to its column's type as SQL would."""
+    if any(len(row) != len(columns) for row in values):
+        raise ValueError(f"every row needs one value for each of {list(columns)}")
+    if not values:
+        return empty(spark, columns)
+
+    def cell(name: str, value) -> Column:
+        # As text, a time is not shifted from the machine's zone to the session's.
+        return F.lit(value.isoformat() if isinstance(value, datetime) else value).cast(columns[name]).alias(name)
+
+    rows = F.array(*(F.struct(*map(cell, columns, row)) for row in values))
+    return spark.range(1, numPartitions=1).select(F.inline(rows))

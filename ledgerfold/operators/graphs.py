@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import attach
 from ledgerfold.sources.scratch import materialize
 
@@ -33,9 +34,8 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    return attach(
-        links, _lowest_neighbours(links, "low"), ["low"]
-    ).selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    around = attach(links, _lowest_neighbours(links, "low"), ["low"])
+    return around.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -47,9 +47,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg(
-        F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled")
-    ).where("unsettled").isEmpty()
+    return summarize(ends, ["node"], unsettled="bool_or(is_leaf) AND count(*) > 1").where("unsettled").isEmpty()
 
 
 def page_rank(arrows: DataFrame, source: str, target: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:

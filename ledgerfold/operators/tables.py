@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.frames import conform, empty
+from ledgerfold.operators.frames import conform, empty, literal_rows
 from ledgerfold.operators.joins import attach
 from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.store import Draft
@@ -26,23 +25,6 @@ def reload_table(draft: Draft, name: str, rows: DataFrame | None = None) -> Data
     return create_table(draft, Table(name, dict(draft.read(name).dtypes)), rows)
 
 
-def literal_rows(table: DataFrame, values: Sequence[Sequence], columns: Sequence[str] | None = None) -> DataFrame:
-    """Literal rows shaped like a table: by position, or for the named columns with the others null."""
-    columns = columns or table.columns
-    if any(len(row) != len(columns) for row in values):
-        raise ValueError(f"every row needs one value for each of {columns}")
-    if not values:
-        return table.limit(0)
-    kinds = dict(table.dtypes)
-
-    def cell(name: str, value) -> Column:
-        # As text, a time is not shifted from the machine's zone to the session's.
-        return F.lit(value.isoformat() if isinstance(value, datetime) else value).cast(kinds[name]).alias(name)
-
-    listed = F.array(*(F.struct(*map(cell, columns, row)) for row in values))
-    return conform(table.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)), kinds)
-
-
 def insert_select(table: DataFrame, source: DataFrame) -> DataFrame:
     """The table with a query's rows added. Columns are matched by name; those not given are null."""
     unknown = sorted(set(source.columns) - set(table.columns))
@@ -53,7 +35,10 @@ def insert_select(table: DataFrame, source: DataFrame) -> DataFrame:
 
 def insert_values(table: DataFrame, values: Sequence[Sequence], columns: Sequence[str] | None = None) -> DataFrame:
     """The table with literal rows added, given by position or for the named columns."""
-    return table.unionByName(literal_rows(table, values, columns))
+    kinds = dict(table.dtypes)
+    return insert_select(
+        table, literal_rows(table.sparkSession, {name: kinds[name] for name in columns or kinds}, values)
+    )
 
 
 def first_absent(rows: DataFrame, table: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

@@ -83,24 +83,24 @@ def _look(rows: DataFrame, timeline: Timeline, summaries: Mapping[str, Summary],
         return rows.withColumns(within(*timeline.keys))
 
     sliced = rows if SLICE in rows.columns else timeline.sliced(rows)
-    place, other_slices = F.struct(*timeline.order), _passed(timeline.keys, [SLICE], ahead)
-    carried = (
-        sliced.where(timeline.is_hot())
-        .groupBy(*timeline.keys, SLICE)
-        .agg(*(summary.of_slice(place, ahead).alias(name) for name, summary in summaries.items()))
-        .select(
-            SLICE, *(s.aggregate(F.col(name)).over(other_slices).alias(f"_far_{name}") for name, s in summaries.items())
-        )
-    )
     # One row per slice, and a timeline bounds its number of slices.
     merged = (
         sliced.withColumns(within(*timeline.keys, SLICE))
-        .join(F.broadcast(carried), SLICE, "left")
+        .join(F.broadcast(_carried(sliced, timeline, summaries, ahead)), SLICE, "left")
         .withColumns({name: summary.merge(F.col(f"_far_{name}"), F.col(name)) for name, summary in summaries.items()})
     )
     return merged.select(*rows.columns, *summaries)
 
 
+def _carried(sliced: DataFrame, timeline: Timeline, summaries: Mapping[str, Summary], ahead: bool) -> DataFrame:
+    """For each slice, the summaries ``_far_<name>`` over its key's earlier or later slices."""
+    place, other_slices = F.struct(*timeline.order), _passed(timeline.keys, [SLICE], ahead)
+    own = (summary.of_slice(place, ahead).alias(name) for name, summary in summaries.items())
+    far = {f"_far_{name}": summary.aggregate(F.col(name)).over(other_slices) for name, summary in summaries.items()}
+    slices = sliced.where(timeline.is_hot()).groupBy(*timeline.keys, SLICE).agg(*own)
+    return slices.withColumns(far).select(SLICE, *far)
+
+
 def last_matching(rows: DataFrame, timeline: Timeline, column: str, condition: Column, name: str) -> DataFrame:
     """Add ``name``: the column's value, null or not, in the latest earlier row that meets the condition."""
     found = look_back(rows, timeline, **{name: nearest(F.when(condition, F.struct(column)))})

@@ -144,9 +144,8 @@ def _fuel_tables(draw):
 def _staff_tables(draw):
     def values():
         name = draw.choice([None, "", "Kim", "Kim ", "Lou", "n" * 20 + "  ", "n" * 21, 'a "b",\n\\c', "😀" * 20])
-        return name, draw.choice(
-            [None, 30000, 44999, 60000, 79999, INT_MAX]
-        ), draw.choice([None, -INT_MAX - 1, 0, 1999, 2000])
+        salary = draw.choice([None, 30000, 44999, 60000, 79999, INT_MAX])
+        return name, salary, draw.choice([None, -INT_MAX - 1, 0, 1999, 2000])
 
     def change(position):
         op = draw.rarely(
@@ -170,9 +169,8 @@ def _contact_tables(draw):
         person = draw.rarely([("Walk", "In", "1900-01-01")], person, 0.3)
         return *person, draw.rarely([None, -1, 2], draw.randrange(2)), draw.time(position)
 
-    people = [
-        (name(), name(), draw.rarely([None], draw.choice(days))) for _ in range(90)
-    ] + [("Ann", "Lee", days[1])] * 30
+    people = [(name(), name(), draw.rarely([None], draw.choice(days))) for _ in range(90)]
+    people += [("Ann", "Lee", days[1])] * 30
     return {
         "contacts": [
             (3 * number - 9, *person, draw.random() < 0.5, draw.time(0)) for number, person in enumerate(people)

@@ -85,9 +85,8 @@ def test_any_keyed_table_can_be_audited(spark):
         "change_id bigint, op string, code string, cents int, edited_by string, edited_time timestamp_ntz",
     )
     judged = apply_changes(snapshot, changes, prices)
-    assert tuples(
-        audit_trail(judged, prices), "change_id", "old_price", "new_price"
-    ) == [(0, 100, 120), (1, 120, None), (3, None, 90)]
+    logged = tuples(audit_trail(judged, prices), "change_id", "old_price", "new_price")
+    assert logged == [(0, 100, 120), (1, 120, None), (3, None, 90)]
     assert tuples(merged_table(snapshot, judged, prices), "code", "cents", "last_change_id") == [("tea", 90, 3)]
 
 

@@ -58,9 +58,8 @@ def lines(rows, *columns):
 @BOTH
 def test_open_raise_and_takeover(house, rules):
     history = resolve.bid_history(house.resolve([(1, 70, "10"), (1, 72, "9"), (1, 73, "15")], rules=rules))
-    assert lines(
-        history, "history_id", "prev_leader_id", "prev_limit", "increment", "leader_id", "price", "comment"
-    ) == [
+    columns = ("history_id", "prev_leader_id", "prev_limit", "increment", "leader_id", "price", "comment")
+    assert lines(history, *columns) == [
         "1 None None 0.05 70 0.01 Valid",
         "2 70 10 0.5 70 9.5 Valid",
         "3 70 10 0.5 73 10.5 Valid",

@@ -123,9 +123,10 @@ def test_fuzzy_intake(spark, awkward, typed_requests, task_rows):
 
 
 def test_a_request_that_was_turned_away_blocks_nothing(spark, tiny_tasks):
-    chain = requested(spark, [("Al", "abcdefghijk"[:length], "1900-01-01", 1) for length in range(1, 12)])
+    letters = [chr(0x4E00 + n) for n in range(40)]
+    chain = requested(spark, [(letters[n // 2], letters[(n + 1) // 2], "1900-01-01", 1) for n in range(25)])
     statuses = tuples(insert_results(frame(spark, CONTACTS, []), chain, "fuzzy"), "status", by="request_id")
-    assert statuses == [("duplicate" if n % 2 else "inserted",) for n in range(11)]
+    assert statuses == [("duplicate" if n % 2 else "inserted",) for n in range(25)]
 
 
 def test_prescreen_misses_nobody_and_rarely_errs(spark, awkward, typed_requests):

@@ -52,9 +52,8 @@ def test_tasks_ignore_where_batches_end(offers, seeded, batch_rows):
         return sorted(tuple(row.values()) for batch in result for row in batch.to_pylist())
 
     per_event = fold_tasks.run_events(MACHINE, ["key"], ["place"], ["place"], {"a": "price"}, {"b": "price"}, batches)
-    assert (
-        flat(per_event), flat(fold_tasks.run_to_end(MACHINE, ["key"], ["place"], batches))
-    ) == looped(events, seeded)
+    per_seed = fold_tasks.run_to_end(MACHINE, ["key"], ["place"], batches)
+    assert (flat(per_event), flat(per_seed)) == looped(events, seeded)
 
 
 def noisy_rise(place, draw):
@@ -92,6 +91,13 @@ def test_a_hot_key_is_spread_over_tasks_and_folded_exactly(spark, tiny_tasks, pa
     assert largest_slice < 3000 / 6
 
 
+def test_only_masses_of_copies_are_merged_ahead_of_the_fold(spark, tiny_tasks):
+    hot_key = spark.range(9000).selectExpr("0 AS key", "id AS place")
+    hot_row = hot_key.selectExpr("key", "least(place, 6000) AS place")
+    assert Timeline.of(hot_key, ["key"], ["place"]).thinned(hot_key) is hot_key
+    assert Timeline.of(hot_row, ["key"], ["place"]).thinned(hot_row).count() == 6001
+
+
 def test_two_seeds_for_one_key_are_an_error(spark):
     rows, seeds = spark.createDataFrame([(1, 1, 70, 9, 5)], EVENTS), spark.createDataFrame([(1, *UNOPENED)] * 2, SEEDS)
     with pytest.raises(PythonException, match="more than one starting state"):

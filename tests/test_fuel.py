@@ -34,9 +34,8 @@ def test_figures_worked_out_by_hand(cars):
     fillups = logged(cars, [(car, *trip) for car, trips in by_car.items() for trip in trips])
     after = [figure for _, figure in tuples(running_mpg(cars, fillups), "fillup_id", "mpg_after")]
     assert after == [29.75, 22.375, 26.1875, 27.375, 23.6875, None, None, 200.0]
-    assert [
-        row[1] for row in tuples(update_car_mpg(cars, fillups), "car_id", "mpg")
-    ] == [29.75, 26.1875, 23.6875, None, 200.0, 15.45]
+    final = [figure for _, figure in tuples(update_car_mpg(cars, fillups), "car_id", "mpg")]
+    assert final == [29.75, 26.1875, 23.6875, None, 200.0, 15.45]
 
 
 @pytest.mark.parametrize("odd_gallons", [None, 1e-200, 5e-324])

@@ -73,13 +73,11 @@ def test_calls_continue_from_stored_state_across_runs(spark, store, tmp_path):
     grown = HOUSE | {"auctions": auctions, "bids": [], "bid_calls": [first_call, late_call, new_lot_call]}
     bidding.run_calls(Inputs(spark, write_inputs(tmp_path / "two", **grown)), store)
 
-    assert tuples(
-        store.read("resolved_calls"), "bid_id", "call_id", "outcome"
-    ) == [(11, 5, "takeover"), (12, 3, "raise"), (13, 9, "open")]
+    calls = tuples(store.read("resolved_calls"), "bid_id", "call_id", "outcome")
+    assert calls == [(11, 5, "takeover"), (12, 3, "raise"), (13, 9, "open")]
     assert tuples(store.read("bid_history"), "history_id", "bid_id") == [(1, 10), (2, 11), (3, 12), (4, 13)]
-    assert tuples(
-        store.read("auctions"), "auction_id", "leader_id", "price", "bid_count"
-    ) == [(1, 71, 26, 3), (2, 70, 5, 1), (3, None, None, 0)]
+    states = tuples(store.read("auctions"), "auction_id", "leader_id", "price", "bid_count")
+    assert states == [(1, 71, 26, 3), (2, 70, 5, 1), (3, None, None, 0)]
 
 
 def test_a_later_fuel_run_blends_only_new_entries(spark, store, tmp_path):

@@ -92,9 +92,8 @@ def test_gallons_are_predicted_far_better_than_by_the_fleet_average(scored, data
     tested, learned = rows[rows.held_out], rows[~rows.held_out]
     baseline = tested.current_miles * learned.gallons.sum() / learned.current_miles.sum()
     assert len(rows) == len(trips)
-    assert (
-        tested.predicted_gallons - tested.gallons
-    ).abs().median() <= 0.5 * (baseline - tested.gallons).abs().median()
+    error = (tested.predicted_gallons - tested.gallons).abs().median()
+    assert error <= 0.5 * (baseline - tested.gallons).abs().median()
 
 
 def test_chances_rank_the_leads_and_match_their_share(scored):

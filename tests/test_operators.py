@@ -54,9 +54,8 @@ def test_summaries_of_other_rows(rows, readings, tiny_tasks, look, is_split):
 
 
 def test_top_one_per_key_and_overall(rows, readings):
-    assert set(
-        tuples(windows.top_one(rows, ["key"], ["time", "id"], last=True))
-    ) == set({r[0]: r for r in in_order(readings)}.values())
+    latest = {reading[0]: reading for reading in in_order(readings)}
+    assert set(tuples(windows.top_one(rows, ["key"], ["time", "id"], last=True))) == set(latest.values())
     assert tuples(windows.top_one(rows, [], ["time", "id"])) == in_order(readings)[:1]
     assert tuples(windows.top_one(rows.limit(0), [], ["id"])) == []
 
@@ -120,9 +119,8 @@ def test_a_key_with_a_null_part_matches_nothing(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
-    edges = list(zip(chain, chain[1:])) + [
-        (900, leaf) for leaf in range(500, 600)
-    ] + [(301, 302), (302, 303), (303, 301)] * 2
+    star, ring = [(900, leaf) for leaf in range(500, 600)], [(301, 302), (302, 303), (303, 301)]
+    edges = [*zip(chain, chain[1:]), *star, *ring, *ring]
     found = connected_components(spark.createDataFrame([*edges, (1000, 1000)], "a bigint, b bigint"), "a", "b")
     groups = [chain, [900, *range(500, 600)], [301, 302, 303]]
     assert tuples(found) == sorted((node, min(group)) for group in groups for node in group)

@@ -47,6 +47,17 @@ def test_standalone_statement_needs_only_the_input_tables(awkward):
     assert_same_table(database.sql(standalone_sql(name)).to_arrow_table(), SqlResults(awkward)[name])
 
 
+@pytest.mark.parametrize("name", ["assign_ids", "bid_anomalies", "contact_clusters"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward, tiny_tasks, name):
+    result = QUERIES[name](spark, awkward)
+    before = sorted(result.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(result.collect()) == before
+
+
 def test_sort_returns_its_rows_in_order(spark, awkward):
     order = [(row.edited_time, row.change_id) for row in QUERIES["sort"](spark, awkward).collect()]
     assert order == sorted(order)

@@ -113,9 +113,8 @@ def test_a_load_is_split_into_accepted_and_refused_rows(spark, parents):
     assert [reason for _, reason in tuples(rejects, "line", "reason")] == reasons
 
     unchecked, _ = constraints.append_validated(stored, rows, PETS, "line")
-    assert tuples(
-        constraints.check_foreign_key(unchecked, parents["owner_id"], "owner_id")
-    ) == [(1, "Rex", 99), (2, "Tim", 9)]
+    orphans = constraints.check_foreign_key(unchecked, parents["owner_id"], "owner_id")
+    assert tuples(orphans) == [(1, "Rex", 99), (2, "Tim", 9)]
 
 
 def test_a_restarted_sequence_collides_with_stored_ids(pairs):
