@@ -112,6 +112,7 @@ def _prepare(
 
 def _entries(bids: DataFrame, bidders: DataFrame | None, bands: Bands) -> DataFrame:
     """Bids with what the rules need to know of them."""
+    bids = conform(bids, {**dict(bids.dtypes), "bid_limit": MONEY})
     if bidders is None:
         checked = bids.selectExpr("*", "true AS _known")
     else:

@@ -8,6 +8,7 @@ starting bid and that bid's increment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from ledgerfold.operators.fold_tasks import Machine
@@ -83,9 +84,10 @@ class RuleSet:
         return "price", "leader_id", *self.limits
 
 
-def _rule_set(step, limits: tuple[str, ...], prev_limit: str, increment: str) -> RuleSet:
+def _rule_set(step: Callable, limits: tuple[str, ...], prev_limit: str, increment: str) -> RuleSet:
     inputs, state = ("entrant", "bid_limit", "own_increment"), ("leader_id", "price", "pending_increment", *limits)
-    return RuleSet(Machine(step, inputs, state, memory=16), limits, prev_limit, increment)
+    machine = Machine(step, inputs, state, memory=16, carriers=tuple(zip(state, inputs)))
+    return RuleSet(machine, limits, prev_limit, increment)
 
 
 RULE_SETS = {

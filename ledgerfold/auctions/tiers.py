@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators.bands import Bands
-from ledgerfold.operators.frames import literal_rows
+from ledgerfold.operators.frames import conform, literal_rows
 from ledgerfold.sources.schemas import BID_TIERS
 
 # The standard increments: lowest amount, highest amount, increment.
@@ -30,4 +30,4 @@ def standard_tiers(spark: SparkSession) -> DataFrame:
 
 def tier_bands(tiers: DataFrame) -> Bands:
     """A tier table, ready for lookups."""
-    return Bands(tiers, "low_amount", "high_amount")
+    return Bands(conform(tiers, BID_TIERS.columns), "low_amount", "high_amount")

@@ -37,10 +37,18 @@ _LOADS = (
 )
 
 
-def _run_and_count(inputs: Inputs, folder: str, load: _Load) -> DataFrame:
-    store = Store(inputs.spark, f"{folder}/{load.feed.name}")
-    sizes = summarize(inputs.read(load.feed), [], all_rows="count(*)", originals=f"count(DISTINCT {load.feed.id})")
-    _, (all_rows, originals) = in_parallel(inputs.spark, partial(load.job, inputs, store), sizes.first)
+def _run_and_count(inputs: Inputs, folder: str, run: int, load: _Load) -> DataFrame:
+    store, feed = Store(inputs.spark, f"{folder}/{load.feed.name}"), inputs.read(load.feed)
+    all_rows = feed.count()
+
+    def finish_load() -> None:
+        finished = f"run {run} over {all_rows} rows"
+        if store.current().notes.get("finished") != finished:
+            load.job(inputs, store)
+            with store.publish() as draft:
+                draft.notes["finished"] = finished
+
+    _, originals = in_parallel(inputs.spark, finish_load, feed.select(load.feed.id).distinct().count)
     written = store.current()
     rows = [
         written.read(name).selectExpr(f"{status} AS status", "1L AS weight") for name, status in load.statuses.items()
@@ -53,11 +61,13 @@ def _run_and_count(inputs: Inputs, folder: str, load: _Load) -> DataFrame:
 def run_all(inputs: Inputs, store: Store) -> None:
     """Run all four loads, each in a store named after its feed, and publish a report of their rows by status.
 
-    The loads are independent: if one fails the others still finish, and running again applies nothing twice.
-    The report is withheld unless the written tables and the repeats add up to each feed.
+    The loads are independent: if one fails the others still finish, and a restart runs only what is left. The
+    report is withheld unless the written tables and the repeats add up to each feed.
     """
-    counts = in_parallel(inputs.spark, *(partial(_run_and_count, inputs, store.folder, load) for load in _LOADS))
     with store.publish() as draft:
+        draft.expect(job="run-all")
+        loads = (partial(_run_and_count, inputs, store.folder, draft.number, load) for load in _LOADS)
+        counts = in_parallel(inputs.spark, *loads)
         report = draft.replace("run_report", union_all(counts))
         totals = summarize(report, ["feed", "feed_rows"], accounted="sum(row_count)")
         unbalanced = totals.where("accounted != feed_rows").take(len(_LOADS))

@@ -24,7 +24,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerfold.operators import fold_tasks
 from ledgerfold.operators.fold_tasks import IS_EVENT, Machine
@@ -50,22 +50,22 @@ def fold(
     count once; a feed that may hold masses of them should pass through :meth:`Timeline.thinned` first.
     """
     columns, groups = events.columns, timeline.keys
-    added = {name: seeds.schema[field].dataType for name, field in {**before, **after}.items()}
-    result = _schema({field.name: field.dataType for field in events.schema} | {"outcome": StringType()} | added)
     seeds = seeds.select(*groups, F.struct(*machine.state).alias("entry"))
     if timeline.cuts:
         cold, hot = _by_heat(events, timeline)
         entries = _settle(hot, seeds, timeline, machine).select("key.*", SLICE, "entry")
         events = cold.unionByName(hot, allowMissingColumns=True)
         seeds, groups = seeds.unionByName(entries, allowMissingColumns=True), (*groups, SLICE)
+    arranged = _arranged(events, seeds, groups, timeline.order, machine)
+    fields = (f"{machine.seed_columns[field]} AS {name}" for name, field in {**before, **after}.items())
+    result = _nullable(arranged.selectExpr(*columns, "'' AS outcome", *fields).schema)
     task = partial(fold_tasks.run_events, machine, groups, timeline.order, columns, dict(before), dict(after))
-    return _arranged(events, seeds, groups, timeline.order, machine).mapInArrow(lambda rows: task(rows), result)
+    return arranged.mapInArrow(lambda rows: task(rows), result)
 
 
 def final_states(events: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine) -> DataFrame:
     """Each seed's key with the state that all of its events leave. No row is produced per event."""
     keys, order = timeline.keys, timeline.order
-    result = _schema({name: seeds.schema[name].dataType for name in (*keys, *machine.state)})
     events = events.select(*dict.fromkeys((*keys, *order, *machine.inputs)))
     seeds = seeds.select(*keys, F.struct(*machine.state).alias("entry"))
     if timeline.cuts:
@@ -74,12 +74,14 @@ def final_states(events: DataFrame, seeds: DataFrame, timeline: Timeline, machin
         # One row per hot key, and a timeline bounds their number.
         seeds = seeds.join(F.broadcast(ends.toDF("_key", "_exit")), F.struct(*keys) == F.col("_key"), "left")
         seeds = seeds.select(*keys, F.coalesce("_exit", "entry").alias("entry"))
+    arranged = _arranged(events, seeds, keys, order, machine)
+    fields = (f"{column} AS {field}" for field, column in machine.seed_columns.items())
     task = partial(fold_tasks.run_to_end, machine, keys, order)
-    return _arranged(events, seeds, keys, order, machine).mapInArrow(lambda rows: task(rows), result)
+    return arranged.mapInArrow(lambda rows: task(rows), _nullable(arranged.selectExpr(*keys, *fields).schema))
 
 
-def _schema(types: Mapping[str, DataType]) -> StructType:
-    return StructType([StructField(name, kind) for name, kind in types.items()])
+def _nullable(schema: StructType) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in schema])
 
 
 def _arranged(

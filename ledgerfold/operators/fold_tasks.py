@@ -28,17 +28,21 @@ class Machine:
     An event is the tuple of the ``inputs`` columns and a state the tuple of the ``state`` fields. Decimals are
     handed over as whole numbers of their smallest unit, which is exact and fast. Outcomes come from a small,
     fixed set. ``memory`` is how many of the latest events with each outcome usually decide the state.
+
+    A seed row has no use for the input columns. ``carriers`` pairs state fields with input columns of the same
+    type to travel in, which keeps every shuffled row narrower.
     """
 
     step: Callable[[tuple, tuple], tuple[str, tuple]]
     inputs: tuple[str, ...]
     state: tuple[str, ...]
     memory: int
+    carriers: tuple[tuple[str, str], ...] = ()
 
     @property
     def seed_columns(self) -> dict[str, str]:
         """The column in which each state field travels among the events."""
-        return {field: f"_seed_{field}" for field in self.state}
+        return {field: f"_seed_{field}" for field in self.state} | dict(self.carriers)
 
 
 def _to_python(column: pa.Array) -> list:

@@ -5,6 +5,7 @@ import pytest
 from ledgerfold.auctions import resolve
 from ledgerfold.auctions.sql_functions import register_functions
 from ledgerfold.auctions.tiers import STANDARD_TIERS
+from ledgerfold.operators.frames import conform
 from ledgerfold.plans.auction_reports import auction_tier_change
 from ledgerfold.sources.schemas import AUCTIONS, BID_TIERS, BIDDERS, BIDS
 from tests.support import SqlResults, amount, at, frame, read_rows, tuples, write_inputs
@@ -152,6 +153,13 @@ def test_which_bids_stay_in_the_log(house, rules, kept):
     assert [bid_id for (bid_id,) in tuples(resolve.prune_bids(resolved, rules), "bid_id")] == kept
 
 
+def test_ids_and_amounts_of_narrower_types_are_accepted(house):
+    kinds = {**BIDS.columns, "auction_id": "int", "bidder_id": "int", "bid_limit": "decimal(9,2)"}
+    tiers = conform(house.tiers, dict.fromkeys(house.tiers.columns, "decimal(14,2)"))
+    narrow = resolve.resolve_bids(conform(house.bids(DISPUTED), kinds), house.auctions, tiers, house.bidders)
+    assert tuples(narrow) == tuples(house.resolve(DISPUTED))
+
+
 def test_a_change_of_tiers_is_priced_as_if_they_had_been_stored(spark, awkward, tmp_path):
     names = ("auctions", "bidders", "bids")
     tables = {name: [tuple(row.values()) for row in read_rows(awkward, name)] for name in names}

@@ -42,9 +42,9 @@ def looped(events, seeded):
 )
 def test_tasks_ignore_where_batches_end(offers, seeded, batch_rows):
     events = [(key, place, 70, limit, 5) for place, (key, limit, copies) in enumerate(offers) for _ in range(copies)]
-    rows = [(key, False, None, None, None, None, *UNOPENED) for key in seeded]
-    rows += [(key, True, *event, None, None, None, None) for key, *event in events]
-    names = ["key", fold_tasks.IS_EVENT, "place", *MACHINE.inputs, *MACHINE.seed_columns.values()]
+    rows = [(key, False, None, *UNOPENED) for key in seeded]
+    rows += [(key, True, *event, None) for key, *event in events]
+    names = ["key", fold_tasks.IS_EVENT, "place", *MACHINE.seed_columns.values()]
     schema = pa.schema([(name, pa.bool_() if name == fold_tasks.IS_EVENT else pa.int64()) for name in names])
     batches = pa.Table.from_pylist([dict(zip(names, row)) for row in sorted(rows)], schema).to_batches(batch_rows)
 

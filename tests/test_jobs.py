@@ -109,9 +109,11 @@ def test_a_restart_finishes_the_load_that_failed(spark, store, awkward, monkeypa
         patched.setattr(fuel, "blend_fillups", stop)
         reconcile.run_all(Inputs(spark, awkward), store)
     assert Store(spark, f"{store.folder}/fillups").current().tables == store.current().tables == {}
-    assert Store(spark, f"{store.folder}/contact_requests").current().has("contacts")
+    finished = Store(spark, f"{store.folder}/bids")
+    history = finished.current().paths("bid_history")
 
     reconcile.run_all(Inputs(spark, awkward), store)
+    assert finished.current().paths("bid_history") == history
     assert_same_table(store.read("run_report").toArrow(), SqlResults(awkward)["feed_reconciliation"])
 
 
