@@ -28,13 +28,13 @@ def _slot(time: str) -> str:
 def session_changes(sessions: DataFrame | None, fresh: DataFrame, seen: DataFrame) -> DataFrame:
     """The sessions that fresh bids begin or extend, and, marked ``_deleted``, those that they supersede.
 
-    ``sessions`` are those known so far. ``seen`` holds all distinct bids, the ``fresh`` ones included.
+    ``sessions`` are those known so far, at least of the bidders who have ``fresh`` bids. ``seen`` holds all
+    distinct bids, the fresh ones included.
     """
     slotted = fresh.where("bidder_id IS NOT NULL").selectExpr("*", f"{_slot('bid_time')} AS slot")
     pieces = summarize(slotted, ["bidder_id", "slot"], since="min(bid_time)", until="max(bid_time)", bids="count(*)")
     if sessions is not None:
-        known = sessions.join(fresh.select("bidder_id").distinct(), "bidder_id", "left_semi")
-        known = known.selectExpr("bidder_id", "session_start AS since", "session_end AS until", "bid_count AS bids")
+        known = sessions.selectExpr("bidder_id", "session_start AS since", "session_end AS until", "bid_count AS bids")
         pieces = pieces.unionByName(known, allowMissingColumns=True)
     merged = materialize(_merge(pieces))
     current = merged.select(*SESSION_KEY, "session_end", "bid_count").distinct()

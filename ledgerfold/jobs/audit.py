@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from ledgerfold.audit import history
 from ledgerfold.audit.trail import BY_TIME, apply_changes, audit_trail, last_changes, merged_table, skipped_changes
 from ledgerfold.functions.arrays import EXACT_JSON
-from ledgerfold.jobs.increments import touched, unseen
+from ledgerfold.jobs.increments import unseen
 from ledgerfold.operators.constraints import require_valid
 from ledgerfold.operators.ids import assign_ids
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import EMPLOYEES
@@ -30,7 +31,7 @@ def log_changes(draft: Draft, inputs: Inputs, changes: DataFrame, order: Sequenc
     """Apply the new changes to the stored employees, logging each in the audit log or in the rejects."""
     changes = unseen(draft, changes, "change_id", "audit_log", "change_rejects")
     is_first = not draft.has("employees")
-    snapshot = inputs.employees if is_first else touched(draft.read("employees"), changes, "employee_id")
+    snapshot = inputs.employees if is_first else draft.read("employees", only=keys_of(changes, EMPLOYEES.key))
     judged = materialize(apply_changes(snapshot, changes, order=order))
 
     def create_employees() -> None:

@@ -12,9 +12,10 @@ from ledgerfold.auctions import resolve
 from ledgerfold.auctions.compare import late_corrections
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED
 from ledgerfold.jobs.bid_log import number_new_calls
-from ledgerfold.jobs.increments import adopt_new_rows, touched
+from ledgerfold.jobs.increments import adopt_new_rows
 from ledgerfold.operators.constraints import IntegrityError, require_valid
 from ledgerfold.operators.ids import next_id
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BID_HISTORY, BIDS
@@ -99,8 +100,9 @@ def book_bids(
     """
     listed = inputs.auctions.columns
     if draft.has("auctions"):
-        stored = touched(draft.read("auctions"), bids, "auction_id").drop(*listed[1:])
-        state = materialize(touched(inputs.auctions, bids, "auction_id").join(stored, "auction_id", "left"))
+        named = keys_of(bids, ["auction_id"])
+        stored = draft.read("auctions", only=named).drop(*listed[1:])
+        state = materialize(inputs.auctions.join(named, "auction_id").join(stored, "auction_id", "left"))
         auctions = state.select(*listed)
     else:
         auctions, state = inputs.auctions, None

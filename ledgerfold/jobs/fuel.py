@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.fuel.economy import BY_TRIP_END, judge_entries, latest_figures, running_mpg
-from ledgerfold.jobs.increments import adopt_new_rows, touched, unseen
+from ledgerfold.jobs.increments import adopt_new_rows, unseen
 from ledgerfold.operators.constraints import accepted, refused
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.operators.tables import update_by_key
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
@@ -40,8 +41,9 @@ def blend_fillups(draft: Draft, inputs: Inputs, fillups: DataFrame, order: Seque
     """Blend newly logged fill-ups into the stored figures, keeping the figure after each of them."""
     cars = _unfueled_cars(inputs)
     if draft.has("cars"):
-        stored = touched(draft.read("cars"), fillups, "car_id").select("car_id", "mpg", "fillup_count")
-        cars = materialize(update_by_key(touched(cars, fillups, "car_id"), stored, ["car_id"]))
+        fueled = keys_of(fillups, ["car_id"])
+        stored = draft.read("cars", only=fueled).select("car_id", "mpg", "fillup_count")
+        cars = materialize(update_by_key(cars.join(fueled, "car_id"), stored, ["car_id"]))
     running = draft.append("running_mpg", running_mpg(cars, fillups, order))
     latest = latest_figures(running, order).toDF("car_id", "figure", "added")
     figures = {

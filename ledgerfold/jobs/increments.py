@@ -29,11 +29,6 @@ def unseen(draft: Draft, rows: DataFrame, id_column: str, *logs: str) -> DataFra
     return materialize(rows.distinct().join(seen, id_column, "left_anti").select(*rows.columns))
 
 
-def touched(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a table whose key occurs in the batch."""
-    return table.join(batch.select(key).distinct(), key, "left_semi")
-
-
 def adopt_new_rows(draft: Draft, name: str, master: DataFrame, key: str) -> None:
     """Add to a stored table the master rows that have appeared since it was written."""
     stored = draft.read(name)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 100 MB as a hash table of numeric keys.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that has at most one row per key. A key with a null matches nothing.
@@ -34,3 +37,13 @@ def flag_known(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataF
     """Add ``flag``: whether the master table, in which ``key`` is unique, has the row's key."""
     known = master.selectExpr(key, f"true AS {flag}")
     return attach(rows, known, [key]).selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+
+
+def keys_of(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch's distinct keys, to pick its rows out of a large table with a join.
+
+    They are broadcast if the batch is counted and found small, so that the table is not shuffled. Otherwise the
+    join is an ordinary one.
+    """
+    distinct = batch.select(*keys).distinct()
+    return F.broadcast(distinct) if batch.count() <= MAX_BROADCAST_KEYS else distinct

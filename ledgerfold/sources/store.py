@@ -43,23 +43,29 @@ class Release:
         """The folders that hold the table, patches aside."""
         return [f"{self.folder}/{part}" for part in self.tables[name]["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        """Every row of a table, with its patches applied."""
-        table = self.tables[name]
-        schema = self._schema(name)
-        rows = self.spark.read.schema(schema).load(self.paths(name), **table["options"])
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table with its patches applied: all of it, or the rows that match ``only`` on some key columns.
+
+        Those rows are picked out right at the scans, so the rest of the table is never shuffled.
+        """
+        table, schema = self.tables[name], self._schema(name)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
+
+        base = picked(self.spark.read.schema(schema).load(self.paths(name), **table["options"]))
         if not table["patches"]:
-            return rows
+            return base
         reader = self.spark.read.schema(self._schema(name).add(DELETED, "boolean"))
         patches = [
             reader.parquet(f"{self.folder}/{patch}").selectExpr("*", f"{age} AS _age")
             for age, patch in enumerate(reversed(table["patches"]))
         ]
-        patched = newest = reduce(DataFrame.union, patches)
+        patched = newest = picked(reduce(DataFrame.union, patches))
         if len(patches) > 1:
             place = F.row_number().over(Window.partitionBy(*table["key"]).orderBy("_age"))
             newest = patched.withColumn("_place", place).where("_place = 1")
-        kept = rows.join(patched, table["key"], "left_anti")
+        kept = base.join(patched, table["key"], "left_anti")
         return newest.where(f"NOT {DELETED}").select(*schema.names).unionByName(kept)
 
     def unused_folders(self) -> list[str]:

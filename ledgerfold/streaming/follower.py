@@ -1,4 +1,4 @@
-"""Follow a folder of arriving files and publish one release per micro-batch.
+"""Follow a stream of feed rows and publish one release per micro-batch.
 
 State lives in the published tables, not in Spark's state store. Auctions, cars and employees never expire
 and rows may come arbitrarily late, so no watermark could bound that store; and a stateful operator would give
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.operators.frames import conform
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.store import Draft, Store
@@ -31,13 +32,11 @@ class Follower:
     feed: Table
     step: Callable[[Draft, Inputs, DataFrame], None]
 
-    def start(
-        self, inputs: Inputs, inbox: str, store: Store, interval: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        """Start reading the Parquet files under ``inbox``, from where this store's last run stopped.
+    def follow(self, rows: DataFrame, inputs: Inputs, store: Store, interval: str | None = None) -> StreamingQuery:
+        """Start on any stream that has the feed's columns, from where this store's last run stopped.
 
         With an ``interval``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught
-        up. ``max_files`` limits the size of a batch. ``inputs`` supplies the master tables.
+        up. ``inputs`` supplies the master tables.
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
@@ -46,9 +45,15 @@ class Follower:
                 draft.notes["batch_id"] = batch_id
                 self.step(draft, inputs, batch)
 
+        writer = conform(rows.select(*self.feed.columns), self.feed.columns).writeStream.foreachBatch(publish)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()
+
+    def start(
+        self, inputs: Inputs, inbox: str, store: Store, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Follow the Parquet files that arrive under ``inbox``, at most ``max_files`` of them in one batch."""
         reader = inputs.spark.readStream.schema(self.feed.ddl).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = reader.parquet(inbox).writeStream.foreachBatch(publish)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()
+        return self.follow(reader.parquet(inbox), inputs, store, interval)

@@ -11,12 +11,14 @@ from ledgerfold.auctions.sessions import SESSION_KEY, session_changes
 from ledgerfold.auctions.traffic import hourly_activity
 from ledgerfold.audit import trail
 from ledgerfold.fuel import economy
+from ledgerfold.functions.moments import hour_start
 from ledgerfold.jobs.audit import log_changes
 from ledgerfold.jobs.bidding import book_bids
 from ledgerfold.jobs.contacts import admit_requests
 from ledgerfold.jobs.fuel import blend_fillups, log_entries
 from ledgerfold.jobs.increments import unseen
 from ledgerfold.operators.frames import summarize
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.store import Draft
@@ -37,16 +39,20 @@ def _fresh_bids(draft: Draft, bids: DataFrame) -> DataFrame:
 
 def _count_hours(draft: Draft, inputs: Inputs, bids: DataFrame) -> None:
     key = ["auction_id", "hour_start"]
-    hours = hourly_activity(_fresh_bids(draft, bids), inputs.auctions)
+    fresh = _fresh_bids(draft, bids)
+    hours = hourly_activity(fresh, inputs.auctions)
     if draft.has("bid_hours"):
-        both = hours.unionByName(draft.read("bid_hours").join(hours, key, "left_semi"))
+        named = keys_of(fresh.withColumn("hour_start", hour_start("bid_time")), key)
+        both = hours.unionByName(draft.read("bid_hours", only=named))
         hours = summarize(both, key, bid_count="sum(bid_count)", top_limit="max(top_limit)")
     draft.upsert("bid_hours", hours, key)
 
 
 def _track_sessions(draft: Draft, _inputs: Inputs, bids: DataFrame) -> None:
     fresh = _fresh_bids(draft, bids)
-    sessions = draft.read("bidder_sessions") if draft.has("bidder_sessions") else None
+    sessions = None
+    if draft.has("bidder_sessions"):
+        sessions = draft.read("bidder_sessions", only=keys_of(fresh, ["bidder_id"]))
     draft.upsert("bidder_sessions", session_changes(sessions, fresh, draft.read("seen_bids")), SESSION_KEY)
 
 

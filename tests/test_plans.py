@@ -1,17 +1,18 @@
 """Physical plans have the shape that large inputs need."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.jobs.audit import trail_of_inputs
 from ledgerfold.jobs.bidding import resolve_inputs
+from ledgerfold.operators import joins
 from ledgerfold.operators.ids import assign_ids
-from ledgerfold.operators.joins import attach, flag_known
 from ledgerfold.plans.catalog import named_queries
 from ledgerfold.sources.inputs import Inputs
-from tests.support import settings
+from tests.support import settings, tuples
 
 QUERIES = named_queries()
 SMALL_SKEW = {
@@ -52,6 +53,20 @@ def test_ids_are_assigned_by_several_tasks_in_one_shuffle(spark):
     assert max(size for _, size, _ in sizes) < 100_000
 
 
+def test_a_small_batch_picks_its_rows_from_a_patched_table_before_any_shuffle(spark, store, monkeypatch):
+    for size in (1000, 10, 5):
+        with store.publish() as draft:
+            draft.upsert("state", spark.range(size).selectExpr("id", f"{size} AS value"), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = store.current().read("state", only=joins.keys_of(spark.range(4, 12, 3), ["id"]))
+        steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", plan_of(picked))
+        assert ("Exchange hash", "FileScan") not in pairwise(steps)
+        assert tuples(picked) == [(4, 5), (7, 10), (10, 1000)]
+
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+        assert "Broadcast" not in plan_of(store.current().read("state", only=joins.keys_of(spark.range(3), ["id"])))
+
+
 def test_filters_reach_the_scan(spark, awkward):
     assert "PushedFilters: [IsNull(date_of_birth)]" in plan_of(QUERIES["filter_is_null"](spark, awkward))
 
@@ -77,8 +92,10 @@ def test_no_nested_loop_row_wise_python_or_single_task(spark, awkward, name):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows: attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("id"), F.max("count")),
-        lambda rows: flag_known(rows, rows.select("key").distinct(), "key", "known").distinct(),
+        lambda rows: joins.attach(
+            rows, rows.groupBy("key").count(), ["key"]
+        ).groupBy("key").agg(F.max("id"), F.max("count")),
+        lambda rows: joins.flag_known(rows, rows.select("key").distinct(), "key", "known").distinct(),
     ],
     ids=["summary", "flag"],
 )
