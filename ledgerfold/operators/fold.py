@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerfold.operators import fold_tasks
 from ledgerfold.operators.fold_tasks import IS_EVENT, Machine
-from ledgerfold.operators.timeline import SLICE, Timeline
+from ledgerfold.operators.timeline import SLICE, Timeline, shuffle_partitions
 from ledgerfold.sources.scratch import materialize
 
 ALWAYS_WIDE_PASSES = 4
@@ -94,7 +94,7 @@ def _arranged(
     if SLICE in groups:
         # Slices are dealt out in turn, since hashing would put several of these large groups in one task.
         turn = F.coalesce(F.shiftright(SLICE, 1), F.hash(*groups))
-        together = together.repartitionById(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), turn)
+        together = together.repartitionById(shuffle_partitions(events.sparkSession), turn)
     else:
         together = together.repartition(*groups)
     return together.sortWithinPartitions(*groups, IS_EVENT, *order)

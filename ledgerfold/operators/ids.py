@@ -33,5 +33,7 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1,
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(len(timeline.cuts))), initial=0))
     earlier = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_range")
-    place = earlier + F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    # Unlike a row number, a count does not overflow at 32 bits.
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    place = earlier + F.count("*").over(before)
     return ranged.repartitionById(len(offsets), "_range").withColumn(name, place * step + start).drop("_range")

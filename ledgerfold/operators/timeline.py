@@ -24,10 +24,15 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles begin with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks among which a table is shared out."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(tasks, MAX_TASKS)
+    return min(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), MAX_TASKS)
 
 
 @dataclass(frozen=True)
@@ -122,17 +127,17 @@ class Timeline:
 
 def _cuts(sample: DataFrame, keys: Sequence[str], stride: int, most_whole: int) -> DataFrame:
     """Evenly spaced sampled positions, about ``stride`` apart, of each key that was sampled too often."""
-    sampled = f"sort_array(collect_list(struct({', '.join(sample.columns)}))) AS sampled"
+    sampled = F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("_sampled")
+    indexes = "transform(sequence(1, _slices - 1), _number -> int(_number * size(_sampled) DIV _slices))"
+    # A row that fills a slice with its copies also fills the half of a stride on one side of some cut.
     reach = math.ceil(stride / 2)
-    cut = f"""named_struct(
-        'position', sampled[at],
-        'among_copies', get(sampled, at - {reach}) <=> sampled[at] OR get(sampled, at + {reach}) <=> sampled[at])"""
-    indexes = "transform(sequence(1, slices - 1), number -> int(number * size(sampled) DIV slices))"
-    return (
+    repeated = f"get(_sampled, _at - {reach}) <=> _sampled[_at] OR get(_sampled, _at + {reach}) <=> _sampled[_at]"
+    cuts = (
         sample.groupBy(*keys)
-        .agg(F.expr(sampled))
-        .where(f"size(sampled) > {most_whole}")
-        .selectExpr("*", f"greatest(2, bigint(round(size(sampled) / {stride}))) AS slices")
-        .selectExpr(*keys, f"inline(transform({indexes}, at -> {cut}))")
-        .select(as_json(F.struct(*keys)).alias("key"), as_json(F.col("position")).alias("position"), "among_copies")
+        .agg(sampled)
+        .where(f"size(_sampled) > {most_whole}")
+        .selectExpr("*", f"greatest(2, (size(_sampled) + {stride // 2}) DIV {stride}) AS _slices")
+        .selectExpr(*keys, f"inline(transform({indexes}, _at -> struct(_sampled[_at], {repeated}))) AS (_cut, _copies)")
     )
+    texts = cuts.select(as_json(F.struct(*keys)), as_json(F.col("_cut")), "_copies")
+    return texts.toDF("key", "position", "among_copies")

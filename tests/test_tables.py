@@ -1,6 +1,5 @@
 """Conversions, statements on snapshots, and integrity rules."""
 
-import getpass
 from datetime import date, datetime, timezone
 
 import pytest
@@ -67,7 +66,7 @@ def test_caseless_form_is_full_unicode_lower_case(spark):
 
 def test_stamps_default_to_the_session(spark):
     row = stamp_user(stamp_time(spark.range(1), "time"), "login").first()
-    assert row.login == getpass.getuser()
+    assert row.login == spark.sparkContext.sparkUser()
     assert abs((datetime.now(timezone.utc) - row.time.replace(tzinfo=timezone.utc)).total_seconds()) < 600
 
 
