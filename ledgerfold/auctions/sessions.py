@@ -2,7 +2,7 @@
 
 Time is divided into slots as long as the pause that ends a session, so a bidder's bids in one slot always
 share a session. Bids are aggregated by slot first. What is then sorted per bidder is bounded by the calendar,
-however many bids that bidder has.
+however many bids that bidder has. Fresh slots and known sessions alike are the *pieces* that get merged.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import attach
-from ledgerfold.sources.schemas import MOMENT
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import DELETED
 
@@ -29,47 +28,59 @@ def session_changes(sessions: DataFrame | None, fresh: DataFrame, seen: DataFram
     """The sessions that fresh bids begin or extend, and, marked ``_deleted``, those that they supersede.
 
     ``sessions`` are those known so far, at least of the bidders who have ``fresh`` bids. ``seen`` holds all
-    distinct bids, the fresh ones included.
+    distinct bids, the fresh ones included, each with its ``bid_date``.
     """
-    slotted = fresh.where("bidder_id IS NOT NULL").selectExpr("*", f"{_slot('bid_time')} AS slot")
-    pieces = summarize(slotted, ["bidder_id", "slot"], since="min(bid_time)", until="max(bid_time)", bids="count(*)")
+    pieces = summarize(
+        fresh.where("bidder_id IS NOT NULL").selectExpr("*", f"{_slot('bid_time')} AS slot"),
+        ["bidder_id", "slot"],
+        since="min(bid_time)",
+        until="max(bid_time)",
+        bids="count(*)",
+        lowest_auction="min(auction_id)",
+        highest_auction="max(auction_id)",
+    )
     if sessions is not None:
         known = sessions.selectExpr("bidder_id", "session_start AS since", "session_end AS until", "bid_count AS bids")
         pieces = pieces.unionByName(known, allowMissingColumns=True)
     merged = materialize(_merge(pieces))
-    current = merged.select(*SESSION_KEY, "session_end", "bid_count").distinct()
-    superseded = merged.where("slot IS NULL AND since > session_start")
-    superseded = superseded.selectExpr("bidder_id", "since AS session_start", f"true AS {DELETED}")
-    counted = _with_auction_count(current, seen).withColumn(DELETED, F.lit(False))
-    return counted.unionByName(superseded, allowMissingColumns=True)
+
+    changed = merged.where("begins").select(*SESSION_KEY, "session_end", "bid_count", "auction_count")
+    recounted = _with_auction_count(changed.where("auction_count IS NULL").drop("auction_count"), seen)
+    current = changed.where("auction_count IS NOT NULL").union(recounted).withColumn(DELETED, F.lit(False))
+    superseded = merged.where("NOT begins").selectExpr("bidder_id", "since AS session_start", f"true AS {DELETED}")
+    return current.unionByName(superseded, allowMissingColumns=True)
 
 
 def _merge(pieces: DataFrame) -> DataFrame:
-    """Give each piece its session's figures, keeping only sessions with a fresh piece: one that has a slot."""
-    in_order = "PARTITION BY bidder_id ORDER BY since, until ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    """Of each session with a fresh piece: the piece that ``begins`` it and the known sessions that it absorbs.
+
+    Most sessions are wholly fresh and stay in one auction. The ``auction_count`` of all others is left null.
+    """
+    in_order = "PARTITION BY bidder_id ORDER BY since, until, slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
     reach = f"max(until) OVER ({in_order} 1 PRECEDING) + INTERVAL {PAUSE_MINUTES} MINUTES"
     session = "OVER (PARTITION BY bidder_id, session_no)"
+    plain = f"bool_and(slot IS NOT NULL) {session} AND min(lowest_auction) {session} = max(highest_auction) {session}"
     return (
-        pieces.selectExpr("*", f"IF(since <= {reach}, 0, 1) AS begins")
-        .selectExpr("*", f"sum(begins) OVER ({in_order} CURRENT ROW) AS session_no")
+        pieces.selectExpr("*", f"(since <= {reach}) IS NOT TRUE AS begins")
+        .selectExpr("*", f"count_if(begins) OVER ({in_order} CURRENT ROW) AS session_no")
         .selectExpr(
-            "bidder_id",
-            "slot",
-            "since",
+            "*",
             f"min(since) {session} AS session_start",
             f"max(until) {session} AS session_end",
             f"sum(bids) {session} AS bid_count",
+            f"IF({plain}, 1L, NULL) AS auction_count",
             f"count(slot) {session} AS fresh_pieces",
         )
-        .where("fresh_pieces > 0")
+        .where("fresh_pieces > 0 AND (begins OR slot IS NULL)")
+        .select(*SESSION_KEY, "session_end", "bid_count", "auction_count", "begins", "since")
     )
 
 
 def _with_auction_count(sessions: DataFrame, seen: DataFrame) -> DataFrame:
     slots = f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
-    # As a literal, the bound reaches the Parquet scan, which then skips the older bids.
-    earliest = sessions.agg(F.min("session_start").cast("string")).first()[0]
-    recent = seen.where(F.col("bid_time") >= F.lit(earliest).cast(MOMENT))
+    # A literal date lets the Parquet scan skip the older bids, which a bound on the time itself would not.
+    earliest = sessions.agg(F.min("session_start").cast("date").cast("string")).first()[0]
+    recent = seen.where(F.col("bid_date") >= F.lit(earliest).cast("date"))
     visits = recent.selectExpr("bidder_id", f"{_slot('bid_time')} AS slot", "auction_id")
     placed = attach(visits, sessions.selectExpr("*", slots), ["bidder_id", "slot"], "inner")
     return summarize(placed, sessions.columns, auction_count="count(DISTINCT auction_id)")

@@ -132,17 +132,23 @@ def _counted_on(auctions: DataFrame, state: DataFrame) -> DataFrame:
 def run_calls(inputs: Inputs, store: Store, rules: str = "procedure") -> None:
     """Resolve the calls that are new since the last run on top of the stored auctions, and extend the history.
 
-    The first run begins by resolving the bid log. No later run resolves those bids again.
+    The first run begins by resolving the bid log and publishing that. No later run resolves those bids again.
     """
+    is_first = not store.current().has("auctions")
+    if is_first:
+        with store.publish() as draft:
+            draft.expect(job="run-calls", rules=rules)
+            book_bids(draft, inputs, inputs.bids, rules, BY_TIME, first_history_id=1)
     with store.publish() as draft:
         draft.expect(job="run-calls", rules=rules)
-        if draft.has("auctions"):
-            unopened = inputs.auctions.withColumn("bid_count", F.lit(0))
-            prepare = partial(adopt_new_rows, draft, "auctions", unopened, "auction_id")
-        else:
-            prepare = partial(book_bids, draft, inputs, inputs.bids, rules, BY_TIME, first_history_id=1)
-        _, bids = in_parallel(inputs.spark, prepare, partial(number_new_calls, draft, inputs, "resolved_calls"))
-        book_bids(draft, inputs, bids, rules, BY_TIME, "call", next_id("history_id", draft.read("bid_history")))
+        if not is_first:
+            adopt_new_rows(draft, "auctions", inputs.auctions.withColumn("bid_count", F.lit(0)), "auction_id")
+        bids, first_history_id = in_parallel(
+            inputs.spark,
+            partial(number_new_calls, draft, inputs, "resolved_calls"),
+            partial(next_id, "history_id", draft.read("bid_history")),
+        )
+        book_bids(draft, inputs, bids, rules, BY_TIME, "call", first_history_id)
 
 
 def correct_late_bids(inputs: Inputs, store: Store) -> None:

@@ -34,7 +34,8 @@ def _blend_fillups(draft: Draft, inputs: Inputs, entries: DataFrame) -> None:
 
 
 def _fresh_bids(draft: Draft, bids: DataFrame) -> DataFrame:
-    return draft.append("seen_bids", unseen(draft, bids, "bid_id", "seen_bids").distinct())
+    fresh = unseen(draft, bids, "bid_id", "seen_bids").distinct()
+    return draft.append("seen_bids", fresh.selectExpr("*", "CAST(bid_time AS date) AS bid_date"))
 
 
 def _count_hours(draft: Draft, inputs: Inputs, bids: DataFrame) -> None:
