@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +40,15 @@ _BANDS = {
     "token_start": "opening.price <= 1",
     # Nobody can overtake a limit that has no increment.
     "has_no_tier": "own_increment IS NULL",
-    "bids": _doublings("earlier_bids", 10),
-    "leads": _doublings("earlier_leads", 8),
+    "bids": _doublings("earlier_bids", 6),
+    "leads": _doublings("earlier_leads", 5),
     "age": _doublings(f"age / {_MICROS_PER_HOUR}", 9),
     "pause": _doublings(f"60 * pause / {_MICROS_PER_HOUR}", 13),
 }
 _TERMS = [*((name,) for name in _BANDS), ("token_start", "over_start"), ("age", "leads")]
+# By the rule of succession, the odds are 1 to n + 1 after n leads that all fell. The model learns only how far
+# to depart from that, so an auction far longer than any that it has seen is not taken to be about to end.
+_PRIOR = "-log1p(coalesce(earlier_leads, 0)) AS prior"
 
 
 def lead_features(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -70,13 +72,12 @@ def lead_features(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
     bands = {name: f"concat_ws('=', '{name}', string({band}))" for name, band in _BANDS.items()}
     terms = ", ".join(f"concat_ws(' ', {', '.join(bands[name] for name in term)})" for term in _TERMS)
     outcome = ("bid_id", "auction_id", held_out("auction_id"), "next_lead IS NULL AS stood")
-    return leads.selectExpr(*outcome, f"array({terms}) AS terms")
+    return leads.selectExpr(*outcome, f"array({terms}) AS terms", _PRIOR)
 
 
 def train_win_model(inputs: Inputs, store: Store) -> None:
     """Learn the chance that a leading bid is never overtaken, and give it for every bid that took the lead."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    label = F.col("stood").cast("double").alias("label", metadata=two_classes)
+    label = F.col("stood").cast("double").alias("label")
     rows = materialize(lead_features(resolve_inputs(inputs), inputs.tiers))
     training = rows.where("NOT held_out").select("*", label)
     with store.publish() as draft:
@@ -84,9 +85,9 @@ def train_win_model(inputs: Inputs, store: Store) -> None:
         if training.isEmpty():
             scored = rows.selectExpr("*", "double(NULL) AS chance")
         else:
-            pipeline = Pipeline(stages=[term_flags("features"), LogisticRegression(regParam=0.005, maxIter=20)])
-            model = save_and_reload(draft, pipeline.fit(training))
-            scored = model.transform(rows).withColumn("chance", vector_to_array(F.col("probability"))[1])
+            logistic = GeneralizedLinearRegression(family="binomial", offsetCol="prior", regParam=0.002, maxIter=6)
+            model = save_and_reload(draft, Pipeline(stages=[term_flags("features"), logistic]).fit(training))
+            scored = model.transform(rows).withColumnRenamed("prediction", "chance")
         predictions = draft.replace("predictions", scored.select("bid_id", "auction_id", "held_out", "stood", "chance"))
         tested = predictions.where("held_out AND chance IS NOT NULL").select("*", label)
         area = None if tested.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(tested)

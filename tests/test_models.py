@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -52,6 +53,16 @@ def without_later_bids(source, folder):
     return write_records(folder, tables)
 
 
+def with_longest_auction_held_out(source, folder):
+    """The same tables, except that the auction with the most bids has an id that is held out."""
+    tables = {table.name: read_rows(source, table.name) for table in INPUTS}
+    longest = mode(bid["auction_id"] for bid in tables["bids"])
+    for row in tables["bids"] + tables["auctions"]:
+        if row["auction_id"] == longest:
+            row["auction_id"] = -5
+    return write_records(folder, tables)
+
+
 def write_records(folder, tables):
     return write_inputs(folder, **{name: [tuple(row.values()) for row in rows] for name, rows in tables.items()})
 
@@ -61,6 +72,7 @@ def scored(spark, data_dir, awkward, tmp_path_factory):
     """Each model's result on each input folder."""
     folders = {
         "sample": str(data_dir / "sf0.01"),
+        "longest held out": with_longest_auction_held_out(data_dir / "sf0.01", tmp_path_factory.mktemp("longest")),
         "awkward": awkward,
         "other answers": with_other_answers(awkward, tmp_path_factory.mktemp("answers")),
         "cut short": without_later_bids(awkward, tmp_path_factory.mktemp("cut")),
@@ -96,8 +108,9 @@ def test_gallons_are_predicted_far_better_than_by_the_fleet_average(scored, data
     assert error <= 0.5 * (baseline - tested.gallons).abs().median()
 
 
-def test_chances_rank_the_leads_and_match_their_share(scored):
-    tested = scored("bid_win_model", "sample").query("held_out")
+@pytest.mark.parametrize("label", ["sample", "longest held out"])
+def test_chances_rank_the_leads_and_match_their_share(scored, label):
+    tested = scored("bid_win_model", label).query("held_out")
     stood, fell = tested.stood.sum(), (~tested.stood).sum()
     area = (tested.chance.rank()[tested.stood].sum() - stood * (stood + 1) / 2) / (stood * fell)
     assert area >= 0.7
