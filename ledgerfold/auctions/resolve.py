@@ -178,6 +178,7 @@ def bid_messages(resolved: DataFrame) -> DataFrame:
     limit = money_text(F.col("bid_limit"))
     # A new leader is told the limit that was beaten, not the new price.
     quoted = money_text(F.expr("IF(outcome = 'open', price, prev_limit)"))
+    # The wording that bidders are shown, by outcome.
     replies = {
         TOOK_LEAD: F.format_string(
             "Congratulations! Your bid of %s is currently effective at %s the high bid.", limit, quoted

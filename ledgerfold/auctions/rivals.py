@@ -53,6 +53,21 @@ def outbid_rank(resolved: DataFrame, iterations: int = 20) -> DataFrame:
     return scores.toDF("bidder_id", "leads_taken", "leads_lost", "score")
 
 
+def _conduct(resolved: DataFrame) -> DataFrame:
+    """What each bidder did in each auction that they entered."""
+    push = "outcome IN ('raise', 'near_tie') AND bidder_id != leader_id"
+    return summarize(
+        resolved.where(RECORDED),
+        ["auction_id", "bidder_id"],
+        bids="count(*)",
+        pushes=f"count_if({push})",
+        came_close=f"bool_or({push} AND bid_limit >= {CLOSE_PUSH} * leader_limit)",
+        ever_led="bool_or(bidder_id = leader_id)",
+        lift=f"sum(IF({push}, CAST(price - prev_price AS double), 0))",
+        latest="max(struct(bid_time, bid_id, leader_id, price))",
+    )
+
+
 def shill_scores(resolved: DataFrame) -> DataFrame:
     """Score every bidder with a recorded bid from 0 to 1 for driving up prices that others then pay.
 
@@ -67,19 +82,7 @@ def shill_scores(resolved: DataFrame) -> DataFrame:
     ``shill_score`` is the weighted mean of these rates, scaled down by the share of auctions that they lead.
     It is a lead for a review, not proof: an honest bidder with a small budget loses in a similar way.
     """
-    push = "outcome IN ('raise', 'near_tie') AND bidder_id != leader_id"
-    entries = materialize(
-        summarize(
-            resolved.where(RECORDED),
-            ["auction_id", "bidder_id"],
-            bids="count(*)",
-            pushes=f"count_if({push})",
-            came_close=f"bool_or({push} AND bid_limit >= {CLOSE_PUSH} * leader_limit)",
-            ever_led="bool_or(bidder_id = leader_id)",
-            lift=f"sum(IF({push}, CAST(price - prev_price AS double), 0))",
-            latest="max(struct(bid_time, bid_id, leader_id, price))",
-        )
-    )
+    entries = materialize(_conduct(resolved))
     judged = attach(entries, summarize(entries, ["auction_id"], final="max(latest)"), ["auction_id"])
     signs = {
         "pushed_rate": "pushes > 0",

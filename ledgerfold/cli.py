@@ -96,6 +96,13 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    for option, parameter in inspect.signature(job).parameters.items():
+        if option in _JOB_OPTIONS:
+            is_required = parameter.default is parameter.empty
+            parser.add_argument(f"--{option}", required=is_required, default=parameter.default, **_JOB_OPTIONS[option])
+
+
 def _parser() -> argparse.ArgumentParser:
     source, target, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     source.add_argument("--input", required=True, help="the folder that holds the input tables")
@@ -108,13 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(act=_run)
     jobs = run.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        options = jobs.add_parser(name, parents=[source, target], help=_summary(job))
-        for option, parameter in inspect.signature(job).parameters.items():
-            if option in _JOB_OPTIONS:
-                is_required = parameter.default is parameter.empty
-                options.add_argument(
-                    f"--{option}", required=is_required, default=parameter.default, **_JOB_OPTIONS[option]
-                )
+        _add_job_options(jobs.add_parser(name, parents=[source, target], help=_summary(job)), job)
 
     stream = commands.add_parser("stream", parents=[source, target], help="follow a folder of arriving files")
     stream.set_defaults(act=_stream)

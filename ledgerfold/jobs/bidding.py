@@ -41,6 +41,8 @@ def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables:
     ``tables`` may ask for fewer, but those that the store already has are renewed too, so all always agree.
     Only the procedure rules give replies.
     """
+    if not set(tables) <= set(TABLES):
+        raise ValueError(f"tables must be among {TABLES}")
     with store.publish() as draft:
         draft.expect(job="resolve-bids", rules=rules)
         wanted = {*tables, *filter(draft.has, TABLES)}
@@ -52,6 +54,7 @@ def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables:
 
 def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]) -> None:
     resolved = resolve_inputs(inputs, rules)
+    # Replies alone take a single pass; everything else is derived from the written result.
     if tables != {"bid_messages"}:
         resolved = draft.replace("resolved_bids", resolved)
 

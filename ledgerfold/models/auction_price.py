@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.text import lower_case
@@ -20,7 +20,7 @@ _BENDS = {"over_a_cent": 0.01, "over_one": 1, "over_ten": 10, "over_a_hundred":
 def listing_features(auctions: DataFrame) -> DataFrame:
     """Add the model's inputs: every word of title and description, and the size of the starting bid."""
 
-    def words(column: str):
+    def words(column: str) -> Column:
         found = F.regexp_extract_all(lower_case(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.array_distinct(found)
 
@@ -35,10 +35,8 @@ def listing_features(auctions: DataFrame) -> DataFrame:
 def train_price_model(inputs: Inputs, store: Store) -> None:
     """Learn final prices from listings, and predict one for every auction, bid on or not."""
     priced = inputs.auctions.join(price_inputs(inputs), "auction_id")
-    rows = listing_features(priced).selectExpr(
-        "auction_id", held_out("auction_id"), "price", "ln(price) AS label", "terms", *_BENDS
-    )
-    rows = materialize(rows)
+    given = ("auction_id", held_out("auction_id"), "price", "ln(price) AS label")
+    rows = materialize(listing_features(priced).selectExpr(*given, "terms", *_BENDS))
     training = rows.where("NOT held_out AND price > 0")
     usual = training.agg(F.percentile_approx("label", 0.5)).first()[0]
     with store.publish() as draft:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.sources.store import Draft
+from ledgerfold.sources.store import Draft, Release
 
 VOCABULARY = 1000
 REWEIGHTINGS = 2
@@ -50,8 +50,12 @@ def fit_robust_line(training: DataFrame, numbers: Sequence[str]) -> PipelineMode
     return PipelineModel([*encoder.stages, line])
 
 
+def load_model(release: Release) -> PipelineModel:
+    """The model that a training job published. It scores rows from that job's feature function."""
+    return PipelineModel.load(f"{release.folder}/{release.notes['model']}")
+
+
 def save_and_reload(draft: Draft, model: PipelineModel) -> PipelineModel:
     """Save a model with the release and load it again, so that the predictions are those of the saved model."""
-    path = draft.attachment("model")
-    model.save(path)
-    return PipelineModel.load(path)
+    model.save(draft.attachment("model"))
+    return load_model(draft)

@@ -19,7 +19,7 @@ needs two or three. At worst, each pass settles one more slice of every key.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,9 +58,9 @@ def fold(
         seeds, groups = seeds.unionByName(entries, allowMissingColumns=True), (*groups, SLICE)
     arranged = _arranged(events, seeds, groups, timeline.order, machine)
     fields = (f"{machine.seed_columns[field]} AS {name}" for name, field in {**before, **after}.items())
-    result = _nullable(arranged.selectExpr(*columns, "'' AS outcome", *fields).schema)
+    result = arranged.selectExpr(*columns, "'' AS outcome", *fields).schema
     task = partial(fold_tasks.run_events, machine, groups, timeline.order, columns, dict(before), dict(after))
-    return arranged.mapInArrow(lambda rows: task(rows), result)
+    return _map_batches(arranged, task, result)
 
 
 def final_states(events: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machine) -> DataFrame:
@@ -77,11 +77,12 @@ def final_states(events: DataFrame, seeds: DataFrame, timeline: Timeline, machin
     arranged = _arranged(events, seeds, keys, order, machine)
     fields = (f"{column} AS {field}" for field, column in machine.seed_columns.items())
     task = partial(fold_tasks.run_to_end, machine, keys, order)
-    return arranged.mapInArrow(lambda rows: task(rows), _nullable(arranged.selectExpr(*keys, *fields).schema))
+    return _map_batches(arranged, task, arranged.selectExpr(*keys, *fields).schema)
 
 
-def _nullable(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, field.dataType) for field in schema])
+def _map_batches(rows: DataFrame, task: Callable, result: StructType) -> DataFrame:
+    nullable = StructType([StructField(field.name, field.dataType) for field in result])
+    return rows.mapInArrow(task, nullable)
 
 
 def _arranged(
@@ -120,9 +121,13 @@ def _settle(hot: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machi
         if not numbers:
             return slices
         arranged = _arranged(events.where(f"{SLICE} IN ({numbers})"), due, [SLICE], timeline.order, machine)
-        trials = arranged.mapInArrow(lambda rows: try_slices(rows), f"{SLICE} int, trial binary")
+        trials = _map_batches(arranged, try_slices, StructType().add(SLICE, "integer").add("trial", "binary"))
         # Where guessing keeps failing, passes over all slices become rarer, which bounds the wasted work.
         is_wide = next_pass <= ALWAYS_WIDE_PASSES or next_pass.bit_count() == 1
-        chain = partial(fold_tasks.chain_trials, machine, None if is_wide else NARROW_PASS_SLICES)
-        by_key = slices.join(trials, SLICE, "left").groupBy("key")
-        slices = materialize(by_key.applyInArrow(lambda table: chain(table), slices.schema))
+        slices = materialize(_chained(slices, trials, machine, None if is_wide else NARROW_PASS_SLICES))
+
+
+def _chained(slices: DataFrame, trials: DataFrame, machine: Machine, most_due: int | None) -> DataFrame:
+    """The slices after a pass. A group holds one row per slice of a key, not the key's events."""
+    by_key = slices.join(trials, SLICE, "left").groupBy("key")
+    return by_key.applyInArrow(lambda table: fold_tasks.chain_trials(machine, most_due, table), slices.schema)

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from ledgerfold.auctions.resolve import resolve_bids
+from ledgerfold.models.auction_price import listing_features, train_price_model
 from ledgerfold.models.bid_win import lead_features
+from ledgerfold.models.training import load_model
 from ledgerfold.plans import predictions
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import INPUTS
@@ -149,6 +151,15 @@ def test_held_out_answers_do_not_reach_the_model(scored, name):
     assert one[PREDICTED[name]].to_list() == pytest.approx(other[PREDICTED[name]].to_list(), rel=1e-6)
 
 
+def test_a_published_model_prices_new_listings(spark, awkward, store):
+    inputs = Inputs(spark, awkward)
+    train_price_model(inputs, store)
+    relisted = load_model(store.current()).transform(listing_features(inputs.auctions))
+    prices = dict(tuples(relisted.selectExpr("auction_id", "exp(prediction) AS price")))
+    assert prices == pytest.approx(dict(tuples(store.read("predictions"), "auction_id", "predicted_price")))
+    assert store.read("quality").first().held_out_rows > 0
+
+
 def test_a_lead_is_described_without_later_bids(spark, awkward):
     inputs = Inputs(spark, awkward)
 
