@@ -43,18 +43,21 @@ def _admit_caseless(requests: DataFrame, contacts: DataFrame) -> DataFrame:
 COMPARISONS = {"exact": _admit_unequal, "caseless": _admit_caseless, "fuzzy": admit_unlike}
 
 
-def insert_results(contacts: DataFrame, requests: DataFrame, comparison: str = "exact") -> DataFrame:
+def insert_results(
+    contacts: DataFrame, requests: DataFrame, comparison: str = "exact", first_id: int | None = None
+) -> DataFrame:
     """Answer each distinct request, in order of arrival, with its ``status`` and, if inserted, the new contact.
 
     Names compare ``exact``, ``caseless`` (ignoring case and trailing spaces) or ``fuzzy`` (within one typo). A
     null birth date matches nothing, so such a request is always inserted. A duplicate changes nothing and is
-    not told the stored id.
+    not told the stored id. New ids count from ``first_id``, or else from one above the largest stored.
     """
     typed = materialize(convert_requests(requests))
     sound = typed.where("fault IS NULL")
     admitted = COMPARISONS[comparison](sound.where("date_of_birth IS NOT NULL"), contacts)
     admitted = materialize(admitted.union(sound.where("date_of_birth IS NULL").select("request_id")))
-    numbered = assign_ids(admitted, ["request_id"], "contact_id", next_id("contact_id", contacts))
+    start = next_id("contact_id", contacts) if first_id is None else first_id
+    numbered = assign_ids(admitted, ["request_id"], "contact_id", start)
     status = "coalesce(fault, IF(contact_id IS NULL, 'duplicate', 'inserted')) AS status"
     stored = (f"IF(contact_id IS NULL, NULL, {name}) AS {name}" for name in CONTACTS.columns)
     return typed.join(numbered, "request_id", "left").selectExpr("request_id", status, *stored)

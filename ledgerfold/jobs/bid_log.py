@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.calls import submit_bids
-from ledgerfold.jobs.increments import unseen
+from ledgerfold.jobs.increments import next_free_id, unseen
 from ledgerfold.operators.constraints import refused, screen
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.ids import next_id
@@ -27,7 +27,7 @@ def number_new_calls(draft: Draft, inputs: Inputs, log: str) -> DataFrame:
     calls, first_id = in_parallel(
         inputs.spark,
         partial(unseen, draft, inputs.calls, "call_id", log),
-        partial(next_id, "bid_id", inputs.bids, *logged),
+        partial(next_free_id, draft, "bid_id", inputs.bids, *logged),
     )
     return submit_bids(calls, first_id)
 

@@ -12,9 +12,8 @@ from ledgerfold.auctions import resolve
 from ledgerfold.auctions.compare import late_corrections
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED
 from ledgerfold.jobs.bid_log import number_new_calls
-from ledgerfold.jobs.increments import adopt_new_rows
+from ledgerfold.jobs.increments import adopt_new_rows, next_free_id
 from ledgerfold.operators.constraints import IntegrityError, require_valid
-from ledgerfold.operators.ids import next_id
 from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
@@ -149,7 +148,7 @@ def run_calls(inputs: Inputs, store: Store, rules: str = "procedure") -> None:
         bids, first_history_id = in_parallel(
             inputs.spark,
             partial(number_new_calls, draft, inputs, "resolved_calls"),
-            partial(next_id, "history_id", draft.read("bid_history")),
+            partial(next_free_id, draft, "history_id", draft.read("bid_history")),
         )
         book_bids(draft, inputs, bids, rules, BY_TIME, "call", first_history_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerfold.contacts.duplicates import duplicate_groups
 from ledgerfold.contacts.intake import PERSON, convert_requests, insert_results, new_contacts
-from ledgerfold.jobs.increments import unseen
+from ledgerfold.jobs.increments import next_free_id, unseen
 from ledgerfold.operators.bloom import build_filter, probe_filter, words_for
 from ledgerfold.operators.constraints import require_valid
 from ledgerfold.operators.ids import assign_ids
@@ -21,10 +21,14 @@ from ledgerfold.sources.store import Draft, Release, Store
 
 def admit_requests(draft: Draft, inputs: Inputs, requests: DataFrame, comparison: str) -> None:
     """Answer each new request, append the contacts that it adds, and quarantine faulty requests as they came."""
-    requests = unseen(draft, requests, "request_id", "contact_answers")
     is_first = not draft.has("contacts")
     contacts = inputs.contacts if is_first else draft.read("contacts")
-    answers = draft.append("contact_answers", insert_results(contacts, requests, comparison))
+    requests, first_id = in_parallel(
+        inputs.spark,
+        partial(unseen, draft, requests, "request_id", "contact_answers"),
+        partial(next_free_id, draft, "contact_id", contacts),
+    )
+    answers = draft.append("contact_answers", insert_results(contacts, requests, comparison, first_id))
     added = contacts.unionByName(new_contacts(answers)) if is_first else new_contacts(answers)
     faults = answers.where("status IN ('missing_value', 'bad_date')").selectExpr("request_id", "status AS reason")
     in_parallel(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.frames import union_all
-from ledgerfold.operators.tables import insert_select
+from ledgerfold.operators.frames import conform, union_all
+from ledgerfold.operators.ids import highest_id
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft
 
@@ -29,9 +29,22 @@ def unseen(draft: Draft, rows: DataFrame, id_column: str, *logs: str) -> DataFra
     return materialize(rows.distinct().join(seen, id_column, "left_anti").select(*rows.columns))
 
 
+def next_free_id(draft: Draft, column: str, *tables: DataFrame) -> int:
+    """One above the largest id that the tables hold, or held in an earlier run; 1 if there has been none.
+
+    The store notes the largest so far, which lets the scans skip everything that was there last time.
+    """
+    note = f"largest_used_{column}"
+    known = draft.notes.get(note)
+    found = highest_id(column, *(table if known is None else table.where(F.col(column) > known) for table in tables))
+    if found is not None:
+        draft.notes[note] = found
+    return draft.notes.get(note, 0) + 1
+
+
 def adopt_new_rows(draft: Draft, name: str, master: DataFrame, key: str) -> None:
     """Add to a stored table the master rows that have appeared since it was written."""
     stored = draft.read(name)
-    new = master.join(stored, key, "left_anti")
-    if not new.isEmpty():
-        draft.upsert(name, insert_select(stored.limit(0), new), [key])
+    new_keys = materialize(master.select(key).join(stored, key, "left_anti"))
+    if not new_keys.isEmpty():
+        draft.upsert(name, conform(master.join(new_keys, key), dict(stored.dtypes)), [key])

@@ -9,13 +9,18 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.frames import union_all
 from ledgerfold.operators.timeline import Timeline
 
 
+def highest_id(column: str, *tables: DataFrame) -> int | None:
+    """The largest id in the tables, if they hold any."""
+    return union_all(table.select(column) for table in tables).agg(F.max(column)).first()[0]
+
+
 def next_id(column: str, *tables: DataFrame) -> int:
     """One above the largest id in the tables; 1 if they hold none."""
-    highest = [table.agg(F.max(column)).first()[0] for table in tables]
-    return max((value for value in highest if value is not None), default=0) + 1
+    return (highest_id(column, *tables) or 0) + 1
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, step: int = 1) -> DataFrame:

@@ -101,7 +101,7 @@ class Draft(Release):
         """Add rows to a table, creating it if need be, and return the added rows as written."""
         if not self.has(name):
             return self.replace(name, rows)
-        self._require_columns(name, rows)
+        self._require_fit(name, rows)
         if self.tables[name]["patches"]:
             self.replace(name, self.read(name))
         part = self._new_part(name)
@@ -113,15 +113,15 @@ class Draft(Release):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite rows by key; a row whose optional ``_deleted`` column is true removes its key.
 
-        Only the changed rows are written, as a patch, so a small batch does not rewrite a large table. The
-        table is rewritten once its patches become many.
+        ``rows`` has one row per key, and no key is null. Only these rows are written, as a patch, so a small batch
+        does not rewrite a large table. The table is rewritten once its patches become many.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.has(name):
             self.replace(name, rows.where(f"NOT {DELETED}").drop(DELETED))
             return
-        self._require_columns(name, rows.drop(DELETED))
+        self._require_fit(name, rows.drop(DELETED))
         table, patch = self.tables[name], self._new_part(name)
         rows.write.parquet(f"{self.folder}/{patch}")
         table.update(key=list(key), patches=[*table["patches"], patch])
@@ -152,7 +152,9 @@ class Draft(Release):
             table["parts"][-PARTS_PER_MERGE:] = [part]
             count //= PARTS_PER_MERGE
 
-    def _require_columns(self, name: str, rows: DataFrame) -> None:
+    def _require_fit(self, name: str, rows: DataFrame) -> None:
+        if self.tables[name]["options"]["format"] != "parquet":
+            raise ValueError(f"{name} is not a Parquet table and can only be replaced")
         stored = {field.name: field.dataType.simpleString() for field in self._schema(name)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from ledgerfold.jobs.increments import next_free_id
 from ledgerfold.session import in_parallel
 from ledgerfold.sources import store as stores
 from ledgerfold.sources.inputs import Inputs
@@ -90,6 +91,14 @@ def test_rows_of_another_shape_or_job_are_refused(spark, store):
         draft.expect(rules="trigger")
 
 
+def test_an_id_is_never_handed_out_again_once_it_has_been_seen(spark, store):
+    handed_out = []
+    for stored in [spark.range(0), spark.range(-5, -2), spark.range(8), spark.range(3)]:
+        with store.publish() as draft:
+            handed_out.append(next_free_id(draft, "id", stored))
+    assert handed_out == [1, -2, 8, 8]
+
+
 def test_strict_inputs_refuse_a_table_that_lacks_a_column(spark, tmp_path):
     spark.range(1).toDF("car_id").write.parquet(f"{tmp_path}/cars.parquet")
     with pytest.raises(ValueError, match="car_type"):
