@@ -48,6 +48,20 @@ def net_changes(before: DataFrame, after: DataFrame, audited: Audited = STAFF) -
     return images.where("NOT old <=> new").selectExpr(audited.key, op, *audited.side_by_side())
 
 
+def late_corrections(booked: DataFrame, corrected: DataFrame, audited: Audited = STAFF) -> DataFrame:
+    """The changes whose status or old values differ between two results of applying one feed in different orders."""
+    status = "coalesce(reason, 'applied')"
+    before = booked.selectExpr("change_id", f"{status} AS booked_status", "old AS booked_old")
+    both = corrected.selectExpr("change_id", audited.key, "op", f"{status} AS status", "old").join(before, "change_id")
+    values = (
+        f"{image}.{column} AS {image}_{field}"
+        for column, field in audited.fields.items()
+        for image in ("booked_old", "old")
+    )
+    differing = both.where("booked_status != status OR NOT booked_old <=> old")
+    return differing.selectExpr("change_id", audited.key, "op", "booked_status", "status", *values)
+
+
 def field_changes(trail: DataFrame, audited: Audited = STAFF) -> DataFrame:
     """Each field that an update really changed, as text. ``is_revert`` marks one that undoes the change before."""
     pairs = ", ".join(

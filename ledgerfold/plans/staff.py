@@ -136,6 +136,13 @@ def employee_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return history.net_changes(_merged(inputs, trail.BY_ARRIVAL), _merged(inputs, trail.BY_TIME))
 
 
+def audit_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that a log kept in arrival order has wrongly applied, skipped or given other old values."""
+    inputs = Inputs(spark, folder)
+    booked = trail.apply_changes(inputs.employees, inputs.changes, order=trail.BY_ARRIVAL)
+    return history.late_corrections(booked, trail.apply_changes(inputs.employees, inputs.changes))
+
+
 def audit_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each field that an update really changed, and whether that put the earlier value back."""
     return history.field_changes(trail_of_inputs(Inputs(spark, folder)))
