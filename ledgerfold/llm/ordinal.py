@@ -30,7 +30,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    features: SparseRows, ratings: np.ndarray, width: int, epochs: int = 12, rate: float = 2.0, penalty: float = 1e-4
+    features: SparseRows, ratings: np.ndarray, width: int, epochs: int = 12, rate: float = 2.0, penalty: float = 3e-5
 ) -> OrdinalModel:
     """Maximize the likelihood of at least one rating, with an L1 ``penalty`` per row on the ``width`` weights.
 

@@ -17,6 +17,9 @@ from ledgerfold.llm.samples import sample_features
 from ledgerfold.llm.texts import hash_strings, map_texts, split_words, struct_array
 
 FEATURE_BITS = 19
+STEM_LENGTH = 5
+# A single word is a small share of a text, so the weight of a telling one must be able to grow large.
+LEARNING_RATE = 6.0
 JUNK, TOXIC, CLEAN = range(3)
 
 
@@ -39,7 +42,7 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000)
     """
     graded = ratings.select("doc_id", F.col("grade").cast("double").alias("label")).where("NOT isnan(label)")
     examples, grades = sample_features(docs, graded, text_features, max_examples)
-    return fit_ordinal(examples, np.array(grades), 1 << FEATURE_BITS) if grades else None
+    return fit_ordinal(examples, np.array(grades), 1 << FEATURE_BITS, rate=LEARNING_RATE) if grades else None
 
 
 def grade_documents(
@@ -71,9 +74,10 @@ def grade_documents(
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Hash three traits of every word: its stem, its last two characters, and its case with whether it is an echo.
+    """Hash four traits of every word: its bare form, its stem, its ending, and its case with whether it is an echo.
 
-    A feature's value is the root of its share of the text's words, so that long and short texts look alike.
+    The stem is simply the first letters, which unites inflected forms in any language. A feature's value is the
+    root of its share of the text's words, so that long and short texts look alike.
     """
     words = split_words(texts)
     owners = words.owners()
@@ -81,9 +85,10 @@ def text_features(texts: pa.Array) -> SparseRows:
     is_echo[1:] = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
     cases = (pc.utf8_is_upper, pc.utf8_is_title, pc.utf8_is_lower)
     case = sum(test(words.distinct).to_numpy(False) * (2 << bit) for bit, test in enumerate(cases))
-    stems = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)
-    endings = pc.utf8_slice_codeunits(words.distinct, -2)
-    traits = [_bucket(stems, seed=1)[words.codes], _bucket(endings, seed=2)[words.codes], case[words.codes] + is_echo]
+    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)
+    spellings = [bare, pc.utf8_slice_codeunits(bare, 0, STEM_LENGTH), pc.utf8_slice_codeunits(words.distinct, -2)]
+    traits = [_bucket(spelling, seed)[words.codes] for seed, spelling in enumerate(spellings)]
+    traits.append(case[words.codes] + is_echo)
     cells, counts = np.unique(np.concatenate([owners << FEATURE_BITS | trait for trait in traits]), return_counts=True)
     rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
     values = np.sqrt(counts / np.diff(words.offsets)[rows])
