@@ -10,12 +10,27 @@ import pyarrow as pa
 
 STORED, DEFLATED = 0, 8
 
+
+class _Record(NamedTuple):
+    signature: bytes
+    layout: str
+
+    @property
+    def size(self) -> int:
+        return struct.calcsize(self.layout)
+
+    def read(self, data: bytes, at: int = 0) -> tuple:
+        if len(data) < at + self.size or not data.startswith(self.signature, at):
+            raise ValueError(f"a record with the signature {self.signature!r} is missing")
+        return struct.unpack_from(self.layout, data, at)[1:]
+
+
 # Signatures and layouts of the format's records. Fields that are not needed are skipped as padding.
-_END = b"PK\x05\x06", struct.Struct("<4s6xHIIH")
-_LOCATOR64 = b"PK\x06\x07", struct.Struct("<4s4xQ4x")
-_END64 = b"PK\x06\x06", struct.Struct("<4s28xQQQ")
-_CENTRAL = b"PK\x01\x02", struct.Struct("<4s4xHH8xIIHHH8xI")
-_LOCAL = b"PK\x03\x04", struct.Struct("<4s22xHH")
+_END = _Record(b"PK\x05\x06", "<4s6xHIIH")
+_LOCATOR64 = _Record(b"PK\x06\x07", "<4s4xQ4x")
+_END64 = _Record(b"PK\x06\x06", "<4s28xQQQ")
+_CENTRAL = _Record(b"PK\x01\x02", "<4s4xHH8xIIHHH8xI")
+_LOCAL = _Record(b"PK\x03\x04", "<4s22xHH")
 _ZIP64_EXTRA, _IN_ZIP64_EXTRA = 1, 0xFFFFFFFF
 _ENCRYPTED, _UTF8_NAME = 1, 1 << 11
 _MAX_COMMENT = 0xFFFF
@@ -36,33 +51,32 @@ def read_members(file: pa.NativeFile) -> Iterator[Member]:
     count, length, start = _locate_directory(file)
     directory, at = file.read_at(length, start), 0
     for _ in range(count):
-        flags, method, length, size, *widths, header = _fields(_CENTRAL, directory, at)
-        name_at = at + _CENTRAL[1].size
+        flags, method, length, size, *widths, header = _CENTRAL.read(directory, at)
+        name_at = at + _CENTRAL.size
         extra_at, at = name_at + widths[0], name_at + sum(widths)
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"the member {name} is encrypted")
         size, length, header = _widened([size, length, header], directory[extra_at : extra_at + widths[1]])
         # The local header repeats the name, but may have extra fields of another length.
-        local_widths = _fields(_LOCAL, file.read_at(_LOCAL[1].size, header))
-        yield Member(name, method, header + _LOCAL[1].size + sum(local_widths), length, size)
+        local_widths = _LOCAL.read(file.read_at(_LOCAL.size, header))
+        yield Member(name, method, header + _LOCAL.size + sum(local_widths), length, size)
 
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, int, int]:
     """The number of members, and the length and start of the central directory."""
-    signature, layout = _END
-    reach = min(file.size(), _LOCATOR64[1].size + layout.size + _MAX_COMMENT)
+    reach = min(file.size(), _LOCATOR64.size + _END.size + _MAX_COMMENT)
     tail = file.read_at(reach, file.size() - reach)
     # The file's comment may hold the signature too. The true record is the one whose comment ends the file.
-    at = tail.rfind(signature, 0, max(len(tail) - layout.size + len(signature), 0))
-    while at >= 0 and at + layout.size + _fields(_END, tail, at)[-1] != len(tail):
-        at = tail.rfind(signature, 0, at)
+    at = tail.rfind(_END.signature, 0, max(len(tail) - _END.size + len(_END.signature), 0))
+    while at >= 0 and at + _END.size + _END.read(tail, at)[-1] != len(tail):
+        at = tail.rfind(_END.signature, 0, at)
     if at < 0:
         raise ValueError("there is no end of a central directory")
-    locator = at - _LOCATOR64[1].size
-    if locator >= 0 and tail.startswith(_LOCATOR64[0], locator):
-        return _fields(_END64, file.read_at(_END64[1].size, *_fields(_LOCATOR64, tail, locator)))
-    return _fields(_END, tail, at)[:3]
+    locator = at - _LOCATOR64.size
+    if locator >= 0 and tail.startswith(_LOCATOR64.signature, locator):
+        return _END64.read(file.read_at(_END64.size, *_LOCATOR64.read(tail, locator)))
+    return _END.read(tail, at)[:3]
 
 
 def _widened(values: list[int], extra: bytes) -> list[int]:
@@ -74,10 +88,3 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
             return [next(wide) if value == _IN_ZIP64_EXTRA else value for value in values]
         extra = extra[4 + length :]
     return values
-
-
-def _fields(record: tuple[bytes, struct.Struct], data: bytes, at: int = 0) -> tuple:
-    signature, layout = record
-    if len(data) < at + layout.size or not data.startswith(signature, at):
-        raise ValueError(f"a record with the signature {signature!r} is missing")
-    return layout.unpack_from(data, at)[1:]
