@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -156,7 +157,7 @@ def write_packages(
 
 def _write_package(package: str, pages: Iterator[dict], limit: int, date: str) -> None:
     """Stream pages into a new package until they run out or it holds ``limit`` bytes."""
-    file_system, path = FileSystem.from_uri(package)
+    file_system, path = _located(package)
     file_system.create_dir(path.rpartition("/")[0])
     lines, offset, checksum = [], 0, hashlib.sha256()
     with file_system.open_output_stream(path, buffer_size=READ_BYTES) as stream, zipfile.ZipFile(stream, "w") as zipped:
@@ -183,9 +184,14 @@ def _resource(path: str, size: int, sha256: str) -> dict:
     return {"name": path.rpartition("/")[2], "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
 
 
+def _located(package: str) -> tuple[FileSystem, str]:
+    """Spark writes paths without escapes, which a URI needs."""
+    return FileSystem.from_uri(package if package.startswith("/") else quote(package, safe="/:@"))
+
+
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
-    file_system, path = FileSystem.from_uri(package)
+    file_system, path = _located(package)
     with file_system.open_input_file(path) as file:
         try:
             yield file
