@@ -45,6 +45,12 @@ class LanguageModel:
         trust = subwords / (subwords + self.half_trust_subwords) / self.temperature
         return _softmax(np.einsum("td,dl->tl", averages, self.output, dtype=float) * trust[:, None])
 
+    def narrowed(self) -> LanguageModel:
+        """An equivalent model with one dimension per language, if that is fewer. Averaging commutes with the output."""
+        if len(self.languages) >= len(self.output):
+            return self
+        return replace(self, embeddings=self.embeddings @ self.output, output=np.eye(len(self.languages)))
+
 
 def fit_language_model(
     docs: DataFrame, max_examples: int = 4_000, epochs: int = 5, rate: float = 2.0, precision: float = 0.99
@@ -76,6 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     one without a letter is ``und``, scores 0 and is rejected, and so is every text if there is no model. Every row,
     repeated or not, gives one row, whose other columns pass through unless a new one has the same name.
     """
+    model = model and model.narrowed()
 
     def identify(texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
