@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ledgerfold.auctions.resolve import BY_TIME, RECORDED, TOOK_LEAD
 from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.moments import micros_between
 from ledgerfold.jobs.bidding import resolve_inputs
-from ledgerfold.models.training import held_out, save_and_reload, term_flags
+from ledgerfold.models.training import MAX_ITERATIONS, held_out, save_and_reload
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import farthest, look_ahead, look_back, nearest, total
@@ -75,6 +76,15 @@ def lead_features(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
     return leads.selectExpr(*outcome, f"array({terms}) AS terms", _PRIOR)
 
 
+def fit_win_model(training: DataFrame) -> PipelineModel:
+    """Fit ``label`` by logistic regression until it converges. The bands allow few terms, and each gets a flag."""
+    flags = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
+    logistic = GeneralizedLinearRegression(
+        family="binomial", offsetCol="prior", regParam=0.002, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
+    return Pipeline(stages=[flags, logistic]).fit(training)
+
+
 def train_win_model(inputs: Inputs, store: Store) -> None:
     """Learn the chance that a leading bid is never overtaken, and give it for every bid that took the lead."""
     label = F.col("stood").cast("double").alias("label")
@@ -85,8 +95,7 @@ def train_win_model(inputs: Inputs, store: Store) -> None:
         if training.isEmpty():
             scored = rows.selectExpr("*", "double(NULL) AS chance")
         else:
-            logistic = GeneralizedLinearRegression(family="binomial", offsetCol="prior", regParam=0.002, maxIter=6)
-            model = save_and_reload(draft, Pipeline(stages=[term_flags("features"), logistic]).fit(training))
+            model = save_and_reload(draft, fit_win_model(training))
             scored = model.transform(rows).withColumnRenamed("prediction", "chance")
         predictions = draft.replace("predictions", scored.select("bid_id", "auction_id", "held_out", "stood", "chance"))
         tested = predictions.where("held_out AND chance IS NOT NULL").select("*", label)

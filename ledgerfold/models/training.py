@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.sources.store import Draft, Release
 
-VOCABULARY = 1000
+# Terms are hashed into many more flags than there are terms, within what a gradient may comfortably hold.
+FLAGS_PER_TERM, FLAG_BITS = 16, range(13, 23)
+# Fits stop once they have converged; this only ends one that never would.
+MAX_ITERATIONS = 1000
 REWEIGHTINGS = 2
 # The exponential of a prediction is finite and above zero between these.
 BOUNDED_PREDICTION = "greatest(-300D, least(300D, prediction))"
@@ -23,22 +26,23 @@ def held_out(id_column: str) -> str:
     return f"{id_column} % 5 = 0 AS held_out"
 
 
-def term_flags(output: str) -> CountVectorizer:
-    """The stage that turns ``terms`` into one flag for each of the most frequent ones. Unseen terms are ignored."""
-    return CountVectorizer(inputCol="terms", outputCol=output, vocabSize=VOCABULARY, binary=True)
+def term_flags(training: DataFrame, output: str) -> HashingTF:
+    """The stage that hashes every one of the ``terms``, however rare, to a flag."""
+    terms = training.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    bits = next((bits for bits in FLAG_BITS if 1 << bits >= FLAGS_PER_TERM * terms), FLAG_BITS[-1])
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=1 << bits, binary=True)
 
 
 def fit_robust_line(training: DataFrame, numbers: Sequence[str]) -> PipelineModel:
     """Fit ``label`` as a linear function of numeric columns and of ``terms``.
 
-    Each fit solves the normal equations in one pass over the rows. Refitting with weights that shrink as a
-    row's error grows keeps a few absurd labels from bending the line. Nothing is sampled, so the line does not
-    depend on how the rows are partitioned.
+    Refitting with weights that shrink as a row's error grows keeps a few absurd labels from bending the line.
+    Nothing is sampled, and each fit runs until it converges.
     """
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    encoder = Pipeline(stages=[term_flags("flags"), assembler]).fit(training)
+    encoder = PipelineModel([term_flags(training, "flags"), assembler])
     points = encoder.transform(training).select("features", "label").persist()
-    regression = LinearRegression(solver="normal", regParam=0.002, weightCol="weight")
+    regression = LinearRegression(solver="l-bfgs", regParam=0.002, weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-4)
     try:
         line = regression.fit(points.withColumn("weight", F.lit(1.0)))
         for _ in range(REWEIGHTINGS):

@@ -9,11 +9,12 @@ import pytest
 
 from ledgerfold.auctions.resolve import resolve_bids
 from ledgerfold.models.auction_price import listing_features, train_price_model
-from ledgerfold.models.bid_win import lead_features
-from ledgerfold.models.training import load_model
+from ledgerfold.models.bid_win import fit_win_model, lead_features
+from ledgerfold.models.training import fit_robust_line, load_model
 from ledgerfold.plans import predictions
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import INPUTS
+from ledgerfold.sources.scratch import materialize
 from tests.support import SqlResults, amount, at, read_rows, tuples, write_inputs
 
 PREDICTED = {
@@ -160,6 +161,21 @@ def test_a_published_model_prices_new_listings(spark, awkward, store):
     assert store.read("quality").first().held_out_rows > 0
 
 
+def test_a_word_rarer_than_thousands_of_others_changes_a_price(spark):
+    def listings(count, terms, label):
+        return spark.range(count).selectExpr(f"{terms} AS terms", f"{label}D AS label")
+
+    common = listings(15_000, "array(concat('word', id % 5000))", 1)
+    model = fit_robust_line(common.union(listings(2, "array('rarity')", 3)), [])
+    assert model.transform(listings(1, "array('rarity')", 0)).first().prediction > 2
+
+
+def test_the_win_model_converges(spark, data_dir):
+    inputs = Inputs(spark, str(data_dir / "sf0.01"))
+    leads = materialize(lead_features(resolve_bids(inputs.bids, inputs.auctions, inputs.tiers), inputs.tiers))
+    assert fit_win_model(leads.selectExpr("*", "double(stood) AS label")).stages[-1].summary.numIterations < 50
+
+
 def test_a_lead_is_described_without_later_bids(spark, awkward):
     inputs = Inputs(spark, awkward)
 
