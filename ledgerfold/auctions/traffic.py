@@ -14,8 +14,6 @@ from ledgerfold.operators.quantiles import ranked
 from ledgerfold.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The quantile sketch works on doubles, which hold every amount below this one to its last decimal.
-_EXACT_AS_DOUBLE = 10**11
 
 
 def first_and_last_bids(bids: DataFrame) -> DataFrame:
@@ -72,35 +70,20 @@ def active_bidders(bids: DataFrame, precision: int = 14) -> DataFrame:
     return summarize(days.selectExpr(periods, "sketch"), ["grain", "period_start"], bidder_estimate=estimate)
 
 
-def limit_quantiles(
-    bids: DataFrame, bidders: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of the positive limits per month and bidder rating, within ``1 / accuracy`` of their rank.
+def limit_quantiles(bids: DataFrame, bidders: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Quantiles of the positive limits per month and bidder rating. Each is a limit that occurs.
 
-    Each is a limit that occurs. The rare group whose estimate is too large for the sketch to carry exactly
-    is ranked in full instead.
+    A sketch would round large amounts to doubles. Instead the bids are counted by limit before the shuffle, and
+    only the distinct limits, which are far fewer, are put in order.
     """
     keys = ["month_start", "rating"]
     limits = bids.where("bid_limit > 0").select(
         "bid_id", "bidder_id", month_start("bid_time").alias("month_start"), "bid_limit"
     )
     rated = limits.distinct().join(bidders.select("bidder_id", "rating"), "bidder_id")
-    shares = ", ".join(map(str, quantiles.values()))
-    sketch = f"percentile_approx(CAST(bid_limit AS double), array({shares}), {accuracy})"
-    groups = materialize(summarize(rated, keys, bid_count="count(*)", estimates=sketch))
-    fits = f"array_max(estimates) < {_EXACT_AS_DOUBLE}"
-    estimates = (f"CAST(estimates[{at}] AS decimal(19,4)) AS {name}" for at, name in enumerate(quantiles))
-    estimated = groups.where(fits).selectExpr(*keys, "bid_count", *estimates)
-    oversized = groups.where(f"NOT {fits}").select(F.struct(*keys).alias("group"))
-    if oversized.isEmpty():
-        return estimated
-    rest = materialize(rated.join(oversized, F.struct(*keys) == F.col("group"), "left_semi"))
-    return estimated.union(_exact_quantiles(rest, keys, quantiles))
-
-
-def _exact_quantiles(bids: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    exact = {name: f"min(IF(rank >= {share} * size, bid_limit, NULL))" for name, share in quantiles.items()}
-    return summarize(ranked(bids, keys, "bid_limit", "bid_id"), keys, bid_count="count(*)", **exact)
+    counted = materialize(summarize(rated, [*keys, "bid_limit"], bids="count(*)"))
+    found = {name: f"min(IF(rank >= {share} * size, bid_limit, NULL))" for name, share in quantiles.items()}
+    return summarize(ranked(counted, keys, ["bid_limit"], F.col("bids")), keys, bid_count="max(size)", **found)
 
 
 def hot_keys(bids: DataFrame, share: float = 0.005) -> DataFrame:

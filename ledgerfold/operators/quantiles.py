@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.timeline import SLICE, Timeline
+from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import look_ahead, look_back, total
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
-    """The rows with a value, each with its ascending ``rank`` from 1 in its key and the key's ``size``."""
-    rows = rows.where(f"{value} IS NOT NULL").select(*keys, value, row_id)
-    timeline = Timeline.of(rows, keys, (value, row_id))
-    counted = look_back(timeline.sliced(rows), timeline, _below=total(F.lit(1)))
-    counted = look_ahead(counted, timeline, _above=total(F.lit(1))).fillna(0, ["_below", "_above"]).drop(SLICE)
-    return counted.selectExpr(*rows.columns, "_below + 1 AS rank", "_below + _above + 1 AS size")
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``rank``, the weight of the key's rows up to this one in the unique ``order``, and ``size``, that of all."""
+    timeline = Timeline.of(rows, keys, order)
+    counted = look_back(timeline.sliced(rows), timeline, _below=total(weight))
+    counted = look_ahead(counted, timeline, _above=total(weight)).fillna(0, ["_below", "_above"])
+    rank = F.col("_below") + weight
+    return counted.select(*rows.columns, rank.alias("rank"), (rank + F.col("_above")).alias("size"))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
     """Each key's ``size`` and median; with an even number of values, the mean of the middle two."""
-    middle = ranked(rows, keys, value, row_id).where("2 * rank BETWEEN size AND size + 2")
+    present = rows.where(f"{value} IS NOT NULL").select(*keys, value, row_id)
+    middle = ranked(present, keys, [value, row_id], F.lit(1)).where("2 * rank BETWEEN size AND size + 2")
     return middle.groupBy(*keys).agg(F.max("size").alias("size"), F.avg(value).alias(name))
