@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import attach
-from ledgerfold.sources.scratch import materialize
+from ledgerfold.sources.scratch import Succession, materialize
 
 ITERATIONS_PER_TABLE = 5
 
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     links = edges.where(f"{one} != {other}").selectExpr(
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
-    links = materialize(links.distinct())
+    passes = Succession()
+    links = passes.advance(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 
@@ -67,12 +68,13 @@ def page_rank(arrows: DataFrame, source: str, target: str, iterations: int = 20,
     flows = materialize(_flows(weighted, spreading, damping))
     scores = spreading.selectExpr(f"stack(2, node, 1D / {size}, NULL, spread / {size}) AS (node, score)")
     scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
+    passes = Succession()
     for done in range(1, iterations + 1):
         # As in attach, the packed key lets Spark split a hot node. It also matches the pool's null.
         moved = flows.join(scores, F.expr("struct(source AS id) = struct(node AS id)"))
         scores = moved.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * score) AS score"))
         if done % ITERATIONS_PER_TABLE == 0:
-            scores = materialize(scores)
+            scores = passes.advance(scores)
     return nodes.join(scores, "node")
 
 

@@ -57,7 +57,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     filters down and plan joins from the true size. It lasts until the enclosing :func:`scratch_scope` ends or,
     outside one, as long as the application.
     """
-    folder, made = TransientFolder(rows.sparkSession, shared_folder(rows.sparkSession)), _scope.get()
+    return write_and_read(rows, f"{_scoped_folder(rows.sparkSession).path}/rows")
+
+
+class Succession:
+    """The tables of an iteration, each of which is needed only until the next one is written."""
+
+    def __init__(self):
+        self._latest: TransientFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`, and discard the table that the previous call returned."""
+        superseded, self._latest = self._latest, _scoped_folder(rows.sparkSession)
+        written = write_and_read(rows, f"{self._latest.path}/rows")
+        if superseded:
+            superseded.discard()
+        return written
+
+
+def _scoped_folder(spark: SparkSession) -> TransientFolder:
+    folder, made = TransientFolder(spark, shared_folder(spark)), _scope.get()
     if made is not None:
         made.append(folder)
-    return write_and_read(rows, f"{folder.path}/rows")
+    return folder
