@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from ledgerfold.contacts.names import BUCKET, OVER_BUCKET, match_name, shared_buckets
 from ledgerfold.operators.frames import summarize, union_all
+from ledgerfold.operators.graphs import connected_components
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.sources.scratch import materialize
 
@@ -26,7 +28,8 @@ def admit_unlike(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     named = requests.withColumn("name", match_name())
     # Whatever happens to the first request for a name, later ones for that name are duplicates.
     firsts = summarize(named, ["date_of_birth", "name"], request_id="min(request_id)")
-    stored = contacts.where("date_of_birth IS NOT NULL").select("date_of_birth", match_name().alias("name")).distinct()
+    stored = contacts.join(keys_of(requests, ["date_of_birth"]), "date_of_birth", "left_semi")
+    stored = stored.select("date_of_birth", match_name().alias("name")).distinct()
     names = materialize(firsts.unionByName(stored, allowMissingColumns=True))
     claims = shared_buckets(names).selectExpr("*", f"bool_or(request_id IS NULL) {OVER_BUCKET} AS is_stored")
     claims = materialize(claims.where("request_id IS NOT NULL"))
@@ -36,22 +39,25 @@ def admit_unlike(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     return union_all([unrivalled, *_winners(contested)])
 
 
-def _winners(claims: DataFrame) -> Iterator[DataFrame]:
+def _winners(claims: DataFrame) -> list[DataFrame]:
     """The requests that share no bucket with an earlier admitted one, in several parts.
 
-    A birth date is settled in order by one task. Of a hot date, each pass settles only the earliest slice that
-    way, and also admits every request that is first in all of its buckets, which decides most of the others.
+    A birth date is settled in order by one task. A hot date is first thinned out by admitting every request that is
+    first in all of its buckets. What is still open falls into groups of rivals, and a task settles each of those.
     """
-    while True:
-        claims = materialize(claims)
-        timeline = Timeline.of(claims, ["date_of_birth"], ["request_id"])
-        if not timeline.cuts:
-            yield _winners_in_order(claims)
-            return
-        winners = materialize(_winners_in_order(timeline.heads(claims)).union(_first_everywhere(claims)).distinct())
-        yield winners
-        taken = claims.join(winners, "request_id").select(*BUCKET)
-        claims = claims.join(claims.join(taken, BUCKET), "request_id", "left_anti")
+    claims = materialize(claims)
+    timeline = Timeline.of(claims, ["date_of_birth"], ["request_id"])
+    by_date = _winners_in_order(claims.where(~timeline.is_hot()), "unix_date(date_of_birth)")
+    if not timeline.cuts:
+        return [by_date]
+    claims = claims.where(timeline.is_hot())
+    unopposed = materialize(_first_everywhere(claims))
+    taken = claims.join(unopposed, "request_id").select(*BUCKET)
+    claims = materialize(claims.join(claims.join(taken, BUCKET), "request_id", "left_anti"))
+    rivalries = claims.selectExpr("request_id", f"min(request_id) {OVER_BUCKET} AS rival")
+    groups = connected_components(rivalries, "request_id", "rival").withColumnRenamed("node", "request_id")
+    grouped = claims.join(groups, "request_id", "left")
+    return [by_date, unopposed, _winners_in_order(grouped, "coalesce(component, request_id)")]
 
 
 def _first_everywhere(claims: DataFrame) -> DataFrame:
@@ -59,9 +65,10 @@ def _first_everywhere(claims: DataFrame) -> DataFrame:
     return summarize(ranked, ["request_id"], wins="bool_and(is_first)").where("wins").select("request_id")
 
 
-def _winners_in_order(claims: DataFrame) -> DataFrame:
-    in_order = claims.repartition("date_of_birth").sortWithinPartitions("date_of_birth", "request_id")
-    plain = in_order.selectExpr("unix_date(date_of_birth) AS day", "request_id", "gap", "rest")
+def _winners_in_order(claims: DataFrame, group: str) -> DataFrame:
+    """Settle each group of claims, given as SQL, by itself. A group has one birth date and shares no bucket."""
+    plain = claims.selectExpr(f"{group} AS group", "request_id", "gap", "rest")
+    plain = plain.repartition("group").sortWithinPartitions("group", "request_id")
     return plain.mapInArrow(_admit_in_order, "request_id bigint")
 
 
@@ -69,9 +76,9 @@ def _admit_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
     def admitted() -> Iterator[int]:
-        for _, of_date in groupby(rows, key=itemgetter(0)):
+        for _, of_group in groupby(rows, key=itemgetter(0)):
             taken = set()
-            for request_id, claims in groupby(of_date, key=itemgetter(1)):
+            for request_id, claims in groupby(of_group, key=itemgetter(1)):
                 buckets = {claim[2:] for claim in claims}
                 if taken.isdisjoint(buckets):
                     taken |= buckets

@@ -13,26 +13,29 @@ A hot key is cut into slices that run in parallel, each from a seed of its own.
 3. Slices whose entry state has not been tried are tried again, until the chain is exact from end to end.
 
 Guesses decide only how many passes are needed, never the result. A machine that forgets its distant past
-needs two or three. At worst, each pass settles one more slice of every key.
+needs two or three. If guessing stops helping, the key's remaining slices are tried as a relay: one task streams
+their narrow events and hands each slice's exit to the next. That always settles them, and it finds only states,
+so the rows of the result are still made in parallel.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerfold.operators import fold_tasks
-from ledgerfold.operators.fold_tasks import IS_EVENT, Machine
+from ledgerfold.operators.fold_tasks import IS_EVENT, RELAY, Machine
 from ledgerfold.operators.timeline import SLICE, Timeline, shuffle_partitions
-from ledgerfold.sources.scratch import materialize
+from ledgerfold.sources.scratch import Succession, materialize
 
-ALWAYS_WIDE_PASSES = 4
-NARROW_PASS_SLICES = 8
+# Guessing gets the first number of passes, and up to the second while each pass halves the unsettled slices.
+MIN_GUESSES, MAX_GUESSES = 3, 6
 
 
 def fold(
@@ -94,7 +97,7 @@ def _arranged(
     together = events.withColumn(IS_EVENT, F.lit(True)).unionByName(seed_rows, allowMissingColumns=True)
     if SLICE in groups:
         # Slices are dealt out in turn, since hashing would put several of these large groups in one task.
-        turn = F.coalesce(F.shiftright(SLICE, 1), F.hash(*groups))
+        turn = F.coalesce(F.shiftright(RELAY if RELAY in groups else SLICE, 1), F.hash(*groups))
         together = together.repartitionById(shuffle_partitions(events.sparkSession), turn)
     else:
         together = together.repartition(*groups)
@@ -113,21 +116,35 @@ def _settle(hot: DataFrame, seeds: DataFrame, timeline: Timeline, machine: Machi
     key = F.struct(*timeline.keys).alias("key")
     # One row per slice, and a timeline bounds their number.
     slices = seeds.select(key, "entry").join(F.broadcast(hot.select(key, SLICE).distinct()), "key")
-    slices = materialize(slices.selectExpr("*", "entry AS exit", "CAST(NULL AS binary) AS trials", "true AS due"))
-    try_slices = partial(fold_tasks.try_slices, machine, timeline.order)
-    for next_pass in itertools.count(2):
-        due = slices.where("due")
-        numbers = ", ".join(str(number) for (number,) in due.select(SLICE).collect())
-        if not numbers:
+    passes, due_before = Succession(), 0
+    slices = passes.advance(slices.selectExpr("*", "entry AS exit", "CAST(NULL AS binary) AS trials", "true AS due"))
+    for done in itertools.count():
+        relays = {number: number for (number,) in slices.where("due").select(SLICE).collect()}
+        if not relays:
             return slices
-        arranged = _arranged(events.where(f"{SLICE} IN ({numbers})"), due, [SLICE], timeline.order, machine)
-        trials = _map_batches(arranged, try_slices, StructType().add(SLICE, "integer").add("trial", "binary"))
-        # Where guessing keeps failing, passes over all slices become rarer, which bounds the wasted work.
-        is_wide = next_pass <= ALWAYS_WIDE_PASSES or next_pass.bit_count() == 1
-        slices = materialize(_chained(slices, trials, machine, None if is_wide else NARROW_PASS_SLICES))
+        is_stuck = done >= MAX_GUESSES or (done >= MIN_GUESSES and 2 * len(relays) > due_before)
+        due_before = len(relays)
+        if is_stuck:
+            first_due = F.min(F.when(F.col("due"), F.col(SLICE))).over(Window.partitionBy("key").orderBy(SLICE))
+            relays = dict(slices.select(SLICE, first_due.alias(RELAY)).dropna().collect())
+        slices = passes.advance(_chained(slices, _trials(events, slices, relays, timeline, machine), machine))
 
 
-def _chained(slices: DataFrame, trials: DataFrame, machine: Machine, most_due: int | None) -> DataFrame:
+def _trials(
+    events: DataFrame, slices: DataFrame, relays: Mapping[int, int], timeline: Timeline, machine: Machine
+) -> DataFrame:
+    """Try the slices in ``relays``. Each is mapped to the first of the consecutive slices that it is run with."""
+    listed = json.dumps([relays.get(number) for number in range(max(relays) + 1)])
+    relay = F.get(F.from_json(F.lit(listed), "array<int>"), SLICE)
+    events, seeds = (
+        rows.where(f"{SLICE} IN ({', '.join(map(str, relays))})").withColumn(RELAY, relay) for rows in (events, slices)
+    )
+    arranged = _arranged(events, seeds, [RELAY, SLICE], timeline.order, machine)
+    result = StructType().add(SLICE, "integer").add("trial", "binary")
+    return _map_batches(arranged, partial(fold_tasks.try_slices, machine, timeline.order), result)
+
+
+def _chained(slices: DataFrame, trials: DataFrame, machine: Machine) -> DataFrame:
     """The slices after a pass. A group holds one row per slice of a key, not the key's events."""
     by_key = slices.join(trials, SLICE, "left").groupBy("key")
-    return by_key.applyInArrow(lambda table: fold_tasks.chain_trials(machine, most_due, table), slices.schema)
+    return by_key.applyInArrow(lambda table: fold_tasks.chain_trials(machine, table), slices.schema)

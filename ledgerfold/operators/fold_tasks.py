@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from ledgerfold.operators.timeline import SLICE
 
 IS_EVENT = "_is_event"
+RELAY = "_relay"
 TRIALS_KEPT = 4
 
 Batches = Iterable[pa.RecordBatch]
@@ -187,22 +188,24 @@ def _trial(machine: Machine, entry: tuple, events: Iterable[tuple]) -> tuple[tup
 
 
 def try_slices(machine: Machine, order: Sequence[str], batches: Batches) -> Batches:
-    """Turn sorted slices, each led by its seed, into one trial each."""
+    """Turn sorted slices, each led by its seed, into one trial each. Within a relay, only the first seed counts."""
     entries = deque()
 
-    def numbered_events(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+    def numbered_events(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
         entries.extend(_seeds(machine, batch))
-        return zip(_to_python(batch[SLICE]), _tuples(batch[name] for name in machine.inputs))
+        return zip(_tuples([batch[RELAY], batch[SLICE]]), _tuples(batch[name] for name in machine.inputs))
 
     all_rows = chain.from_iterable(numbered_events(batch) for batch, _ in _without_copies([SLICE], order, batches))
-    for number, rows in groupby(all_rows, key=itemgetter(0)):
-        events = map(itemgetter(1), rows)
+    handed_on = None
+    for (relay, number), rows in groupby(all_rows, key=itemgetter(0)):
+        events, seed = map(itemgetter(1), rows), entries.popleft()
         next(events)
-        trial = pickle.dumps(_trial(machine, entries.popleft(), events))
+        entry, handed_on, excerpt = _trial(machine, seed if number == relay else handed_on, events)
+        trial = pickle.dumps((entry, handed_on, excerpt))
         yield pa.record_batch({SLICE: pa.array([number], pa.int32()), "trial": pa.array([trial], pa.binary())})
 
 
-def chain_trials(machine: Machine, most_due: int | None, slices: pa.Table) -> pa.Table:
+def chain_trials(machine: Machine, slices: pa.Table) -> pa.Table:
     """Chain one key's slices: give each its entry and exit, and mark those that are due for another trial."""
     slices = slices.sort_by(SLICE)
     entries = slices["entry"].combine_chunks()
@@ -223,6 +226,5 @@ def chain_trials(machine: Machine, most_due: int | None, slices: pa.Table) -> pa
 
     fields = [_field(states, position, field.type) for position, field in enumerate(entries.type)]
     borders = pa.StructArray.from_arrays(fields, fields=list(entries.type))
-    due = np.array(untried) & (np.cumsum(untried) <= (most_due or len(untried)))
-    chained = {"entry": borders[:-1], "exit": borders[1:], "trials": pa.array(kept, pa.binary()), "due": due}
+    chained = {"entry": borders[:-1], "exit": borders[1:], "trials": pa.array(kept, pa.binary()), "due": untried}
     return pa.table({"key": slices["key"], SLICE: slices[SLICE]} | chained)

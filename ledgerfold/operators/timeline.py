@@ -104,10 +104,6 @@ class Timeline:
         number = F.expr(f"2 * _passed + IF({own_cut}, 0, 1) AS {SLICE}")
         return self._searched(rows).select(*rows.columns, number)
 
-    def heads(self, rows: DataFrame) -> DataFrame:
-        """The rows that no other slice precedes: those of whole keys, and of each hot key's first slice."""
-        return self.sliced(rows).where(f"coalesce({SLICE}, 1) & 1 = 1").drop(SLICE)
-
     def ranged(self, rows: DataFrame, name: str) -> DataFrame:
         """For a timeline without keys, add the column ``name``: how many cuts lie at or before the row."""
         if not self.cuts:

@@ -10,7 +10,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.rules import RULE_SETS
+from ledgerfold.operators import fold as folding
 from ledgerfold.operators import fold_tasks
+from ledgerfold.operators import timeline as timelines
 from ledgerfold.operators.fold import final_states, fold
 from ledgerfold.operators.timeline import Timeline
 from tests.support import tuples
@@ -91,6 +93,18 @@ def test_a_hot_key_is_spread_over_tasks_and_folded_exactly(spark, tiny_tasks, pa
     assert largest_slice < 3000 / 6
 
 
+@pytest.mark.parametrize("tasks", [8, 40])
+def test_the_passes_over_a_creeping_key_do_not_grow_with_its_slices(spark, tiny_tasks, monkeypatch, tasks):
+    passes, chained = [], folding._chained
+    monkeypatch.setattr(folding, "_chained", lambda *given: passes.append(1) or chained(*given))
+    monkeypatch.setattr(timelines, "task_count", lambda _: tasks)
+    events = [(place % 2, place, 70, place, 97) for place in range(9000)]
+    rows, seeds = spark.createDataFrame(events, EVENTS), spark.createDataFrame([(0, *UNOPENED), (1, *UNOPENED)], SEEDS)
+    timeline = Timeline.of(rows, ["key"], ["place"])
+    assert tuples(final_states(rows, seeds, timeline, MACHINE)) == looped(events, range(2))[1]
+    assert len(timeline.cuts) > tasks and len(passes) <= 5
+
+
 def test_only_masses_of_copies_are_merged_ahead_of_the_fold(spark, tiny_tasks):
     hot_key = spark.range(9000).selectExpr("0 AS key", "id AS place")
     hot_row = hot_key.selectExpr("key", "least(place, 6000) AS place")
