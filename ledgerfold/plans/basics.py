@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from ledgerfold.sources.schemas import FEEDS, FILLUP_LOG, Table
 from ledgerfold.sources.scratch import materialize
 
 
-def _limits_in_order(spark: SparkSession, folder: str) -> tuple[DataFrame, Timeline]:
-    bids = Inputs(spark, folder).bids.where("auction_id IS NOT NULL").select(
-        "bid_id", "auction_id", "bid_time", "bid_limit"
-    )
-    return bids.distinct(), Timeline.of(bids, ["auction_id"], BY_TIME)
+def _with_earlier_limit(spark: SparkSession, folder: str, look: Callable[..., DataFrame], name: str) -> DataFrame:
+    """Each distinct bid with what ``look`` finds before it in its auction; null for a bid that names none."""
+    bids = Inputs(spark, folder).bids.select("bid_id", "auction_id", "bid_time", "bid_limit")
+    placed = bids.where("auction_id IS NOT NULL")
+    found = look(placed.distinct(), Timeline.of(placed, ["auction_id"], BY_TIME), "bid_limit", name)
+    return found.unionByName(bids.where("auction_id IS NULL").distinct(), allowMissingColumns=True)
 
 
 def project(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +109,12 @@ def agg_group_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct bid with the limit of the bid before it in its auction."""
-    return windows.previous_value(*_limits_in_order(spark, folder), "bid_limit", "previous_limit")
+    return _with_earlier_limit(spark, folder, windows.previous_value, "previous_limit")
 
 
 def window_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct bid with the limit of its auction's earliest bid, unless it is that bid."""
-    return windows.first_prior(*_limits_in_order(spark, folder), "bid_limit", "first_limit")
+    return _with_earlier_limit(spark, folder, windows.first_prior, "first_limit")
 
 
 def window_last_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT *, lag(bid_limit) OVER (PARTITION BY auction_id ORDER BY bid_time, bid_id) AS previous_limit
-FROM (SELECT DISTINCT bid_id, auction_id, bid_time, bid_limit FROM bids WHERE auction_id IS NOT NULL)
+SELECT *, IF(auction_id IS NULL, NULL, lag(bid_limit) OVER in_order) AS previous_limit
+FROM (SELECT DISTINCT bid_id, auction_id, bid_time, bid_limit FROM bids)
+WINDOW in_order AS (PARTITION BY auction_id ORDER BY bid_time, bid_id)
