@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import summarize
-from ledgerfold.operators.joins import attach
+from ledgerfold.operators.joins import attach, keys_of
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import DELETED
 
@@ -28,7 +28,7 @@ def session_changes(sessions: DataFrame | None, fresh: DataFrame, seen: DataFram
     """The sessions that fresh bids begin or extend, and, marked ``_deleted``, those that they supersede.
 
     ``sessions`` are those known so far, at least of the bidders who have ``fresh`` bids. ``seen`` holds all
-    distinct bids, the fresh ones included, each with its ``bid_date``.
+    distinct bids, the fresh ones included, each with its ``bid_date`` and best sorted by it.
     """
     pieces = summarize(
         fresh.where("bidder_id IS NOT NULL").selectExpr("*", f"{_slot('bid_time')} AS slot"),
@@ -47,7 +47,9 @@ def session_changes(sessions: DataFrame | None, fresh: DataFrame, seen: DataFram
     changed = merged.where("begins").select(*SESSION_KEY, "session_end", "bid_count", "auction_count")
     recounted = _with_auction_count(changed.where("auction_count IS NULL").drop("auction_count"), seen)
     current = changed.where("auction_count IS NOT NULL").union(recounted).withColumn(DELETED, F.lit(False))
-    superseded = merged.where("NOT begins").selectExpr("bidder_id", "since AS session_start", f"true AS {DELETED}")
+    # A known session that starts with the one which absorbs it has the same key, and is simply overwritten.
+    superseded = merged.where("since != session_start")
+    superseded = superseded.selectExpr("bidder_id", "since AS session_start", f"true AS {DELETED}")
     return current.unionByName(superseded, allowMissingColumns=True)
 
 
@@ -78,9 +80,11 @@ def _merge(pieces: DataFrame) -> DataFrame:
 
 def _with_auction_count(sessions: DataFrame, seen: DataFrame) -> DataFrame:
     slots = f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
-    # A literal date lets the Parquet scan skip the older bids, which a bound on the time itself would not.
-    earliest = sessions.agg(F.min("session_start").cast("date").cast("string")).first()[0]
-    recent = seen.where(F.col("bid_date") >= F.lit(earliest).cast("date"))
+    # Literal dates, which the calendar bounds, let the Parquet scan skip the bids of all other days.
+    days = sessions.selectExpr("explode(sequence(unix_date(date(session_start)), unix_date(date(session_end)))) AS day")
+    dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days.distinct().collect())
+    recent = seen.where(f"bid_date IN ({dates})" if dates else "false")
+    recent = recent.join(keys_of(sessions, ["bidder_id"]), "bidder_id", "left_semi")
     visits = recent.selectExpr("bidder_id", f"{_slot('bid_time')} AS slot", "auction_id")
     placed = attach(visits, sessions.selectExpr("*", slots), ["bidder_id", "slot"], "inner")
     return summarize(placed, sessions.columns, auction_count="count(DISTINCT auction_id)")
