@@ -15,40 +15,66 @@ from ledgerfold.jobs.fuel import update_cars
 from ledgerfold.operators.constraints import IntegrityError
 from ledgerfold.operators.frames import literal_rows, summarize, union_all
 from ledgerfold.session import in_parallel
-from ledgerfold.sources import schemas
+from ledgerfold.sources import files, schemas
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.store import Store
 
 
 @dataclass(frozen=True)
 class _Load:
-    """A feed's job, and for each table in which it leaves the feed's rows, SQL for their status."""
+    """A feed's job, the other tables that it reads, and SQL for the status of the feed's rows in each result."""
 
     feed: schemas.Table
+    masters: tuple[schemas.Table, ...]
     job: Callable[[Inputs, Store], None]
     statuses: Mapping[str, str]
 
 
 _LOADS = (
-    _Load(schemas.BIDS, resolve_all, {"resolved_bids": "outcome"}),
-    _Load(schemas.FILLUPS, update_cars, {"fillup_log": "'accepted'", "fillup_rejects": "reason"}),
-    _Load(schemas.EMPLOYEE_CHANGES, merge_changes, {"audit_log": "'applied'", "change_rejects": "reason"}),
-    _Load(schemas.CONTACT_REQUESTS, take_in_contacts, {"contact_answers": "status"}),
+    _Load(
+        schemas.BIDS, (schemas.AUCTIONS, schemas.BIDDERS, schemas.BID_TIERS), resolve_all, {"resolved_bids": "outcome"}
+    ),
+    _Load(
+        schemas.FILLUPS,
+        (schemas.CARS, schemas.FUEL_GRADES),
+        update_cars,
+        {"fillup_log": "'accepted'", "fillup_rejects": "reason"},
+    ),
+    _Load(
+        schemas.EMPLOYEE_CHANGES,
+        (schemas.EMPLOYEES,),
+        merge_changes,
+        {"audit_log": "'applied'", "change_rejects": "reason"},
+    ),
+    _Load(schemas.CONTACT_REQUESTS, (schemas.CONTACTS,), take_in_contacts, {"contact_answers": "status"}),
 )
 
 
-def _run_and_count(inputs: Inputs, folder: str, run: int, load: _Load) -> DataFrame:
-    store, feed = Store(inputs.spark, f"{folder}/{load.feed.name}"), inputs.read(load.feed)
-    all_rows = feed.count()
+def _finish_load(inputs: Inputs, store: Store, run: int, load: _Load) -> None:
+    """Run a load unless this run has finished it on the same files. An attempt on other files is first taken back."""
+    given = files.fingerprint(inputs.spark, [inputs.path(table) for table in (load.feed, *load.masters)])
+    last = store.current()
+    is_restart = last.notes.get("run") == run
+    if not is_restart or last.notes["input_files"] != given:
+        start = store.release(last.notes["started_from"]) if is_restart else last
+        with store.publish() as draft:
+            attempt = {"run": run, "input_files": given, "started_from": start.number, "finished": False}
+            draft.tables, draft.notes = start.tables, start.notes | attempt
+    elif last.notes["finished"]:
+        return
+    load.job(inputs, store)
+    with store.publish() as draft:
+        draft.notes["finished"] = True
 
-    def finish_load() -> None:
-        finished = f"run {run} over {all_rows} rows"
-        if store.current().notes.get("finished") != finished:
-            load.job(inputs, store)
-            with store.publish() as draft:
-                draft.notes["finished"] = finished
 
-    _, originals = in_parallel(inputs.spark, finish_load, feed.select(load.feed.id).distinct().count)
+def _run_and_count(inputs: Inputs, folder: str, run: int, load: _Load) -> DataFrame:
+    store, feed = Store(inputs.spark, f"{folder}/{load.feed.name}"), inputs.read(load.feed)
+    _, all_rows, originals = in_parallel(
+        inputs.spark,
+        partial(_finish_load, inputs, store, run, load),
+        feed.count,
+        feed.select(load.feed.id).distinct().count,
+    )
     written = store.current()
     rows = [
         written.read(name).selectExpr(f"{status} AS status", "1L AS weight") for name, status in load.statuses.items()
@@ -61,8 +87,8 @@ def _run_and_count(inputs: Inputs, folder: str, run: int, load: _Load) -> DataFr
 def run_all(inputs: Inputs, store: Store) -> None:
     """Run all four loads, each in a store named after its feed, and publish a report of their rows by status.
 
-    The loads are independent: if one fails the others still finish, and a restart runs only what is left. The
-    report is withheld unless the written tables and the repeats add up to each feed.
+    The loads are independent: if one fails the others still finish, and a restart runs only what is left or
+    has had its input corrected. The report is withheld unless the written tables and the repeats add up to each feed.
     """
     with store.publish() as draft:
         draft.expect(job="run-all")

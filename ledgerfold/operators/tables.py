@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.frames import conform, empty, literal_rows
-from ledgerfold.operators.joins import attach
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.sources.schemas import Table
 from ledgerfold.sources.store import Draft
 
@@ -44,12 +44,11 @@ def insert_values(table: DataFrame, values: Sequence[Sequence], columns: Sequenc
 def first_absent(rows: DataFrame, table: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """The unique ``arrival`` id of the first row for each key that the table lacks. Keys must not be null.
 
-    The table is looked up among the rows, not the other way, so that a small batch can be broadcast and a large
-    table need not be shuffled.
+    The table's matching keys are picked out first, so that a small batch does not make Spark shuffle a large table.
     """
     firsts = rows.groupBy(*keys).agg(F.min(arrival).alias(arrival))
-    present = attach(table.select(*keys), firsts, keys, "inner").select(arrival).distinct()
-    return firsts.select(arrival).join(present, arrival, "left_anti")
+    present = table.select(*keys).join(keys_of(rows, keys), list(keys), "left_semi").distinct()
+    return firsts.join(present, list(keys), "left_anti").select(arrival)
 
 
 def update_where(table: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The path of the last file in a folder, in name order, that has the suffix."""
-    file_system, location = _locate(spark, f"{folder}/*{suffix}")
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of all data files at the paths. No file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ class Inputs:
     """The tables in an input folder.
 
     Spark reads a column that the files lack as null. With ``strict``, such a table is refused instead, at
-    the cost of opening one of its files first.
+    the cost of opening one of its files first. A table in ``substitutes`` is taken from there, not from the folder.
     """
 
     spark: SparkSession
     folder: str
     strict: bool = False
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
     _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     tiers = _declared(schemas.BID_TIERS)
@@ -40,9 +42,15 @@ class Inputs:
     contacts = _declared(schemas.CONTACTS)
     requests = _declared(schemas.CONTACT_REQUESTS)
 
+    def path(self, table: Table) -> str:
+        """Where a table's file or files lie."""
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
         """Every row of a table, in its declared columns and types."""
-        path = f"{self.folder}/{table.name}.parquet"
+        if table.name in self.substitutes:
+            return self.substitutes[table.name].select(*table.columns)
+        path = self.path(table)
         if self.strict and table.name not in self._checked:
             missing = sorted(set(table.columns) - set(self.spark.read.parquet(path).columns))
             if missing:

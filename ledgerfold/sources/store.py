@@ -11,7 +11,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -24,6 +24,7 @@ from ledgerfold.sources.scratch import scratch_folder, scratch_scope, write_and_
 
 DELETED = "_deleted"
 MAX_PATCHES = 8
+REWRITE_SHARE = 0.25
 PARTS_PER_MERGE = 32
 
 _log = logging.getLogger(__name__)
@@ -35,9 +36,9 @@ class Release:
     def __init__(self, spark: SparkSession, folder: str, number: int, tables: dict, notes: dict):
         self.spark, self.folder, self.number, self.tables, self.notes = spark, folder, number, tables, notes
 
-    def has(self, name: str) -> bool:
-        """Whether the table exists."""
-        return name in self.tables
+    def has(self, name: str, column: str | None = None) -> bool:
+        """Whether the table exists and, if one is named, has the column."""
+        return name in self.tables and (column is None or column in self._schema(name).names)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold the table, patches aside."""
@@ -56,15 +57,7 @@ class Release:
         base = picked(self.spark.read.schema(schema).load(self.paths(name), **table["options"]))
         if not table["patches"]:
             return base
-        reader = self.spark.read.schema(self._schema(name).add(DELETED, "boolean"))
-        patches = [
-            reader.parquet(f"{self.folder}/{patch}").selectExpr("*", f"{age} AS _age")
-            for age, patch in enumerate(reversed(table["patches"]))
-        ]
-        patched = newest = picked(reduce(DataFrame.union, patches))
-        if len(patches) > 1:
-            place = F.row_number().over(Window.partitionBy(*table["key"]).orderBy("_age"))
-            newest = patched.withColumn("_place", place).where("_place = 1")
+        patched, newest = self._read_patches(name, table["patches"], picked)
         kept = base.join(patched, table["key"], "left_anti")
         return newest.where(f"NOT {DELETED}").select(*schema.names).unionByName(kept)
 
@@ -82,6 +75,21 @@ class Release:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def _read_patches(
+        self, name: str, patches: Sequence[str], picked: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame, DataFrame]:
+        """All picked rows of some patches, and the newest one of each key."""
+        reader = self.spark.read.schema(self._schema(name).add(DELETED, "boolean"))
+        aged = (
+            reader.parquet(f"{self.folder}/{patch}").selectExpr("*", f"{age} AS _age")
+            for age, patch in enumerate(reversed(patches))
+        )
+        patched = newest = picked(reduce(DataFrame.union, aged))
+        if len(patches) > 1:
+            place = F.row_number().over(Window.partitionBy(*self.tables[name]["key"]).orderBy("_age"))
+            newest = patched.withColumn("_place", place).where("_place = 1")
+        return patched, newest.drop("_age", "_place")
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
@@ -113,8 +121,8 @@ class Draft(Release):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite rows by key; a row whose optional ``_deleted`` column is true removes its key.
 
-        ``rows`` has one row per key, and no key is null. Only these rows are written, as a patch, so a small batch
-        does not rewrite a large table. The table is rewritten once its patches become many.
+        Only these rows are written, as a patch, so a small batch does not rewrite a large table. No key may be
+        null, and a patch with two rows for one key is refused.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -122,11 +130,11 @@ class Draft(Release):
             self.replace(name, rows.where(f"NOT {DELETED}").drop(DELETED))
             return
         self._require_fit(name, rows.drop(DELETED))
-        table, patch = self.tables[name], self._new_part(name)
-        rows.write.parquet(f"{self.folder}/{patch}")
-        table.update(key=list(key), patches=[*table["patches"], patch])
+        table = self.tables[name]
+        table["key"] = list(key)
+        self._add_patch(name, rows)
         if len(table["patches"]) > MAX_PATCHES:
-            self.replace(name, self.read(name))
+            self._merge_patches(name)
 
     def expect(self, **settings: str) -> None:
         """Record the settings that the store is kept under, and refuse a later run that uses others."""
@@ -142,6 +150,33 @@ class Draft(Release):
     def _new_part(self, name: str) -> str:
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
+    def _add_patch(self, name: str, rows: DataFrame) -> None:
+        table, patch = self.tables[name], self._new_part(name)
+        by_key = write_and_read(rows, f"{self.folder}/{patch}").groupBy(*table["key"]).count()
+        keys, most = by_key.agg(F.count("*"), F.max("count")).first()
+        if keys and most > 1:
+            raise ValueError(f"a patch of {name} has several rows for one value of {table['key']}")
+        table["patches"].append(patch)
+        table.setdefault("patch_rows", {})[patch] = keys
+
+    def _merge_patches(self, name: str) -> None:
+        """Rewrite the table if its patches are a real share of it. Else merge the newest, small ones.
+
+        A patch is left alone while it outweighs all later ones, so a row is rewritten only a few times.
+        """
+        table = self.tables[name]
+        sizes = [table["patch_rows"].get(patch, 0) for patch in table["patches"]]
+        if "base_rows" not in table:
+            table["base_rows"] = self.spark.read.schema(self._schema(name)).parquet(*self.paths(name)).count()
+        if sum(sizes) >= REWRITE_SHARE * table["base_rows"]:
+            self.replace(name, self.read(name))
+            return
+        first = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        _, merged = self._read_patches(name, table["patches"][first:])
+        table["patches"] = table["patches"][:first]
+        table["patch_rows"] = dict(zip(table["patches"], sizes))
+        self._add_patch(name, merged)
+
     def _merge_small_parts(self, name: str) -> None:
         """Merge every few appends into one part, every few of those into one, and so on, so that parts stay few."""
         table = self.tables[name]
@@ -165,6 +200,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -172,11 +208,24 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def current(self) -> Release:
-        """The latest release. It stays as it is, whatever is published afterwards."""
-        manifest = files.last_file(self.spark, f"{self.folder}/_releases", ".json")
-        if manifest is None:
+        """The latest release. It stays as it is, whatever is published afterwards.
+
+        Releases are numbered without gaps, so it is found by a few probes, and the history is never listed.
+        """
+        number, stride = self._last_seen, 1
+        while stride:
+            if files.exists(self.spark, self._manifest(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = number
+        return self.release(number)
+
+    def release(self, number: int) -> Release:
+        """A release by its number; 0 is the empty store."""
+        if number == 0:
             return Release(self.spark, self.folder, 0, {}, {})
-        return Release(self.spark, self.folder, **json.loads(files.read_text(self.spark, manifest)))
+        return Release(self.spark, self.folder, **json.loads(files.read_text(self.spark, self._manifest(number))))
 
     def read(self, name: str) -> DataFrame:
         """A table of the latest release."""
@@ -193,7 +242,8 @@ class Store:
         with scratch_scope():
             yield draft
         manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
-        files.create_text(
-            self.spark, f"{self.folder}/_releases/{draft.number:08d}.json", json.dumps(manifest, indent=1)
-        )
+        files.create_text(self.spark, self._manifest(draft.number), json.dumps(manifest, indent=1))
         _log.info("published release %d of %s with %s", draft.number, self.folder, ", ".join(sorted(draft.tables)))
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.folder}/_releases/{number:08d}.json"

@@ -8,9 +8,10 @@ import pytest
 
 from ledgerfold.jobs.increments import next_free_id
 from ledgerfold.session import in_parallel
+from ledgerfold.sources import files
 from ledgerfold.sources import store as stores
 from ledgerfold.sources.inputs import Inputs
-from ledgerfold.sources.scratch import materialize, shared_folder
+from ledgerfold.sources.scratch import Succession, materialize, shared_folder
 from tests.support import tuples
 
 
@@ -69,6 +70,37 @@ def test_upserts_are_patches_until_they_become_many(spark, store, monkeypatch):
     assert patches == [0, 1, 2, 0, 1]
 
 
+def test_tiny_batches_never_rewrite_a_large_table_or_a_large_patch(spark, store):
+    with store.publish() as draft:
+        for size in (10_000, 500):
+            draft.upsert("state", spark.range(size).selectExpr("id", f"{size}L AS value"), ["id"])
+    before = store.current().tables["state"]
+    for number in range(20):
+        with store.publish() as draft:
+            row = spark.range(1).selectExpr(f"{number % 10}L AS id", f"{number}L AS value", f"{number} = 12 AS _deleted")
+            draft.upsert("state", row, ["id"])
+    after = store.current().tables["state"]
+    assert (after["parts"], after["patches"][0]) == (before["parts"], before["patches"][0])
+    assert len(after["patches"]) <= stores.MAX_PATCHES
+    assert tuples(store.read("state").where("id IN (1, 2, 3, 10, 500)")) == [(1, 11), (3, 13), (10, 500), (500, 10_000)]
+
+
+def test_a_patch_with_two_rows_for_one_key_is_refused(spark, store):
+    with pytest.raises(ValueError, match="several rows"), store.publish() as draft:
+        draft.upsert("state", spark.range(3), ["id"])
+        draft.upsert("state", spark.range(1).union(spark.range(2)), ["id"])
+
+
+def test_the_latest_release_is_found_with_few_probes(spark, store, monkeypatch):
+    for _ in range(100):
+        with store.publish():
+            pass
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    assert store.current().number == 100 and len(probes) <= 3
+    assert stores.Store(spark, store.folder).current().number == 100 and len(probes) < 30
+
+
 def test_many_appends_leave_few_parts(spark, store, monkeypatch):
     monkeypatch.setattr(stores, "PARTS_PER_MERGE", 2)
     parts = []
@@ -118,6 +150,13 @@ def test_intermediate_tables_of_a_release_are_gone_once_it_is_published(spark, s
     assert outside.count() == store.read("state").count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    passes = Succession()
+    first = passes.advance(spark.range(3))
+    assert passes.advance(first.union(first)).count() == 6
+    assert not any(Path(urlparse(path).path).exists() for path in first.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
