@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED, VALID
 from ledgerfold.operators.frames import summarize
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import farthest, highest, look_back, nearest
 from ledgerfold.sources.scratch import materialize
@@ -39,26 +40,17 @@ def prior_limits(resolved: DataFrame) -> DataFrame:
     )
 
 
-def compare_rules(by_procedure: DataFrame, by_trigger: DataFrame) -> DataFrame:
-    """For each opened auction, its final state under both rule sets and where they first disagree."""
-    procedure = by_procedure.selectExpr("auction_id", *BY_TIME, f"{_RESULT} AS by_procedure")
-    both = procedure.join(by_trigger.selectExpr("bid_id", f"{_RESULT} AS by_trigger"), "bid_id")
+def compare_rules(both: DataFrame) -> DataFrame:
+    """For each opened auction in bids resolved under both rule sets, its final states and where they first differ."""
+    states = "struct(procedure_price, procedure_leader_id, trigger_price, trigger_leader_id)"
     auctions = summarize(
-        both.where("by_procedure.leader_id IS NOT NULL"),
+        both.where("procedure_leader_id IS NOT NULL"),
         ["auction_id"],
-        final="max_by(struct(by_procedure, by_trigger), struct(bid_time, bid_id))",
-        differing_bids="count_if(by_procedure != by_trigger)",
-        first_differing_bid_id="min(IF(by_procedure != by_trigger, struct(bid_time, bid_id), NULL)).bid_id",
-    )
-    return auctions.selectExpr(
-        "auction_id",
-        "final.by_procedure.price AS procedure_price",
-        "final.by_procedure.leader_id AS procedure_leader_id",
-        "final.by_trigger.price AS trigger_price",
-        "final.by_trigger.leader_id AS trigger_leader_id",
-        "differing_bids",
-        "first_differing_bid_id",
+        final=f"max_by({states}, struct(bid_time, bid_id))",
+        differing_bids="count_if(differs)",
+        first_differing_bid_id="min(IF(differs, struct(bid_time, bid_id), NULL)).bid_id",
     )
+    return auctions.select("auction_id", "final.*", "differing_bids", "first_differing_bid_id")
 
 
 def compare_prices(current: DataFrame, proposed: DataFrame) -> DataFrame:
@@ -69,21 +61,25 @@ def compare_prices(current: DataFrame, proposed: DataFrame) -> DataFrame:
     return changed.selectExpr("*", "new_price - price AS price_change")
 
 
-def late_corrections(booked: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The bids whose result changes once back-dated bids are put in their place in time.
+def disordered_bookings(booked: DataFrame) -> DataFrame:
+    """The bids of the auctions in which one ``is_late``: a bid that arrived before it there is dated after it.
 
-    ``booked``, resolved by arrival, should be a stored table. A bid ``is_late`` if one that arrived before it
-    in the same auction is dated after it.
+    ``booked`` should be a stored table, and so is the result.
     """
-    arrivals = booked.selectExpr("auction_id", *BY_TIME, f"{_RESULT} AS booked")
-    arrivals = look_back(
-        arrivals, Timeline.of(arrivals, ["auction_id"], BY_ARRIVAL), seen_until=highest(F.col("bid_time"))
-    )
+    placed = booked.where("auction_id IS NOT NULL")
+    seen = look_back(placed, Timeline.of(placed, ["auction_id"], BY_ARRIVAL), seen_until=highest(F.col("bid_time")))
+    flagged = materialize(seen.selectExpr(*booked.columns, "(seen_until > bid_time) IS TRUE AS is_late"))
+    return materialize(flagged.join(keys_of(flagged.where("is_late"), ["auction_id"]), "auction_id", "left_semi"))
+
+
+def late_corrections(booked: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The :func:`disordered_bookings` whose result changes once back-dated bids are put in their place in time."""
+    arrivals = booked.selectExpr("auction_id", "bid_id", "is_late", f"{_RESULT} AS booked")
     both = arrivals.join(corrected.selectExpr("bid_id", f"{_RESULT} AS corrected"), "bid_id")
     return both.where("booked != corrected").selectExpr(
         "bid_id",
         "auction_id",
-        "(seen_until > bid_time) IS TRUE AS is_late",
+        "is_late",
         "booked.outcome AS booked_outcome",
         "booked.leader_id AS booked_leader_id",
         "booked.price AS booked_price",

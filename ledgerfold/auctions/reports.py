@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.auctions.resolve import BY_TIME, HANDOVER, RECORDED, VALID
+from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.moments import micros_between, month_start
 from ledgerfold.operators.frames import flag_rows, summarize
 from ledgerfold.operators.joins import attach
@@ -118,18 +119,21 @@ def anomalies(resolved: DataFrame) -> DataFrame:
     return flag_rows(resolved, "flag", flags).select("bid_id", "flag", "auction_id", "bidder_id", "bid_limit", "price")
 
 
-def frozen_auctions(resolved: DataFrame) -> DataFrame:
-    """The auctions in which higher bids were rolled back, because the leader's limit has no usable increment.
+def frozen_auctions(resolved: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The auctions whose leader's limit has no increment, with the higher bids that were rolled back so far, if any.
 
     Under the procedure rules such a lead can never be taken, so these auctions need a tier or a decision by hand.
+    For the same reason, any such lead is the auction's final one.
     """
+    led = tier_bands(tiers).attach(resolved.where("leader_id IS NOT NULL"), "leader_limit", {"step": "bid_increment"})
+    refused = "FILTER (WHERE outcome = 'rolled_back' AND bid_limit > leader_limit)"
     return summarize(
-        resolved.where("outcome = 'rolled_back' AND bid_limit > leader_limit"),
+        led.where("step IS NULL"),
         ["auction_id", "leader_id", "leader_limit"],
-        refused_bids="count(*)",
-        refused_bidders="count(DISTINCT bidder_id)",
-        first_refused_at="min(bid_time)",
-        top_refused_limit="max(bid_limit)",
+        refused_bids=f"count(*) {refused}",
+        refused_bidders=f"count(DISTINCT bidder_id) {refused}",
+        first_refused_at=f"min(bid_time) {refused}",
+        top_refused_limit=f"max(bid_limit) {refused}",
     )
 
 

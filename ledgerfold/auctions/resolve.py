@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.auctions.rules import RULE_SETS, RuleSet
+from ledgerfold.auctions.rules import DIFFERS, RULE_SETS, SIDE_BY_SIDE, RuleSet
 from ledgerfold.auctions.tiers import tier_bands
 from ledgerfold.functions.money import money_text
 from ledgerfold.operators.bands import Bands
@@ -94,6 +94,21 @@ def price_auctions(
     return states.selectExpr("auction_id", _VISIBLE_PRICE, "leader_id", *rule_set.limits)
 
 
+def resolve_under_both(bids: DataFrame, auctions: DataFrame, tiers: DataFrame, bidders: DataFrame) -> DataFrame:
+    """Take the bids by time under both rule sets in a single fold.
+
+    Each bid gets ``<rules>_leader_id`` and ``<rules>_price`` after it, and ``differs`` if these or its outcome do.
+    """
+    rule_sets = RULE_SETS["procedure"], RULE_SETS["trigger"]
+    entries, seeds, timeline = _prepare(bids, auctions, tiers, bidders, None, rule_sets[0], BY_TIME)
+    # An unopened auction remembers no limit under either rule set.
+    seeds = conform(seeds, {**dict(seeds.dtypes), **dict.fromkeys(rule_sets[1].limits, MONEY)})
+    seeds = seeds.select("auction_id", *(field for rule_set in rule_sets for field in rule_set.machine.state))
+    shown = {name: name for name in SIDE_BY_SIDE.state if name.endswith(("leader_id", "price"))}
+    folded = fold(entries, seeds.toDF("auction_id", *SIDE_BY_SIDE.state), timeline, SIDE_BY_SIDE, {}, shown)
+    return folded.selectExpr(*bids.columns, *shown, f"endswith(outcome, '{DIFFERS}') AS differs")
+
+
 def _prepare(
     bids: DataFrame,
     auctions: DataFrame,
@@ -173,7 +188,7 @@ def prune_bids(resolved: DataFrame, rules: str = "procedure") -> DataFrame:
     return resolved.where(remains).select(*BIDS.columns)
 
 
-def bid_messages(resolved: DataFrame) -> DataFrame:
+def bid_messages(resolved: DataFrame, *carried: str) -> DataFrame:
     """The reply to each bid under the procedure rules. Failures other than an unknown auction get none."""
     limit = money_text(F.col("bid_limit"))
     # A new leader is told the limit that was beaten, not the new price.
@@ -188,4 +203,4 @@ def bid_messages(resolved: DataFrame) -> DataFrame:
         "outcome = 'unknown_auction'": F.lit("Error: invalid auction id"),
     }
     message = F.coalesce(*(F.when(F.expr(condition), reply) for condition, reply in replies.items()))
-    return resolved.select("bid_id", "bidder_id", "outcome", message.alias("message"))
+    return resolved.select(*carried, "bid_id", "bidder_id", "outcome", message.alias("message"))

@@ -15,6 +15,7 @@ from ledgerfold.operators.fold_tasks import Machine
 
 OPEN, TAKEOVER, NEAR_TIE, RAISE, INVALID = "open", "takeover", "near_tie", "raise", "invalid"
 ROLLED_BACK, EXCLUDED = "rolled_back", "excluded"
+DIFFERS = " but not under the trigger rules"
 
 # The first amount that no longer fits decimal(19,4).
 _OVERFLOW = 10**19
@@ -104,3 +105,22 @@ RULE_SETS = {
         increment="pending_increment",
     ),
 }
+
+_PROCEDURE_FIELDS = len(RULE_SETS["procedure"].machine.state)
+
+
+def _side_by_side_step(state: tuple, bid: tuple) -> tuple[str, tuple]:
+    """Both steps on one joint state. The outcome is the procedure's, marked if a bidder could tell them apart."""
+    outcome, by_procedure = procedure_step(state[:_PROCEDURE_FIELDS], bid)
+    other_outcome, by_trigger = trigger_step(state[_PROCEDURE_FIELDS:], bid)
+    following = by_procedure + by_trigger
+    agree = outcome == other_outcome and by_procedure[:2] == by_trigger[:2]
+    return outcome if agree else outcome + DIFFERS, state if following == state else following
+
+
+SIDE_BY_SIDE = Machine(
+    _side_by_side_step,
+    RULE_SETS["procedure"].machine.inputs,
+    tuple(f"{rules}_{field}" for rules, rule_set in RULE_SETS.items() for field in rule_set.machine.state),
+    memory=16,
+)

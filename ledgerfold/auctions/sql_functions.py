@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerfold.sources.schemas import MONEY
+from ledgerfold.operators.frames import conform
+from ledgerfold.sources.schemas import MONEY, PRICED_AUCTIONS
+from ledgerfold.sources.store import Release
 
 
 def _of_auction(column: str) -> str:
@@ -20,23 +22,38 @@ _FUNCTIONS = {
     f"is_valid_bid(amount {MONEY}, auction bigint) RETURNS boolean": f"(amount > {_of_auction('price')}) IS TRUE",
     f"is_high_bid(amount {MONEY}, auction bigint) RETURNS boolean": f"(amount > {_of_auction('leader_limit')}) IS TRUE",
 }
-MAX_TIERS = 256
 
 
-def _increment(tiers: DataFrame) -> str:
-    """The tiers are written into the function, since a subquery on a range would compare every row with each."""
-    listed = tiers.select("low_amount", "high_amount", "bid_increment").take(MAX_TIERS + 1)
-    if len(listed) > MAX_TIERS:
-        raise ValueError(f"a SQL function holds at most {MAX_TIERS} tiers; use lookups.with_increment for more")
-    if not listed:
-        return "NULL"
-    matches = " + ".join(f"int(amount BETWEEN {low} AND {high})" for low, high, _ in listed)
-    cases = " ".join(f"WHEN amount BETWEEN {low} AND {high} THEN {increment}" for low, high, increment in listed)
-    return f"IF({matches} = 1, CASE {cases} END, NULL)"
+def _cell(amount: str) -> str:
+    """SQL for a number that rises with an amount, by one for every 0.4% or so. All money has under 18,000 cells."""
+    return f"floor(256 * signum({amount}) * log1p(abs(double({amount}))))"
 
 
-def register_functions(auctions: DataFrame, tiers: DataFrame) -> None:
-    """Define the lookups in the session, over auctions that were priced under the procedure rules."""
+# Each tier is listed in the cells that it touches, so an amount is joined to its few neighbours and not to all tiers.
+_INCREMENT = f"""(
+    SELECT IF(count(*) = 1, max(bid_increment), NULL) FROM quoted_tiers
+    WHERE cell = {_cell("amount")} AND low_amount <= amount AND amount <= high_amount)"""
+
+
+def register_functions(auctions: DataFrame, tiers: DataFrame | None) -> None:
+    """Define the lookups in the session, over auctions that were priced under the procedure rules.
+
+    There may be any number of tiers. Without a tier table, ``bid_increment`` is left out.
+    """
+    functions = dict(_FUNCTIONS)
     auctions.createOrReplaceTempView("quoted_auctions")
-    for signature, body in {f"bid_increment(amount {MONEY}) RETURNS {MONEY}": _increment(tiers), **_FUNCTIONS}.items():
+    if tiers is not None:
+        cells = f"explode(sequence({_cell('low_amount')}, {_cell('high_amount')})) AS cell"
+        tiers.where("low_amount <= high_amount").selectExpr("*", cells).createOrReplaceTempView("quoted_tiers")
+        functions[f"bid_increment(amount {MONEY}) RETURNS {MONEY}"] = _INCREMENT
+    for signature, body in functions.items():
         auctions.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def query_release(release: Release, statement: str) -> DataFrame:
+    """Run SQL on a release's tables by name and, if it has auctions under the procedure rules, with the lookups."""
+    release.create_views()
+    if release.has("auctions") and release.notes.get("rules", "procedure") == "procedure":
+        auctions = conform(release.read("auctions"), {**PRICED_AUCTIONS.columns, "leader_limit": MONEY})
+        register_functions(auctions, release.read("bid_tiers") if release.has("bid_tiers") else None)
+    return release.spark.sql(statement)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.audit.trail import BY_TIME, STAFF, Audited, apply_changes, merged_table
+from ledgerfold.audit.trail import BY_TIME, OP_BETWEEN_IMAGES, STAFF, Audited, apply_changes, merged_table
 from ledgerfold.functions.moments import moment
 from ledgerfold.operators.timeline import Timeline
 from ledgerfold.operators.windows import look_ahead, look_back, nearest, total
@@ -44,8 +44,8 @@ def net_changes(before: DataFrame, after: DataFrame, audited: Audited = STAFF) -
     """The fewest inserts, updates and deletes that turn one snapshot of a table into another."""
     old = before.selectExpr(audited.key, f"{audited.image} AS old")
     images = old.join(after.selectExpr(audited.key, f"{audited.image} AS new"), audited.key, "full")
-    op = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS op"
-    return images.where("NOT old <=> new").selectExpr(audited.key, op, *audited.side_by_side())
+    differing = images.where("NOT old <=> new")
+    return differing.selectExpr(audited.key, f"{OP_BETWEEN_IMAGES} AS op", *audited.side_by_side())
 
 
 def late_corrections(booked: DataFrame, corrected: DataFrame, audited: Audited = STAFF) -> DataFrame:

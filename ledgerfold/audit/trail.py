@@ -18,6 +18,7 @@ from ledgerfold.sources.schemas import EMPLOYEE_CHANGES, EMPLOYEES, Table
 BY_TIME = ("edited_time", "change_id")
 BY_ARRIVAL = ("change_id",)
 APPLIED = "reason IS NULL"
+OP_BETWEEN_IMAGES = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
 LOGIN_WIDTH = EMPLOYEE_CHANGES.widths["edited_by"]
 
 _MISPLACED = """

@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.auctions.rules import RULE_SETS
+from ledgerfold.auctions.sql_functions import query_release
 from ledgerfold.contacts.intake import COMPARISONS
-from ledgerfold.jobs import audit, bid_log, bidding, contacts, fuel, reconcile, setup
+from ledgerfold.jobs import audit, bid_log, bidding, bookings, contacts, fuel, reconcile, setup
 from ledgerfold.models import auction_price, bid_win, fuel_use, segments
 from ledgerfold.plans.catalog import named_queries
 from ledgerfold.session import build_session
@@ -26,12 +27,14 @@ JOBS = {
     "submit-calls": bid_log.submit_calls,
     "load-bid-log": bid_log.load_bid_log,
     "resolve-bids": bidding.resolve_all,
-    "run-calls": bidding.run_calls,
+    "run-bids": bookings.run_bids,
+    "run-calls": bookings.run_calls,
     "correct-late-bids": bidding.correct_late_bids,
     "set-up-fuel": setup.set_up_fuel_store,
     "load-fillups": fuel.load_fillups,
     "update-cars": fuel.update_cars,
     "merge-changes": audit.merge_changes,
+    "undo-login": audit.undo_login,
     "write-versions": audit.write_versions,
     "restore-employees": audit.restore_employees,
     "export-audit-log": audit.export_log,
@@ -50,6 +53,8 @@ _JOB_OPTIONS = {
     "rules": {"choices": list(RULE_SETS), "help": "the set of bidding rules"},
     "tables": {"choices": bidding.TABLES, "nargs": "+", "help": "the tables to publish"},
     "comparison": {"choices": list(COMPARISONS), "help": "how names are compared"},
+    "login": {"help": "the login whose changes are taken back"},
+    "user": {"help": "the login under which the repair is audited"},
     "at": {"type": datetime.fromisoformat, "help": "the moment, such as 2025-07-01T00:00"},
     "start": {"type": int, "help": "the first id"},
     "step": {"type": int, "help": "the distance between ids"},
@@ -87,8 +92,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Store(spark, arguments.store).current().create_views()
-    _deliver(spark.sql(arguments.statement), arguments.output)
+    _deliver(query_release(Store(spark, arguments.store).current(), arguments.statement), arguments.output)
 
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -131,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in named_queries().items():
         queries.add_parser(name, parents=[source, result], help=_summary(function))
 
-    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on the tables that a job has published")
+    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL, with the auction lookups, on a store")
     sql.set_defaults(act=_sql)
     sql.add_argument("statement")
     sql.add_argument("--store", required=True, help="the job's output folder")

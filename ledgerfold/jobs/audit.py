@@ -7,12 +7,25 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerfold.audit import history
-from ledgerfold.audit.trail import BY_TIME, apply_changes, audit_trail, last_changes, merged_table, skipped_changes
+from ledgerfold.audit.trail import (
+    BY_TIME,
+    STAFF,
+    apply_changes,
+    audit_trail,
+    last_changes,
+    merged_table,
+    skipped_changes,
+)
+from ledgerfold.audit.undo import plan_undo
 from ledgerfold.functions.arrays import EXACT_JSON
+from ledgerfold.functions.stamps import stamp_time, stamp_user
+from ledgerfold.functions.text import caseless
 from ledgerfold.jobs.increments import unseen
 from ledgerfold.operators.constraints import require_valid
+from ledgerfold.operators.frames import conform
 from ledgerfold.operators.ids import assign_ids
 from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
@@ -58,6 +71,34 @@ def merge_changes(inputs: Inputs, store: Store) -> None:
         log_changes(draft, inputs, inputs.changes, BY_TIME)
 
 
+def undo_login(inputs: Inputs, store: Store, login: str, user: str | None = None, at: datetime | None = None) -> None:
+    """Take back the changes of a login that nobody else's follow, and audit the repair as ``user`` and ``at``.
+
+    It works in the store of :func:`merge_changes`, which it runs first if that is empty. The repair's audit rows
+    have no change id. ``undo_report`` gets a row per employee, who is then not repaired again for the same changes.
+    """
+    if not store.current().has("audit_log"):
+        merge_changes(inputs, store)
+    with store.publish() as draft:
+        draft.expect(job="merge-changes")
+        # An earlier repair is someone else's work, whoever ran it.
+        trail = draft.read("audit_log").withColumn("edited_by", F.expr("IF(change_id IS NULL, NULL, edited_by)"))
+        planned = plan_undo(trail, login).withColumn("login", caseless(F.lit(login)))
+        if draft.has("undo_report"):
+            case = "struct(login, employee_id, undone_changes + kept_changes AS changes)"
+            settled = draft.read("undo_report").selectExpr(f"{case} AS settled")
+            planned = planned.join(settled, F.expr(f"{case} = settled"), "left_anti")
+        repairs = draft.append("undo_report", stamp_time(stamp_user(planned, "edited_by", user), "edited_time", at))
+        repairs = repairs.where("op IS NOT NULL")
+        logged = conform(repairs.selectExpr("*", *STAFF.side_by_side()), dict(trail.dtypes))
+        marks = ("bigint(NULL) AS last_change_id", "edited_time AS changed_at", f"op = 'delete' AS {DELETED}")
+        in_parallel(
+            inputs.spark,
+            partial(draft.append, "audit_log", logged),
+            partial(draft.upsert, "employees", repairs.selectExpr("employee_id", "new.*", *marks), EMPLOYEES.key),
+        )
+
+
 def write_versions(inputs: Inputs, store: Store) -> None:
     """Publish every version of every employee with its period of validity."""
     with store.publish() as draft:

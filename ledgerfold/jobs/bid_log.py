@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 
 from ledgerfold.auctions.calls import submit_bids
 from ledgerfold.jobs.increments import next_free_id, unseen
-from ledgerfold.operators.constraints import refused, screen
+from ledgerfold.jobs.setup import with_own_masters
+from ledgerfold.operators.constraints import refuse_taken_keys, refused, screen
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.ids import next_id
-from ledgerfold.operators.joins import flag_known
+from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
-from ledgerfold.sources.schemas import BID_LOG
+from ledgerfold.sources.schemas import BID_LOG, BIDS
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Store
 
 
-def number_new_calls(draft: Draft, inputs: Inputs, log: str) -> DataFrame:
+def number_new_calls(draft: Draft, inputs: Inputs, calls: DataFrame, log: str) -> DataFrame:
     """The calls that ``log`` does not hold yet, as bids with ids above all that are in use."""
     logged = [draft.read(log)] if draft.has(log) else []
     calls, first_id = in_parallel(
         inputs.spark,
-        partial(unseen, draft, inputs.calls, "call_id", log),
+        partial(unseen, draft, calls, "call_id", log),
         partial(next_free_id, draft, "bid_id", inputs.bids, *logged),
     )
+    draft.notes.setdefault("first_call_bid_id", first_id)
     return submit_bids(calls, first_id)
 
 
@@ -36,14 +38,20 @@ def submit_calls(inputs: Inputs, store: Store) -> None:
     """Give each new call the next bid id and append it to the bid log, before any validation."""
     with store.publish() as draft:
         draft.expect(job="submit-calls")
-        draft.append("bid_log", number_new_calls(draft, inputs, "bid_log"))
+        _extend_log(draft, number_new_calls(draft, inputs, inputs.calls, "bid_log"), "call_id")
+
+
+def _extend_log(draft: Draft, bids: DataFrame, origin: str) -> None:
+    """Append bids with a column for their ``origin``, which the empty log that set-up creates first has to gain."""
+    write = draft.append if draft.has("bid_log", origin) else draft.replace
+    write("bid_log", bids)
 
 
 def append_load(store: Store, load_no: int, bids: DataFrame, parents: Mapping[str, DataFrame] | None) -> None:
     """Append a numbered load to the bid log, once. Without ``parents``, auctions and bidders go unchecked.
 
-    Key and required values are always enforced. ``bid_log_rejects`` gets each refused row with its ``reason``
-    and the number of its ``copies`` that were refused.
+    Key and required values are always enforced: of different sound rows with one id, the earliest is logged.
+    ``bid_log_rejects`` gets each refused row with its ``reason`` and the number of its ``copies`` that were refused.
     """
     if load_no <= store.current().notes.get("last_load", 0):
         return
@@ -51,13 +59,9 @@ def append_load(store: Store, load_no: int, bids: DataFrame, parents: Mapping[st
         draft.expect(job="load-bid-log")
         draft.notes["last_load"] = load_no
         rows = summarize(bids, list(BID_LOG.columns), copies="count(*)").withColumn("load_no", F.lit(load_no))
-        judged = screen(rows, BID_LOG, parents)
-        if draft.has("bid_log"):
-            flagged = flag_known(judged, draft.read("bid_log"), "bid_id", "is_logged")
-            judged = flagged.selectExpr(
-                *rows.columns, "coalesce(reason, IF(is_logged, 'duplicate_key', NULL)) AS reason"
-            )
-        judged = materialize(judged)
+        screened = screen(rows, BID_LOG, parents).withColumn("place", F.struct("bid_time", *BIDS.required))
+        logged = draft.read("bid_log", only=keys_of(bids, BID_LOG.key)) if draft.has("bid_log") else None
+        judged = materialize(refuse_taken_keys(screened, BID_LOG.key, "place", logged).drop("place"))
         rejects = judged.where("reason IS NOT NULL OR copies > 1").withColumns(
             {
                 "copies": F.expr("IF(reason IS NULL, copies - 1, copies)"),
@@ -66,14 +70,14 @@ def append_load(store: Store, load_no: int, bids: DataFrame, parents: Mapping[st
         )
         in_parallel(
             store.spark,
-            partial(draft.append, "bid_log", judged.where("reason IS NULL").drop("copies", "reason")),
+            partial(_extend_log, draft, judged.where("reason IS NULL").drop("copies", "reason"), "load_no"),
             partial(draft.append, "bid_log_rejects", rejects),
         )
 
 
 def load_bid_log(inputs: Inputs, store: Store) -> None:
     """Bulk-load the bids with foreign keys off, load the calls with them on, and list the orphans that got in."""
-    parents = inputs.parents(BID_LOG)
+    parents = with_own_masters(inputs, store.current()).parents(BID_LOG)
     _, calls = in_parallel(
         inputs.spark,
         lambda: append_load(store, 1, inputs.bids, None),

@@ -1,27 +1,23 @@
-"""Resolve bids and publish what follows from them: all at once, or new bids on top of stored state."""
+"""Resolve all bids at once, and publish what follows from them."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerfold.auctions import resolve
-from ledgerfold.auctions.compare import late_corrections
+from ledgerfold.auctions.compare import disordered_bookings, late_corrections
 from ledgerfold.auctions.resolve import BY_ARRIVAL, BY_TIME, RECORDED
-from ledgerfold.jobs.bid_log import number_new_calls
-from ledgerfold.jobs.increments import adopt_new_rows, next_free_id
+from ledgerfold.jobs.bookings import run_bids
+from ledgerfold.jobs.setup import SET_UP
 from ledgerfold.operators.constraints import IntegrityError, require_valid
-from ledgerfold.operators.joins import keys_of
 from ledgerfold.session import in_parallel
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BID_HISTORY, BIDS
-from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Store
 
-TABLES = ("resolved_bids", "bid_rejects", "bid_history", "auctions", "bid_log", "bid_messages")
+TABLES = ("resolved_bids", "bid_rejects", "bid_history", "auctions", "bid_log", "bid_messages", "bid_tiers")
 
 
 def resolve_inputs(inputs: Inputs, rules: str = "procedure", order: Sequence[str] = BY_TIME) -> DataFrame:
@@ -38,10 +34,13 @@ def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables:
     """Resolve every bid and publish resolved bids, rejects, history, auctions, pruned log and replies together.
 
     ``tables`` may ask for fewer, but those that the store already has are renewed too, so all always agree.
-    Only the procedure rules give replies.
+    Only the procedure rules give replies. A store that set-up has created is extended by :func:`run_bids` instead.
     """
     if not set(tables) <= set(TABLES):
         raise ValueError(f"tables must be among {TABLES}")
+    if SET_UP in store.current().notes:
+        run_bids(inputs, store, rules)
+        return
     with store.publish() as draft:
         draft.expect(job="resolve-bids", rules=rules)
         wanted = {*tables, *filter(draft.has, TABLES)}
@@ -80,83 +79,18 @@ def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]
         "bid_rejects": write_rejects,
         "auctions": write_auctions,
         "bid_log": lambda: draft.replace("bid_log", resolve.prune_bids(resolved, rules)),
+        "bid_tiers": lambda: draft.replace("bid_tiers", inputs.tiers),
     }
     if rules == "procedure":
         writers["bid_messages"] = lambda: draft.replace("bid_messages", resolve.bid_messages(resolved))
     in_parallel(inputs.spark, *(write for name, write in writers.items() if name in tables))
 
 
-def book_bids(
-    draft: Draft,
-    inputs: Inputs,
-    bids: DataFrame,
-    rules: str,
-    order: Sequence[str],
-    kind: str = "bid",
-    first_history_id: int | None = None,
-) -> None:
-    """Resolve new bids from the stored auctions on, and append them to ``resolved_<kind>s``.
-
-    Rejected ones also go to ``<kind>_rejects``, and recorded ones to the history if its next id is given. Only
-    the auctions that the bids name are shuffled and rewritten.
-    """
-    listed = inputs.auctions.columns
-    if draft.has("auctions"):
-        named = keys_of(bids, ["auction_id"])
-        stored = draft.read("auctions", only=named).drop(*listed[1:])
-        state = materialize(inputs.auctions.join(named, "auction_id").join(stored, "auction_id", "left"))
-        auctions = state.select(*listed)
-    else:
-        auctions, state = inputs.auctions, None
-    resolved = resolve.resolve_bids(bids, auctions, inputs.tiers, inputs.bidders, state, rules, order)
-    resolved = draft.append(f"resolved_{kind}s", resolved)
-
-    def write_auctions() -> None:
-        changed = resolve.auction_state(auctions, resolved, rules, order)
-        draft.upsert("auctions", changed if state is None else _counted_on(changed, state), ["auction_id"])
-
-    writes = [write_auctions, partial(draft.append, f"{kind}_rejects", resolve.bid_rejects(resolved))]
-    if first_history_id is not None:
-        writes.append(lambda: draft.append("bid_history", resolve.bid_history(resolved, first_history_id, order)))
-    in_parallel(inputs.spark, *writes)
-
-
-def _counted_on(auctions: DataFrame, state: DataFrame) -> DataFrame:
-    """The auctions that a batch changed, with counts that include the batches before it."""
-    earlier = state.selectExpr("auction_id", "struct(bid_count, last_bid_id) AS earlier")
-    totals = {
-        "bid_count": F.expr("bid_count + coalesce(earlier.bid_count, 0)"),
-        "last_bid_id": F.greatest("last_bid_id", "earlier.last_bid_id"),
-    }
-    return auctions.where("bid_count > 0").join(earlier, "auction_id", "left").withColumns(totals).drop("earlier")
-
-
-def run_calls(inputs: Inputs, store: Store, rules: str = "procedure") -> None:
-    """Resolve the calls that are new since the last run on top of the stored auctions, and extend the history.
-
-    The first run begins by resolving the bid log and publishing that. No later run resolves those bids again.
-    """
-    is_first = not store.current().has("auctions")
-    if is_first:
-        with store.publish() as draft:
-            draft.expect(job="run-calls", rules=rules)
-            book_bids(draft, inputs, inputs.bids, rules, BY_TIME, first_history_id=1)
-    with store.publish() as draft:
-        draft.expect(job="run-calls", rules=rules)
-        if not is_first:
-            adopt_new_rows(draft, "auctions", inputs.auctions.withColumn("bid_count", F.lit(0)), "auction_id")
-        bids, first_history_id = in_parallel(
-            inputs.spark,
-            partial(number_new_calls, draft, inputs, "resolved_calls"),
-            partial(next_free_id, draft, "history_id", draft.read("bid_history")),
-        )
-        book_bids(draft, inputs, bids, rules, BY_TIME, "call", first_history_id)
-
-
 def correct_late_bids(inputs: Inputs, store: Store) -> None:
     """Book bids in arrival order, then merge in the corrections that putting back-dated bids in place calls for.
 
-    Afterwards ``booked_bids`` is right by time, and ``bid_corrections`` lists what had to change.
+    Afterwards ``booked_bids`` is right by time, and ``bid_corrections`` lists what had to change. Only the
+    auctions that have a back-dated bid are resolved a second time.
     """
     result = ["outcome", "leader_id", "price"]
     with store.publish() as draft:
@@ -166,8 +100,8 @@ def correct_late_bids(inputs: Inputs, store: Store) -> None:
             arrived = arrived.join(draft.read("booked_bids"), "bid_id", "left_anti")
         draft.append("booked_bids", arrived)
     with store.publish() as draft:
-        booked = draft.read("booked_bids")
-        corrections = draft.append("bid_corrections", late_corrections(booked, resolve_inputs(inputs)))
-        draft.upsert(
-            "booked_bids", booked.drop(*result).join(corrections.select("bid_id", *result), "bid_id"), ["bid_id"]
-        )
+        booked = disordered_bookings(draft.read("booked_bids"))
+        bids = booked.select(*BIDS.columns)
+        corrected = resolve.resolve_bids(bids, inputs.auctions, inputs.tiers, inputs.bidders)
+        corrections = draft.append("bid_corrections", late_corrections(booked, corrected))
+        draft.upsert("booked_bids", bids.join(corrections.select("bid_id", *result), "bid_id"), ["bid_id"])

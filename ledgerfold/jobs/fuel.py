@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.fuel.economy import BY_TRIP_END, judge_entries, latest_figures, running_mpg
 from ledgerfold.jobs.increments import adopt_new_rows, unseen
+from ledgerfold.jobs.setup import SET_UP, with_own_masters
 from ledgerfold.operators.constraints import accepted, refused
 from ledgerfold.operators.joins import keys_of
 from ledgerfold.operators.tables import update_by_key
@@ -23,7 +24,7 @@ from ledgerfold.sources.store import Draft, Store
 def log_entries(draft: Draft, inputs: Inputs, entries: DataFrame) -> DataFrame:
     """Append each new entry to the log or, unchanged and with its reason, to the rejects. Returns those logged."""
     entries = unseen(draft, entries, "entry_id", "fillup_log", "fillup_rejects")
-    log = draft.read("fillup_log") if draft.has("fillup_log") else None
+    log = draft.read("fillup_log", only=keys_of(entries, FILLUP_LOG.key)) if draft.has("fillup_log") else None
     judged = materialize(judge_entries(entries, inputs.cars, inputs.grades, log))
     logged, _ = in_parallel(
         inputs.spark,
@@ -39,8 +40,8 @@ def _unfueled_cars(inputs: Inputs) -> DataFrame:
 
 def blend_fillups(draft: Draft, inputs: Inputs, fillups: DataFrame, order: Sequence[str]) -> None:
     """Blend newly logged fill-ups into the stored figures, keeping the figure after each of them."""
-    cars = _unfueled_cars(inputs)
-    if draft.has("cars"):
+    cars, is_first = _unfueled_cars(inputs), not draft.has("cars", "fillup_count")
+    if not is_first:
         fueled = keys_of(fillups, ["car_id"])
         stored = draft.read("cars", only=fueled).select("car_id", "mpg", "fillup_count")
         cars = materialize(update_by_key(cars.join(fueled, "car_id"), stored, ["car_id"]))
@@ -49,20 +50,25 @@ def blend_fillups(draft: Draft, inputs: Inputs, fillups: DataFrame, order: Seque
     figures = {
         "mpg": F.expr("IF(added IS NULL, mpg, figure)"), "fillup_count": F.expr("fillup_count + coalesce(added, 0)")
     }
-    draft.upsert("cars", cars.join(latest, "car_id", "left").withColumns(figures).select(*cars.columns), ["car_id"])
+    updated = cars.join(latest, "car_id", "left").withColumns(figures).select(*cars.columns)
+    if is_first:
+        draft.replace("cars", updated)
+    else:
+        draft.upsert("cars", updated, ["car_id"])
 
 
 def load_fillups(inputs: Inputs, store: Store) -> None:
     """Load the new fill-up entries into the log, accepting each wholly or quarantining it."""
     with store.publish() as draft:
         draft.expect(job="load-fillups")
-        log_entries(draft, inputs, inputs.fillups)
+        log_entries(draft, with_own_masters(inputs, draft), inputs.fillups)
 
 
 def update_cars(inputs: Inputs, store: Store) -> None:
     """Load the new fill-up entries and blend them, by the end of their trips, into the cars' figures."""
     with store.publish() as draft:
         draft.expect(job="update-cars")
-        if draft.has("cars"):
+        inputs = with_own_masters(inputs, draft)
+        if draft.has("cars") and SET_UP not in draft.notes:
             adopt_new_rows(draft, "cars", _unfueled_cars(inputs), "car_id")
         blend_fillups(draft, inputs, log_entries(draft, inputs, inputs.fillups), BY_TRIP_END)

@@ -1,8 +1,9 @@
-"""Create the auction store and the fuel store from their master tables."""
+"""Create the auction store and the fuel store from their master tables. The bidding and fuel jobs then work in them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,25 @@ from ledgerfold.session import in_parallel
 from ledgerfold.sources import schemas
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import Table
-from ledgerfold.sources.store import Store
+from ledgerfold.sources.store import Release, Store
 
+SET_UP = "set_up_for"
+_MASTERS = {
+    "auctions": (schemas.BID_TIERS, schemas.AUCTIONS, schemas.BIDDERS), "fuel": (schemas.CARS, schemas.FUEL_GRADES)
+}
 
-def _set_up(store: Store, job: str, loads: Sequence[tuple[Table, DataFrame]], logs: Sequence[Table]) -> None:
+
+def with_own_masters(inputs: Inputs, release: Release) -> Inputs:
+    """The inputs with the master tables that set-up has loaded into this store, if it has, in place of the folder's."""
+    own = {table.name: release.read(table.name) for table in _MASTERS.get(release.notes.get(SET_UP), ())}
+    return replace(inputs, substitutes=own) if own else inputs
+
+
+def _set_up(store: Store, purpose: str, loads: Sequence[tuple[Table, DataFrame]], logs: Sequence[Table]) -> None:
     with store.publish() as draft:
-        draft.expect(job=job)
+        if draft.tables and draft.notes.get(SET_UP) != purpose:
+            raise ValueError(f"{store.folder} holds other tables and was not set up for {purpose}")
+        draft.tables, draft.notes = {}, {SET_UP: purpose}
         writes = [partial(create_table, draft, log) for log in logs]
         for table, rows in loads:
             screened = screen(rows, table)
@@ -32,11 +46,9 @@ def set_up_auction_store(inputs: Inputs, store: Store) -> None:
     loads = [
         (schemas.BID_TIERS, inputs.tiers), (schemas.PRICED_AUCTIONS, inputs.auctions), (schemas.BIDDERS, inputs.bidders)
     ]
-    _set_up(store, "auction-store", loads, [schemas.BID_LOG, schemas.BID_HISTORY])
+    _set_up(store, "auctions", loads, [schemas.BID_LOG, schemas.BID_HISTORY])
 
 
 def set_up_fuel_store(inputs: Inputs, store: Store) -> None:
     """Refill cars and fuel grades, quarantine rows that do not fit, and start an empty fill-up log."""
-    _set_up(
-        store, "fuel-store", [(schemas.CARS, inputs.cars), (schemas.FUEL_GRADES, inputs.grades)], [schemas.FILLUP_LOG]
-    )
+    _set_up(store, "fuel", [(schemas.CARS, inputs.cars), (schemas.FUEL_GRADES, inputs.grades)], [schemas.FILLUP_LOG])

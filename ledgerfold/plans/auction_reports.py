@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.auctions import compare, reports, rivals, traffic
-from ledgerfold.auctions.resolve import price_auctions
+from ledgerfold.auctions.resolve import price_auctions, resolve_under_both
 from ledgerfold.auctions.tiers import standard_tiers
 from ledgerfold.jobs.bidding import price_inputs, resolve_inputs
 from ledgerfold.sources.inputs import Inputs
@@ -57,7 +57,8 @@ def bid_prior_limits(spark: SparkSession, folder: str) -> DataFrame:
 
 def bid_rules_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Whether and where the two rule sets disagree in each auction."""
-    return compare.compare_rules(_resolved(spark, folder), _resolved(spark, folder, "trigger"))
+    inputs = Inputs(spark, folder)
+    return compare.compare_rules(resolve_under_both(inputs.bids, inputs.auctions, inputs.tiers, inputs.bidders))
 
 
 def auction_tier_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def auction_tier_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def auctions_frozen(spark: SparkSession, folder: str) -> DataFrame:
     """The auctions whose lead cannot be taken, and the higher bids that they have refused."""
-    return reports.frozen_auctions(_resolved(spark, folder))
+    return reports.frozen_auctions(_resolved(spark, folder), Inputs(spark, folder).tiers)
 
 
 def bidder_rivalries(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.auctions.sql_functions import query_release
 from ledgerfold.jobs.bid_log import load_bid_log, submit_calls
-from ledgerfold.jobs.bidding import correct_late_bids, resolve_all, resolve_inputs, run_calls
+from ledgerfold.jobs.bidding import correct_late_bids, resolve_all, resolve_inputs
+from ledgerfold.jobs.bookings import answered_calls, numbered_calls, run_bids, run_calls
 from ledgerfold.jobs.setup import set_up_auction_store
 from ledgerfold.operators.frames import summarize, union_all
-from ledgerfold.plans.runs import run_job
+from ledgerfold.plans.runs import run_job, run_jobs
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BIDS
+from ledgerfold.sources.store import Store
 
 PROCEDURE_RESULT = (*BIDS.columns, "outcome", "increment", "leader_id", "leader_limit", "price")
 TRIGGER_RESULT = (*BIDS.columns, "outcome", "increment", "leader_id", "price")
 _PRICED = ("auction_id", "title", "starting_bid", "price", "leader_id")
+_NEXT_BID_QUOTES = """
+    SELECT *, is_valid_bid(next_bid, auction_id) AS is_valid, is_high_bid(next_bid, auction_id) AS is_high
+    FROM (
+        SELECT *, try_cast(price + increment AS decimal(19,4)) AS next_bid
+        FROM (
+            SELECT
+                auction_id, starting_bid(auction_id) AS starting_bid, effective_bid(auction_id) AS price,
+                effective_bidder(auction_id) AS leader_id, bid_limit(auction_id) AS leader_limit,
+                high_bid(auction_id) AS high_bid, bid_increment(auctions.price) AS increment
+            FROM auctions))"""
 
 
 def _published(spark: SparkSession, folder: str, rules: str, table: str, *others: str) -> DataFrame:
@@ -125,13 +138,33 @@ def bid_invalid(spark: SparkSession, folder: str) -> DataFrame:
 
 def bid_calls_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The new calls, resolved on top of the stored auction state, with their place in the history."""
-    release = run_job(run_calls, spark, folder)
-    calls = release.read("resolved_calls").join(
-        release.read("bid_history").select("bid_id", "history_id"), "bid_id", "left"
-    )
+    calls = numbered_calls(run_job(run_calls, spark, folder))
     return calls.select("call_id", "bid_id", "auction_id", "bid_limit", "outcome", "leader_id", "price", "history_id")
 
 
+def bid_call_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each new call in the history and the log, and the reply to its caller."""
+    calls = answered_calls(run_job(run_calls, spark, folder))
+    return calls.select("call_id", "bid_id", "auction_id", "bidder_id", "outcome", "history_id", "in_log", "message")
+
+
+def auction_store_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up the auction store, run the bids and then the calls in it, and sum up what each auction has there."""
+    release = run_jobs([set_up_auction_store, run_bids, run_calls], spark, folder)
+    key = ["auction_id"]
+    history = summarize(release.read("bid_history"), key, history_rows="count(*)", last_history_id="max(history_id)")
+    log = summarize(release.read("bid_log"), key, log_rows="count(*)", last_bid_id="max(bid_id)")
+    auctions = release.read("auctions").select(*key, "price", "leader_id")
+    return auctions.join(history, key, "left").join(log, key, "left").fillna(0, ["history_rows", "log_rows"])
+
+
+def auction_store_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask a store in SQL for each auction's state, and whether one more increment would take the lead."""
+    # A session of its own keeps the store's views and functions out of the caller's.
+    stored = Store(spark.newSession(), run_job(run_calls, spark, folder).folder)
+    return query_release(stored.current(), _NEXT_BID_QUOTES)
+
+
 def bid_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The results booked in arrival order that change once back-dated bids are put in their place."""
     return run_job(correct_late_bids, spark, folder).read("bid_corrections")

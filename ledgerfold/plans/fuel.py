@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.fuel import economy, reports
 from ledgerfold.jobs.fuel import load_fillups, update_cars
 from ledgerfold.jobs.setup import set_up_fuel_store
-from ledgerfold.operators.frames import union_all
-from ledgerfold.plans.runs import run_job
+from ledgerfold.operators.frames import summarize, union_all
+from ledgerfold.plans.runs import run_job, run_jobs
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import CARS, FUEL_GRADES
 from ledgerfold.sources.scratch import materialize
@@ -28,6 +28,15 @@ def fuel_store_reload(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fuel_store_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up the fuel store, load the fill-ups into it, and give each car with its logged and rejected entries."""
+    release = run_jobs([set_up_fuel_store, update_cars], spark, folder)
+    logged = summarize(release.read("fillup_log"), ["car_id"], log_rows="count(*)")
+    rejected = summarize(release.read("fillup_rejects"), ["car_id"], rejected_rows="count(*)")
+    cars = release.read("cars").select(*CARS.columns)
+    return cars.join(logged, "car_id", "left").join(rejected, "car_id", "left").fillna(0, ["log_rows", "rejected_rows"])
+
+
 def fillup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw fill-up entries, and tell whether each was accepted or why not."""
     release = run_job(load_fillups, spark, folder)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,12 @@ from ledgerfold.sources.store import Release, Store
 
 def run_job(job: Callable[..., None], spark: SparkSession, folder: str, **options) -> Release:
     """Run a job from an input folder into a temporary store, and return what it published."""
+    return run_jobs([partial(job, **options)], spark, folder)
+
+
+def run_jobs(jobs: Sequence[Callable[[Inputs, Store], None]], spark: SparkSession, folder: str) -> Release:
+    """Run several jobs, one after the other, in one temporary store, and return what it holds in the end."""
     store = Store.temporary(spark)
-    job(Inputs(spark, folder), store, **options)
+    for job in jobs:
+        job(Inputs(spark, folder), store)
     return store.current()

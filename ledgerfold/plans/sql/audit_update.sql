@@ -4,3 +4,4 @@ SELECT
     bonus AS old_bonus, IF(salary >= 30000 AND salary < 45000, 888, bonus) AS new_bonus,
     'batch_admin' AS edited_by, TIMESTAMP '2026-01-01' AS edited_time
 FROM employees
+WHERE salary BETWEEN 30000 AND 60000

@@ -1,7 +1,4 @@
--- uses: procedure_walk, recorded
-SELECT
-    call_id, bid_id, auction_id, bid_limit, outcome, leader_id, price,
-    IF(is_recorded, (SELECT count(*) FROM recorded) + row_number() OVER w, NULL) AS history_id
-FROM (SELECT *, outcome IN ('open', 'takeover', 'near_tie', 'raise', 'invalid') AS is_recorded FROM procedure_walk)
-WHERE call_id IS NOT NULL
-WINDOW w AS (PARTITION BY is_recorded ORDER BY bid_time, call_id)
+-- uses: booked_bids
+SELECT call_id, bid_id, auction_id, bid_limit, outcome, leader_id, price, history_id
+FROM booked_bids
+WHERE queue = 'time' AND call_id IS NOT NULL

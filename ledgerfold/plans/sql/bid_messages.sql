@@ -1,12 +1,2 @@
--- uses: resolved
-SELECT
-    bid_id, bidder_id, outcome,
-    CASE
-        WHEN outcome IN ('open', 'takeover')
-            THEN 'Congratulations! Your bid of ' || round(bid_limit, 2) || ' is currently effective at '
-                || round(IF(outcome = 'open', starting_bid, prev_limit), 2) || ' the high bid.'
-        WHEN outcome IN ('near_tie', 'raise') THEN 'your bid of ' || round(bid_limit, 2) || ' has been outbid'
-        WHEN outcome = 'invalid' THEN 'Sorry your bid is not valid'
-        WHEN outcome = 'unknown_auction' THEN 'Error: invalid auction id'
-    END AS message
-FROM resolved
+-- uses: booked_bids
+SELECT bid_id, bidder_id, outcome, message FROM booked_bids WHERE queue = 'time' AND call_id IS NULL

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.audit import history, payroll, trail
-from ledgerfold.jobs.audit import export_log, merge_changes, restore_employees, trail_of_inputs, write_versions
+from ledgerfold.jobs.audit import (
+    export_log,
+    merge_changes,
+    restore_employees,
+    trail_of_inputs,
+    undo_login,
+    write_versions,
+)
 from ledgerfold.jobs.statements import AuditedTable
 from ledgerfold.operators.ids import next_id
 from ledgerfold.operators.tables import insert_values, update_where
@@ -93,9 +100,9 @@ def audit_insert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Every employee before and after the salary review, side by side, without changing the table."""
-    employees = Inputs(spark, folder).employees
-    return trail.audit_update(employees, update_where(employees, *_review()), **YEAR_END)
+    """The employees that the salary review matches, before and after it, without changing the table."""
+    matched = Inputs(spark, folder).employees.where(_UNDER_REVIEW)
+    return trail.audit_update(matched, update_where(matched, *_review()), **YEAR_END)
 
 
 def audit_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,3 +158,10 @@ def audit_field_changes(spark: SparkSession, folder: str) -> DataFrame:
 def audit_editor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The rows changed per login and month, and the net effect on salaries."""
     return payroll.editor_activity(trail_of_inputs(Inputs(spark, folder)))
+
+
+def audit_undo_login(spark: SparkSession, folder: str, login: str = "svc_review") -> DataFrame:
+    """Take back one login's latest changes, and tell what becomes of each employee that it has changed."""
+    report = run_job(undo_login, spark, folder, login=login, **YEAR_END).read("undo_report")
+    counts = ("employee_id", "undone_changes", "kept_changes")
+    return report.selectExpr(*counts, "op", "new IS NOT NULL AS is_present", "new.*")

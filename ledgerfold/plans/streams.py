@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.jobs.bookings import answered_calls
 from ledgerfold.plans.bidding import PROCEDURE_RESULT, TRIGGER_RESULT
 from ledgerfold.plans.runs import run_job
 from ledgerfold.streaming import followers
@@ -27,6 +28,13 @@ def stream_bids_trigger(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed(spark, folder, followers.TRIGGER_BIDS, "resolved_bids").select(*TRIGGER_RESULT)
 
 
+def stream_bid_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls numbered, logged, resolved and answered as they arrive, on top of all earlier bids."""
+    calls = answered_calls(run_job(partial(replay, followers.CALLS), spark, folder))
+    state = ("outcome", "leader_id", "price")
+    return calls.select("call_id", "bid_id", "auction_id", "bid_limit", *state, "history_id", "in_log", "message")
+
+
 def stream_auction_state(spark: SparkSession, folder: str) -> DataFrame:
     """The auction table's price and leader, kept current from the bid stream."""
     auctions = _streamed(spark, folder, followers.BIDS, "auctions")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.jobs.setup import with_own_masters
 from ledgerfold.operators.frames import conform
 from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import Table
@@ -25,25 +26,26 @@ class Follower:
     """A streaming job: the feed that it reads, and the step that works one batch of it into a draft.
 
     A step ignores rows that an earlier release has taken, so a batch that Spark replays after a stop has no
-    second effect.
+    second effect. ``job`` names the batch job whose stores the stream may continue.
     """
 
     name: str
     feed: Table
     step: Callable[[Draft, Inputs, DataFrame], None]
+    job: str | None = None
 
     def follow(self, rows: DataFrame, inputs: Inputs, store: Store, interval: str | None = None) -> StreamingQuery:
         """Start on any stream that has the feed's columns, from where this store's last run stopped.
 
         With an ``interval``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught
-        up. ``inputs`` supplies the master tables.
+        up. ``inputs`` supplies the master tables, unless the store was set up with its own.
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             with store.publish() as draft:
-                draft.expect(job=self.name)
+                draft.expect(job=self.job or self.name)
                 draft.notes["batch_id"] = batch_id
-                self.step(draft, inputs, batch)
+                self.step(draft, with_own_masters(inputs, draft), batch)
 
         writer = conform(rows.select(*self.feed.columns), self.feed.columns).writeStream.foreachBatch(publish)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

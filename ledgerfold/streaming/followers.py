@@ -12,8 +12,8 @@ from ledgerfold.auctions.traffic import hourly_activity
 from ledgerfold.audit import trail
 from ledgerfold.fuel import economy
 from ledgerfold.functions.moments import hour_start
+from ledgerfold.jobs import bookings
 from ledgerfold.jobs.audit import log_changes
-from ledgerfold.jobs.bidding import book_bids
 from ledgerfold.jobs.contacts import admit_requests
 from ledgerfold.jobs.fuel import blend_fillups, log_entries
 from ledgerfold.jobs.increments import unseen
@@ -26,7 +26,17 @@ from ledgerfold.streaming.follower import Follower
 
 
 def _resolve_bids(draft: Draft, inputs: Inputs, bids: DataFrame, rules: str) -> None:
-    book_bids(draft, inputs, unseen(draft, bids, "bid_id", "resolved_bids"), rules, resolve.BY_ARRIVAL)
+    draft.expect(rules=rules)
+    fresh = unseen(draft, bids, "bid_id", "resolved_bids")
+    bookings.book_bids(draft, inputs, fresh, rules, resolve.BY_ARRIVAL, with_history=draft.has("bid_history"))
+
+
+def _answer_calls(draft: Draft, inputs: Inputs, calls: DataFrame) -> None:
+    draft.expect(rules="procedure")
+    if not draft.has("auctions"):
+        bids = unseen(draft, inputs.bids, "bid_id", "resolved_bids")
+        bookings.book_bids(draft, inputs, bids, "procedure", resolve.BY_TIME, with_history=True)
+    bookings.book_calls(draft, inputs, calls, "procedure", resolve.BY_ARRIVAL)
 
 
 def _blend_fillups(draft: Draft, inputs: Inputs, entries: DataFrame) -> None:
@@ -35,7 +45,8 @@ def _blend_fillups(draft: Draft, inputs: Inputs, entries: DataFrame) -> None:
 
 def _fresh_bids(draft: Draft, bids: DataFrame) -> DataFrame:
     fresh = unseen(draft, bids, "bid_id", "seen_bids").distinct()
-    return draft.append("seen_bids", fresh.selectExpr("*", "CAST(bid_time AS date) AS bid_date"))
+    dated = fresh.selectExpr("*", "CAST(bid_time AS date) AS bid_date")
+    return draft.append("seen_bids", dated.sortWithinPartitions("bid_date"))
 
 
 def _count_hours(draft: Draft, inputs: Inputs, bids: DataFrame) -> None:
@@ -59,6 +70,7 @@ def _track_sessions(draft: Draft, _inputs: Inputs, bids: DataFrame) -> None:
 
 BIDS = Follower("bids", schemas.BIDS, partial(_resolve_bids, rules="procedure"))
 TRIGGER_BIDS = Follower("trigger-bids", schemas.BIDS, partial(_resolve_bids, rules="trigger"))
+CALLS = Follower("calls", schemas.BID_CALLS, _answer_calls, job=bookings.JOB)
 BID_HOURS = Follower("bid-hours", schemas.BIDS, _count_hours)
 BIDDER_SESSIONS = Follower("bidder-sessions", schemas.BIDS, _track_sessions)
 FILLUPS = Follower("fillups", schemas.FILLUPS, _blend_fillups)
@@ -66,5 +78,6 @@ CHANGES = Follower("changes", schemas.EMPLOYEE_CHANGES, partial(log_changes, ord
 CONTACTS = Follower("contacts", schemas.CONTACT_REQUESTS, partial(admit_requests, comparison="exact"))
 
 FOLLOWERS = {
-    follower.name: follower for follower in (BIDS, TRIGGER_BIDS, BID_HOURS, BIDDER_SESSIONS, FILLUPS, CHANGES, CONTACTS)
+    follower.name: follower
+    for follower in (BIDS, TRIGGER_BIDS, CALLS, BID_HOURS, BIDDER_SESSIONS, FILLUPS, CHANGES, CONTACTS)
 }

@@ -3,11 +3,12 @@
 import pytest
 
 from ledgerfold.auctions import resolve
+from ledgerfold.auctions.lookups import with_increment
 from ledgerfold.auctions.sql_functions import register_functions
 from ledgerfold.auctions.tiers import STANDARD_TIERS
-from ledgerfold.operators.frames import conform
+from ledgerfold.operators.frames import conform, empty
 from ledgerfold.plans.auction_reports import auction_tier_change
-from ledgerfold.sources.schemas import AUCTIONS, BID_TIERS, BIDDERS, BIDS
+from ledgerfold.sources.schemas import AUCTIONS, BID_TIERS, BIDDERS, BIDS, MONEY, PRICED_AUCTIONS
 from tests.support import SqlResults, amount, at, frame, read_rows, tuples, write_inputs
 
 DISPUTED = [
@@ -188,3 +189,13 @@ def test_lookups_in_sql(spark, house):
         "None 0.25 None None None None False False",
         "1 None None None None None False False",
     ]
+
+
+def test_the_sql_increment_serves_thousands_of_tiers(spark):
+    # Gaps between all tiers, and every seventh reaches into the next.
+    ends = "(id - 100) * 3 AS low_amount", "(id - 100) * 3 + IF(id % 7 = 0, 4, 2) AS high_amount"
+    tiers = conform(spark.range(5000).selectExpr(*ends, "id AS bid_increment"), BID_TIERS.columns)
+    amounts = spark.range(-700, 30_000).selectExpr("CAST(nullif(id, 5) / 2 AS decimal(19,4)) AS offer")
+    register_functions(empty(spark, {**PRICED_AUCTIONS.columns, "leader_limit": MONEY}), tiers)
+    in_sql = spark.sql("SELECT offer, bid_increment(offer) AS increment FROM {amounts}", amounts=amounts)
+    assert tuples(in_sql) == tuples(with_increment(amounts, tiers, "offer"))

@@ -2,18 +2,22 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerfold import cli
-from ledgerfold.jobs import bidding, fuel, reconcile
+from ledgerfold.jobs import audit, bid_log, bidding, bookings, fuel, reconcile, setup
 from ledgerfold.operators.constraints import IntegrityError
 from ledgerfold.session import in_parallel
+from ledgerfold.sources import files
 from ledgerfold.sources.inputs import Inputs
+from ledgerfold.sources.schemas import BIDS
 from ledgerfold.sources.store import Store
-from tests.support import SqlResults, amount, assert_same_table, at, contents, tuples, write_inputs
+from tests.support import SqlResults, amount, assert_same_table, at, contents, frame, tuples, write_inputs
 
 INCREMENTAL = [
-    "submit-calls", "load-bid-log", "run-calls", "correct-late-bids", "update-cars", "merge-changes", "take-in-contacts"
+    "submit-calls", "load-bid-log", "run-bids", "run-calls", "correct-late-bids", "update-cars", "merge-changes",
+    "take-in-contacts",
 ]
 REPLACING = ["set-up-auctions", "set-up-fuel", "resolve-bids", "merge-duplicates", "export-audit-log"]
 HOUSE = {
@@ -24,6 +28,10 @@ HOUSE = {
 }
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 @pytest.fixture(scope="module")
 def two_runs(spark, awkward):
     """For each job, what it had published after a first and after a second run on the same input."""
@@ -51,7 +59,8 @@ def test_the_bidding_tables_agree_when_published_together(two_runs, awkward):
     published, expected = two_runs["resolve-bids"][0], SqlResults(awkward)
     statements = {"auctions": "auction_state", "bid_log": "bid_log_prune", "resolved_bids": "bid_resolve"}
     for name in bidding.TABLES:
-        wanted = expected[statements.get(name, name)]
+        is_input = name == "bid_tiers"
+        wanted = pq.read_table(f"{awkward}/{name}.parquet") if is_input else expected[statements.get(name, name)]
         assert_same_table(published[name].select(wanted.column_names), wanted)
 
 
@@ -68,10 +77,10 @@ def test_only_survivors_remain_after_merging_duplicates(two_runs):
 
 def test_calls_continue_from_stored_state_across_runs(spark, store, tmp_path):
     first_call, late_call, new_lot_call = (5, "30", 71, 1, at(0)), (3, "25", 70, 1, at(1)), (9, "8", 70, 2, at(2))
-    bidding.run_calls(Inputs(spark, write_inputs(tmp_path / "one", **HOUSE, bid_calls=[first_call])), store)
+    bookings.run_calls(Inputs(spark, write_inputs(tmp_path / "one", **HOUSE, bid_calls=[first_call])), store)
     auctions = [(number, None, "lot", amount("5")) for number in (1, 2, 3)]
     grown = HOUSE | {"auctions": auctions, "bids": [], "bid_calls": [first_call, late_call, new_lot_call]}
-    bidding.run_calls(Inputs(spark, write_inputs(tmp_path / "two", **grown)), store)
+    bookings.run_calls(Inputs(spark, write_inputs(tmp_path / "two", **grown)), store)
 
     calls = tuples(store.read("resolved_calls"), "bid_id", "call_id", "outcome")
     assert calls == [(11, 5, "takeover"), (12, 3, "raise"), (13, 9, "open")]
@@ -102,9 +111,6 @@ def test_a_feed_with_different_rows_under_one_id_is_not_published(spark, store,
 
 
 def test_a_restart_finishes_the_load_that_failed(spark, store, awkward, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(fuel, "blend_fillups", stop)
         reconcile.run_all(Inputs(spark, awkward), store)
@@ -117,6 +123,86 @@ def test_a_restart_finishes_the_load_that_failed(spark, store, awkward, monkeypa
     assert_same_table(store.read("run_report").toArrow(), SqlResults(awkward)["feed_reconciliation"])
 
 
+def test_a_restart_takes_up_corrected_tables_of_equal_size(spark, store, tmp_path, monkeypatch):
+    def inputs(bidder, salary):
+        tables = HOUSE | {"bidders": [(bidder, None, None, None)]}
+        changes = [(1, "insert", 1, "Al", salary, 0, "ann", at(0))]
+        return Inputs(spark, write_inputs(tmp_path / "in", **tables, employee_changes=changes))
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(fuel, "blend_fillups", stop)
+        reconcile.run_all(inputs(71, 100), store)
+    reconcile.run_all(inputs(70, 200), store)
+    assert tuples(store.read("run_report")) == [("bids", "open", 1, 1), ("employee_changes", "applied", 1, 1)]
+    assert tuples(Store(spark, f"{store.folder}/employee_changes").read("audit_log"), "new_salary") == [(200,)]
+
+
+def test_one_load_cannot_log_two_bids_under_one_id(spark, store):
+    first, second = (10, 1, 70, at(1), amount("20")), (10, 1, 71, at(2), amount("30"))
+    bid_log.append_load(store, 1, frame(spark, BIDS, [second, first, second]), None)
+    assert tuples(store.read("bid_log"), *BIDS.columns) == [first]
+    assert tuples(store.read("bid_log_rejects"), "bidder_id", "reason", "copies") == [(71, "duplicate_key", 2)]
+
+
+def test_calls_in_a_set_up_store_are_answered_once_across_a_stop(spark, store, tmp_path, monkeypatch):
+    too_wide = (72, None, None, "A+")
+    calls = [(1, "30", 71, 55, at(0)), (2, "30", 71, 1, at(1)), (3, "25", 70, 1, at(2)), (4, "9", 70, 1, at(3))]
+    tables = HOUSE | {"bidders": [*HOUSE["bidders"], too_wide], "bid_calls": [*calls, (5, "99", 72, 1, at(4))]}
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", **tables))
+    setup.set_up_auction_store(inputs, store)
+    bidding.resolve_all(inputs, store)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "create_text", stop)
+        bookings.run_calls(inputs, store)
+    for job in (bookings.run_calls, bookings.run_bids, bookings.run_calls):
+        job(inputs, store)
+
+    assert tuples(store.read("call_replies"), "call_id", "message") == [
+        (1, "Error: invalid auction id"),
+        (2, "Congratulations! Your bid of 30.00 is currently effective at 20.00 the high bid."),
+        (3, "your bid of 25.00 has been outbid"),
+        (4, "Sorry your bid is not valid"),
+        (5, None),
+    ]
+    assert tuples(store.read("bid_log"), "bid_id") == [(10,), (12,), (13,)]
+    assert tuples(store.read("bid_history"), "history_id", "bid_id") == [(1, 10), (2, 12), (3, 13), (4, 14)]
+    assert tuples(store.read("auctions"), "title", "leader_id", "price") == [("lot", 71, 26)]
+
+    setup.set_up_auction_store(inputs, store)
+    bid_log.submit_calls(inputs, store)
+    assert tuples(store.read("bid_log"), "call_id", "bid_id") == [(number, 10 + number) for number in range(1, 6)]
+    with pytest.raises(ValueError, match="not set up for fuel"):
+        setup.set_up_fuel_store(inputs, store)
+
+
+def test_a_fillup_in_a_set_up_store_updates_its_car_once(spark, store, tmp_path):
+    entries = [(entry, 7, 30.0, car, 1, 10.0, 0.0, 290.5, at(0), at(1)) for entry, car in [(1, 2), (2, 1)]]
+    masters = {"cars": [(1, "van", 0.0, 30.5), (2, "x" * 41, 0.0, 30.5)], "fuel_grades": [(1, "plain", 3.0)]}
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", fillups=entries, **masters))
+    for job in (setup.set_up_fuel_store, fuel.update_cars, fuel.update_cars):
+        job(inputs, store)
+    assert tuples(store.read("cars"), "car_id", "mpg") == [(1, 29.75)]
+    assert tuples(store.read("fillup_rejects"), "entry_id", "reason") == [(1, "unknown_car")]
+
+
+def test_a_login_is_undone_once_and_others_later_work_stays(spark, store, tmp_path):
+    steps = [
+        ("update", 1, 11, "Bot "), ("update", 1, 12, "bot"), ("update", 2, 21, "bot"), ("update", 2, 22, None),
+        ("delete", 3, None, "bot"), ("insert", 4, 40, "bot"),
+    ]
+    changes = [(n, op, who, "Al", salary, None, login, at(n)) for n, (op, who, salary, login) in enumerate(steps)]
+    staff = [(who, "Al", 10 * who, None) for who in (1, 2, 3)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", employees=staff, employee_changes=changes))
+    for _ in range(2):
+        audit.undo_login(inputs, store, "BOT", user="repair", at=at(1))
+    assert tuples(store.read("employees"), "employee_id", "salary") == [(1, 10), (2, 22), (3, 30)]
+    repairs = store.read("audit_log").where("edited_by = 'repair'")
+    assert store.read("audit_log").count() == len(steps) + 3
+    assert tuples(repairs, "employee_id", "op", "old_salary", "new_salary") == [
+        (1, "update", 12, 10), (3, "insert", None, 30), (4, "delete", 40, None)
+    ]
+
+
 def test_command_line(spark, tmp_path, capsys):
     source = ["--input", write_inputs(tmp_path / "in", **HOUSE)]
     cli.main(
@@ -128,5 +214,7 @@ def test_command_line(spark, tmp_path, capsys):
     for folder in ("batch", "live"):
         cli.main(["sql", "SELECT concat(leader_id, ' pays ', price) FROM auctions", "--store", f"{tmp_path}/{folder}"])
         assert "70 pays 5.0000" in capsys.readouterr().out
+    cli.main(["sql", "SELECT high_bid(1) + bid_increment(7)", "--store", f"{tmp_path}/live"])
+    assert "21.0000" in capsys.readouterr().out
     cli.main(["query", "bid_open", *source, "--output", f"{tmp_path}/result"])
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "bid_id") == [(10,)]

@@ -6,6 +6,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.contacts.intake import COMPARISONS, convert_requests
+from ledgerfold.jobs import fuel
 from ledgerfold.jobs.audit import trail_of_inputs
 from ledgerfold.jobs.bidding import resolve_inputs
 from ledgerfold.operators import joins
@@ -67,6 +69,19 @@ def test_a_small_batch_picks_its_rows_from_a_patched_table_before_any_shuffle(sp
         assert "Broadcast" not in plan_of(store.current().read("state", only=joins.keys_of(spark.range(3), ["id"])))
 
 
+def test_a_small_batch_shuffles_neither_stored_contacts_nor_logged_fillups(spark, awkward, store, monkeypatch):
+    inputs, plans = Inputs(spark, awkward), []
+    fuel.load_fillups(inputs, store)
+    monkeypatch.setattr(fuel, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with store.publish() as draft:
+            fuel.log_entries(draft, inputs, inputs.fillups)
+        plans.append(plan_of(COMPARISONS["exact"](convert_requests(inputs.requests), inputs.contacts)))
+    for plan, table in zip(plans, ["/fillup_log/", "/contacts.parquet"], strict=True):
+        steps = re.findall(f"Exchange hash|BroadcastHashJoin|{table}", plan)
+        assert {above for above, step in pairwise(steps) if step == table} == {"BroadcastHashJoin"}
+
+
 def test_filters_reach_the_scan(spark, awkward):
     assert "PushedFilters: [IsNull(date_of_birth)]" in plan_of(QUERIES["filter_is_null"](spark, awkward))
 

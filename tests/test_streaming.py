@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain, count
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from ledgerfold.sources.inputs import Inputs
 from ledgerfold.sources.schemas import BIDS
 from ledgerfold.sources.store import Store
 from ledgerfold.streaming.followers import BIDDER_SESSIONS, FOLLOWERS
-from tests.support import SqlResults, arrow_table, assert_same_table, at, contents, read_rows, tuples
+from tests.support import SqlResults, arrow_table, assert_same_table, at, contents, frame, read_rows, tuples
 
 # For each streaming job, its tables and SQL for what they should hold in the end, after the statements it uses.
 EXPECTED = {
@@ -25,6 +26,13 @@ EXPECTED = {
         ),
     },
     "trigger-bids": {"resolved_bids": ("stream_bids_trigger", "FROM stream_bids_trigger")},
+    "calls": {
+        "call_replies": ("stream_bid_calls", "SELECT call_id, bid_id, outcome, message FROM stream_bid_calls"),
+        "bid_log": ("booked_bids", "SELECT bid_id, bid_limit FROM booked_bids WHERE queue = 'live' AND in_log"),
+        "bid_history": (
+            "booked_bids", "SELECT history_id, bid_id, price FROM booked_bids WHERE queue = 'live' AND is_recorded"
+        ),
+    },
     "bid-hours": {"bid_hours": ("stream_bid_hourly", "FROM stream_bid_hourly")},
     "bidder-sessions": {"bidder_sessions": ("stream_bidder_sessions", "FROM stream_bidder_sessions")},
     "fillups": {
@@ -129,3 +137,39 @@ def test_a_late_bid_joins_two_sessions_in_a_running_stream(spark, awkward, store
         assert deliver(3, 30, auction=2) == [(70, at(0), at(3600), 3, 2)]
     finally:
         query.stop()
+
+
+def plain_sessions(bids):
+    sessions = []
+    for bidder, minute, auction in sorted(bids, key=lambda bid: bid[:2]):
+        if not sessions or sessions[-1][0] != bidder or minute > sessions[-1][1][-1] + 30:
+            sessions.append((bidder, [], set()))
+        sessions[-1][1].append(minute)
+        sessions[-1][2].add(auction)
+    return [(who, at(60 * when[0]), at(60 * when[-1]), len(when), len(lots - {None})) for who, when, lots in sessions]
+
+
+def tied_with_a_stored_start():
+    """A late bid ties the start of a stored session, while others join it with forty more."""
+    first = [(1, minute, 1) for minute in (0, 10, *range(60, 2401, 60))]
+    second = [(1, minute, 1) for minute in (0, *range(30, 2371, 60))]
+    return [batch + [(2, 999 * n, 1) for n in range(60 - len(batch))] for batch in (first, second)] + [
+        [(3, 99 * n, 1) for n in range(60)]
+    ]
+
+
+def in_any_order():
+    """A hundred bidders, each with bids at a few possible times, dealt over five batches."""
+    draw = random.Random(0)
+    bids = [(draw.randrange(100), 15 * draw.randrange(90, 105), draw.choice([1, 2, 3, None])) for _ in range(900)]
+    return [bids[number::5] for number in range(5)]
+
+
+@pytest.mark.parametrize("batches", [tied_with_a_stored_start, in_any_order])
+def test_sessions_equal_a_plain_loop(spark, store, batches):
+    numbers = count()
+    for batch in batches():
+        rows = [(next(numbers), auction, bidder, at(60 * minute), None) for bidder, minute, auction in batch]
+        with store.publish() as draft:
+            BIDDER_SESSIONS.step(draft, None, frame(spark, BIDS, rows))
+    assert tuples(store.read("bidder_sessions")) == plain_sessions(chain.from_iterable(batches()))
