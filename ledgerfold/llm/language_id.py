@@ -25,8 +25,8 @@ DIMENSIONS = 12
 SUBWORD_LENGTHS = (2, 3, 4)
 MIN_STEPS = 10_000
 CALIBRATION_SHARE = 0.2
-# Besides whole texts, training and calibration see so many subwords drawn from them, as short texts would offer.
-GLIMPSES = (8, 32, 128)
+# Training and calibration see each example whole, and as excerpts of so many words, which stand for short texts.
+VIEW_WORDS = (2**31, 1, 1, 2, 4, 16)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 4_000, epochs: int = 5, rate: float = 2.0, precision: float = 0.99
+    docs: DataFrame, max_examples: int = 4_000, epochs: int = 10, rate: float = 2.0, precision: float = 0.99
 ) -> LanguageModel | None:
     """Learn ``lang`` from the whole ``text`` of at most ``max_examples`` documents, chosen by a hash of ``doc_id``.
 
@@ -62,7 +62,7 @@ def fit_language_model(
     ignored, and repeated rows count once. Without any usable row there is no model, and the result is None.
     """
     usable = docs.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("text").rlike(r"\p{L}"))
-    examples, labels = sample_features(docs, usable, _subword_counts, max_examples, slice_bytes=1 << 19)
+    examples, labels = sample_features(docs, usable, _views, max_examples, slice_bytes=1 << 19)
     if not labels:
         return None
     languages, truths = np.unique(labels, return_inverse=True)
@@ -72,7 +72,7 @@ def fit_language_model(
     training = np.setdiff1d(np.arange(len(truths)), spare)
     visits = random.choice(training, max(epochs * len(training), MIN_STEPS))
     model = LanguageModel(tuple(languages.tolist()), *_descend(examples, truths, visits, rate, random))
-    return _calibrated(model, examples, truths, spare, precision, random) if len(spare) else model
+    return _calibrated(model, examples, truths, spare, precision) if len(spare) else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
@@ -121,13 +121,18 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(buckets, axis=1)[fits].view(np.int64), offsets_of(counts)
 
 
-def _subword_counts(texts: pa.Array) -> SparseRows:
+def _views(texts: pa.Array) -> SparseRows:
+    """The subword counts of each text's views, side by side. The excerpts are spread over the text."""
     words = _words(texts)
     buckets, offsets = _subwords(words.distinct)
-    lengths = np.diff(offsets)[words.codes]
-    cells = np.repeat(words.owners(), lengths) << BUCKET_BITS | buckets[spans(offsets[words.codes], lengths)]
-    cells, counts = np.unique(cells, return_counts=True)
-    rows, columns = np.divmod(cells, 1 << BUCKET_BITS)
+    totals = np.diff(words.offsets)[:, None]
+    sizes = np.minimum(totals, VIEW_WORDS)
+    starts = words.offsets[:-1, None] + (totals - sizes) * np.arange(len(VIEW_WORDS)) // len(VIEW_WORDS)
+    codes = words.codes[spans(starts.ravel(), sizes.ravel())]
+    lengths = np.diff(offsets)[codes]
+    views = np.repeat(np.repeat(np.arange(sizes.size), sizes.ravel()), lengths)
+    cells, counts = np.unique(views << BUCKET_BITS | buckets[spans(offsets[codes], lengths)], return_counts=True)
+    rows, columns = np.divmod(cells, len(VIEW_WORDS) << BUCKET_BITS)
     return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, counts)
 
 
@@ -141,14 +146,11 @@ def _averages(embeddings: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.n
     return np.stack(sums, axis=1) / subwords[:, None], subwords
 
 
-def _view(examples: SparseRows, row: int, size: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """An example's buckets and their counts: all of them for size 0, else so many drawn at random."""
-    entries = slice(*examples.offsets[row : row + 2])
-    buckets, counts = examples.columns[entries], examples.values[entries]
-    if not size:
-        return buckets, counts
-    reached = np.cumsum(counts, dtype=float)
-    return np.unique(buckets[np.searchsorted(reached, random.random(size) * reached[-1])], return_counts=True)
+def _view(examples: SparseRows, row: int, view: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of one view of an example, and their counts."""
+    first, last = examples.offsets[row : row + 2]
+    entries = slice(*first + np.searchsorted(examples.columns[first:last] >> BUCKET_BITS, [view, view + 1]))
+    return examples.columns[entries] % (1 << BUCKET_BITS), examples.values[entries]
 
 
 def _descend(
@@ -157,9 +159,9 @@ def _descend(
     """Stochastic gradient descent on the cross-entropy, one example a step, at a rate that falls to 0."""
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     output = random.normal(size=(DIMENSIONS, truths.max() + 1)).astype(np.float32)
-    sizes, paces = random.choice([0, *GLIMPSES], len(visits)), np.linspace(rate, 0, len(visits)).tolist()
-    for row, size, pace in zip(visits, sizes, paces):
-        buckets, counts = _view(examples, row, size, random)
+    views, paces = random.integers(len(VIEW_WORDS), size=len(visits)), np.linspace(rate, 0, len(visits)).tolist()
+    for row, view, pace in zip(visits, views, paces):
+        buckets, counts = _view(examples, row, view)
         shares = (counts / counts.sum()).astype(np.float32)
         average = shares @ embeddings[buckets]
         error = _softmax(average @ output)
@@ -171,16 +173,11 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel,
-    examples: SparseRows,
-    truths: np.ndarray,
-    rows: np.ndarray,
-    precision: float,
-    random: np.random.Generator,
+    model: LanguageModel, examples: SparseRows, truths: np.ndarray, rows: np.ndarray, precision: float
 ) -> LanguageModel:
     """The model with the scaling that best explains the given rows, and the lowest score that can be trusted."""
-    views = [_view(examples, row, size, random) for row in rows for size in (0, *GLIMPSES)]
-    truths = np.repeat(truths[rows], 1 + len(GLIMPSES))
+    views = [_view(examples, row, view) for row in rows for view in range(len(VIEW_WORDS))]
+    truths = np.repeat(truths[rows], len(VIEW_WORDS))
     subwords = np.array([counts.sum() for _, counts in views], float)
     averages = np.array([counts @ model.embeddings[buckets] for buckets, counts in views]) / subwords[:, None]
 
