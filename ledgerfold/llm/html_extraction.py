@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.columns import unused_name, with_fields, with_lookup
 from ledgerfold.llm.html_tokens import FURNITURE, SUSPECT, read_page, tag_of
-from ledgerfold.llm.rows import map_rows
+from ledgerfold.llm.rows import in_small_batches, map_rows
 from ledgerfold.llm.texts import struct_array
 from ledgerfold.llm.wrappers import TEXT, Part, generalize, matched, pruned
 from ledgerfold.sources.scratch import materialize
@@ -82,7 +82,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     site = unused_name(pages, "_site")
     result = F.arrow_udf(extract, "text string, n_chars long")(F.col("html").cast("string"), F.col(site).wrapper)
-    return with_fields(with_lookup(pages, _host(), wrappers, site), result).drop(site)
+    return with_fields(with_lookup(in_small_batches(pages), _host(), wrappers, site), result).drop(site)
 
 
 def main_text(html: str, wrapper: Part | None) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ragged import SparseRows, offsets_of, run_sums, spans
+from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.samples import sample_features
 from ledgerfold.llm.texts import Words, map_texts, scramble, split_words, struct_array
 
@@ -94,7 +95,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
         rejected = (scores == 0) | (scores < (model.min_score if model else 0))
         return struct_array(lang_pred=pa.array(names, pa.string()), score=scores, rejected=rejected)
 
-    return with_fields(docs, map_texts(identify, "lang_pred string, score double, rejected boolean", F.col(text)))
+    kind = "lang_pred string, score double, rejected boolean"
+    return with_fields(in_small_batches(docs), map_texts(identify, kind, F.col(text)))
 
 
 def _words(texts: pa.Array) -> Words:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ordinal import OrdinalModel, fit_ordinal
 from ledgerfold.llm.ragged import SparseRows
+from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.samples import sample_features
 from ledgerfold.llm.texts import hash_strings, map_texts, split_words, struct_array
 
@@ -70,7 +71,7 @@ def grade_documents(
         )
 
     kind = "expected_grade double, tail_probability double, kept boolean"
-    return with_fields(docs, map_texts(grade, kind, F.col(text)))
+    return with_fields(in_small_batches(docs), map_texts(grade, kind, F.col(text)))
 
 
 def text_features(texts: pa.Array) -> SparseRows:

@@ -1,4 +1,4 @@
-"""Streaming a partition through a generator of rows, for work that is done record by record."""
+"""Handing wide rows to Python workers in pieces of bounded size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 256
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, once their session sends at most ``BATCH_BYTES`` to a Python worker at a time.
+
+    Spark's usual batch of 10,000 rows suits narrow ones. Of whole documents it would be held several times over,
+    on both sides. The setting is read when a plan runs, so it has to stay.
+    """
+    rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], kind: str) -> DataFrame:
@@ -23,4 +35,4 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict
         while some := list(islice(results, BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return rows.mapInArrow(over_batches, kind)
+    return in_small_batches(rows).mapInArrow(over_batches, kind)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.ragged import SparseRows, offsets_of
+from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import SLICE_BYTES, map_texts, struct_array
 
 
@@ -37,7 +38,7 @@ def sample_features(
         )
 
     listed = map_texts(as_lists, "columns array<int>, values array<float>", F.col("text"), slice_bytes)
-    table = examples.select("doc_id", "label", listed.alias("row")).toArrow()
+    table = in_small_batches(examples).select("doc_id", "label", listed.alias("row")).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     columns, values = table["row"].combine_chunks().flatten()
     offsets = offsets_of(columns.value_lengths().to_numpy())

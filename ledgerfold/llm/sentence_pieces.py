@@ -24,12 +24,14 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ragged import offsets_of
+from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import Words, map_texts, struct_array, text_slices
 
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MAX_TABLE_CHUNK_BYTES = 32
-SLICE_BYTES = 4 << 20
+# Each slice looks its chunks up in the whole table, so it is as large as a batch.
+SLICE_BYTES = 5 << 20
 IDS = pa.list_(pa.int32())
 
 
@@ -73,7 +75,7 @@ def decode_ids(rows: DataFrame, model: SentencePieceProcessor, ids: str = "ids")
         return (_decoded(model, batch) for batch in batches)
 
     present = F.coalesce(F.array_compact(F.col(ids).cast("array<int>")), F.array())
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(present))
+    return in_small_batches(rows).withColumn("decoded", F.arrow_udf(decode, "string")(present))
 
 
 def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int, text: str = "text") -> DataFrame:
@@ -86,7 +88,8 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int, text:
                 short = chunks.filter(pc.less_equal(pc.binary_length(chunks), MAX_TABLE_CHUNK_BYTES))
                 yield pa.record_batch({"chunk": short})
 
-    found = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(distinct_chunks, "chunk string")
+    whole = in_small_batches(docs.select(F.col(text).cast("string").alias("text")))
+    found = whole.mapInArrow(distinct_chunks, "chunk string")
     shared = found.groupBy("chunk").count().where("count > 1").orderBy(F.desc("count"), "chunk").limit(size)
     ids = map_texts(lambda chunks: _segmented(model, chunks), "array<int>", F.col("chunk"))
     return shared.select("chunk", ids.alias("ids"))

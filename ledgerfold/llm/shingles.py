@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import hash_strings, scramble, split_words, text_slices
 
 SKETCH_PARTS = 128
@@ -74,7 +75,7 @@ def frequency_sketch(texts: DataFrame, width: int, bits: int) -> np.ndarray:
         return pa.table({"part": group["part"][:1], "counts": [_packed(np.minimum(total, 2**32 - 1))]})
 
     kind = "part long, counts binary"
-    partial = texts.select("text").mapInArrow(count, kind)
+    partial = in_small_batches(texts.select("text")).mapInArrow(count, kind)
     partial = partial.withColumn("tier", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     merged = partial.groupBy("part", "tier").applyInArrow(merge, kind).groupBy("part").applyInArrow(merge, kind)
     levels = [frequency_level(_unpacked(part.counts)) for part in sorted(merged.collect())]

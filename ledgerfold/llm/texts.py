@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,9 +26,10 @@ def word_count(text: Column) -> Column:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of at most ``limit`` bytes plus one text. Null becomes empty."""
+    """Equally large runs of whole texts, each of at most ``limit`` bytes plus one text. Null becomes empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
+    total = int(ends[-1]) + 1 if len(ends) else 1
+    starts = np.flatnonzero(np.diff(ends * math.ceil(total / limit) // total, prepend=-1))
     for start, stop in pairwise([*starts.tolist(), len(texts)]):
         yield texts[start:stop].fill_null("").cast(pa.string())
 
