@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.centroids import CentroidGraph, balanced_centroids
 from ledgerfold.llm.ragged import offsets_of
+from ledgerfold.llm.samples import lowest_hashes
 from ledgerfold.sources.scratch import materialize
 
 BLOCK_ROWS = 16_384
@@ -71,7 +72,7 @@ def build_index(
     narrowly and formless data widely. A vector goes into up to ``replicas`` lists within ``slack`` of its nearest.
     """
     usable, total, width = _of_commonest_length(vectors)
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()["embedding"]
+    drawn = lowest_hashes(usable, ["vec_id"], sample_rows, total).toArrow()["embedding"]
     sample = np.unique(_units(drawn).astype(np.float32), axis=0) if total else np.ones((1, width), np.float32)
     random = np.random.default_rng(0)
     count = max(min(math.ceil(total / list_rows), max_lists, len(sample) // 8), 1)

@@ -1,8 +1,8 @@
-"""A bounded, repeatable sample of labelled documents, turned into features by the executors."""
+"""Bounded, repeatable samples, on which small models are fitted."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.ragged import SparseRows, offsets_of
 from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import SLICE_BYTES, map_texts, struct_array
+from ledgerfold.sources.scratch import materialize
+
+
+def lowest_hashes(rows: DataFrame, keys: Sequence[str], limit: int, total: int) -> DataFrame:
+    """Of ``total`` rows, the ``limit`` whose first key has the lowest hashes.
+
+    A threshold first drops all but about twice as many. Else every partition would send its own best ``limit``.
+    """
+    order = F.shiftrightunsigned(F.xxhash64(keys[0]), 2)
+    threshold = min(2 * limit + 100, total) * 2**62 // max(total, 1)
+    return rows.where(order < threshold).orderBy(order, *keys).limit(limit)
 
 
 def sample_features(
@@ -25,8 +36,9 @@ def sample_features(
     The sample is drawn by hash from the ids alone, and only its own texts are then moved and read. Neither its
     rows nor their order depend on how the tables are partitioned.
     """
-    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = materialize(known.distinct())
+    chosen = lowest_hashes(known, ["doc_id", "label"], limit, known.count())
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
