@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerfold.llm.quality_rules import clean_lines
 from ledgerfold.llm.queries import SOURCE_WEIGHTS, read_table
 from ledgerfold.llm.sentence_pieces import encode_texts, load_model
 from ledgerfold.llm.texts import word_count
+from ledgerfold.session import build_session
 from ledgerfold.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
 
@@ -67,15 +70,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is written to shared storage, from where the next reads it."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents.
+
+    Each is written to shared storage, from where the next reads it. The last goes to ``output`` if that is given.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     for name, stage in STAGES:
+        path = output if output and name == STAGES[-1][0] else f"{folder}/{name}"
         with scratch_scope():
-            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = write_and_read(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text next to the whole row, which no column that an operator adds can then replace."""
     return docs.select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main()

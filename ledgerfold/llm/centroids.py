@@ -79,7 +79,8 @@ class CentroidGraph:
             keep = (np.arange(len(order)) - nearest < beam) | (merged.distance <= ratio * merged.distance[nearest])
             held, frontier = merged.where(keep), merged.where(keep & (order < len(fresh)))
             degrees = np.diff(self.offsets)[frontier.centroid]
-            fresh = np.repeat(frontier.row, degrees) * count + self.links[spans(self.offsets[frontier.centroid], degrees)]
+            linked = self.links[spans(self.offsets[frontier.centroid], degrees)]
+            fresh = np.repeat(frontier.row, degrees) * count + linked
             fresh = np.unique_counts(fresh[~seen[fresh]]).values
         return held
 

@@ -77,8 +77,8 @@ def plan_mixture(
     null or negative size counts as 0. Repeated rows all count. An empty table gives an empty plan. All figures
     per source stay in tables, so there may be any number of sources.
     """
-    amount = F.greatest(size.cast("long"), F.lit(0))
-    sizes = materialize(docs.select(F.col(source).alias("source"), _hash(key, seed).alias("hash"), amount.alias("size")))
+    amount = F.greatest(size.cast("long"), F.lit(0)).alias("size")
+    sizes = materialize(docs.select(F.col(source).alias("source"), _hash(key, seed).alias("hash"), amount))
     totals = summarize(sizes, ["source"], source_size="sum(size)")
     weighted = totals.join(weights.selectExpr("source AS named", "weight"), F.expr("source <=> named"), "left")
     sources = materialize(weighted.selectExpr("source", "source_size", "greatest(double(weight), 0D) AS weight"))

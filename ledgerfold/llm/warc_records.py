@@ -78,8 +78,8 @@ def parse_index_line(line: bytes) -> dict | None:
     if not line.strip() or line.startswith(b"!meta"):
         return None
     entry = json.loads(line.split(b" ", 2)[-1])
-    filename = entry["filename"].rpartition("/")[2]
-    return {"url": entry.get("url"), "filename": filename, "offset": int(entry["offset"]), "length": int(entry["length"])}
+    place = {"offset": int(entry["offset"]), "length": int(entry["length"])}
+    return {"url": entry.get("url"), "filename": entry["filename"].rpartition("/")[2], **place}
 
 
 def _record_id(page_id: int, date: str) -> str:

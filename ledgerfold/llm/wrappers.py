@@ -165,10 +165,11 @@ def _aligned(ours: list[Part], theirs: list[Part]) -> Iterator[tuple[Part | None
     is_contained = all(key in unread for key in their_keys)
     left = right = 0
     while left < len(ours) and right < len(theirs):
-        if our_keys[left] == their_keys[right]:
+        our_key, their_key = our_keys[left], their_keys[right]
+        if our_key == their_key:
             yield ours[left], theirs[right]
             left, right = left + 1, right + 1
-        elif is_contained or _distance(our_keys, left, their_keys[right]) <= _distance(their_keys, right, our_keys[left]):
+        elif is_contained or _distance(our_keys, left, their_key) <= _distance(their_keys, right, our_key):
             yield ours[left], None
             left += 1
         else:

@@ -64,7 +64,8 @@ def test_any_row_is_graded_whatever_the_ratings(spark, grades):
 
 def spoken(spark, seed, count, words):
     draw = random.Random(seed)
-    rows = [(n, prose(draw, words, LANGUAGES[lang]), lang) for n, lang in enumerate(draw.choices([*LANGUAGES], k=count))]
+    languages = draw.choices(list(LANGUAGES), k=count)
+    rows = [(number, prose(draw, words, LANGUAGES[lang]), lang) for number, lang in enumerate(languages)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 

@@ -24,7 +24,7 @@ LAYOUTS = {
     "nameless": """<div class="x1">{menu}</div><div class="y"><div class="q">{aside}</div>
         <div class="z"><h1>{title}</h1><div class="w">{body}</div><div class="v">Tell your friends about us.</div></div>
         </div><div class="u">Printed on every page of this site since the day it was founded.</div>""",
-    "tabular": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>Always the same words here.</table></form>""",
+    "tabular": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>Always these words.</table></form>""",
 }
 
 
@@ -32,7 +32,8 @@ def page(layout, draw):
     """A page in one of the layouts, and its article."""
     title, *paragraphs = (prose(draw, words) for words in [4] + [25] * draw.randint(3, 6))
     menu = "".join(f'<li><a href="/{number}">{prose(draw, 2)}</a>' for number in range(draw.randint(2, 5)))
-    body = "".join(draw.choice(["<p>{}", "<p>{}</p>", "<blockquote>{}</blockquote>"]).format(text) for text in paragraphs)
+    forms = ["<p>{}", "<p>{}</p>", "<blockquote>{}</blockquote>"]
+    body = "".join(draw.choice(forms).format(text) for text in paragraphs)
     fields = {"menu": f"<ul>{menu}</ul>", "aside": prose(draw, 8), "comment": prose(draw, 400)}
     return LAYOUTS[layout].format(title=title, body=body, **fields), "\n".join([title, *paragraphs])
 

@@ -32,7 +32,8 @@ def brute_force(values, k):
     for query in range(0, len(values), 50):
         scores = units @ units[query]
         nearest = [other for other in np.argsort(-scores)[: k + 1] if other != query]
-        yield from ((query, rank, other, pytest.approx(scores[other], abs=1e-12)) for rank, other in enumerate(nearest, 1))
+        for rank, other in enumerate(nearest, 1):
+            yield query, rank, other, pytest.approx(scores[other], abs=1e-12)
 
 
 @pytest.mark.parametrize("clustered", [False, True])

@@ -52,7 +52,8 @@ def test_measures_equal_a_plain_loop(spark):
 
 
 def test_each_line_fails_its_rule_and_is_removed(spark):
-    rows = clean_lines(numbered(spark, [f"Before it.\n{line}\nAfter it." for line in LINES])).orderBy("doc_id").collect()
+    docs = numbered(spark, [f"Before it.\n{line}\nAfter it." for line in LINES])
+    rows = clean_lines(docs).orderBy("doc_id").collect()
     for row, (line, rule) in zip(rows, LINES.items()):
         failed = [name for name in ("navigation", "boilerplate", "punctuation") if row[f"n_{name}_lines"]]
         assert failed == ([rule] if rule else []), line

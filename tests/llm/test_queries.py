@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerfold.llm import queries
+from ledgerfold.llm.__main__ import main
 from ledgerfold.llm.sentence_pieces import load_model
 from ledgerfold.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, long_text, prose, words_of, write_corpus
@@ -86,6 +87,12 @@ def test_held_out_languages(result, sample):
     assert len(held_out) > 150 and (held_out.lang_pred == held_out.doc_id.map(truth)).mean() > 0.97
 
 
+def test_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "Two words.", None, None, None)])
+    main(["line_quality", "--input", folder, "--output", f"{folder}/result"])
+    assert tuples(spark.read.parquet(f"{folder}/result"), "doc_id", "n_words") == [(1, 2)]
+
+
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     draw = random.Random(0)
     clean = [prose(draw, 150) for _ in range(60)]
