@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,7 @@ from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ragged import offsets_of
 from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import Words, map_texts, struct_array, text_slices
+from ledgerfold.sources.scratch import materialize
 
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -79,7 +81,7 @@ def decode_ids(rows: DataFrame, model: SentencePieceProcessor, ids: str = "ids")
 
 
 def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int, text: str = "text") -> DataFrame:
-    """The ``size`` most widespread short chunks of all texts that several slices share: ``chunk`` and ``ids``."""
+    """At most ``size`` short chunks that several slices share, the most widespread: ``chunk`` and ``ids``."""
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +92,12 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor, size: int, text:
 
     whole = in_small_batches(docs.select(F.col(text).cast("string").alias("text")))
     found = whole.mapInArrow(distinct_chunks, "chunk string")
-    shared = found.groupBy("chunk").count().where("count > 1").orderBy(F.desc("count"), "chunk").limit(size)
+    shared = found.groupBy("chunk").count().where("count > 1")
+    # A histogram of a few hundred levels tells where to stop, so the chunks need not be sorted.
+    shared = materialize(shared.selectExpr("chunk", "floor(8 * log2(count)) AS level"))
+    levels = sorted(shared.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(chunks for _, chunks in levels)
+    shared = shared.where(F.col("level").isin([level for (level, _), total in zip(levels, totals) if total <= size]))
     ids = map_texts(lambda chunks: _segmented(model, chunks), "array<int>", F.col("chunk"))
     return shared.select("chunk", ids.alias("ids"))
 
