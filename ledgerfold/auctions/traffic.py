@@ -11,6 +11,7 @@ from ledgerfold.functions.moments import hour_start, month_start
 from ledgerfold.operators.frames import summarize
 from ledgerfold.operators.joins import flag_known
 from ledgerfold.operators.quantiles import ranked
+from ledgerfold.operators.timeline import task_count
 from ledgerfold.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -93,7 +94,8 @@ def hot_keys(bids: DataFrame, share: float = 0.005) -> DataFrame:
     are counted, so the many cold keys are never shuffled.
     """
     kinds = {"auction": "auction_id", "bidder": "bidder_id"}
-    candidates = bids.stat.freqItems(list(kinds.values()), share / 2).first()
+    # One task merges the sketches, so there should be no more of them than the cluster has tasks.
+    candidates = bids.coalesce(task_count(bids.sparkSession)).stat.freqItems(list(kinds.values()), share / 2).first()
     held = (
         F.when(F.col(column).isin(keys), F.col(column)).alias(kind)
         for (kind, column), keys in zip(kinds.items(), candidates)

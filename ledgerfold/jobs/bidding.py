@@ -30,11 +30,14 @@ def price_inputs(inputs: Inputs, rules: str = "procedure") -> DataFrame:
     return resolve.price_auctions(inputs.bids, inputs.auctions, inputs.tiers, inputs.bidders, rules)
 
 
-def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables: Collection[str] = TABLES) -> None:
+def resolve_all(
+    inputs: Inputs, store: Store, rules: str = "procedure", tables: Collection[str] = TABLES, recount: bool = True
+) -> None:
     """Resolve every bid and publish resolved bids, rejects, history, auctions, pruned log and replies together.
 
     ``tables`` may ask for fewer, but those that the store already has are renewed too, so all always agree.
-    Only the procedure rules give replies. A store that set-up has created is extended by :func:`run_bids` instead.
+    Only the procedure rules give replies. ``recount`` checks that rejects and history add up to the distinct bids,
+    which shuffles their ids once more. A store that set-up has created is extended by :func:`run_bids` instead.
     """
     if not set(tables) <= set(TABLES):
         raise ValueError(f"tables must be among {TABLES}")
@@ -47,10 +50,10 @@ def resolve_all(inputs: Inputs, store: Store, rules: str = "procedure", tables:
         if wanted == {"auctions"}:
             draft.replace("auctions", inputs.auctions.join(price_inputs(inputs, rules), "auction_id"))
         else:
-            _write_resolution(draft, inputs, rules, wanted)
+            _write_resolution(draft, inputs, rules, wanted, recount)
 
 
-def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]) -> None:
+def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str], recount: bool) -> None:
     resolved = resolve_inputs(inputs, rules)
     # Replies alone take a single pass; everything else is derived from the written result.
     if tables != {"bid_messages"}:
@@ -61,14 +64,9 @@ def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]
         require_valid(history, BID_HISTORY, inputs.parents(BID_HISTORY))
 
     def write_rejects() -> None:
-        rejected, recorded, distinct = in_parallel(
-            inputs.spark,
-            lambda: draft.replace("bid_rejects", resolve.bid_rejects(resolved)).count(),
-            resolved.where(RECORDED).count,
-            inputs.bids.select("bid_id").distinct().count,
-        )
-        if rejected + recorded != distinct:
-            raise IntegrityError(f"{rejected} rejects and {recorded} history rows do not add up to {distinct} bids")
+        rejects = draft.replace("bid_rejects", resolve.bid_rejects(resolved))
+        if recount:
+            _require_accounted(inputs.bids, resolved.where(RECORDED), rejects)
 
     def write_auctions() -> None:
         auctions = resolve.auction_state(inputs.auctions, resolved, rules)
@@ -86,6 +84,13 @@ def _write_resolution(draft: Draft, inputs: Inputs, rules: str, tables: set[str]
     in_parallel(inputs.spark, *(write for name, write in writers.items() if name in tables))
 
 
+def _require_accounted(bids: DataFrame, history: DataFrame, rejects: DataFrame) -> None:
+    counts = rejects.count, history.count, bids.select("bid_id").distinct().count
+    rejected, recorded, distinct = in_parallel(bids.sparkSession, *counts)
+    if rejected + recorded != distinct:
+        raise IntegrityError(f"{rejected} rejects and {recorded} history rows do not add up to {distinct} bids")
+
+
 def correct_late_bids(inputs: Inputs, store: Store) -> None:
     """Book bids in arrival order, then merge in the corrections that putting back-dated bids in place calls for.
 

@@ -31,7 +31,8 @@ _NEXT_BID_QUOTES = """
 
 
 def _published(spark: SparkSession, folder: str, rules: str, table: str, *others: str) -> DataFrame:
-    return run_job(resolve_all, spark, folder, rules=rules, tables=(table, *others)).read(table)
+    options = {"rules": rules, "tables": (table, *others), "recount": table == "bid_rejects"}
+    return run_job(resolve_all, spark, folder, **options).read(table)
 
 
 def _with_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:

@@ -1,4 +1,5 @@
 SELECT
-    *, IF(auction_id IS NULL OR row_number() OVER in_order = 1, NULL, first_value(bid_limit) OVER in_order) AS first_limit
+    *,
+    IF(auction_id IS NULL OR row_number() OVER in_order = 1, NULL, first_value(bid_limit) OVER in_order) AS first_limit
 FROM (SELECT DISTINCT bid_id, auction_id, bid_time, bid_limit FROM bids)
 WINDOW in_order AS (PARTITION BY auction_id ORDER BY bid_time, bid_id)

@@ -163,7 +163,7 @@ def test_a_published_model_prices_new_listings(spark, awkward, store):
 
 def test_a_word_rarer_than_thousands_of_others_changes_a_price(spark):
     def listings(count, terms, label):
-        return spark.range(count).selectExpr(f"{terms} AS terms", f"{label}D AS label")
+        return spark.range(count).selectExpr(f"{terms} AS terms", f"{label} + sin(id) / 4 AS label")
 
     common = listings(15_000, "array(concat('word', id % 5000))", 1)
     model = fit_robust_line(common.union(listings(2, "array('rarity')", 3)), [])

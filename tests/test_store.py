@@ -77,7 +77,7 @@ def test_tiny_batches_never_rewrite_a_large_table_or_a_large_patch(spark, store)
     before = store.current().tables["state"]
     for number in range(20):
         with store.publish() as draft:
-            row = spark.range(1).selectExpr(f"{number % 10}L AS id", f"{number}L AS value", f"{number} = 12 AS _deleted")
+            row = spark.range(number, number + 1).selectExpr("id % 10 AS id", "id AS value", "id = 12 AS _deleted")
             draft.upsert("state", row, ["id"])
     after = store.current().tables["state"]
     assert (after["parts"], after["patches"][0]) == (before["parts"], before["patches"][0])
