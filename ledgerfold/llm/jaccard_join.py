@@ -76,6 +76,15 @@ class JaccardJoin:
         """
         return self._verified(self._candidates(self.postings.withColumn("component", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, its number of similar documents. Copies are counted, never paired."""
+        sets = summarize(self.members, ["representative"], copies="count(*)")
+        arrows = self.pairs().selectExpr("stack(2, one, other, other, one) AS (source, representative)")
+        partners = attach(arrows, sets, ["representative"]).select("source", "copies")
+        linked = sets.selectExpr("representative", "copies - 1 AS links").union(partners)
+        totals = summarize(linked, ["representative"], n_links="sum(links)")
+        return attach(self.members, totals, ["representative"]).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 

@@ -73,7 +73,7 @@ def build_index(
     """
     usable, total, width = _of_commonest_length(vectors)
     drawn = lowest_hashes(usable, ["vec_id"], sample_rows, total).toArrow()["embedding"]
-    sample = np.unique(_units(drawn).astype(np.float32), axis=0) if total else np.ones((1, width), np.float32)
+    sample = np.unique(_units(drawn).astype(np.float32), axis=0) if len(drawn) else np.ones((1, width), np.float32)
     random = np.random.default_rng(0)
     count = max(min(math.ceil(total / list_rows), max_lists, len(sample) // 8), 1)
     graph = CentroidGraph.of(balanced_centroids(sample, count, random))

@@ -94,6 +94,7 @@ def test_pairs_and_components_equal_brute_force(spark, monkeypatch, width, thres
     first = dict(tuples(join.members, "doc_id", "representative"))
     between = {(*sorted([first[one], first[other]]), value) for (one, other), value in links.items() if value < 1}
     assert tuples(join.pairs()) == sorted(between)
+    assert tuples(join.link_counts()) == [(number, sum(number in pair for pair in links)) for number in sorted(first)]
 
 
 def test_a_large_group_of_near_copies_is_united_without_comparing_all_its_pairs(spark, monkeypatch):
