@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.jobs.bookings import answered_calls
+from ledgerfold.jobs.bookings import answered_calls, run_bids
 from ledgerfold.plans.bidding import PROCEDURE_RESULT, TRIGGER_RESULT
-from ledgerfold.plans.runs import run_job
+from ledgerfold.plans.runs import run_job, run_jobs
 from ledgerfold.streaming import followers
 from ledgerfold.streaming.follower import Follower
 from ledgerfold.streaming.replay import replay
@@ -30,7 +30,7 @@ def stream_bids_trigger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_bid_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Calls numbered, logged, resolved and answered as they arrive, on top of all earlier bids."""
-    calls = answered_calls(run_job(partial(replay, followers.CALLS), spark, folder))
+    calls = answered_calls(run_jobs([run_bids, partial(replay, followers.CALLS)], spark, folder))
     state = ("outcome", "leader_id", "price")
     return calls.select("call_id", "bid_id", "auction_id", "bid_limit", *state, "history_id", "in_log", "message")
 
