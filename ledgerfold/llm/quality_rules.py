@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ SYMBOL = r"[#*$%&|<>]"
 NOISE = r"[#*$%&|<>]|[!?](?=[!?])|(?<=[!?])[!?]"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]{0,3}(?:\s|$)|[。！？؟।]"""
 MENU_SEPARATOR = r"[|•·›→]| [>»/] "
+# Every character that those two can match. Counting these is much cheaper, and most lines have too few to matter.
+MARK = r"[#*$%&|<>!?/•·›→»]"
 # Whole lines that are the label of a link or button.
 MENU_LABELS = (
     "about us", "back to top", "contact us", "home", "log in", "menu", "next page", "previous page", "read more",
@@ -96,24 +100,29 @@ def _judged_lines(text: Column, limits: Limits) -> Column:
 
 
 def _line_verdict(line: Column, limits: Limits) -> Column:
-    content = F.btrim(line, F.lit(" \t\x0b\x0c\r"))
+    def is_notice(lower: Column) -> Column:
+        return reduce(or_, map(lower.contains, NOTICES))
 
-    def verdict(length: Column) -> Column:
+    def verdict(content: Column, length: Column, marks: Column) -> Column:
         items = F.regexp_count(content, F.lit(MENU_SEPARATOR)) + 1
-        is_menu = items >= F.greatest(F.lit(3), length / limits.max_menu_item_length)
-        is_label = (length <= limits.max_menu_item_length) & F.btrim(F.lower(content), F.lit(" .…»›")).isin(*MENU_LABELS)
-        is_notice = (length <= limits.max_notice_length) & F.lower(content).rlike("|".join(NOTICES))
-        is_unfinished = ~F.right(content, (length / 2).cast("int") + 1).rlike(SENTENCE_END)
-        is_noisy = F.regexp_count(content, F.lit(NOISE)) > limits.max_noise_share * length
+        is_menu = (marks > 1) & (items >= F.greatest(F.lit(3), length / limits.max_menu_item_length))
+        is_label = F.btrim(F.lower(content), F.lit(" .…»›")).isin(*MENU_LABELS)
+        is_unfinished = ~content.endswith(".") & ~F.right(content, (length / 2).cast("int") + 1).rlike(SENTENCE_END)
+        tolerated = limits.max_noise_share * length
+        is_noisy = (marks > tolerated) & (F.regexp_count(content, F.lit(NOISE)) > tolerated)
         return (
             F.when(length == 0, "blank")
-            .when(is_menu | is_label, "navigation")
-            .when(is_notice, "boilerplate")
+            .when(is_menu | ((length <= limits.max_menu_item_length) & is_label), "navigation")
+            .when((length <= limits.max_notice_length) & let(F.lower(content), is_notice), "boilerplate")
             .when(is_unfinished | is_noisy, "punctuation")
             .otherwise("good")
         )
 
-    return let(F.length(content), verdict)
+    def measured(content: Column) -> Column:
+        sizes = F.array(F.length(content), F.regexp_count(content, F.lit(MARK)))
+        return let(sizes, lambda found: verdict(content, found[0], found[1]))
+
+    return let(F.btrim(line, F.lit(" \t\x0b\x0c\r")), measured)
 
 
 def _line_measures(judged: Column) -> Column:
