@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ragged import SparseRows, offsets_of, run_sums, spans
 from ledgerfold.llm.rows import in_small_batches
-from ledgerfold.llm.samples import sample_features
+from ledgerfold.llm.samples import collect_features, labelled_sample
 from ledgerfold.llm.texts import Words, map_texts, scramble, split_words, struct_array
 
 UNDETERMINED = "und"
@@ -56,14 +56,15 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, max_examples: int = 4_000, epochs: int = 10, rate: float = 2.0, precision: float = 0.99
 ) -> LanguageModel | None:
-    """Learn ``lang`` from the whole ``text`` of at most ``max_examples`` documents, chosen by a hash of ``doc_id``.
+    """Learn ``lang`` from the whole ``text`` of at most ``max_examples`` documents, drawn evenly from all languages.
 
     A fifth of each language's examples only serve to calibrate: first the scores, then the lowest score down to
     which predictions are right with the given ``precision``. Rows without an id, a language or a letter are
     ignored, and repeated rows count once. Without any usable row there is no model, and the result is None.
     """
     usable = docs.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("text").rlike(r"\p{L}"))
-    examples, labels = sample_features(docs, usable, _views, max_examples, slice_bytes=1 << 19)
+    sample = labelled_sample(docs, usable, max_examples, balanced=True)
+    examples, labels = collect_features(sample, _views, slice_bytes=1 << 19)
     if not labels:
         return None
     languages, truths = np.unique(labels, return_inverse=True)

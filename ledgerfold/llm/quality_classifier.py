@@ -14,7 +14,7 @@ from ledgerfold.llm.columns import with_fields
 from ledgerfold.llm.ordinal import OrdinalModel, fit_ordinal
 from ledgerfold.llm.ragged import SparseRows
 from ledgerfold.llm.rows import in_small_batches
-from ledgerfold.llm.samples import sample_features
+from ledgerfold.llm.samples import collect_features, labelled_sample
 from ledgerfold.llm.texts import hash_strings, map_texts, split_words, struct_array
 
 FEATURE_BITS = 19
@@ -42,7 +42,7 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000)
     is no model, and the result is None.
     """
     graded = ratings.select("doc_id", F.col("grade").cast("double").alias("label")).where("NOT isnan(label)")
-    examples, grades = sample_features(docs, graded, text_features, max_examples)
+    examples, grades = collect_features(labelled_sample(docs, graded, max_examples), text_features)
     return fit_ordinal(examples, np.array(grades), 1 << FEATURE_BITS, rate=LEARNING_RATE) if grades else None
 
 

@@ -4,54 +4,72 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.ragged import SparseRows, offsets_of
 from ledgerfold.llm.rows import in_small_batches
 from ledgerfold.llm.texts import SLICE_BYTES, map_texts, struct_array
+from ledgerfold.operators.frames import summarize
+from ledgerfold.operators.joins import attach
 from ledgerfold.sources.scratch import materialize
 
 
 def lowest_hashes(rows: DataFrame, keys: Sequence[str], limit: int, total: int) -> DataFrame:
-    """Of ``total`` rows, the ``limit`` whose first key has the lowest hashes.
+    """Of ``total`` rows, the ``limit`` whose first key has the lowest hashes."""
+    return _first(rows, _fraction(keys[0]) * total, keys, limit, strata=1)
 
-    A threshold first drops all but about twice as many. Else every partition would send its own best ``limit``.
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, balanced: bool = False) -> DataFrame:
+    """The ``doc_id``, ``label`` and ``text`` for at most ``limit`` distinct ``labels`` of known documents.
+
+    If ``balanced``, all labels get about equally many rows, so that rare ones are not missed. The sample is drawn
+    by hash from the ids alone, and only its own texts are then moved.
     """
-    order = F.shiftrightunsigned(F.xxhash64(keys[0]), 2)
-    threshold = min(2 * limit + 100, total) * 2**62 // max(total, 1)
-    return rows.where(order < threshold).orderBy(order, *keys).limit(limit)
+    keys = ["doc_id", "label"]
+    known = materialize(labels.select(*keys).dropna().join(docs.select("doc_id"), "doc_id", "left_semi").distinct())
+    if balanced:
+        sizes = materialize(summarize(known, ["label"], size="count(*)"))
+        rank = _fraction("doc_id") * F.col("size")
+        chosen = _first(attach(known, sizes, ["label"]), rank, keys, limit, sizes.count())
+    else:
+        chosen = lowest_hashes(known, keys, limit, known.count())
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen.select(*keys)), "doc_id")
+    return summarize(examples, keys, text="max(text)")
 
 
-def sample_features(
-    docs: DataFrame,
-    labels: DataFrame,
-    features: Callable[[pa.Array], SparseRows],
-    limit: int,
-    slice_bytes: int = SLICE_BYTES,
+def collect_features(
+    examples: DataFrame, features: Callable[[pa.Array], SparseRows], slice_bytes: int = SLICE_BYTES
 ) -> tuple[SparseRows, list]:
-    """The features and the ``label`` of at most ``limit`` distinct rows of ``labels`` whose document is known.
-
-    The sample is drawn by hash from the ids alone, and only its own texts are then moved and read. Neither its
-    rows nor their order depend on how the tables are partitioned.
-    """
-    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = materialize(known.distinct())
-    chosen = lowest_hashes(known, ["doc_id", "label"], limit, known.count())
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    """The features of a :func:`labelled_sample`, as the executors compute them, and its labels, both in order of id."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
         rows = features(texts)
         return struct_array(
-            columns=pa.ListArray.from_arrays(rows.offsets, rows.columns.astype("int32")),
-            values=pa.ListArray.from_arrays(rows.offsets, rows.values.astype("float32")),
+            columns=pa.ListArray.from_arrays(rows.offsets, rows.columns.astype(np.int32)),
+            values=pa.ListArray.from_arrays(rows.offsets, rows.values.astype(np.float32)),
         )
 
     listed = map_texts(as_lists, "columns array<int>, values array<float>", F.col("text"), slice_bytes)
     table = in_small_batches(examples).select("doc_id", "label", listed.alias("row")).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    columns, values = table["row"].combine_chunks().flatten()
-    offsets = offsets_of(columns.value_lengths().to_numpy())
-    return SparseRows(offsets, columns.flatten().to_numpy(), values.flatten().to_numpy()), table["label"].to_pylist()
+    order = pc.sort_indices(table, [("doc_id", "ascending"), ("label", "ascending")])
+    rows = [table["row"][at] for at in order.to_pylist()]
+    columns, values = ([row[name].values.to_numpy() for row in rows] or [[]] for name in ("columns", "values"))
+    offsets = offsets_of([len(row["columns"]) for row in rows])
+    return SparseRows(offsets, np.concatenate(columns), np.concatenate(values)), table["label"].take(order).to_pylist()
+
+
+def _fraction(key: str) -> Column:
+    """A number from 0 to below 1 that depends on the key alone."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+
+
+def _first(rows: DataFrame, rank: Column, ties: Sequence[str], limit: int, strata: int) -> DataFrame:
+    """The first ``limit`` rows by their expected ``rank`` within each of so many strata.
+
+    A threshold first drops all but about twice as many. Else every partition would send its own best ``limit``.
+    """
+    return rows.where(rank < 2 * limit / max(strata, 1) + 20).orderBy(rank, *ties).limit(limit)

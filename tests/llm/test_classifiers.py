@@ -10,6 +10,7 @@ from ledgerfold.llm.ordinal import fit_ordinal
 from ledgerfold.llm.quality_classifier import fit_grader, grade_documents, grades_from_flags
 from ledgerfold.llm.queries import read_table
 from ledgerfold.llm.ragged import SparseRows
+from ledgerfold.llm.samples import labelled_sample
 from tests.llm.corpus import ODD_TEXTS, long_text, numbered, prose, words_of
 from tests.support import tuples
 
@@ -94,6 +95,12 @@ def test_the_language_model_does_not_depend_on_partitions_or_unusable_rows(spark
     assert fit_language_model(unusable) is None
 
 
+def test_a_rare_language_is_not_missed_by_a_small_sample(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'text' AS text", "IF(id = 7, 'rare', 'usual') AS label")
+    sample = labelled_sample(docs, docs, 10, balanced=True)
+    assert tuples(sample.groupBy("label").count()) == [("rare", 1), ("usual", 9)]
+
+
 def test_any_row_gets_a_language(spark, language_model):
     draw = random.Random(3)
     texts = [*ODD_TEXTS, prose(draw, 500, LANGUAGES["aa"]) + prose(draw, 60_000, LANGUAGES["cc"])]
