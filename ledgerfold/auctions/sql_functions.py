@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerfold.operators.frames import conform
+from ledgerfold.operators.frames import conform, summarize
 from ledgerfold.sources.schemas import MONEY, PRICED_AUCTIONS
 from ledgerfold.sources.store import Release
 
@@ -29,10 +29,19 @@ def _cell(amount: str) -> str:
     return f"floor(256 * signum({amount}) * log1p(abs(double({amount}))))"
 
 
-# Each tier is listed in the cells that it touches, so an amount is joined to its few neighbours and not to all tiers.
-_INCREMENT = f"""(
-    SELECT IF(count(*) = 1, max(bid_increment), NULL) FROM quoted_tiers
-    WHERE cell = {_cell("amount")} AND low_amount <= amount AND amount <= high_amount)"""
+# A subquery on a range would compare every amount with every tier. So each cell lists the tiers that touch it, and
+# an amount is joined to its cell.
+_TIERS = f"array<struct<low: {MONEY}, high: {MONEY}, increment: {MONEY}>>"
+_HOLDING = "filter(tiers, tier -> tier.low <= amount AND amount <= tier.high)"
+_TIER_FUNCTIONS = {
+    f"tiers_near(amount {MONEY}) RETURNS {_TIERS}": (
+        f"(SELECT first(tiers) FROM quoted_tiers WHERE cell = {_cell('amount')})"
+    ),
+    f"increment_among(amount {MONEY}, tiers {_TIERS}) RETURNS {MONEY}": (
+        f"IF(size({_HOLDING}) = 1, {_HOLDING}[0].increment, NULL)"
+    ),
+    f"bid_increment(amount {MONEY}) RETURNS {MONEY}": "increment_among(amount, tiers_near(amount))",
+}
 
 
 def register_functions(auctions: DataFrame, tiers: DataFrame | None) -> None:
@@ -44,8 +53,10 @@ def register_functions(auctions: DataFrame, tiers: DataFrame | None) -> None:
     auctions.createOrReplaceTempView("quoted_auctions")
     if tiers is not None:
         cells = f"explode(sequence({_cell('low_amount')}, {_cell('high_amount')})) AS cell"
-        tiers.where("low_amount <= high_amount").selectExpr("*", cells).createOrReplaceTempView("quoted_tiers")
-        functions[f"bid_increment(amount {MONEY}) RETURNS {MONEY}"] = _INCREMENT
+        listed = tiers.where("low_amount <= high_amount").selectExpr("*", cells)
+        by_cell = summarize(listed, ["cell"], tiers="collect_list(struct(low_amount, high_amount, bid_increment))")
+        by_cell.createOrReplaceTempView("quoted_tiers")
+        functions |= _TIER_FUNCTIONS
     for signature, body in functions.items():
         auctions.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 

@@ -92,6 +92,7 @@ def test_the_monthly_top_ten_is_cut_before_the_shuffle(spark, awkward):
 
 @pytest.mark.parametrize(
     "name", [
+        "auction_store_sql",
         "auction_summary",
         "bid_precheck",
         "check_tier_coverage",
