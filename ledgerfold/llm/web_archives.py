@@ -112,14 +112,13 @@ def describe_captures(records: DataFrame) -> DataFrame:
 
     A revisit takes them, and the page id ``refers_to``, from the record that it names; null if that is absent.
     """
-    measures = "bigint(octet_length(payload)) AS payload_bytes, sha1(payload) AS payload_digest"
-    own = f"struct(try_cast(page_id AS bigint) AS page_id, {measures}) AS own"
-    measured = materialize(records.selectExpr("record_type", "record_id", "refers_to", own))
-    originals = measured.where("record_type != 'revisit'").selectExpr("record_id AS refers_to", "own AS original")
-    resolved = attach(measured, originals.distinct(), ["refers_to"])
-    return resolved.withColumn("whole", F.expr("IF(record_type = 'revisit', original, own)")).selectExpr(
-        "own.page_id", "whole.payload_bytes", "whole.payload_digest", "record_type", "original.page_id AS refers_to"
-    )
+    measures = "bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
+    names = "try_cast(page_id AS bigint) AS page_id", "record_id", "refers_to"
+    measured = materialize(records.selectExpr(*names, *measures, "record_type"))
+    stored = measured.where("NOT record_type <=> 'revisit'").drop("refers_to")
+    originals = stored.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = measured.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
+    return stored.unionByName(attach(revisits, originals, ["record_id"]), allowMissingColumns=True).drop("record_id")
 
 
 def write_packages(
