@@ -11,7 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,9 @@ class _Range(NamedTuple):
     size: int
     rows: int
 
+    def is_divisible(self, grain: float) -> bool:
+        return self.first < self.last and self.size > grain
+
 
 @dataclass(frozen=True)
 class ShardPlan:
@@ -43,7 +46,7 @@ class ShardPlan:
     rows_before: tuple[int, ...]
 
 
-def assign_shards(rows: DataFrame, shards: int, group: str, size: str, tie: str) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, group: str, size: str, tie: str, tolerance: float = 0) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers each shard's rows from 0 by ``group`` and then ``tie``.
 
     ``group`` is an integer column. Rows that are equal in it stay together, and each shard is a contiguous run of
@@ -54,7 +57,7 @@ def assign_shards(rows: DataFrame, shards: int, group: str, size: str, tie: str)
     A null group comes first, and a null or negative size counts as 0. Rows that tie, and repeated rows, each get
     a slot of their own. An empty table stays empty. Other columns pass through unless a new one has the same name.
     """
-    plan = plan_shards(rows, shards, group, size)
+    plan = plan_shards(rows, shards, group, size, tolerance)
     packed = rows.select(F.struct("*").alias("row"), _group_of(group).alias("place"), F.col(tie).alias("tie"))
     numbered = assign_ids(packed, ["place", "tie"], "number", start=0)
     placed = _located(numbered, plan.first_groups)
@@ -68,29 +71,34 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def plan_shards(rows: DataFrame, shards: int, group: str, size: str) -> ShardPlan:
-    """Find the smallest capacity with which the groups fit into ``shards`` runs, and the greedy cuts for it."""
+def plan_shards(rows: DataFrame, shards: int, group: str, size: str, tolerance: float = 0) -> ShardPlan:
+    """Find the smallest capacity with which the groups fit into ``shards`` runs, and the greedy cuts for it.
+
+    The ranges that the exact search holds grow with the square of ``shards``, though not with the data. For many
+    hundreds of shards, give a ``tolerance``: the part of a fair share by which the capacity may exceed the best.
+    """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     with scratch_scope():
         weight = F.greatest(F.col(size).cast("long"), F.lit(0))
         sizes = materialize(rows.select(_group_of(group).alias("place"), weight.alias("size")))
         ranges = _split(sizes, [_Range(-(2**63), 2**63 - 1, 0, 0)])
-        while True:
-            capacity, cuts, ends = _search(ranges, shards)
+        grain = tolerance * sum(part.size for part in ranges) / shards
+        for done in count():
+            capacity, cuts, ends = _search(ranges, shards, grain)
             severed = {bisect_left(ends, cut) for cut in set(cuts) - {0, *ends}}
             if not severed:
                 break
-            # The cuts move a little in each pass, so the neighbours are split in advance.
-            nearby = {at + step for at in severed for step in (-1, 0, 1)}
-            coarse = [part for at, part in enumerate(ranges) if at in nearby and part.first < part.last]
+            # Each cut moves when an earlier one does, so ever more neighbours are split in advance.
+            nearby = {at + step for at in severed for step in range(-(2**done), 2**done + 1)}
+            coarse = [part for at, part in enumerate(ranges) if at in nearby and part.is_divisible(grain)]
             ranges = sorted((set(ranges) - set(coarse)).union(_split(sizes, coarse)))
     starts = sorted({0, *(bisect_right(ends, cut) for cut in cuts)} - {len(ranges)})
     rows_before = list(accumulate((part.rows for part in ranges), initial=0))
     return ShardPlan(capacity, tuple(ranges[at].first for at in starts), tuple(rows_before[at] for at in starts))
 
 
-def _search(ranges: Sequence[_Range], shards: int) -> tuple[int, list[int], list[int]]:
+def _search(ranges: Sequence[_Range], shards: int, grain: float) -> tuple[int, list[int], list[int]]:
     """The smallest capacity that passes the greedy check, and where each shard and each range then ends."""
     ends = list(accumulate(part.size for part in ranges))
     total = ends[-1] if ends else 0
@@ -100,7 +108,7 @@ def _search(ranges: Sequence[_Range], shards: int) -> tuple[int, list[int], list
         for _ in range(shards):
             reached = min(reached + capacity, total)
             at = bisect_right(ends, reached)
-            if reached < total and ranges[at].first == ranges[at].last:
+            if reached < total and not ranges[at].is_divisible(grain):
                 reached = ends[at] - ranges[at].size
             cuts.append(reached)
         return cuts

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import pairwise
 
 import pytest
 
@@ -43,6 +44,13 @@ def test_the_largest_shard_is_as_small_as_by_brute_force(spark, monkeypatch, tin
     assert [row[:2] for row in result] == [(shard, slot) for shard, count in counts.items() for slot in range(count)]
 
 
+def test_many_shards_within_a_tolerance(spark):
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS place", "1 AS size")
+    plan = sharding.plan_shards(rows, 1000, "place", "size", tolerance=0.03)
+    sizes = [after - before for before, after in pairwise([*plan.rows_before, 200_000])]
+    assert len(sizes) <= 1000 and 200 <= max(sizes) == plan.capacity <= 206
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark, tmp_path):
     rows = [(1, None, 5), (None, 3, None), (2, 3, 2), (2, 3, 2), (4, 2**63 - 1, -9), (5, 2**63 - 1, 5)]
     table = spark.createDataFrame(rows, ROWS).selectExpr("*", "'old' AS shard", "7 AS at", "8 AS row")
