@@ -41,6 +41,7 @@ def resolve_bids(
     state: DataFrame | None = None,
     rules: str = "procedure",
     order: Sequence[str] = BY_TIME,
+    size: int | None = None,
 ) -> DataFrame:
     """Give every distinct bid its ``outcome`` and its auction's state before and after it.
 
@@ -49,10 +50,11 @@ def resolve_bids(
     ``rolled_back``, when the new price would be null or too large. The bid's columns are followed by
     ``outcome``, ``increment``, ``prev_leader_id``, ``prev_limit``, ``prev_price`` and the rule set's state.
 
-    Auctions start unopened, or from their row in ``state``, such as :func:`standings` of an earlier run.
+    Auctions start unopened, or from their row in ``state``, such as :func:`standings` of an earlier run. ``size``
+    is the number of rows of ``bids``, if they have been counted already.
     """
     rule_set = RULE_SETS[rules]
-    entries, seeds, timeline = _prepare(bids, auctions, tiers, bidders, state, rule_set, order)
+    entries, seeds, timeline = _prepare(bids, auctions, tiers, bidders, state, rule_set, order, size)
     folded = fold(
         entries,
         seeds,
@@ -117,9 +119,10 @@ def _prepare(
     state: DataFrame | None,
     rule_set: RuleSet,
     order: Sequence[str],
+    size: int | None = None,
 ) -> tuple[DataFrame, DataFrame, Timeline]:
     """The events, seeds and timeline of a fold over the bids."""
-    measure = partial(Timeline.of, bids, ["auction_id"], order)
+    measure = partial(Timeline.of, bids, ["auction_id"], order, size)
     bands, timeline = in_parallel(bids.sparkSession, partial(tier_bands, tiers), measure)
     entries = _entries(timeline.thinned(bids), bidders, bands)
     return entries, _starting_states(auctions, state, rule_set, bands), timeline

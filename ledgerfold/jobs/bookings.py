@@ -80,9 +80,12 @@ def book_bids(
     Rejected ones also go to ``<kind>_rejects``. ``with_history`` extends the history and the pruned log, and calls
     get their replies if the rules give any. Only the auctions that the bids name are shuffled and rewritten.
     """
-    state = _stored_state(draft, inputs, bids) if draft.has("auctions", "bid_count") else None
+    state = size = None
+    if draft.has("auctions", "bid_count"):
+        size = bids.count()
+        state = _stored_state(draft, inputs, keys_of(bids, ["auction_id"], size))
     auctions = inputs.auctions if state is None else state.select(*inputs.auctions.columns)
-    resolved = resolve.resolve_bids(bids, auctions, inputs.tiers, inputs.bidders, state, rules, order)
+    resolved = resolve.resolve_bids(bids, auctions, inputs.tiers, inputs.bidders, state, rules, order, size)
     resolved = draft.append(f"resolved_{kind}s", resolved)
 
     def write_auctions() -> None:
@@ -115,9 +118,8 @@ def _begin_run(draft: Draft, inputs: Inputs, rules: str) -> Inputs:
     return with_own_masters(inputs, draft)
 
 
-def _stored_state(draft: Draft, inputs: Inputs, bids: DataFrame) -> DataFrame:
-    """The known auctions that the bids name, each with its stored state if it has one."""
-    named = keys_of(bids, ["auction_id"])
+def _stored_state(draft: Draft, inputs: Inputs, named: DataFrame) -> DataFrame:
+    """The known auctions among the ``named`` ones, each with its stored state if it has one."""
     stored = draft.read("auctions", only=named)
     if SET_UP in draft.notes:
         return materialize(stored)

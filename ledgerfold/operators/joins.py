@@ -39,11 +39,12 @@ def flag_known(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataF
     return attach(rows, known, [key]).selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 
-def keys_of(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keys_of(batch: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """A batch's distinct keys, to pick its rows out of a large table with a join.
 
     They are broadcast if the batch is counted and found small, so that the table is not shuffled. Otherwise the
-    join is an ordinary one.
+    join is an ordinary one. A caller who has already counted the batch may give its ``size``.
     """
     distinct = batch.select(*keys).distinct()
-    return F.broadcast(distinct) if batch.count() <= MAX_BROADCAST_KEYS else distinct
+    size = batch.count() if size is None else size
+    return F.broadcast(distinct) if size <= MAX_BROADCAST_KEYS else distinct

@@ -52,14 +52,14 @@ class Timeline:
     has_hot_copies: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> Timeline:
         """Find the keys with more than one task's share of ``rows``, and where to cut them.
 
         The rows are counted and sampled, so they should be a stored table or a cheap view of one. The sample
         and the cuts grow with the number of tasks, up to ``MAX_TASKS``, and not with the data. Without keys,
-        the table is one sequence and is always cut.
+        the table is one sequence and is always cut. A caller who has already counted the rows may give their ``size``.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark, total = rows.sparkSession, rows.count() if size is None else size
         fair_share = math.ceil(total / task_count(spark))
         if keys:
             hot_rows = max(fair_share, task_rows(spark))
