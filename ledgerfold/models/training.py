@@ -10,13 +10,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.store import Draft, Release
 
-# Terms are hashed into many more flags than there are terms, within what a gradient may comfortably hold.
-FLAGS_PER_TERM, FLAG_BITS = 16, range(13, 23)
+# Terms are hashed into many more flags than there are terms, up to Spark's own default of 2 ** 18.
+FLAGS_PER_TERM, FLAG_BITS = 8, range(12, 19)
 # Fits stop once they have converged; this only ends one that never would.
 MAX_ITERATIONS = 1000
-REWEIGHTINGS = 2
+# One fit each. All but the last only serve to weigh the rows, so they may be rough.
+TOLERANCES = (3e-2, 3e-2, 1e-3)
 # The exponential of a prediction is finite and above zero between these.
 BOUNDED_PREDICTION = "greatest(-300D, least(300D, prediction))"
 
@@ -41,16 +43,15 @@ def fit_robust_line(training: DataFrame, numbers: Sequence[str]) -> PipelineMode
     """
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
     encoder = PipelineModel([term_flags(training, "flags"), assembler])
-    points = encoder.transform(training).select("features", "label").persist()
-    regression = LinearRegression(solver="l-bfgs", regParam=0.002, weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-4)
-    try:
-        line = regression.fit(points.withColumn("weight", F.lit(1.0)))
-        for _ in range(REWEIGHTINGS):
-            errors = line.transform(points).selectExpr("features", "label", "abs(label - prediction) AS error")
-            typical = errors.agg(F.expr("exp(avg(ln(error + 1e-4)))")).first()[0]
-            line = regression.fit(errors.withColumn("weight", 1 / (1 + (F.col("error") / (4 * typical)) ** 2)))
-    finally:
-        points.unpersist()
+    # The assembler describes every flag in the column's metadata, which each task of each iteration would carry.
+    points = materialize(encoder.transform(training).select("features", "label").withMetadata("features", {}))
+    regression = LinearRegression(solver="l-bfgs", regParam=0.002, weightCol="weight", maxIter=MAX_ITERATIONS)
+    line = regression.setTol(TOLERANCES[0]).fit(points.withColumn("weight", F.lit(1.0)))
+    for tolerance in TOLERANCES[1:]:
+        errors = line.transform(points).selectExpr("features", "label", "abs(label - prediction) AS error")
+        typical = errors.agg(F.expr("exp(avg(ln(error + 1e-4)))")).first()[0]
+        weighted = errors.withColumn("weight", 1 / (1 + (F.col("error") / (4 * typical)) ** 2))
+        line = regression.setTol(tolerance).fit(weighted)
     return PipelineModel([*encoder.stages, line])
 
 
