@@ -52,7 +52,7 @@ class _Matched(NamedTuple):
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` of the pages' ``url`` with the ``wrapper`` that matches all its ``html``, as JSON.
 
-    A host whose pages all hold the same text gets none, since nothing tells its template from its content. Beyond
+    A host whose pages all hold the same article gets none, since nothing tells its template from its content. Beyond
     ``MAX_WRAPPER_PARTS``, a wrapper forgets its rarest parts; the pages that have them lose no text by that.
     """
     shapes = map_rows(pages.select(_host().alias("host"), "html"), _page_expressions, _EXPRESSIONS)
@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The page is matched against its host's wrapper. Texts that are constant across the host, slots that hold mostly
     links, and elements marked as menus, adverts, comments and the like are dropped. Of the rest, the innermost
     container with most of the host's text is the article. Its blocks are joined in page order by line feeds.
-    Whatever no wrapper matches is judged by the page alone.
+    Whatever no wrapper matches is judged by the page alone. A text that only copies of one article share is never
+    taken for a constant, however many they are.
 
     Null or empty html gives the empty text, and html of any length is read whole. Pages without a host count as
     one site. Every row, repeated or not, gives one row, whose other columns pass through unless a new one has the
@@ -87,11 +88,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 def main_text(html: str, wrapper: Part | None) -> str:
     """The main text of one page, given its host's wrapper if there is one."""
-    page, blocks = read_page(html)
+    return "\n".join(_main_blocks(*read_page(html), wrapper))
+
+
+def _main_blocks(page: Part, blocks: list[str], wrapper: Part | None) -> list[str]:
     region = _match(wrapper, page, max(MIN_TEMPLATE_PAGES, wrapper.pages / 2 if wrapper else 0))
     while region and (inner := _article_within(region)):
         region = inner
-    return "\n".join(blocks[number] for number in sorted(region.blocks)) if region else ""
+    return [blocks[number] for number in sorted(region.blocks)] if region else []
 
 
 def _host() -> Column:
@@ -99,49 +103,45 @@ def _host() -> Column:
 
 
 def _page_expressions(pages: Iterator[dict]) -> Iterator[dict]:
-    """One expression per host and shape. ``story`` is the hash of the longest text if all its pages agree on it."""
-    held: dict[tuple[str, int], tuple[Part, int | None]] = {}
+    """One expression per host and shape. An article is known by its longest block, as the page alone shows it."""
+    held: dict[tuple[str, int], Part] = {}
     for row in pages:
         page, blocks = read_page(row["html"] or "")
         key = row["host"], xxhash.xxh3_64_intdigest(page.shape().encode()) >> 1
-        found = page, xxhash.xxh32_intdigest(max(blocks, key=len, default="").encode())
-        held[key] = _merged(held[key], found) if key in held else found
+        page.credit(xxhash.xxh32_intdigest(max(_main_blocks(page, blocks, None), key=len, default="").encode()))
+        held[key] = generalize(held[key], page) if key in held else page
         if len(held) >= SHAPES_PER_TASK:
-            yield from (_as_row(*key, *held.pop(key)) for key in list(held))
-    yield from (_as_row(*key, *found) for key, found in held.items())
+            yield from (_as_row(*key, held.pop(key)) for key in list(held))
+    yield from (_as_row(*key, found) for key, found in held.items())
 
 
 def _aligned_by(expressions: DataFrame, *keys: str) -> DataFrame:
     """Align the expressions that agree in ``keys``, one after the other: equal shapes first, then by shape."""
 
-    def merged(rows: Iterable[dict]) -> tuple[Part, int | None]:
-        return reduce(_merged, ((Part.from_lists(json.loads(row["wrapper"])), row["story"]) for row in rows))
+    def merged(rows: Iterable[dict]) -> Part:
+        return reduce(generalize, (Part.from_lists(json.loads(row["wrapper"])) for row in rows))
 
     def align(rows: Iterator[dict]) -> Iterator[dict]:
         for _, group in groupby(rows, itemgetter(*keys)):
             known = None
             for last, equals in groupby(group, itemgetter("host", "shape")):
-                wrapper, story = _merged(known, merged(equals)) if known else merged(equals)
-                known = pruned(wrapper, MAX_WRAPPER_PARTS), story
-            yield _as_row(*last, *known)
+                known = pruned(generalize(known, merged(equals)) if known else merged(equals), MAX_WRAPPER_PARTS)
+            yield _as_row(*last, known)
 
     return map_rows(expressions.repartition(*keys).sortWithinPartitions(*keys, "shape"), align, _EXPRESSIONS)
 
 
-def _merged(one: tuple[Part, int | None], other: tuple[Part, int | None]) -> tuple[Part, int | None]:
-    return generalize(one[0], other[0]), one[1] if one[1] == other[1] else None
-
-
-def _as_row(host: str, shape: int, wrapper: Part, story: int | None) -> dict:
+def _as_row(host: str, shape: int, wrapper: Part) -> dict:
     packed = json.dumps(wrapper.as_lists(), separators=(",", ":"))
-    return {"host": host, "shape": shape, "wrapper": packed, "story": story}
+    return {"host": host, "shape": shape, "wrapper": packed, "story": wrapper.story}
 
 
 def _match(known: Part | None, part: Part, template_pages: float, in_title: bool = False) -> _Matched | None:
     """What is left of a page's part, which the wrapper's ``known`` matches, without furniture."""
     if part.key == TEXT:
         slot = known or part
-        is_template = slot.constant is not None and slot.constant == part.constant and slot.pages >= template_pages
+        is_constant = slot.constant is not None and slot.constant == part.constant
+        is_template = is_constant and slot.story is None and slot.pages >= template_pages
         if is_template or (slot.link_chars > MAX_LINK_SHARE * slot.chars and not in_title):
             return None
         return _Matched(TEXT, (slot.chars - slot.link_chars) / slot.pages, in_title, False, [], part.blocks)

@@ -19,8 +19,9 @@ class Part:
     """A text, an element with its content, or a group of siblings. Parts align only if their ``key`` is equal.
 
     ``constant`` is the hash of a text that never varied, and None in a slot. ``pages`` counts the pages that have
-    the part, and ``chars`` and ``link_chars`` add up its text on them. In the expression of a single page,
-    ``blocks`` are the numbers of the page's text blocks that the part matches.
+    the part, and ``chars`` and ``link_chars`` add up its text on them. ``story`` is the hash of the one article
+    that all those pages hold, and None once they hold several. In the expression of a single page, ``blocks`` are
+    the numbers of the page's text blocks that the part matches.
     """
 
     key: str
@@ -31,6 +32,7 @@ class Part:
     pages: int = 1
     optional: bool = False
     repeated: bool = False
+    story: int | None = None
     blocks: list[int] | None = None
 
     def __str__(self) -> str:
@@ -53,10 +55,16 @@ class Part:
         """The number of parts, this one included."""
         return 1 + sum(part.size() for part in self.parts)
 
+    def credit(self, story: int) -> None:
+        """Note in this part, and in all within it, which article their page holds."""
+        self.story = story
+        for part in self.parts:
+            part.credit(story)
+
     def as_lists(self) -> list:
         """A form for JSON, without ``blocks``."""
         counts = [self.constant, self.chars, self.link_chars, self.pages, int(self.optional), int(self.repeated)]
-        return [self.key, [part.as_lists() for part in self.parts], *counts]
+        return [self.key, [part.as_lists() for part in self.parts], *counts, self.story]
 
     @classmethod
     def from_lists(cls, lists: list) -> Part:
@@ -80,6 +88,7 @@ def generalize(ours: Part, theirs: Part, same_pages: bool = False) -> Part:
     ours.pages = max(ours.pages, theirs.pages) if same_pages else ours.pages + theirs.pages
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
+    ours.story = ours.story if ours.story == theirs.story else None
     if ours.key == TEXT:
         ours.constant = ours.constant if ours.constant == theirs.constant else None
         ours.chars += theirs.chars

@@ -104,3 +104,13 @@ def test_sites_with_odd_pages_give_their_articles_however_they_are_partitioned(s
     expected = [(text, len(text), 2, 3) for *_, text in made[:1] + made]
     assert tuples(extract_main_text(pages), "text", "n_chars", "host", "_site", by="page_id") == expected
     assert tuples(infer_wrappers(pages.repartition(5))) == tuples(infer_wrappers(pages.coalesce(1)))
+
+
+def test_an_article_that_a_host_repeats_is_not_taken_for_its_template(spark):
+    story, text = "<h1>Title</h1><p>The one long story.<blockquote>Said</blockquote>", "Title\nThe one long story.\nSaid"
+    made = [("http://failed.example", story, text)] * 4 + [("http://failed.example", None, "")]
+    made += [("http://viral.example", story, text)] * 4 + [("http://viral.example", "<h1>B</h1><p>News", "B\nNews")]
+    comments = (f'<div class="comments">{prose(random.Random(number), 50)}</div>' for number in range(4))
+    made += [("http://debated.example", story + comment, text) for comment in comments]
+    pages = spark.createDataFrame([(number, url, html) for number, (url, html, _) in enumerate(made)], PAGES)
+    assert tuples(extract_main_text(pages), "text", by="page_id") == [(expected,) for *_, expected in made]
