@@ -18,7 +18,7 @@ from ledgerfold.llm.samples import collect_features, labelled_sample
 from ledgerfold.llm.texts import hash_strings, map_texts, split_words, struct_array
 
 FEATURE_BITS = 19
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 5, 6, 7)
 # A single word is a small share of a text, so the weight of a telling one must be able to grow large.
 LEARNING_RATE = 6.0
 JUNK, TOXIC, CLEAN = range(3)
@@ -75,10 +75,11 @@ def grade_documents(
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Hash four traits of every word: its bare form, its stem, its ending, and its case with whether it is an echo.
+    """Hash the traits of every word: its bare form, its stems, its ending, and its case with whether it is an echo.
 
-    The stem is simply the first letters, which unites inflected forms in any language. A feature's value is the
-    root of its share of the text's words, so that long and short texts look alike.
+    A stem is simply the first letters, which unites inflected forms in any language. Several lengths are offered,
+    and the fit finds those that tell. A feature's value is the root of its share of the text's words, so that long
+    and short texts look alike.
     """
     words = split_words(texts)
     owners = words.owners()
@@ -87,15 +88,23 @@ def text_features(texts: pa.Array) -> SparseRows:
     cases = (pc.utf8_is_upper, pc.utf8_is_title, pc.utf8_is_lower)
     case = sum(test(words.distinct).to_numpy(False) * (2 << bit) for bit, test in enumerate(cases))
     bare = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)
-    spellings = [bare, pc.utf8_slice_codeunits(bare, 0, STEM_LENGTH), pc.utf8_slice_codeunits(words.distinct, -2)]
+    spellings = [bare, *(_stem(bare, size) for size in STEM_LENGTHS), pc.utf8_slice_codeunits(words.distinct, -2)]
     traits = [_bucket(spelling, seed)[words.codes] for seed, spelling in enumerate(spellings)]
     traits.append(case[words.codes] + is_echo)
-    cells, counts = np.unique(np.concatenate([owners << FEATURE_BITS | trait for trait in traits]), return_counts=True)
+    present = [(owners << FEATURE_BITS | trait)[trait >= 0] for trait in traits]
+    cells, counts = np.unique(np.concatenate(present), return_counts=True)
     rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
     values = np.sqrt(counts / np.diff(words.offsets)[rows])
     return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, values)
 
 
+def _stem(words: pa.Array, size: int) -> pa.Array:
+    """The first ``size`` letters of each word; null for a shorter word."""
+    return pc.if_else(pc.less(pc.utf8_length(words), size), None, pc.utf8_slice_codeunits(words, 0, size))
+
+
 def _bucket(strings: pa.Array, seed: int) -> np.ndarray:
+    """The feature of each string; -1 for null."""
     coded = strings.dictionary_encode()
-    return (hash_strings(coded.dictionary, seed) >> np.uint64(64 - FEATURE_BITS)).astype(int)[coded.indices.to_numpy()]
+    buckets = (hash_strings(coded.dictionary, seed) >> np.uint64(64 - FEATURE_BITS)).astype(int)
+    return np.append(buckets, -1)[coded.indices.fill_null(-1).to_numpy()]

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerfold.llm.language_id import fit_language_model, identify_languages
 from ledgerfold.llm.ordinal import fit_ordinal
-from ledgerfold.llm.quality_classifier import fit_grader, grade_documents, grades_from_flags
+from ledgerfold.llm.quality_classifier import fit_grader, grade_documents, grades_from_flags, text_features
 from ledgerfold.llm.queries import read_table
 from ledgerfold.llm.ragged import SparseRows
 from ledgerfold.llm.samples import labelled_sample
@@ -40,6 +41,13 @@ def test_grades_of_held_out_documents(spark, data_dir):
     assert [low, middle, high] == pytest.approx([0, 1, 2], abs=0.2)
 
 
+def test_words_share_a_feature_for_each_stem_that_they_have_in_common():
+    features = text_features(pa.array(["marbles", "marblesque", "marbled", "marbx", "mar"]))
+    first, *others = (set(features.take(np.array([row])).columns) for row in range(5))
+    # All five also share their case.
+    assert [len(first & other) - 1 for other in others] == [4, 3, 1, 0]
+
+
 def test_flags_become_grades(spark):
     flags = [(0, 0), (0, 1), (0, None), (1, 1), (1, 0), (1, None), (None, 0)]
     labels = spark.createDataFrame([(n, *pair) for n, pair in enumerate(flags)], "doc_id long, quality int, toxic int")
