@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.centroids import CentroidGraph, balanced_centroids
+from ledgerfold.llm.columns import with_lookup
 from ledgerfold.llm.ragged import offsets_of
 from ledgerfold.llm.samples import lowest_hashes
 from ledgerfold.sources.scratch import materialize
@@ -53,7 +54,21 @@ class PostingIndex:
             return graph.search(units, MIN_LISTS_READ, ratio)[:2]
 
         asked = _usable(queries).where(F.size("embedding") == graph.centroids.shape[1])
-        return _nearest(materialize(_with_lists(asked, lists_to_read)), self.postings, k, block_rows)
+        return _nearest(materialize(_with_lists(asked, lists_to_read)), self.contenders(k), k, block_rows)
+
+    def contenders(self, k: int) -> DataFrame:
+        """The postings that can be among anyone's ``k`` nearest.
+
+        Equal vectors lie in the same lists and tie for every query, so only their ``k`` smallest ids can win, and
+        one more in place of the query's own. A crowd of copies thus costs a query no more than a few vectors do.
+        Each task ranks its own ids before the shuffle, and no vector is moved for the ranking.
+        """
+        fingerprint = F.xxhash64("embedding")
+        place = F.dense_rank().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
+        ranked = self.postings.select(fingerprint.alias("fingerprint"), "vec_id").withColumn("place", place)
+        last = materialize(ranked.where(F.col("place") == k + 1).drop("place").distinct())
+        limited = with_lookup(self.postings, fingerprint, last, "last")
+        return limited.where("last.vec_id IS NULL OR vec_id <= last.vec_id").drop("last")
 
 
 def build_index(

@@ -77,6 +77,16 @@ def test_masses_of_equal_vectors_tie_by_id(spark):
     assert tuples(found, "query_id", "rank", "vec_id") == [(1, 1, 0), (1, 2, 2), (400, 1, 0), (400, 2, 1)]
 
 
+def test_a_crowd_of_copies_is_searched_through_its_smallest_ids_with_the_same_result(spark):
+    values = points(False, 600)
+    values[::3] = values[0]
+    vectors = table(spark, values)
+    vectors = vectors.union(vectors.where("vec_id < 5"))
+    index = build_index(vectors, list_rows=1000)
+    assert tuples(index.contenders(3).where("vec_id % 3 = 0").select("vec_id").distinct()) == [(0,), (3,), (6,), (9,)]
+    assert tuples(index.search(vectors, 3)) == tuples(exact_neighbours(vectors, vectors, 3))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
