@@ -107,7 +107,8 @@ def test_sites_with_odd_pages_give_their_articles_however_they_are_partitioned(s
 
 
 def test_an_article_that_a_host_repeats_is_not_taken_for_its_template(spark):
-    story, text = "<h1>Title</h1><p>The one long story.<blockquote>Said</blockquote>", "Title\nThe one long story.\nSaid"
+    story = "<h1>Title</h1><p>The one long story.<blockquote>Said</blockquote>"
+    text = "Title\nThe one long story.\nSaid"
     made = [("http://failed.example", story, text)] * 4 + [("http://failed.example", None, "")]
     made += [("http://viral.example", story, text)] * 4 + [("http://viral.example", "<h1>B</h1><p>News", "B\nNews")]
     comments = (f'<div class="comments">{prose(random.Random(number), 50)}</div>' for number in range(4))
